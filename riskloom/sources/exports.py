@@ -81,6 +81,13 @@ def read_numbered_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_definitions(spark: SparkSession, path: str) -> DataFrame:
+    """The headed CSV file that describes the exported variables: a name, then its meaning."""
+    require_path(spark, path)
+    schema = "variable_name string, meaning string"
+    return spark.read.csv(path, schema, header=True, multiLine=True, escape='"')
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
