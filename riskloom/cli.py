@@ -8,7 +8,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -63,12 +63,21 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "every": {"default": None, "help": "keep running with this interval, such as '1 minute'"},
 }
 
+_COMMANDS: list[Callable[..., None]] = []
 
+
+def _command(function: Callable[..., None]) -> Callable[..., None]:
+    _COMMANDS.append(function)
+    return function
+
+
+@_command
 def _ingest(spark, csv, output, camel_case):
     """Load CSV exports into a typed table and quarantine the unreadable lines."""
     ingest.ingest_folder(spark, csv, output, camel_case)
 
 
+@_command
 def _audit(spark, csv, output, camel_case):
     """Account for every line of the CSV exports, and infer their column types."""
     lines = exports.read_numbered_csv_lines(spark, csv)
@@ -76,67 +85,79 @@ def _audit(spark, csv, output, camel_case):
     exports.infer_column_types(lines).show(_SHOWN_ROWS)
 
 
+@_command
 def _describe(spark, definitions, transactions):
     """Show the variable definitions beside each column's type and fill."""
     meanings = exports.read_definitions(spark, definitions)
     data_dictionary(meanings, read_table(spark, transactions)).show(_SHOWN_ROWS, truncate=False)
 
 
+@_command
 def _validate(spark, transactions, output, snapshot):
     """Count and write the transactions that break a rule."""
     profile.validate_transactions(read_table(spark, transactions), output, snapshot).show()
 
 
+@_command
 def _profile(spark, transactions, output):
     """Write every exploratory report."""
     profile.profile_transactions(spark, transactions, output).sort("column_no").show(_SHOWN_ROWS)
 
 
+@_command
 def _features(spark, transactions, output, snapshot):
     """Build the customer feature table."""
     features.build_features(spark, transactions, output, snapshot)
 
 
+@_command
 def _feature_file(spark, csv, output, snapshot, camel_case):
     """Build the customer features from CSV exports into a CSV file."""
     features.build_feature_file(spark, csv, output, snapshot, camel_case)
 
 
+@_command
 def _label(spark, feature_table, transactions, output, snapshot):
     """Cluster the customers and label the least engaged cluster high risk."""
     labels.label_customers(spark, feature_table, transactions, output, snapshot)
 
 
+@_command
 def _train(spark, labelled, output, model, leave_out):
     """Fit, test and register a logistic model and boosted trees."""
     settings = training.TrainingSettings(model, tuple(leave_out))
     training.train_models(spark, labelled, output, settings).drop("params").show()
 
 
+@_command
 def _run(spark, transactions, output, run_name, snapshot, model, leave_out):
     """Run all stages from transactions to scores, resuming after a stop."""
     settings = training.TrainingSettings(model, tuple(leave_out))
     end_to_end.ScoringRun(spark, transactions, output, run_name, snapshot, settings).run()
 
 
+@_command
 def _score(spark, transactions, registry, output, snapshot, model, version):
     """Rate every customer of a transaction table."""
     loaded = ModelRegistry(spark, registry).load(model, version)
     scoring.score_transactions(read_table(spark, transactions), loaded, output, snapshot)
 
 
+@_command
 def _score_features(spark, feature_table, registry, output, model, version):
     """Rate every row of a feature table."""
     loaded = ModelRegistry(spark, registry).load(model, version)
     scoring.score_feature_table(read_table(spark, feature_table), loaded, output)
 
 
+@_command
 def _answer(spark, requests, registry, output, model, version):
     """Answer a table of scoring requests."""
     loaded = ModelRegistry(spark, registry).load(model, version)
     scoring.answer_requests(read_table(spark, requests), loaded, output)
 
 
+@_command
 def _refresh(spark, transactions, feed_path, delivery, output, snapshot):
     """Merge a delivery into the stored transactions and customers, creating them if need be."""
     customers = feed.customer_table(spark, output, snapshot)
@@ -144,48 +165,57 @@ def _refresh(spark, transactions, feed_path, delivery, output, snapshot):
     customers.apply(read_table(spark, feed_path), delivery)
 
 
+@_command
 def _watch_exports(spark, csv, output, camel_case, every):
     """Stream: load CSV exports as they land."""
     watch_exports(spark, csv, output, camel_case, Pace(every)).awaitTermination()
 
 
+@_command
 def _serve(spark, requests, registry, output, model, every):
     """Stream: answer scoring requests as they land."""
     serve_requests(spark, requests, registry, output, model, Pace(every)).awaitTermination()
 
 
+@_command
 def _monitor(spark, requests, registry, output, model, every):
     """Stream: keep hourly figures on the scoring requests."""
     monitor_requests(spark, requests, registry, output, model, Pace(every)).awaitTermination()
 
 
+@_command
 def _track_customers(spark, transactions, output, snapshot, every):
     """Stream: keep the unscaled customer table current."""
     track_customers(spark, transactions, output, snapshot, Pace(every)).awaitTermination()
 
 
+@_command
 def _track_risk(spark, transactions, feed_path, registry, output, snapshot, model, every):
     """Stream: keep each customer's risk score current over a feed with corrections."""
     paths = (transactions, feed_path, registry, output)
     track_risk(spark, *paths, snapshot, model_name=model, pace=Pace(every)).awaitTermination()
 
 
+@_command
 def _profile_feed(spark, feed_path, output, every):
     """Stream: keep a daily profile of the feed's numeric columns."""
     profile_feed(spark, feed_path, output, Pace(every)).awaitTermination()
 
 
+@_command
 def _alert(spark, transactions, feed_path, output, every):
     """Stream: flag feed rows that lie outside the box-plot fences of the history."""
     alert_on_outliers(spark, transactions, feed_path, output, Pace(every)).awaitTermination()
 
 
+@_command
 def _queries(spark):
     """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name}: {query.__doc__}")
 
 
+@_command
 def _query(spark, name, data_dir):
     """Run a ready-made query and show its first rows."""
     if name not in all_queries():
@@ -193,14 +223,6 @@ def _query(spark, name, data_dir):
     all_queries()[name](spark, data_dir).show(_SHOWN_ROWS)
 
 
-_COMMANDS = (
-    *(_ingest, _audit, _describe, _validate, _profile, _features, _feature_file, _label, _train),
-    *(_run, _score, _score_features, _answer, _refresh),
-    *(_watch_exports, _serve, _monitor, _track_customers, _track_risk, _profile_feed, _alert),
-    *(_queries, _query),
-)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("riskloom", description="Customer risk scoring on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ratio_or_zero, total
 from riskloom.operators.lookup import lookup_table
-from riskloom.operators.running import running_totals
+from riskloom.operators.running import is_large, running_totals
 from riskloom.schemas import LABEL
 
 OUTCOMES = ("tp", "fp", "fn", "tn")
@@ -60,7 +60,7 @@ def _from_the_top(counts: DataFrame, by: Sequence[str], group_bound: int) -> Dat
     """Add to the class counts of each distinct score those of all scores at least as high."""
     totals = {"positives_so_far": "positives", "negatives_so_far": "negatives"}
     falling = counts.withColumn("falling_score", 0.0 - F.col("score"))
-    return running_totals(falling, by, "falling_score", totals, group_bound)
+    return running_totals(falling, by, "falling_score", totals, is_large(group_bound))
 
 
 def _ranked_scores(predictions: DataFrame, by: Sequence[str], run_bound: int | None) -> DataFrame:

@@ -22,7 +22,7 @@ def _with_metrics(runs: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def run_records(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    """One record per run with its parameters and test metrics, which are null without predictions."""
+    """One record per run: its parameters, and test metrics that are null without predictions."""
     return _with_metrics(runs, predictions).select(
         "run_id",
         "session_id",

@@ -18,7 +18,14 @@ from riskloom.session import run_together
 from riskloom.sources.documents import load_document, save_document
 from riskloom.sources.tables import from_records
 
-NUMERIC_FEATURES = ("recency", "frequency", "total_value", "avg_value", "std_amount", "total_amount")
+NUMERIC_FEATURES = (
+    "recency",
+    "frequency",
+    "total_value",
+    "avg_value",
+    "std_amount",
+    "total_amount",
+)
 # The long-tailed measures, which are replaced by ln(1 + x) before scaling.
 LOGGED_FEATURES = ("frequency", "total_value", "avg_value")
 # Categories whose levels are numeric codes and sort as numbers.
@@ -66,9 +73,18 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, customers: DataFrame) -> Self:
-        """Fit both steps. They each read ``customers``, which should be stored or cached."""
-        fits = (lambda: fit_scales(customers), lambda: fit_levels(customers))
-        return cls(*run_together(customers.sparkSession, *fits))
+        """Fit both steps on those of the standard measures and categories that the table has.
+
+        Each step reads ``customers``, which should therefore be stored or cached.
+        """
+        measures = [name for name in NUMERIC_FEATURES if name in customers.columns]
+        categories = [name for name in MOST_USED if name in customers.columns]
+        scales, levels = run_together(
+            customers.sparkSession,
+            lambda: fit_scales(customers, measures) if measures else (),
+            lambda: fit_levels(customers, categories, len(measures) + 1) if categories else (),
+        )
+        return cls(scales, levels)
 
     @property
     def feature_names(self) -> list[str]:

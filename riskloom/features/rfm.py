@@ -14,7 +14,7 @@ from riskloom.functions.times import (
     utc_parts,
     whole_days_between,
 )
-from riskloom.operators.rollup import commonest_category, rollup
+from riskloom.operators.rollup import rollup
 from riskloom.schemas import CUSTOMER, MONEY_COLUMNS, TIME, TRANSACTION
 from riskloom.sources.tables import require_columns
 
@@ -45,30 +45,36 @@ def usable_values(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns({TIME: instant_of(transactions), **money})
 
 
-def customer_rfm(
-    transactions: DataFrame, snapshot: datetime = DEFAULT_SNAPSHOT, **more_aggregates: Column
-) -> DataFrame:
+def _measures(snapshot: datetime) -> dict[str, Column]:
+    return {
+        "frequency": F.count(TIME),
+        "total_value": total("txn_value"),
+        "avg_value": F.avg("txn_value"),
+        "std_amount": F.coalesce(sample_deviation("amount"), F.lit(0.0)),
+        "total_amount": total("amount"),
+        "recency": whole_days_between(F.max(TIME), instant_literal(snapshot)),
+    }
+
+
+def customer_rfm(transactions: DataFrame, snapshot: datetime = DEFAULT_SNAPSHOT) -> DataFrame:
     """One row per customer with six unscaled measures and three favourite categories.
 
     All rows count, also repeated ones and those after the snapshot, so ``recency`` (whole days
     from the last payment to the snapshot) can be negative. ``frequency`` counts valid times. This
-    is a single aggregation with a map-side combine, and it runs unchanged on a stream.
+    is a single aggregation with a map-side combine, and it also runs on a stream.
     """
     require_columns(transactions, RFM_INPUTS, "The transaction table")
-    return rollup(
-        usable_values(transactions),
-        CUSTOMER,
-        {
-            "frequency": F.count(TIME),
-            "total_value": total("txn_value"),
-            "avg_value": F.avg("txn_value"),
-            "std_amount": F.coalesce(sample_deviation("amount"), F.lit(0.0)),
-            "total_amount": total("amount"),
-            **{name: commonest_category(source) for name, source in MOST_USED.items()},
-            "recency": whole_days_between(F.max(TIME), instant_literal(snapshot)),
-            **more_aggregates,
-        },
-    )
+    payments, measures = usable_values(transactions), _measures(snapshot)
+    *other_measures, recency = measures
+    customers = rollup(payments, CUSTOMER, measures, MOST_USED, expect_few_values=True)
+    return customers.select(CUSTOMER, *other_measures, *MOST_USED, recency)
+
+
+def customer_measures(
+    transactions: DataFrame, snapshot: datetime = DEFAULT_SNAPSHOT, **more_aggregates: Column
+) -> DataFrame:
+    """``customer_rfm`` without the categories, and with any further named aggregates."""
+    return rollup(usable_values(transactions), CUSTOMER, _measures(snapshot) | more_aggregates)
 
 
 def account_rollup(transactions: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ MLlib runs one start at a time and cannot begin from given centres. Here one pas
 customers advances every start and every k at once, so restarts cost no extra scans.
 """
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -42,25 +44,24 @@ class Centres:
         """Ordered by recency descending, then by frequency and value ascending."""
         return self.of(sorted(self.points, key=lambda point: (-point[0], *point[1:])))
 
-    def squared_distances(self, features: Mapping[str, Column] | None = None) -> Column:
-        """An array with a row's squared distance to each centre."""
-        values = [features[name] if features else F.col(name) for name in CLUSTER_FEATURES]
-
-        def squared_distance(point: Sequence[float]) -> Column:
-            gaps = [value - coordinate for value, coordinate in zip(values, point)]
-            return sum(gap * gap for gap in gaps)
-
-        return F.array(*map(squared_distance, self.points)).cast("array<double>")
-
-    def nearest(self, features: Mapping[str, Column] | None = None) -> Column:
-        """The number of a row's nearest centre; ties go to the lowest."""
-        distances = self.squared_distances(features)
-        return F.array_position(distances, F.array_min(distances)).cast("int") - 1
-
-    def assign(self, customers: DataFrame, name: str) -> DataFrame:
-        """Add the nearest centre's number under a name, and the ``squared_distance`` to it."""
-        return customers.withColumns(
-            {name: self.nearest(), "squared_distance": F.array_min(self.squared_distances())}
+    def assign(
+        self, customers: DataFrame, name: str, features: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Add the nearest centre's number under a name, and the ``squared_distance`` to it.
+
+        Ties go to the lowest number. ``features`` defaults to the table's own columns.
+        """
+        features = features or {axis: F.col(axis) for axis in CLUSTER_FEATURES}
+        axes = {f"_{axis}": features[axis] for axis in CLUSTER_FEATURES}
+        gaps = [map(operator.sub, map(F.col, axes), point) for point in self.points]
+        distances = F.array(*[reduce(operator.add, (gap * gap for gap in to)) for to in gaps])
+        least = F.array_min("_distances")
+        nearest = F.array_position("_distances", least).cast("int") - 1
+        return (
+            customers.withColumns(axes)
+            .withColumn("_distances", distances.cast("array<double>"))
+            .withColumns({name: nearest, "squared_distance": least})
+            .drop("_distances", *axes)
         )
 
 
@@ -103,7 +104,7 @@ def fit_centres(
     the seed and the points, not on row order or partitioning.
     """
     with _points(customers) as points:
-        cells = summarise_points(points.rows, max(ks))
+        cells = summarise_points(customers.select(*CLUSTER_FEATURES), max(ks))
         sizes = {k: min(k, len(cells.weights)) for k in ks}
         seeds = [
             centres
@@ -114,7 +115,7 @@ def fit_centres(
         best = {0: Centres(())}
         for outcome in sorted(outcomes, key=lambda outcome: outcome.last_clusters.costs.sum()):
             if len(outcome.centres) not in best:
-                centres = _without_empty_clusters(points, outcome, max_iterations)
+                centres = _without_empty_clusters(customers, points, outcome, max_iterations)
                 best[len(centres)] = Centres.of(centres).least_engaged_first()
     return {k: best[size] for k, size in sizes.items()}
 
@@ -183,15 +184,15 @@ def _lloyd(
 
 
 def _without_empty_clusters(
-    points: DistributedMatrix, outcome: _Outcome, max_iterations: int
+    customers: DataFrame, points: DistributedMatrix, outcome: _Outcome, max_iterations: int
 ) -> np.ndarray:
     """Move each centre that has no points to the worst-served point, and iterate again."""
-    rows = points.rows.toDF(*CLUSTER_FEATURES)
     for _ in outcome.centres:
         if outcome.last_clusters.sizes.all():
             break
-        gap = F.array_min(Centres.of(outcome.centres).squared_distances())
-        furthest = rows.agg(F.max(F.array(gap, *CLUSTER_FEATURES))).first()[0][1:]
+        assigned = Centres.of(outcome.centres).assign(customers, "cluster_no")
+        worst_served = F.max(F.array("squared_distance", *CLUSTER_FEATURES))
+        _, *furthest = assigned.agg(worst_served).first()[0]
         centres = outcome.centres.copy()
         centres[outcome.last_clusters.sizes.argmin()] = furthest
         (outcome,) = _lloyd(points, [centres], max_iterations)

@@ -89,7 +89,9 @@ def coefficient_table(labelled: DataFrame, c_value: float = 1.0) -> DataFrame:
             "objective": objective,
         }
         for setting, (model, objective) in zip(settings, fits)
-        for term, coefficient in [*zip(model.feature_names, model.weights), ("intercept", model.intercept)]
+        for term, coefficient in zip(
+            (*model.feature_names, "intercept"), (*model.weights, model.intercept)
+        )
     )
     schema = "penalize_intercept boolean, term string, coefficient double, objective double"
     return from_records(labelled.sparkSession, terms, schema)

@@ -59,13 +59,13 @@ def with_probabilities(
     """Add each model's probability under the given column name, without a shuffle or Python.
 
     ``features`` holds the inputs by name and defaults to the table's own feature columns. An input
-    that is not among them counts as 0.
+    that is not among them, or is null, counts as 0.
     """
     available = feature_columns(table) if features is None else features
     needed = dict.fromkeys(name for model in models.values() for name in model.feature_names)
     slots = {name: f"_input_{place}" for place, name in enumerate(needed)}
     zero = F.lit(0.0)
-    inputs = {slot: available.get(name, zero) for name, slot in slots.items()}
+    inputs = {slot: F.coalesce(available.get(name, zero), zero) for name, slot in slots.items()}
     probabilities = {
         name: F.expr(f"1 / (1 + exp(-({_margin_sql(model, slots)})))")
         for name, model in models.items()
@@ -79,8 +79,11 @@ def _number(value: float) -> str:
 
 def _margin_sql(model: RiskModel, slots: Mapping[str, str]) -> str:
     """The margin as SQL text. Thousands of nodes would take seconds to build as columns."""
-    linear = _linear_sql(model, slots)
-    return f"{linear} + {_ensemble_sql(model, slots)}" if model.nodes else linear
+    # Whole-stage code generation would put the whole model into one method, too large for the JVM
+    # to compile. This zero holds a lambda, which makes Spark generate many small methods instead.
+    any_input = next(iter(slots.values()), "0")
+    zero = f"aggregate(array({any_input}), 0D, (zero, input) -> zero)"
+    return _sum_sql([_linear_sql(model, slots), *_trees_sql(model, slots), zero])
 
 
 def _linear_sql(model: RiskModel, slots: Mapping[str, str]) -> str:
@@ -93,7 +96,7 @@ def _linear_sql(model: RiskModel, slots: Mapping[str, str]) -> str:
     return f"{_number(scale)} * {_sum_sql([_number(model.intercept / scale), *terms])}"
 
 
-def _ensemble_sql(model: RiskModel, slots: Mapping[str, str]) -> str:
+def _trees_sql(model: RiskModel, slots: Mapping[str, str]) -> list[str]:
     trees: dict[int, dict[int, Node]] = defaultdict(dict)
     for node in model.nodes:
         trees[node.tree_no][node.node_no] = node
@@ -105,11 +108,7 @@ def _ensemble_sql(model: RiskModel, slots: Mapping[str, str]) -> str:
         yes, no = subtree(nodes, node.yes_node), subtree(nodes, node.no_node)
         return f"if({slots[node.feature]} < {_number(node.threshold)}, {yes}, {no})"
 
-    # Whole-stage code generation would put all trees into one method, too large for the JVM to
-    # compile. This zero holds a lambda, which makes Spark generate many small methods instead.
-    any_input = next(iter(slots.values()), "0")
-    zero = f"aggregate(array({any_input}), 0D, (zero, input) -> zero)"
-    return _sum_sql([subtree(trees[tree_no], 0) for tree_no in sorted(trees)] + [zero])
+    return [subtree(trees[tree_no], 0) for tree_no in sorted(trees)]
 
 
 def _sum_sql(terms: list[str], run: int = 32) -> str:

@@ -88,7 +88,7 @@ def _sealed_content(envelope: Column) -> Column:
 
 
 def _mark_texts(body: Column) -> Column:
-    """Start every JSON text value with a mark, so that "true" still differs from true as a token."""
+    """Start every JSON text value with a mark, so that as a token "true" differs from true."""
     return F.regexp_replace(body, _NEXT_STRING_VALUE, f'$1"{_TEXT_MARK}$2')
 
 
@@ -163,5 +163,10 @@ def feature_coverage(requests: DataFrame, model: RiskModel) -> DataFrame:
     valid_count = counts.where(F.isnull("feature")).select("request_count").scalar()
     share = F.try_divide("request_count", valid_count)
     return counts.where(F.isnotnull("feature")).select(
-        "feature", "in_model", "request_count", share.alias("request_share"), "min_value", "max_value"
+        "feature",
+        "in_model",
+        "request_count",
+        share.alias("request_share"),
+        "min_value",
+        "max_value",
     )

@@ -50,8 +50,7 @@ def score_customers(
 
 
 def score_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
-    """Replace each ``body`` by its ``probability``, ``model_used`` and answer, or an ``error_text``."""
-    inputs = {name: F.coalesce(value, F.lit(0.0)) for name, value in given_values(model).items()}
+    """Replace ``body`` by ``probability``, ``model_used`` and the answer, or ``error_text``."""
     decoded = decode_requests(requests).drop("body")
     is_valid = F.col("outcome") == OK
     reasons = F.create_map(*[F.lit(text) for refusal in REFUSALS.items() for text in refusal])
@@ -61,19 +60,19 @@ def score_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
             "error_text": F.try_element_at(reasons, "outcome"),
         }
     )
-    scored = with_probabilities(explained, {"probability": model}, inputs)
+    scored = with_probabilities(explained, {"probability": model}, given_values(model))
     return _with_answer(scored, is_valid).drop("outcome", "features")
 
 
 def response() -> Column:
-    """A scored request's response as a struct. As JSON without nulls it is an answer or an error."""
+    """A scored request as a struct that, as JSON without nulls, is an answer or an error."""
     return F.struct("model_used", *ANSWER_COLUMNS, F.col("error_text").alias("error"))
 
 
 def predictions(
     customers: DataFrame, models: Mapping[str, RiskModel], keep: Sequence[str] = (LABEL,)
 ) -> DataFrame:
-    """One row per customer and ``model`` with ``probability`` and ``predicted_class``, in one scan."""
+    """One row per customer and ``model``, with ``probability`` and ``predicted_class``."""
     slots = {name: f"_probability_{place}" for place, name in enumerate(models)}
     scored = with_probabilities(customers, {slots[name]: models[name] for name in models})
     probabilities = {name: F.col(slot) for name, slot in slots.items()}

@@ -1,14 +1,13 @@
 """Ranking customer clusters by risk. The least engaged cluster stands in for default."""
 
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.features.preprocessor import NUMERIC_FEATURES, Preprocessor, fit_scales
-from riskloom.features.rfm import DEFAULT_SNAPSHOT, customer_rfm
+from riskloom.features.preprocessor import Preprocessor, fit_scales
+from riskloom.features.rfm import customer_measures
 from riskloom.functions.numbers import all_present
 from riskloom.models.kmeans import Centres, refine_centres
 from riskloom.schemas import CUSTOMER
@@ -22,7 +21,7 @@ UNRANKED = 0
 
 
 def rank_clusters(clustered: DataFrame) -> DataFrame:
-    """Size and mean unscaled measures per ``cluster_no``, with a ``risk_rank`` from 1 for the worst.
+    """Size and mean unscaled measures per ``cluster_no``; the worst has ``risk_rank`` 1.
 
     The longest time since the last payment is worst. Only on a tie do the lower frequency and then
     the lower value decide.
@@ -41,14 +40,6 @@ def rank_clusters(clustered: DataFrame) -> DataFrame:
     )
 
 
-def customer_measures(
-    transactions: DataFrame, snapshot: datetime = DEFAULT_SNAPSHOT, **more_aggregates: Column
-) -> DataFrame:
-    """The numeric part of the customer table, stored because segmenting reads it many times."""
-    customers = customer_rfm(transactions, snapshot, **more_aggregates)
-    return materialize(customers.select(CUSTOMER, *NUMERIC_FEATURES, *more_aggregates))
-
-
 @dataclass(frozen=True)
 class Segmentation:
     """Scaling and centres that place a row of the unscaled customer table in a cluster."""
@@ -58,26 +49,41 @@ class Segmentation:
 
     @classmethod
     def fit(cls, customers: DataFrame, start: Centres = AUDIT_CENTRES) -> Self:
-        """Cluster the customers that have all features, from given centres."""
+        """Cluster the customers that have all features. They should be stored or cached."""
         scaling = Preprocessor(fit_scales(customers))
         centres, _ = refine_centres(scaling.transform(customers).dropna(), start)
         return cls(scaling, centres)
 
-    def cluster_no(self) -> Column:
-        """The nearest centre, or null for a customer with a null feature."""
+    def assign(self, customers: DataFrame) -> DataFrame:
+        """Add ``cluster_no``: the nearest centre, or null for a customer with a null feature."""
         features = self.scaling.features()
-        return F.when(all_present(features.values()), self.centres.nearest(features))
+        assigned = self.centres.assign(customers, "cluster_no", features)
+        cluster_no = F.when(all_present(features.values()), F.col("cluster_no"))
+        return assigned.withColumn("cluster_no", cluster_no)
 
     def profile(self, customers: DataFrame) -> DataFrame:
-        complete = customers.where(all_present(self.scaling.features().values()))
-        return rank_clusters(complete.withColumn("cluster_no", self.cluster_no()))
+        features = self.scaling.features()
+        complete = customers.where(all_present(features.values()))
+        return rank_clusters(self.centres.assign(complete, "cluster_no", features))
+
+
+@dataclass(frozen=True)
+class RiskRanking:
+    """The occupied clusters of a segmentation, and the risk rank of each."""
+
+    clusters: Segmentation
+    ranks: tuple[int, ...]
+
+    @classmethod
+    def fit(cls, customers: DataFrame) -> Self:
+        fitted = Segmentation.fit(customers)
+        ranks = dict(sorted(fitted.profile(customers).select("cluster_no", "risk_rank").collect()))
+        return cls(replace(fitted, centres=fitted.centres.renumbered(ranks)), tuple(ranks.values()))
 
-    def risk_rank(self, customers: DataFrame) -> Column:
-        """The rank, among these customers, of a row's nearest occupied cluster; else ``UNRANKED``."""
-        ranks = dict(sorted(self.profile(customers).select("cluster_no", "risk_rank").collect()))
-        occupied = Segmentation(self.scaling, self.centres.renumbered(ranks))
-        rank = F.get(F.lit(list(ranks.values())), occupied.cluster_no())
-        return F.coalesce(rank, F.lit(UNRANKED))
+    def assign(self, customers: DataFrame, name: str) -> DataFrame:
+        """Add the nearest cluster's rank under a name; ``UNRANKED`` given a null feature."""
+        rank = F.coalesce(F.get(F.lit(list(self.ranks)), "cluster_no"), F.lit(UNRANKED))
+        return self.clusters.assign(customers).select(*customers.columns, rank.alias(name))
 
 
 def fraud_by_risk_group(transactions: DataFrame) -> DataFrame:
@@ -91,8 +97,8 @@ def fraud_by_risk_group(transactions: DataFrame) -> DataFrame:
         "reviewed_rows": F.count("fraud_result"),
         "fraud_rows": F.count_if(F.col("fraud_result") == 1),
     }
-    customers = customer_measures(transactions, **counts)
-    ranked = customers.withColumn("rank", Segmentation.fit(customers).risk_rank(customers))
+    customers = materialize(customer_measures(transactions, **counts))
+    ranked = RiskRanking.fit(customers).assign(customers, "rank")
     anonymous = (
         transactions.where(F.isnull(CUSTOMER))
         .groupBy(CUSTOMER)
@@ -114,10 +120,11 @@ def fraud_by_risk_group(transactions: DataFrame) -> DataFrame:
 
 
 def migration(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Customers per pair of risk ranks in two customer tables, both ranked by a fit on the first."""
-    rank = Segmentation.fit(before).risk_rank(before)
-    sides = before.select(CUSTOMER, rank.alias("rank_before")).unionByName(
-        after.select(CUSTOMER, rank.alias("rank_after")), allowMissingColumns=True
+    """Customers per pair of risk ranks in two customer tables, under a fit on the first."""
+    before = materialize(before)
+    ranking = RiskRanking.fit(before)
+    sides = ranking.assign(before, "rank_before").unionByName(
+        ranking.assign(after, "rank_after"), allowMissingColumns=True
     )
     pair = ["rank_before", "rank_after"]
     return (

@@ -35,7 +35,11 @@ class StratifiedSplit:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED
+        cls,
+        labelled: DataFrame,
+        test_share: float = TEST_SHARE,
+        folds: int = FOLDS,
+        seed: int = SEED,
     ) -> Self:
         hashes = labelled.select(LABEL, _shuffle_key(seed).alias("hash")).withColumn(
             "bucket", F.concat_ws(":", LABEL, F.left("hash", F.lit(_BUCKET_DIGITS)))

@@ -1,13 +1,23 @@
 """Joining a large table with a derived one that is usually, but not always, small."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import cached, settings
 from riskloom.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_ALWAYS_SPLIT_HOT_KEYS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def lookup_table(table: DataFrame) -> DataFrame:
     """Compute a table now and prepare it as the small side of a join.
@@ -20,3 +30,17 @@ def lookup_table(table: DataFrame) -> DataFrame:
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return materialize(table)
     return F.broadcast(table.sparkSession.createDataFrame(head.combine_chunks(), table.schema))
+
+
+@contextmanager
+def lookup_keys(keys: DataFrame) -> Iterator[DataFrame]:
+    """The distinct non-null keys, for picking rows of a large table by jobs inside the block.
+
+    They are cached at once, so Spark broadcasts them or not by their true size. Adaptive execution
+    splits a hot key of a shuffle join only if both sides are freshly shuffled and, unless forced,
+    no aggregation by that key follows. The keys are therefore spread out and the split is forced.
+    """
+    spread = keys.dropna().distinct().hint("rebalance")
+    with settings(keys.sparkSession, _ALWAYS_SPLIT_HOT_KEYS), cached(spread):
+        spread.write.format("noop").mode("append").save()
+        yield spread

@@ -1,7 +1,12 @@
-"""Sums of NumPy statistics over the rows of a table."""
+"""Sums of NumPy statistics over the rows of a table.
+
+All functions that run in tasks are closures. They travel by value, so executors do not need this
+package installed.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,75 +15,57 @@ from pyspark.sql import Column, DataFrame
 # No task, and not the application either, receives more partial sums than about this many.
 FAN_IN = 64
 
-_PARTIAL_SCHEMA = "partial binary"
+# Blocks of rows and partial sums both travel as the bytes of an array of doubles.
+_ARRAYS = "numbers binary"
 
 Statistic = Callable[[np.ndarray], np.ndarray]
-_BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+_Batches = Iterator[pa.RecordBatch]
 
 
 class DistributedMatrix:
     """Numeric columns of a table, which tasks see as blocks of rows. Null becomes NaN.
 
-    Use it in a ``with`` block to keep the rows cached over several passes.
+    Use it in a ``with`` block to keep the packed blocks cached over several passes.
     """
 
     def __init__(self, table: DataFrame, columns: Sequence[Column]):
+        def pack(batches: _Batches) -> _Batches:
+            for batch in batches:
+                values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+                yield pa.record_batch({"numbers": [np.array(values, dtype=float).tobytes()]})
+
         self.width = len(columns)
-        self.rows = table.select(*columns).toDF(*[f"x{place}" for place in range(self.width)])
-        self._partitions: int | None = None
+        rows = table.select(*columns).toDF(*[f"x{place}" for place in range(self.width)])
+        self._blocks = rows.mapInArrow(pack, _ARRAYS)
 
-    def __enter__(self) -> "DistributedMatrix":
-        self.rows.persist()
+    def __enter__(self) -> Self:
+        self._blocks.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.rows.unpersist()
-
-    def first_row(self) -> np.ndarray:
-        """Any one row, or zeros if there is none."""
-        return np.array(self.rows.first() or [0] * self.width, dtype=float)
+        self._blocks.unpersist()
 
     def sum_blocks(self, statistic: Statistic) -> np.ndarray:
         """One pass: apply a function to every block and add up its results, in a tree.
 
         The function returns an array of one fixed shape, also for a block without rows.
         """
-        zero = np.asarray(statistic(np.empty((0, self.width))), dtype=float)
-        if self._partitions is None:
-            self._partitions = self.rows.rdd.getNumPartitions()
-
-        partials = self.rows.mapInArrow(_summing_blocks(statistic), _PARTIAL_SCHEMA)
-        count = self._partitions
-        while count > FAN_IN:
-            count = ceil(count / FAN_IN)
-            partials = partials.repartition(count).mapInArrow(_summing_partials(), _PARTIAL_SCHEMA)
-        arrays = (np.frombuffer(row.partial).reshape(zero.shape) for row in partials.collect())
+        width = self.width
+        partials = _sum_per_task(self._blocks, lambda flat: statistic(flat.reshape(width, -1).T))
+        tasks = self._blocks.rdd.getNumPartitions()
+        while tasks > FAN_IN:
+            tasks = ceil(tasks / FAN_IN)
+            partials = _sum_per_task(partials.repartition(tasks), np.asarray)
+        zero = np.asarray(statistic(np.empty((0, width))), dtype=float)
+        arrays = (np.frombuffer(row.numbers).reshape(zero.shape) for row in partials.collect())
         return sum(arrays, zero)
 
 
-def _summing(arrays_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> _BatchMap:
-    """A task that emits the sum of the arrays of all its batches.
-
-    Tasks are closures so that they travel by value, and executors need not have this package.
-    """
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = (array for batch in batches for array in arrays_of(batch))
-        first = next(arrays, None)
-        if first is not None:
-            partial = np.asarray(sum(arrays, first), dtype=float)
-            yield pa.record_batch({"partial": [partial.tobytes()]})
-
-    return task
-
-
-def _summing_blocks(statistic: Statistic) -> _BatchMap:
-    def arrays_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        columns = [values.to_numpy(zero_copy_only=False) for values in batch.columns]
-        yield statistic(np.array(columns, dtype=float).T)
-
-    return _summing(arrays_of)
-
+def _sum_per_task(arrays: DataFrame, statistic: Statistic) -> DataFrame:
+    def add_up(batches: _Batches) -> _Batches:
+        buffers = (numbers.as_buffer() for batch in batches for numbers in batch["numbers"])
+        results = (statistic(np.frombuffer(buffer)) for buffer in buffers)
+        if (first := next(results, None)) is not None:
+            yield pa.record_batch({"numbers": [sum(results, first).astype(float).tobytes()]})
 
-def _summing_partials() -> _BatchMap:
-    return _summing(lambda batch: map(np.frombuffer, batch["partial"].to_pylist()))
+    return arrays.mapInArrow(add_up, _ARRAYS)

@@ -6,15 +6,16 @@ values inside the bands one by one and those between the bands in bulk. The quar
 read from the running counts.
 """
 
-from collections.abc import Sequence
-from math import ceil, inf
+from collections.abc import Mapping, Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import sample_deviation
 from riskloom.operators.lookup import lookup_table
-from riskloom.operators.running import running_totals
+from riskloom.operators.reshape import stack_by_place
+from riskloom.operators.running import is_large, running_totals
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 MOMENTS = ("value_count", "mean_value", "std_value", "min_value", "max_value")
@@ -43,10 +44,11 @@ def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
     sketch = F.percentile_approx("value", band_ends, SKETCH_ACCURACY).alias("band_ends")
     groups = lookup_table(values.groupBy(*by).agg(*moments(), sketch))
 
-    largest_group = groups.agg(F.max("value_count")).first()[0] or 0
-    cell_bound = ceil(largest_group * 3 * reach * len(QUARTILES))
+    # A band is two reaches wide, and the sketch's own error adds less than a third.
+    most_cells = F.col("value_count") * (3 * reach * len(QUARTILES))
+    any_large = not groups.where(is_large(most_cells)).isEmpty()
     cells = _count_cells(values.join(groups.select(*by, "band_ends"), list(by)), by)
-    ranked = running_totals(cells, by, "least", {"rows_through": "rows"}, cell_bound)
+    ranked = running_totals(cells, by, "least", {"rows_through": "rows"}, any_large)
 
     quartiles = [_quantile(share).alias(name) for name, share in QUARTILES.items()]
     described = ranked.join(groups, list(by)).groupBy(*by, *MOMENTS).agg(*quartiles)
@@ -56,6 +58,19 @@ def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def describe_columns(
+    table: DataFrame, columns: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """``describe`` for several named expressions at once, with one row per ``column_name``."""
+    values = stack_by_place(table, columns.values(), by)
+    if not by:
+        # One null per column, so that an empty table still gives a row for each.
+        places = table.sparkSession.range(0, len(columns), 1, 1)
+        values = values.union(places.select(F.col("id").cast("int"), F.lit(None)))
+    column_name = F.get(F.lit(list(columns)), "place").alias("column_name")
+    return describe(values, ["place", *by]).select(column_name, "*").drop("place")
+
+
 def _count_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """One cell per distinct value inside a band, and one per stretch between bands."""
     value, ends = F.col("value"), F.col("band_ends")

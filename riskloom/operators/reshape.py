@@ -10,12 +10,15 @@ from riskloom.functions.names import category_text, column
 from riskloom.functions.numbers import finite
 
 
-def numeric_columns(table: DataFrame) -> list[str]:
-    return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+def finite_numbers(table: DataFrame, names: Iterable[str] | None = None) -> dict[str, Column]:
+    """The named columns, or else all numeric ones, as doubles that are null unless finite."""
+    if names is None:
+        names = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    return {name: finite(column(name).cast("double")) for name in names}
 
 
 def present_values(table: DataFrame) -> dict[str, Column]:
-    """Every column by name, with NaN turned into null."""
+    """Every column by name, with NaN turned into null and -0 into 0."""
     values = {}
     for field in table.schema:
         value = column(field.name)
@@ -34,24 +37,16 @@ def stack(
     return wide.unpivot(list(keep), named, "column_name", value_name)
 
 
-def stack_numbers(table: DataFrame, names: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Stack numeric columns as ``value``, a double that is null unless finite."""
-    values = {name: finite(column(name).cast("double")) for name in names}
-    return stack(table, values, "value", keep)
-
-
 def stack_categories(table: DataFrame, names: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """Stack categorical columns as ``value_text``, with null shown as ``nan``."""
     return stack(table, {name: category_text(name) for name in names}, "value_text", keep)
 
 
-def numbers_by_column(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``stack_numbers`` plus one null per column, so that an empty table still has its groups."""
-    placeholders = table.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(names))).alias("column_name"),
-        F.lit(None).cast("double").alias("value"),
-    )
-    return stack_numbers(table, names).union(placeholders)
+def stack_by_place(
+    table: DataFrame, values: Iterable[Column], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``stack``, but with a ``place`` from 0, which is cheaper to join and group on."""
+    return table.select(*keep, F.posexplode(F.array(*values)).alias("place", "value"))
 
 
 def aggregate_to_rows(table: DataFrame, rows: Iterable[Mapping[str, Column]]) -> DataFrame:

@@ -1,24 +1,16 @@
 """Rolling rows up to a key with named aggregates."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NO_VALUE = "Missing"
+# With more counters than this the aggregation would drop out of whole-stage code generation.
+MAX_COUNTERS = 72
 
-
-def _as_label(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit(NO_VALUE))
-
-
-def commonest_category(name: str) -> Column:
-    """Aggregate: the commonest non-null value as text, or ``Missing``; ties go to the smallest.
-
-    It keeps one counter per distinct value of a group, which suits code lists such as channels.
-    For ids use the ``commonest`` argument of ``rollup``.
-    """
-    return _as_label(F.mode(name, deterministic=True))
+_MAX_COMBINATIONS = 20_000
 
 
 def rollup(
@@ -26,23 +18,70 @@ def rollup(
     key: str,
     aggregates: Mapping[str, Column],
     commonest: Mapping[str, str] | None = None,
+    expect_few_values: bool = False,
 ) -> DataFrame:
     """One row per non-null key, with one column per named aggregate.
 
-    ``commonest`` adds columns like ``commonest_category`` for sources with any number of distinct
-    values. They are counted per key and value first, so no task holds all values of a hot key.
+    ``commonest`` maps further names to source columns. Each gets the source's commonest non-null
+    value as text, or ``Missing``; ties go to the smallest value. Values are counted per key and
+    value first, so no task has to hold all values of a hot key.
+
+    For code lists such as channels, ``expect_few_values`` looks the values up beforehand. If they
+    are few, each gets a counter in the main aggregation, which saves two shuffles and a join.
     """
-    keyed = rows.where(F.col(key).isNotNull())
-    result = keyed.groupBy(key).agg(*[value.alias(name) for name, value in aggregates.items()])
-    return result.join(_commonest_values(keyed, key, commonest), key) if commonest else result
+    keyed, commonest = rows.where(F.isnotnull(key)), commonest or {}
+    if not commonest:
+        return _aggregate(keyed, key, aggregates)
+    if rows.isStreaming:
+        # A stream allows one aggregation and no look-ahead, so its state holds the counters.
+        modes = {name: _label(F.mode(source, True)) for name, source in commonest.items()}
+        return _aggregate(keyed, key, {**aggregates, **modes})
+    if expect_few_values and (code_lists := _code_lists(rows, list(commonest.values()))):
+        return _aggregate_with_counters(keyed, key, aggregates, commonest, code_lists)
+    return _aggregate(keyed, key, aggregates).join(_commonest_by_pairs(keyed, key, commonest), key)
+
+
+def _label(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit(NO_VALUE))
+
+
+def _aggregate(rows: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy(key).agg(*[value.alias(name) for name, value in aggregates.items()])
+
+
+def _code_lists(rows: DataFrame, sources: Sequence[str]) -> dict[str, list[Any]] | None:
+    """The sorted non-null values of each source, or None if there are too many to count."""
+    combinations = rows.select(*sources).distinct().limit(_MAX_COMBINATIONS + 1).toArrow()
+    lists = {name: sorted(combinations[name].drop_null().unique().to_pylist()) for name in sources}
+    is_complete = combinations.num_rows <= _MAX_COMBINATIONS
+    return lists if is_complete and sum(map(len, lists.values())) <= MAX_COUNTERS else None
+
+
+def _aggregate_with_counters(
+    rows: DataFrame,
+    key: str,
+    aggregates: Mapping[str, Column],
+    commonest: Mapping[str, str],
+    code_lists: Mapping[str, list[Any]],
+) -> DataFrame:
+    codes, winners = {}, {}
+    for place, (name, source) in enumerate(commonest.items()):
+        code, values = f"_code_{place}", code_lists[source] or [None]
+        value_array = F.lit(values)
+        codes[code] = F.array_position(value_array, F.col(source))
+        counters = [f"count(CASE {code} WHEN {no} THEN 1 END)" for no in range(1, len(values) + 1)]
+        counts = F.expr(f"array({', '.join(counters)})")
+        most = F.nullif(F.array_max(counts), F.lit(0))
+        winners[name] = _label(F.get(value_array, F.array_position(counts, most).cast("int") - 1))
+    return _aggregate(rows.withColumns(codes), key, {**aggregates, **winners})
 
 
-def _commonest_values(rows: DataFrame, key: str, sources: Mapping[str, str]) -> DataFrame:
-    pairs = [[key, source] for source in sources.values()]
-    counts = rows.groupingSets(pairs, key, *sources.values()).agg(F.count("*").alias("_rows"))
+def _commonest_by_pairs(rows: DataFrame, key: str, commonest: Mapping[str, str]) -> DataFrame:
+    pairs = [[key, source] for source in commonest.values()]
+    counts = rows.groupingSets(pairs, key, *commonest.values()).agg(F.count("*").alias("_rows"))
 
     def winner(source: str) -> Column:
-        candidate = F.when(F.col(source).isNotNull(), F.struct(-F.col("_rows"), source))
-        return _as_label(F.min(candidate)[source])
+        candidate = F.when(F.isnotnull(source), F.struct(-F.col("_rows"), source))
+        return _label(F.min(candidate)[source])
 
-    return counts.groupBy(key).agg(*[winner(source).alias(name) for name, source in sources.items()])
+    return _aggregate(counts, key, {name: winner(source) for name, source in commonest.items()})

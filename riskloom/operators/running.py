@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from math import ceil, inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.sources.scratch import materialize
@@ -15,26 +15,32 @@ MAX_SLICES = 20_000
 _SLICE = "_slice"
 
 
+def is_large(group_size: int | Column) -> bool | Column:
+    """Whether a group is too large for one window. The size may be a number or a column."""
+    return group_size > ROWS_PER_SLICE
+
+
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: str, totals: Mapping[str, str], group_bound: int
+    rows: DataFrame, by: Sequence[str], order: str, totals: Mapping[str, str], any_large: bool
 ) -> DataFrame:
     """Add running sums within each group, in ascending order and including the row itself.
 
     ``totals`` maps each new column to the column that it sums. ``order`` is a finite double that
-    is unique within a group, and ``group_bound`` is an upper bound on the size of any group.
+    is unique within a group.
 
-    A window per group would sort a whole group in one task. Above ``ROWS_PER_SLICE`` the order is
-    therefore cut into ranges of about equal size; windows run inside a range, and the totals of
-    the earlier ranges are added. The cuts only balance the work and never change the result.
+    A window per group would sort a whole group in one task. Unless the caller has found that no
+    group ``is_large``, the order is therefore cut into ranges of about equal size. Windows run
+    inside a range, and the totals of the earlier ranges are added. The cuts only balance the work
+    and never change the result.
     """
-    if group_bound <= ROWS_PER_SLICE:
+    if not any_large:
         return _window_totals(rows, by, order, totals)
 
     sliced = _with_slice(materialize(rows), order)
     slice_key = [*by, _SLICE]
     offsets = _earlier_slice_totals(sliced, by, totals).alias("offsets")
     inside = _window_totals(sliced, slice_key, order, totals).alias("inside")
-    same_slice = [F.col(f"inside.{name}").eqNullSafe(F.col(f"offsets.{name}")) for name in slice_key]
+    same_slice = [F.equal_null(f"inside.{name}", f"offsets.{name}") for name in slice_key]
     return inside.join(offsets, same_slice).select(
         *[f"inside.{name}" for name in rows.columns],
         *[(F.col(f"inside.{name}") + F.col(f"offsets.{name}")).alias(name) for name in totals],

@@ -58,7 +58,8 @@ class ScoringRun:
         build_features(self.spark, self.source, self._path("features"), self.snapshot)
 
     def label(self) -> None:
-        features, customers = self._read("features", "features"), self._read("features", "customers")
+        features = self._read("features", "features")
+        customers = self._read("features", "customers")
         label_features(features, customers, self._path("labels"))
 
     def train(self) -> None:

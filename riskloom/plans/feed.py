@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.rfm import DEFAULT_SNAPSHOT, customer_rfm
+from riskloom.operators.lookup import lookup_keys
 from riskloom.schemas import CUSTOMER, TRANSACTION, TRANSACTIONS
 from riskloom.session import run_together
 from riskloom.sources.files import child
@@ -47,9 +48,12 @@ class TransactionStore:
         origin = {"feed_offset": F.lit(None).cast("bigint"), "change_kind": F.lit("kept")}
         self._rows.create(history.select(TRANSACTIONS.names).withColumns(origin))
 
-    def read(self) -> DataFrame:
-        """All rows. ``change_kind`` is kept, updated (the id was in the history) or inserted."""
-        return self._rows.read()
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the ids in ``matching``.
+
+        ``change_kind`` is kept, updated (the id was in the history) or inserted.
+        """
+        return self._rows.read(matching)
 
     def deliveries(self) -> list[str]:
         """The names of the merged deliveries, oldest first."""
@@ -59,34 +63,31 @@ class TransactionStore:
         """Merge a named delivery once. Rows without a transaction id go to the quarantine."""
         if delivery in self.deliveries():
             return
-        newest, _ = run_together(
-            self.spark,
-            lambda: materialize(newest_rows(feed)),
-            lambda: self._quarantine.append(feed.where(F.isnull(TRANSACTION)), delivery),
-        )
-        stored = (
-            self.read()
-            .join(newest, TRANSACTION, "left_semi")
-            .groupBy(TRANSACTION)
-            .agg(
-                F.max("feed_offset").alias("stored_offset"),
-                F.bool_or(F.col("change_kind") != "inserted").alias("was_in_history"),
+        self._quarantine.append(feed.where(F.isnull(TRANSACTION)), delivery)
+        with lookup_keys(feed.select(TRANSACTION)) as ids:
+            stored = (
+                self.read(matching=ids)
+                .groupBy(TRANSACTION)
+                .agg(
+                    F.max("feed_offset").alias("stored_offset"),
+                    F.bool_or(F.col("change_kind") != "inserted").alias("was_in_history"),
+                )
             )
-        )
-        change_kind = F.when(F.col("was_in_history"), "updated").otherwise("inserted")
-        changes = (
-            newest.join(stored, TRANSACTION, "left")
-            .where(F.isnull("stored_offset") | (F.col("feed_offset") > F.col("stored_offset")))
-            .select(*newest.columns, change_kind.alias("change_kind"))
-        )
-        self._rows.upsert(changes, delivery)
+            change_kind = F.when(F.col("was_in_history"), "updated").otherwise("inserted")
+            changes = (
+                newest_rows(feed)
+                .join(stored, TRANSACTION, "left")
+                .where(F.isnull("stored_offset") | (F.col("feed_offset") > F.col("stored_offset")))
+                .select(*TRANSACTIONS.names, "feed_offset", change_kind.alias("change_kind"))
+            )
+            self._rows.upsert(changes, delivery)
 
     def touched_customers(self, delivery: str) -> DataFrame:
-        """The customers that gained or lost a row in a merged delivery, possibly repeated."""
+        """The customer of every row that a merged delivery added or replaced."""
         version = self._rows.tagged()[delivery]
         added = self._rows.upserted(version)
-        replaced = self._rows.read(before=version).join(added, TRANSACTION, "left_semi")
-        return added.select(CUSTOMER).union(replaced.select(CUSTOMER)).dropna()
+        replaced = self._rows.read(added.select(TRANSACTION), before=version)
+        return added.select(CUSTOMER).union(replaced.select(CUSTOMER))
 
 
 class CustomerView:
@@ -117,9 +118,9 @@ class CustomerView:
         self.store.merge(feed, delivery)
         done = self._rows.tagged()
         for pending in [name for name in self.store.deliveries() if name not in done]:
-            touched = materialize(self.store.touched_customers(pending).distinct())
-            their_rows = self.store.read().join(touched, CUSTOMER, "left_semi")
-            self._rows.upsert(self._derive(their_rows), pending, replacing=touched)
+            with lookup_keys(self.store.touched_customers(pending)) as touched:
+                derived = self._derive(self.store.read(matching=touched))
+                self._rows.upsert(derived, pending, replacing=touched)
 
 
 def customer_table(

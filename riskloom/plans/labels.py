@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.columns import is_complete
-from riskloom.features.rfm import DEFAULT_SNAPSHOT, RFM_INPUTS, customer_rfm
+from riskloom.features.rfm import DEFAULT_SNAPSHOT, RFM_INPUTS, customer_measures
 from riskloom.models.kmeans import CLUSTER_FEATURES, Centres, fit_centres
 from riskloom.models.segments import PROFILE_MEASURES, rank_clusters
 from riskloom.profiling.labels import label_prevalence
@@ -47,7 +47,7 @@ def label_customers(
 ) -> LabelOutput:
     """Run the job on a written feature table and the transactions that it was built from."""
     features = read_table(spark, feature_table, (CUSTOMER, *CLUSTER_FEATURES))
-    customers = customer_rfm(read_table(spark, transactions, RFM_INPUTS), snapshot)
+    customers = customer_measures(read_table(spark, transactions, RFM_INPUTS), snapshot)
     return label_features(features, customers, output, segments)
 
 
@@ -56,18 +56,21 @@ def label_features(
 ) -> LabelOutput:
     """Cluster on the scaled ``features`` and rank the clusters by the unscaled ``customers``."""
     spark = features.sparkSession
-    complete, incomplete = features.where(is_complete(features)), features.where(~is_complete(features))
+    has_all_features = is_complete(features)
+    complete, incomplete = features.where(has_all_features), features.where(~has_all_features)
     fitted, _ = run_together(
         spark,
         lambda: fit_centres(complete, [segments])[segments],
         lambda: replace_table(incomplete, child(output, "quarantine")),
     )
-    clusters = complete.select(CUSTOMER, fitted.nearest().alias("cluster_no"))
+    assigned = fitted.assign(complete, "cluster_no").drop("squared_distance")
+    clusters = assigned.select(CUSTOMER, "cluster_no")
     clustered = materialize(customers.select(CUSTOMER, *PROFILE_MEASURES).join(clusters, CUSTOMER))
     profile = sorted(rank_clusters(clustered).collect(), key=lambda cluster: cluster.risk_rank)
     worst_first = [cluster.cluster_no for cluster in profile]
 
-    labelled = complete.withColumn(LABEL, fitted.nearest().isin(worst_first[:1]).cast("int"))
+    is_worst = F.col("cluster_no").isin(worst_first[:1])
+    labelled = assigned.withColumn(LABEL, is_worst.cast("int")).drop("cluster_no")
     labelled = replace_table(labelled, child(output, "labelled"))
     centres = fitted.renumbered(worst_first)
     save_centres(spark, output, centres)

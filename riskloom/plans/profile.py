@@ -1,13 +1,11 @@
 """The exploratory jobs: write every report on a transaction table, or check it against rules."""
 
-import functools
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.rfm import DEFAULT_SNAPSHOT
-from riskloom.operators.reshape import numbers_by_column
 from riskloom.profiling import categories, correlations, distributions, numbers, overview, quality
 from riskloom.schemas import CUSTOMER, MONEY_COLUMNS, TRANSACTION
 from riskloom.session import run_together
@@ -41,7 +39,9 @@ def profile_transactions(spark: SparkSession, source: str, output: str) -> DataF
         ),
         boxes.select("column_name", "outlier_rows"),
     )
-    return functools.reduce(lambda left, right: left.join(right, "column_name", "left"), details, columns)
+    for detail in details:
+        columns = columns.join(detail, "column_name", "left")
+    return columns
 
 
 class _Reports:
@@ -65,8 +65,7 @@ class _Reports:
         money = summary.where(F.col("column_name").isin(*MONEY_COLUMNS))
 
         def write_boxes() -> DataFrame:
-            values = numbers_by_column(self._table, MONEY_COLUMNS)
-            return self._write("box_statistics", numbers.box_statistics(values, "column_name", money))
+            return self._write("box_statistics", numbers.box_statistics(self._table, money))
 
         def write_outliers() -> None:
             fences = numbers.fit_fences(money)
@@ -79,10 +78,9 @@ class _Reports:
         return self._write("top_categories", categories.top_categories(self._table))
 
     def write_distributions(self) -> None:
-        series = distributions.money_series(self._table)
-        ranges = distributions.series_ranges(series)
-        self._write("histograms", distributions.histograms(series, ranges))
-        self._write("density_curves", distributions.density_curves(series, ranges))
+        money = distributions.Distributions(self._table, distributions.money_series())
+        self._write("histograms", money.histograms())
+        self._write("density_curves", money.density_curves())
 
     def write_correlations(self) -> None:
         matrix = correlations.correlation_matrix(self._table)

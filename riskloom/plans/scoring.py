@@ -47,7 +47,8 @@ def score_transactions(
     """
     customers, features = _prepare_customers(transactions, model, output, snapshot)
     scores = score_customers(customers, model, features)
-    return replace_table(scores.select(CUSTOMER, "is_scored", *ANSWER_COLUMNS), child(output, "scores"))
+    answers = scores.select(CUSTOMER, "is_scored", *ANSWER_COLUMNS)
+    return replace_table(answers, child(output, "scores"))
 
 
 def rescore_transactions(
@@ -58,10 +59,10 @@ def rescore_transactions(
         raise MissingInputError("This model was saved without preprocessing or segment centres.")
     customers, features = _prepare_customers(transactions, model, output, snapshot)
     scores = score_customers(customers, model, features).where("is_scored")
-    described = scores.select(
+    described = model.centres.assign(scores, "nearest_segment", features).select(
         CUSTOMER,
         *[features[name].alias(name) for name in CLUSTER_FEATURES],
-        model.centres.nearest(features).alias("nearest_segment"),
+        "nearest_segment",
         *ANSWER_COLUMNS,
     )
     return replace_table(described, child(output, "scores"))
@@ -78,7 +79,7 @@ def _prepare_customers(
 
 
 def screen_requests(requests: DataFrame, output: str) -> DataFrame:
-    """One row per distinct request with its outcome. Refused ones are quarantined with their body."""
+    """Each distinct request's outcome. Refused ones are quarantined with their body."""
     is_refused = F.col("outcome") != OK
     screened = materialize(
         decode_requests(requests)

@@ -69,7 +69,7 @@ def train_models(
 
     Both become the next versions in the output's ``registry``, together with any preprocessing and
     centres. Their records are appended to ``runs``, and ``report`` names the one with the higher
-    test ROC-AUC; a tie goes to boosting. Repeating a ``run_name`` registers and records nothing new.
+    test ROC-AUC; a tie goes to boosting. Repeating a ``run_name`` adds no versions or records.
     """
     labelled, run_name = read_labelled(spark, source), run_name or uuid.uuid4().hex
     features, split = feature_names(labelled, settings.leave_out), settings.split(labelled)

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.features.rfm import usable_values
+from riskloom.functions.names import column
 from riskloom.functions.numbers import finite, total
 from riskloom.functions.times import utc_parts
-from riskloom.operators.lookup import lookup_table
 from riskloom.operators.reshape import stack, stack_categories
 from riskloom.profiling.overview import row_count
 from riskloom.schemas import CUSTOMER, TIME
@@ -43,20 +43,21 @@ def top_categories(
 def frequent_values(table: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values that hold at least a share of a column's non-null rows, with their counts.
 
-    A Misra-Gries scan names at most ``2 / share`` candidates per column. A second scan counts only
-    those, and all other values together, so no list of ids is ever shuffled.
+    A Misra-Gries scan names little more than ``1 / share`` candidates per column. A second scan
+    counts only those, and all other values together, so no list of ids is ever shuffled.
     """
-    texts = table.select([F.col(name).cast("string") for name in names])
-    sketches = texts.freqItems(list(names), share / 2).toDF(*names)
-    columns = {name: F.col(name) for name in names}
-    candidates = stack(sketches, columns, "items").select(
-        "column_name", F.explode("items").alias("value"), F.lit(True).alias("is_candidate")
-    )
+    texts = table.select([column(name).cast("string").alias(name) for name in names])
+    candidates = dict(zip(names, texts.freqItems(list(names), 0.9 * share).first()))
+
+    def tally(name: str) -> Column:
+        value = column(name)
+        is_candidate = value.isin([text for text in candidates[name] if text is not None])
+        return F.when(value.isNotNull(), F.struct(F.when(is_candidate, value).alias("value_text")))
+
     counts = (
-        stack(texts, columns, "value")
-        .where(F.isnotnull("value"))
-        .join(lookup_table(candidates), ["column_name", "value"], "left")
-        .groupBy("column_name", F.when(F.col("is_candidate"), F.col("value")).alias("value_text"))
+        stack(texts, {name: tally(name) for name in names}, "tally")
+        .where(F.isnotnull("tally"))
+        .groupBy("column_name", "tally.value_text")
         .count()
     )
     return counts.select(

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.columns import feature_columns
-from riskloom.functions.names import column
-from riskloom.functions.numbers import finite, is_constant
+from riskloom.functions.numbers import is_constant
 from riskloom.operators.matrix import DistributedMatrix
-from riskloom.operators.reshape import aggregate_to_rows, numeric_columns
+from riskloom.operators.reshape import finite_numbers, stack_by_place
 from riskloom.schemas import LABEL
 from riskloom.sources.tables import from_records
 
@@ -31,34 +30,33 @@ def correlation_matrix(table: DataFrame, names: Sequence[str] | None = None) ->
     The coefficient is null if either column is constant on those rows. One scan computes each
     unordered pair once.
     """
-    slots = {name: f"_value_{no}" for no, name in enumerate(names or numeric_columns(table))}
-    values = table.select([finite(column(n).cast("double")).alias(s) for n, s in slots.items()])
-
-    def pair(name_a: str, name_b: str) -> dict[str, Column]:
-        a = F.when(F.isnotnull(slots[name_b]), F.col(slots[name_a]))
-        b = F.when(F.isnotnull(slots[name_a]), F.col(slots[name_b]))
-        coefficient = F.lit(1.0) if name_a == name_b else _pearson(a, b)
-        return {
-            "names": F.lit([name_a, name_b]),
-            "pair_rows": F.count(a),
-            "correlation": F.when(~(is_constant(a) | is_constant(b)), coefficient),
-        }
-
-    pairs = aggregate_to_rows(values, (pair(*p) for p in combinations_with_replacement(slots, 2)))
-    both_orders = F.explode(F.array_distinct(F.array("names", F.reverse("names"))))
-    return pairs.withColumn("names", both_orders).select(
-        F.get("names", 0).alias("column_a"),
-        F.get("names", 1).alias("column_b"),
-        "pair_rows",
-        "correlation",
+    values = finite_numbers(table, names)
+    slots = {name: f"_value_{place}" for place, name in enumerate(values)}
+    pairs = list(combinations_with_replacement(values, 2))
+    # One row of nulls, so that an empty table still gives a row for each pair.
+    nulls = table.sparkSession.range(0, 1, 1, 1).select([F.lit(None) for _ in slots])
+    numbers = table.select([values[name].alias(slot) for name, slot in slots.items()]).union(nulls)
+    points = [F.struct(F.col(slots[a]).alias("a"), F.col(slots[b]).alias("b")) for a, b in pairs]
+
+    a = F.when(F.isnotnull("value.b"), F.col("value.a"))
+    b = F.when(F.isnotnull("value.a"), F.col("value.b"))
+    pair = F.get(F.lit([list(pair) for pair in pairs]), "place")
+    # Spark's own corr raises an error on a constant column in ANSI mode.
+    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    coefficient = F.when(pair[0] == pair[1], 1.0).otherwise(pearson)
+    return (
+        stack_by_place(numbers, points)
+        .groupBy("place")
+        .agg(
+            F.count(a).alias("pair_rows"),
+            F.when(~(is_constant(a) | is_constant(b)), coefficient).alias("correlation"),
+        )
+        .withColumn("names", F.explode(F.array_distinct(F.array(pair, F.reverse(pair)))))
+        .withColumns({"column_a": F.get("names", 0), "column_b": F.get("names", 1)})
+        .select("column_a", "column_b", "pair_rows", "correlation")
     )
 
 
-def _pearson(a: Column, b: Column) -> Column:
-    """Spark's ``corr`` raises an error on a constant column in ANSI mode; this gives null."""
-    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-
-
 def feature_correlations(labelled: DataFrame) -> DataFrame:
     """One row per unordered pair among the features and the label of a table without nulls.
 
@@ -67,7 +65,7 @@ def feature_correlations(labelled: DataFrame) -> DataFrame:
     columns = feature_columns(labelled) | {LABEL: F.col(LABEL)}
     rows = DistributedMatrix(labelled, list(columns.values()))
     # Centring on any one row keeps the sums small and makes those of a constant column exactly 0.
-    origin = rows.first_row()
+    origin = np.array(labelled.select(*columns.values()).first() or 0, dtype=float)
 
     def products(block: np.ndarray) -> np.ndarray:
         centred = np.column_stack([block - origin, np.ones(len(block))])

@@ -1,16 +1,15 @@
-"""Histograms and density curves: the numbers behind distribution charts.
-
-All functions take series of finite values as a table of ``series_name`` and ``value``, together
-with their ``series_ranges``.
-"""
+"""Histograms and density curves: the numbers behind distribution charts."""
 
+from collections.abc import Mapping
+from itertools import product
 from math import pi, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import is_finite, total
-from riskloom.operators.lookup import lookup_table
+from riskloom.functions.numbers import finite, sample_deviation
+from riskloom.operators.reshape import aggregate_to_rows, stack_by_place
+from riskloom.sources.tables import from_records
 
 LOG_SERIES = "log_value"
 BINS = 50
@@ -23,144 +22,141 @@ _KERNEL_REACH = 18
 _MERGE_WIDTH = 1 / 40
 
 
-def signed_series(table: DataFrame, name: str = "amount") -> DataFrame:
-    """The series ``debit`` of values above 0 and ``credit`` of values below 0."""
-    value = F.col(name)
-    side = F.when(value > 0, "debit").otherwise("credit")
-    signed = table.where(is_finite(value) & (value != 0))
-    return signed.select(side.alias("series_name"), value.cast("double").alias("value"))
+def signed_series(name: str = "amount") -> dict[str, Column]:
+    """The series ``debit`` of finite values above 0 and ``credit`` of those below 0."""
+    value = finite(F.col(name).cast("double"))
+    return {"debit": F.when(value > 0, value), "credit": F.when(value < 0, value)}
 
 
-def log_series(table: DataFrame, name: str = "txn_value") -> DataFrame:
-    """The series ``log_value``: base-10 logarithms of the values above 0."""
-    positive = table.where(is_finite(name) & (F.col(name) > 0))
-    return positive.select(F.lit(LOG_SERIES).alias("series_name"), F.log10(name).alias("value"))
+def log_series(name: str = "txn_value") -> dict[str, Column]:
+    """The series ``log_value``: base-10 logarithms of the finite values above 0."""
+    return {LOG_SERIES: F.log10(finite(name))}
 
 
-def money_series(transactions: DataFrame) -> DataFrame:
-    return signed_series(transactions).union(log_series(transactions))
+def money_series() -> dict[str, Column]:
+    return signed_series() | log_series()
 
 
-def series_ranges(series: DataFrame) -> DataFrame:
-    """Each series' size, extremes and kernel bandwidth by Scott's rule, ready to be joined."""
-    return lookup_table(
-        series.groupBy("series_name").agg(
-            F.count("*").alias("value_count"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            (F.stddev_samp("value") * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
-        )
-    )
+class Distributions:
+    """Named series of a table's values. A series is an expression that is null for other rows.
 
+    One scan finds each series' size, range and bandwidth, which later plans hold as literals.
+    """
 
-def _between(low: Column, high: Column, step: Column, steps: int) -> Column:
-    """The point ``step`` of ``steps`` equal steps from low to high; the last is exactly high."""
-    return F.when(step == steps, high).otherwise(low + step * ((high - low) / steps))
+    def __init__(self, table: DataFrame, series: Mapping[str, Column]):
+        def extent(name: str, value: Column) -> dict[str, Column]:
+            return {
+                "series_name": F.lit(name),
+                "value_count": F.count(value),
+                "low": F.min(value),
+                "high": F.max(value),
+                # Scott's rule.
+                "bandwidth": sample_deviation(value) * F.pow(F.count(value), -0.2),
+            }
 
+        self._spark = table.sparkSession
+        self._values = stack_by_place(table, series.values()).where(F.isnotnull("value"))
+        extents = aggregate_to_rows(table, map(extent, series, series.values()))
+        self._extents = extents.fillna(0.0).toArrow().to_pydict()
+
+    def histograms(self, bins: int = BINS) -> DataFrame:
+        """Equal-width bins over each series' own range, empty bins included.
+
+        A bin holds its lower edge, and the last one its upper edge too. The range of a constant
+        series is widened by a half to either side. Edges of ``log_value`` are plain values again.
+        """
+        padding = F.when(F.col("low") == F.col("high"), 0.5).otherwise(0.0)
+        low, high = F.col("low") - padding, F.col("high") + padding
+        widths_from_low = F.try_divide(bins * (F.col("value") - low), high - low)
+        step = F.least(F.floor(widths_from_low), F.lit(bins - 1))
+        counted = self._with_extent(self._values).withColumns({"step": step, "height": F.lit(1)})
+
+        def edge(step: Column) -> Column:
+            point = _between(low, high, step, bins)
+            return F.when(F.col("series_name") == LOG_SERIES, F.pow(10.0, point)).otherwise(point)
+
+        return (
+            self._sum_by_step(counted, bins)
+            .where(F.col("value_count") > 0)
+            .select(
+                "series_name",
+                (F.col("step") + 1).cast("int").alias("bin_no"),
+                edge(F.col("step")).alias("bin_low"),
+                edge(F.col("step") + 1).alias("bin_high"),
+                F.col("height").alias("row_count"),
+            )
+        )
 
-def histograms(series: DataFrame, ranges: DataFrame, bins: int = BINS) -> DataFrame:
-    """Equal-width bins over each series' own range, empty bins included.
+    def density_curves(self, points: int = GRID_POINTS, bins: int = BINS) -> DataFrame:
+        """The Gaussian kernel density of each series on an even grid between its extremes.
+
+        ``scaled_density`` is on the scale of the counts of a histogram with ``bins`` bins. A
+        constant series has no curve.
+        """
+        masses = self._values.groupBy("place", "value").agg(F.count("*").alias("mass"))
+        scale = F.col("value_count") * ((F.col("high") - F.col("low")) / bins)
+        density = F.col("density")
+        return self._curves(masses, points, density=density, scaled_density=density * scale)
+
+    def approx_density_curves(self, points: int = GRID_POINTS) -> DataFrame:
+        """The density to well within 1% of its peak, without shuffling every distinct value.
+
+        Close values are merged at their mean on the map side, which leaves a second-order error.
+        """
+        cell_width = F.col("bandwidth") * _MERGE_WIDTH
+        cell = F.floor(F.try_divide(F.col("value") - F.col("low"), cell_width))
+        masses = (
+            self._with_extent(self._values)
+            .groupBy("place", cell)
+            .agg(F.avg("value").alias("value"), F.count("*").alias("mass"))
+        )
+        return self._curves(masses, points, density_estimate=F.col("density"))
 
-    A bin holds its lower edge, and the last one its upper edge too. The range of a constant series
-    is widened by a half to either side. The edges of ``log_value`` are given as plain values.
-    """
-    padding = F.when(F.col("low") == F.col("high"), 0.5).otherwise(0.0)
-    low, high = F.col("low") - padding, F.col("high") + padding
-    place = F.floor(F.try_divide(bins * (F.col("value") - low), high - low)) + 1
-    filled = series.join(ranges, "series_name").select(
-        "series_name",
-        F.least(place, F.lit(bins)).cast("int").alias("bin_no"),
-        F.lit(1).alias("rows"),
-    )
-    empty = ranges.select("series_name", F.explode(F.sequence(F.lit(1), F.lit(bins))), F.lit(0))
-    counts = filled.union(empty).groupBy("series_name", "bin_no").agg(F.sum("rows").alias("rows"))
-
-    def edge(step: Column) -> Column:
-        point = _between(low, high, step, bins)
-        return F.when(F.col("series_name") == LOG_SERIES, F.pow(10.0, point)).otherwise(point)
-
-    return counts.join(ranges, "series_name").select(
-        "series_name",
-        "bin_no",
-        edge(F.col("bin_no") - 1).alias("bin_low"),
-        edge(F.col("bin_no")).alias("bin_high"),
-        F.col("rows").alias("row_count"),
-    )
-
-
-def density_curves(
-    series: DataFrame, ranges: DataFrame, points: int = GRID_POINTS, bins: int = BINS
-) -> DataFrame:
-    """The Gaussian kernel density of each series on an even grid between its extremes.
-
-    ``scaled_density`` is on the scale of the counts of a histogram with ``bins`` bins. A constant
-    series has no curve.
-    """
-    masses = series.groupBy("series_name", "value").agg(F.count("*").alias("mass"))
-    bin_width = (F.col("high") - F.col("low")) / bins
-    return _spread_over_grid(masses, ranges, points).select(
-        "series_name",
-        "point_no",
-        "grid_x",
-        "bandwidth",
-        "density",
-        (F.col("density") * F.col("value_count") * bin_width).alias("scaled_density"),
-    )
-
-
-def approx_density_curves(
-    series: DataFrame, ranges: DataFrame, points: int = GRID_POINTS
-) -> DataFrame:
-    """``density_curves`` to well within 1% of the peak, without shuffling every distinct value.
-
-    Close values are merged at their mean on the map side, which leaves only a second-order error.
-    """
-    cell = F.floor((F.col("value") - F.col("low")) / (F.col("bandwidth") * _MERGE_WIDTH))
-    masses = (
-        series.join(_with_spread(ranges), "series_name")
-        .groupBy("series_name", cell)
-        .agg(F.avg("value").alias("value"), F.count("*").alias("mass"))
-    )
-    return _spread_over_grid(masses, ranges, points).select(
-        "series_name", "point_no", "grid_x", "bandwidth", F.col("density").alias("density_estimate")
-    )
-
-
-def _with_spread(ranges: DataFrame) -> DataFrame:
-    return ranges.where(F.col("low") < F.col("high"))
-
-
-def _spread_over_grid(masses: DataFrame, ranges: DataFrame, points: int) -> DataFrame:
-    """Add each mass's kernel to the grid points within its reach."""
-    ranges = _with_spread(ranges)
-    value, low, high, bandwidth = map(F.col, ("value", "low", "high", "bandwidth"))
-    steps = points - 1
-    grid_x = _between(low, high, F.col("step"), steps)
-
-    def step_near(bandwidths: int) -> Column:
-        step = F.rint((value + bandwidths * bandwidth - low) / (high - low) * steps)
-        return F.least(F.greatest(step, F.lit(0)), F.lit(steps)).cast("int")
-
-    steps_in_reach = F.sequence(step_near(-_KERNEL_REACH), step_near(_KERNEL_REACH))
-    distance = (grid_x - value) / bandwidth
-    heights = (
-        masses.join(ranges, "series_name")
-        .withColumn("step", F.explode(steps_in_reach))
-        .withColumn("height", F.col("mass") * F.exp(distance * distance / -2))
-        .select("series_name", "step", "height")
-    )
-    grid = ranges.select("series_name", F.explode(F.sequence(F.lit(0), F.lit(steps))), F.lit(0.0))
-    density = F.col("height") / (F.col("value_count") * bandwidth * sqrt(2 * pi))
-    return (
-        heights.union(grid)
-        .groupBy("series_name", "step")
-        .agg(total("height").alias("height"))
-        .join(ranges, "series_name")
-        .withColumns(
-            {
-                "point_no": F.col("step") + 1,
-                "grid_x": grid_x,
-                "density": F.when(density < LEAST_DENSITY, 0.0).otherwise(density),
-            }
+    def _with_extent(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {name: F.get(F.lit(values), "place") for name, values in self._extents.items()}
+        )
+
+    def _sum_by_step(self, rows: DataFrame, steps: int) -> DataFrame:
+        """The summed ``height`` at every ``step`` of every series; 0 where there are no rows."""
+        grid = product(range(len(self._extents["series_name"])), range(steps))
+        zeros = from_records(
+            self._spark,
+            ({"place": place, "step": step, "height": 0} for place, step in grid),
+            "place int, step int, height int",
+        )
+        heights = rows.select(zeros.columns).union(zeros.coalesce(1))
+        sums = heights.groupBy("place", "step").agg(F.sum("height").alias("height"))
+        return self._with_extent(sums)
+
+    def _curves(self, masses: DataFrame, points: int, **results: Column) -> DataFrame:
+        """Add each mass's kernel to the grid points within its reach."""
+        value, low, high, bandwidth = map(F.col, ("value", "low", "high", "bandwidth"))
+        last_step = points - 1
+        grid_x = _between(low, high, F.col("step"), last_step)
+
+        def step_near(bandwidths: int) -> Column:
+            step = F.rint((value + bandwidths * bandwidth - low) / (high - low) * last_step)
+            return F.least(F.greatest(step, F.lit(0)), F.lit(last_step)).cast("int")
+
+        steps_in_reach = F.sequence(step_near(-_KERNEL_REACH), step_near(_KERNEL_REACH))
+        distance = (grid_x - value) / bandwidth
+        kernels = (
+            self._with_extent(masses)
+            .where(bandwidth > 0)
+            .withColumn("step", F.explode(steps_in_reach))
+            .withColumn("height", F.col("mass") * F.exp(distance * distance / -2))
+        )
+        density = F.col("height") / (F.col("value_count") * bandwidth * sqrt(2 * pi))
+        return (
+            self._sum_by_step(kernels, points)
+            .where(bandwidth > 0)
+            .withColumn("density", F.when(density < LEAST_DENSITY, 0.0).otherwise(density))
+            .withColumns({"point_no": F.col("step") + 1, "grid_x": grid_x, **results})
+            .select("series_name", "point_no", "grid_x", "bandwidth", *results)
         )
-    )
+
+
+def _between(low: Column, high: Column, step: Column, steps: int) -> Column:
+    """The point ``step`` of ``steps`` equal steps from low to high; the last is exactly high."""
+    return F.when(step == steps, high).otherwise(low + step * ((high - low) / steps))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.features.columns import feature_columns
 from riskloom.functions.numbers import finite
-from riskloom.operators.quantiles import describe
-from riskloom.operators.reshape import aggregate_to_rows, stack
+from riskloom.operators.quantiles import describe_columns
+from riskloom.operators.reshape import aggregate_to_rows
 from riskloom.schemas import LABEL
 
 
@@ -31,5 +31,5 @@ def label_prevalence(labelled: DataFrame, indicators: Sequence[str] = ()) -> Dat
 
 def features_by_label(labelled: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every feature within each class."""
-    features = {name: finite(value) for name, value in feature_columns(labelled).items()}
-    return describe(stack(labelled, features, "value", keep=[LABEL]), ["column_name", LABEL])
+    features = {name: finite(v.cast("double")) for name, v in feature_columns(labelled).items()}
+    return describe_columns(labelled, features, by=[LABEL])

@@ -2,99 +2,111 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import category_text, column
-from riskloom.functions.numbers import is_finite
+from riskloom.functions.numbers import finite, is_finite
 from riskloom.operators.lookup import lookup_table
-from riskloom.operators.quantiles import QUARTILES, describe
-from riskloom.operators.reshape import numbers_by_column, numeric_columns
+from riskloom.operators.quantiles import QUARTILES, describe, describe_columns
+from riskloom.operators.reshape import aggregate_to_rows, finite_numbers
 
 # Fences lie this many interquartile ranges beyond the box.
 FENCE_REACH = 1.5
 # Estimated quartiles are off by at most 1 / ESTIMATE_ACCURACY of the ranks.
 ESTIMATE_ACCURACY = 2_000
 
-Fences = Mapping[str, tuple[float | None, float | None]]
+Fences = Mapping[str, Sequence[float | None]]
 
 
 def numeric_summary(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each column's finite values."""
-    return describe(numbers_by_column(table, names or numeric_columns(table)), ["column_name"])
+    return describe_columns(table, finite_numbers(table, names))
 
 
 def approx_quartiles(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Each column's quartiles, estimated in a single scan."""
     shares = list(QUARTILES.values())
-    sketched = (
-        numbers_by_column(table, names or numeric_columns(table))
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.percentile_approx("value", shares, ESTIMATE_ACCURACY).alias("estimates"),
-        )
-    )
-    percents = F.posexplode(F.lit([int(share * 100) for share in shares]))
-    return sketched.select("*", percents.alias("place", "quantile_percent")).select(
-        "column_name",
-        "quantile_percent",
-        "value_count",
-        F.get("estimates", "place").alias("estimate"),
-    )
 
+    def sketch(name: str, value: Column) -> dict[str, Column]:
+        return {
+            "column_name": F.lit(name),
+            "value_count": F.count(value),
+            "estimates": F.percentile_approx(value, shares, ESTIMATE_ACCURACY),
+        }
 
-def values_by_category(table: DataFrame, name: str, category: str) -> DataFrame:
-    """The finite values of a column as ``value``, beside their category as text."""
-    return table.where(is_finite(name)).select(
-        category_text(category).alias(category), column(name).cast("double").alias("value")
+    values = finite_numbers(table, names)
+    percents = F.lit([int(share * 100) for share in shares])
+    return (
+        aggregate_to_rows(table, map(sketch, values, values.values()))
+        .select("*", F.posexplode(percents).alias("place", "quantile_percent"))
+        .withColumn("estimate", F.get("estimates", "place"))
+        .select("column_name", "quantile_percent", "value_count", "estimate")
     )
 
 
-def with_fences(quartiles: DataFrame) -> DataFrame:
+def _with_fences(quartiles: DataFrame) -> DataFrame:
     reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
     return quartiles.withColumns(
         {"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach}
     )
 
 
-def box_statistics(values: DataFrame, by: str, summary: DataFrame | None = None) -> DataFrame:
-    """Exact quartiles, fences, whiskers and the number of outliers of ``value`` in each group.
+def _whiskers(value: Column, box: Mapping[str, Column]) -> dict[str, Column]:
+    """Aggregates: the furthest values inside the fences but not the box, and the rows beyond."""
+    low, high = box["low_fence"], box["high_fence"]
+    return {
+        "low_whisker": F.min(F.least(F.when(value >= low, value), box["q1"])),
+        "high_whisker": F.max(F.greatest(F.when(value <= high, value), box["q3"])),
+        "outlier_rows": F.count_if(~value.between(low, high)),
+    }
 
-    A whisker is the furthest value inside its fence, but never lies inside the box. Passing the
-    groups' ``summary``, if it is known already, saves two of the three scans.
-    """
-    quartiles = describe(values, [by]) if summary is None else summary
-    return _measure_boxes(values, by, quartiles.select(by, "value_count", *QUARTILES))
+
+def box_statistics(table: DataFrame, summary: DataFrame) -> DataFrame:
+    """Quartiles, fences, whiskers and outlier counts of the columns in a ``numeric_summary``."""
+    boxes = _with_fences(summary.select("column_name", "value_count", *QUARTILES))
+
+    def measure(row: Row) -> dict[str, Column]:
+        box = {field.name: F.lit(row[field.name]).cast(field.dataType) for field in boxes.schema}
+        return box | _whiskers(finite(column(row.column_name)), box)
+
+    return aggregate_to_rows(table, map(measure, boxes.collect()))
 
 
-def approx_box_statistics(values: DataFrame, by: str) -> DataFrame:
+def boxes_by_category(table: DataFrame, name: str, category: str) -> DataFrame:
+    """The exact box statistics of one column's finite values within each category."""
+    values = _values_by_category(table, name, category)
+    quartiles = describe(values, [category]).select(category, "value_count", *QUARTILES)
+    return _measure_boxes(values, category, quartiles)
+
+
+def approx_boxes_by_category(table: DataFrame, name: str, category: str) -> DataFrame:
     """Fences from estimated quartiles, and the exact number of values outside those fences."""
+    values = _values_by_category(table, name, category)
     estimates = F.percentile_approx("value", [0.25, 0.75], ESTIMATE_ACCURACY)
-    quartiles = values.groupBy(by).agg(
+    quartiles = values.groupBy(category).agg(
         F.count("value").alias("value_count"), estimates[0].alias("q1"), estimates[1].alias("q3")
     )
-    return _measure_boxes(values, by, quartiles).drop("low_whisker", "high_whisker")
+    return _measure_boxes(values, category, quartiles).drop("low_whisker", "high_whisker")
 
 
-def _measure_boxes(values: DataFrame, by: str, quartiles: DataFrame) -> DataFrame:
-    boxes = lookup_table(with_fences(quartiles))
-    value, low, high = F.col("value"), F.col("low_fence"), F.col("high_fence")
-    return (
-        values.join(boxes, by)
-        .groupBy(by)
-        .agg(
-            *[F.first(name).alias(name) for name in boxes.columns if name != by],
-            F.least(F.min(F.when(value >= low, value)), F.first("q1")).alias("low_whisker"),
-            F.greatest(F.max(F.when(value <= high, value)), F.first("q3")).alias("high_whisker"),
-            F.count_if(~value.between(low, high)).alias("outlier_rows"),
-        )
+def _values_by_category(table: DataFrame, name: str, category: str) -> DataFrame:
+    return table.where(is_finite(column(name))).select(
+        category_text(category).alias(category), column(name).cast("double").alias("value")
     )
 
 
+def _measure_boxes(values: DataFrame, by: str, quartiles: DataFrame) -> DataFrame:
+    boxes = lookup_table(_with_fences(quartiles))
+    box = {name: F.col(name) for name in boxes.columns if name != by}
+    measures = {name: F.first(name) for name in box} | _whiskers(F.col("value"), box)
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return values.join(boxes, by).groupBy(by).agg(*named)
+
+
 def fit_fences(summary: DataFrame) -> Fences:
     """The low and high fence of each column of a ``numeric_summary``; None without values."""
-    rows = with_fences(summary).select("column_name", "low_fence", "high_fence").collect()
+    rows = _with_fences(summary).select("column_name", "low_fence", "high_fence").collect()
     return {name: (low, high) for name, low, high in sorted(rows)}
 
 

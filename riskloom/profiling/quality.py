@@ -71,7 +71,7 @@ def _with_repeats(transactions: DataFrame) -> DataFrame:
 
 
 def rule_counts(failing: DataFrame, transactions: DataFrame) -> DataFrame:
-    """From ``failing_rows``: how many rows break each rule. The first of equal rows is no repeat."""
+    """From ``failing_rows``: the rows that break each rule. Of equal rows, one is no repeat."""
 
     def failed_rows(rule: str) -> dict[str, Column]:
         rows = F.col("copies") - int(rule == _REPEATED_ROW)

@@ -18,12 +18,14 @@ from riskloom.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (ingest, profiling, features, segments, training, evaluation, scoring, streams)
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (ingest, profiling, features, segments, training, evaluation, scoring, streams)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,17 +1,18 @@
 """Customer roll-ups and the features built from them."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features import rfm
 from riskloom.features.columns import active_indicator, to_long_form
 from riskloom.features.preprocessor import NUMERIC_FEATURES, Preprocessor, fit_levels, fit_scales
-from riskloom.models.segments import customer_measures
+from riskloom.features.stages import CustomerRollup, FeatureEncoder
 from riskloom.plans.features import build_features, encode_transactions, fit_preprocessing
 from riskloom.profiling.numbers import numeric_summary
 from riskloom.queries.dataset import FEED, FEED_SNAPSHOT, HISTORY, load, path_of
 from riskloom.schemas import CUSTOMER
 from riskloom.sources.files import child
-from riskloom.sources.scratch import fresh_folder
+from riskloom.sources.scratch import fresh_folder, materialize
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +42,16 @@ def rfm_weekly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the unscaled customer measures, which shows the need for logs."""
-    customers = customer_measures(load(spark, data_dir, HISTORY))
+    customers = materialize(rfm.customer_measures(load(spark, data_dir, HISTORY)))
     names = {"column_name": "feature", "value_count": "customer_count"}
     return numeric_summary(customers).withColumnsRenamed(names)
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted state of the log and standardisation step, as saved for later data."""
+    customers = rfm.customer_measures(load(spark, data_dir, HISTORY))
     path = fresh_folder(spark, "scaler")
-    Preprocessor(scales=fit_scales(customer_rfm(spark, data_dir))).save(spark, path)
+    Preprocessor(scales=fit_scales(customers)).save(spark, path)
     return Preprocessor.load(spark, path).scale_table(spark)
 
 
@@ -64,6 +66,14 @@ def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_long_form(output.features)
 
 
+def feed_features_from_saved_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed customers' features, from MLlib stages fitted on the history and reloaded."""
+    history, path = load(spark, data_dir, HISTORY), fresh_folder(spark, "stages")
+    encoder = FeatureEncoder().fit(CustomerRollup().transform(history))
+    PipelineModel([CustomerRollup(FEED_SNAPSHOT), encoder]).save(path)
+    return to_long_form(PipelineModel.load(path).transform(load(spark, data_dir, FEED)))
+
+
 def encode_feed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's customers under the history's preprocessing; unseen categories encode as zeros."""
     output = fresh_folder(spark, "encoding")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.reshape import numbers_by_column
 from riskloom.plans import profile
-from riskloom.profiling import categories, correlations, distributions, labels, numbers, overview
+from riskloom.profiling import categories, correlations, labels, numbers, overview
+from riskloom.profiling.distributions import Distributions, log_series, money_series, signed_series
 from riskloom.queries.dataset import FEED, HISTORY, LABELLED, load, path_of
 from riskloom.schemas import CUSTOMER, MONEY_COLUMNS, TRANSACTION
 from riskloom.sources.scratch import fresh_folder
@@ -21,9 +21,14 @@ def transaction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.preview(load(spark, data_dir, HISTORY))
 
 
+def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction column's position, type and fill, from a single scan."""
+    return overview.column_info(load(spark, data_dir, HISTORY))
+
+
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that have missing values, most first."""
-    return overview.missing_values(overview.column_info(load(spark, data_dir, HISTORY)))
+    return overview.missing_values(column_info(spark, data_dir))
 
 
 def redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,21 +53,20 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, fences, whiskers and outlier counts of amount and value."""
-    values = numbers_by_column(load(spark, data_dir, HISTORY), MONEY_COLUMNS)
-    return numbers.box_statistics(values, "column_name")
+    history = load(spark, data_dir, HISTORY)
+    return numbers.box_statistics(history, numbers.numeric_summary(history, MONEY_COLUMNS))
 
 
 def box_statistics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of the transaction value within each product category."""
     history = load(spark, data_dir, HISTORY)
-    values = numbers.values_by_category(history, "txn_value", "product_category")
-    return numbers.box_statistics(values, "product_category")
+    return numbers.boxes_by_category(history, "txn_value", "product_category")
 
 
 def approx_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value outliers per provider, with fences from estimated quartiles."""
-    values = numbers.values_by_category(load(spark, data_dir, HISTORY), "txn_value", "provider_id")
-    return numbers.approx_box_statistics(values, "provider_id")
+    history = load(spark, data_dir, HISTORY)
+    return numbers.approx_boxes_by_category(history, "txn_value", "provider_id")
 
 
 def outlier_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,27 +78,24 @@ def outlier_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debit_credit_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the debits and of the credits, each over its own range."""
-    series = distributions.signed_series(load(spark, data_dir, HISTORY))
-    bins = distributions.histograms(series, distributions.series_ranges(series))
-    return bins.withColumnRenamed("series_name", "side")
+    sides = Distributions(load(spark, data_dir, HISTORY), signed_series())
+    return sides.histograms().withColumnRenamed("series_name", "side")
 
 
 def value_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of the transaction values on a logarithmic scale."""
-    series = distributions.log_series(load(spark, data_dir, HISTORY))
-    return distributions.histograms(series, distributions.series_ranges(series)).drop("series_name")
+    values = Distributions(load(spark, data_dir, HISTORY), log_series())
+    return values.histograms().drop("series_name")
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact density curves of debits, credits and logged values."""
-    series = distributions.money_series(load(spark, data_dir, HISTORY))
-    return distributions.density_curves(series, distributions.series_ranges(series))
+    return Distributions(load(spark, data_dir, HISTORY), money_series()).density_curves()
 
 
 def approx_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three density curves, estimated from finely binned values."""
-    series = distributions.money_series(load(spark, data_dir, HISTORY))
-    return distributions.approx_density_curves(series, distributions.series_ranges(series))
+    return Distributions(load(spark, data_dir, HISTORY), money_series()).approx_density_curves()
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:

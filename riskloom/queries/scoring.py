@@ -26,7 +26,8 @@ from riskloom.sources.scratch import fresh_folder
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each distinct request is valid, and why a bad one is refused."""
-    return scoring.screen_requests(load(spark, data_dir, REQUESTS), fresh_folder(spark, "screening"))
+    output = fresh_folder(spark, "screening")
+    return scoring.screen_requests(load(spark, data_dir, REQUESTS), output)
 
 
 def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def score_customers_from_transactions(spark: SparkSession, data_dir: str) -> Dat
 
 
 def rescore_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save preprocessing, centres and a classifier as one version, and score the updated history."""
+    """Save preprocessing, centres and a classifier as one version, then score updated payments."""
     built = build_features(spark, path_of(data_dir, HISTORY), fresh_folder(spark, "features"))
     labels = label_features(built.features, built.customers, fresh_folder(spark, "labels"))
     registry = ModelRegistry(spark, fresh_folder(spark, "registry"))

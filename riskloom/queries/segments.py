@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.columns import feature_names
 from riskloom.features.preprocessor import NUMERIC_FEATURES
+from riskloom.features.rfm import customer_measures
 from riskloom.models import kmeans, segments
 from riskloom.plans.features import build_features
 from riskloom.plans.feed import merged_transactions
@@ -12,9 +13,8 @@ from riskloom.plans.labels import label_customers, segment_customers
 from riskloom.profiling import labels
 from riskloom.queries.dataset import FEED, FEED_SNAPSHOT, HISTORY, LABELLED, load, path_of
 from riskloom.schemas import CUSTOMER
-from riskloom.session import run_together
 from riskloom.sources.files import child
-from riskloom.sources.scratch import fresh_folder
+from riskloom.sources.scratch import fresh_folder, materialize
 
 
 def label_high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,13 @@ def label_high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_customers(spark, child(built, "features"), history, output).segments
 
 
+def proxy_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelling job's own segments in unscaled terms, which justify calling the first risky."""
+    labelled = label_high_risk_customers(spark, data_dir)
+    profile = segments.rank_clusters(labelled.withColumnRenamed("segment", "cluster_no"))
+    return profile.withColumnRenamed("cluster_no", "segment")
+
+
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three segments of the scaled customers, from the best of ten k-means starts."""
     return segment_customers(load(spark, data_dir, LABELLED), fresh_folder(spark, "segments"))
@@ -46,19 +53,15 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reproducible clusters in unscaled terms, ranked from worst to best."""
-    customers = segments.customer_measures(load(spark, data_dir, HISTORY))
+    customers = materialize(customer_measures(load(spark, data_dir, HISTORY)))
     return segments.Segmentation.fit(customers).profile(customers)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between risk ranks once the feed is in, with scaling and centres fixed."""
     history, feed = load(spark, data_dir, HISTORY), load(spark, data_dir, FEED)
-    before, after = run_together(
-        spark,
-        lambda: segments.customer_measures(history),
-        lambda: segments.customer_measures(merged_transactions(history, feed), FEED_SNAPSHOT),
-    )
-    return segments.migration(before, after)
+    after = customer_measures(merged_transactions(history, feed), FEED_SNAPSHOT)
+    return segments.migration(customer_measures(history), after)
 
 
 def label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:

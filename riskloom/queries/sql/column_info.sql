@@ -1,4 +1,3 @@
--- Position, type and fill of each transaction column.
 SELECT column_name, column_no, data_type, count(*) AS total_rows,
        count(*) - count(text) AS missing_rows, count(text) AS present_rows
 FROM ({{parts/history_texts}})

@@ -3,4 +3,4 @@ WITH listed AS (
   FROM variable_definitions WHERE variable_name IS NOT NULL
 )
 SELECT column_name, meaning, coalesce(is_listed, false) AS is_listed, data_type, present_rows
-FROM listed FULL JOIN ({{parts/columns}}) USING (column_name)
+FROM listed FULL JOIN ({{column_info}}) USING (column_name)

@@ -1,6 +1,3 @@
-WITH transactions AS (FROM transaction_feed),
-snapshot AS (SELECT TIMESTAMP '2019-01-07' AS instant),
-customers AS ({{parts/rfm}})
 SELECT customer_id,
        max(feature_value) FILTER (feature_no = 1) AS recency,
        max(feature_value) FILTER (feature_no = 2) AS frequency,
@@ -14,4 +11,4 @@ SELECT customer_id,
          AS category_feature_no,
        max(feature_no) FILTER (feature_value = 1 AND feature ^@ 'most_used_pricing_')
          AS pricing_feature_no
-FROM ({{parts/encoded}}) GROUP BY customer_id
+FROM ({{feed_features_from_saved_stages}}) GROUP BY customer_id

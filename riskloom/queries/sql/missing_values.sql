@@ -1,3 +1,3 @@
 SELECT column_name, missing_rows, missing_rows / total_rows AS missing_share,
        (row_number() OVER (ORDER BY missing_rows DESC, column_name))::INTEGER AS rank_no
-FROM ({{parts/columns}}) WHERE missing_rows > 0
+FROM ({{column_info}}) WHERE missing_rows > 0

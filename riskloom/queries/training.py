@@ -36,7 +36,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated ROC-AUC of each logistic candidate, and the best one's on the test set."""
+    """Each logistic candidate's cross-validated ROC-AUC, and the best one's on the test set."""
     return training.tune_logistic(load(spark, data_dir, LABELLED), _empty_registry(spark))
 
 
@@ -58,7 +58,7 @@ def train_and_register_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_next_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register a retrained model in a copy of the registry, and score before and after reloading."""
+    """Add a retrained model to a copy of the registry, and score before and after reloading it."""
     labelled, registry = load(spark, data_dir, LABELLED), _empty_registry(spark)
     registry.copy_from(registry_of(spark, data_dir))
     fitted, reloaded = training.retrain_logistic(labelled, registry), registry.load()

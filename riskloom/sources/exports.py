@@ -39,7 +39,7 @@ _NUMBER_PARSERS = {IntegerType(): parse_integer, DoubleType(): parse_decimal}
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, or of all files below a folder.
 
-    ``line_no`` orders the lines of a file but does not count them, which saves a pass. Use
+    ``line_no`` only orders the lines within each block of a file, which saves a pass. Use
     ``read_numbered_csv_lines`` where true numbers are needed.
     """
     require_path(spark, path)
@@ -63,14 +63,13 @@ def file_blocks(text: DataFrame, folder: str) -> DataFrame:
 
 
 def in_file_order(blocks: DataFrame) -> DataFrame:
-    """Order lines that come straight from a file scan: by block, then as they were read."""
-    position = F.struct("block_start", F.monotonically_increasing_id().alias("read_no"))
-    return blocks.select("file_name", position.alias("line_no"), "line_text")
+    """Order the lines of each block as they are read. They must come straight from the scan."""
+    return blocks.withColumn("line_no", F.monotonically_increasing_id())
 
 
 def read_numbered_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_csv_lines``, with ``line_no`` counting each file's lines from 1."""
-    lines = materialize(read_csv_lines(spark, path).select("file_name", "line_no.*", "line_text"))
+    lines = materialize(read_csv_lines(spark, path).withColumnRenamed("line_no", "read_no"))
     blocks = lines.groupBy("file_name", "block_start").agg(
         F.count("*").alias("lines"), F.max("read_no").alias("last_read_no")
     )
@@ -89,7 +88,8 @@ def read_definitions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    first_lines = lines.groupBy("file_name").agg(
+    first_blocks = lines.where("block_start = 0") if "block_start" in lines.columns else lines
+    first_lines = first_blocks.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
     )
     return first_lines.withColumn("names", split_fields(F.col("header")))
@@ -122,22 +122,19 @@ def parse_lines(lines: DataFrame, header_names: Mapping[str, str] | None = None)
         for name in TRANSACTIONS.names
     ]
     split = _split_lines(lines, _headers(lines).withColumn("places", F.array(*places)))
-    texts = split.withColumns(
-        {
-            f"{name}_text": without_null_tokens(F.get("fields", F.get("places", place)))
-            for place, name in enumerate(TRANSACTIONS.names)
-        }
-    )
+    # One lambda for all columns keeps the generated code small enough for the JVM to compile.
+    in_order = F.transform("places", lambda place: without_null_tokens(F.get("fields", place)))
+    texts = {name: F.get("texts", place) for place, name in enumerate(TRANSACTIONS.names)}
     numbers = {
-        field.name: _NUMBER_PARSERS[field.dataType](F.col(f"{field.name}_text"))
+        field.name: _NUMBER_PARSERS[field.dataType](texts[field.name])
         for field in TRANSACTIONS
         if field.dataType in _NUMBER_PARSERS
     }
-    values = {name: F.col(f"{name}_text") for name in TRANSACTIONS.names}
-    typed = texts.withColumns(values | numbers | {TIME: parse_instant(values[TIME])})
+    values = texts | numbers | {TIME: parse_instant(texts[TIME])}
+    typed = split.withColumn("texts", in_order).withColumns(values)
 
     def is_unreadable(name: str) -> Column:
-        return F.isnull(name) & F.isnotnull(f"{name}_text")
+        return F.isnull(name) & texts[name].isNotNull()
 
     value_outcome = (
         F.when(F.greatest(*map(is_unreadable, numbers)), "bad_number")

@@ -76,7 +76,10 @@ class ModelRegistry:
         return numbers[1].model_version
 
     def load_all(self) -> list[RiskModel]:
-        return _collect_models(self.versions())
+        models = _collect_models(self.versions())
+        if not models:
+            raise ModelNotFoundError(f"The registry at {self._table.path} is empty.")
+        return models
 
     def _newest(self, count: int, wanted: dict[str, Any]) -> list[RiskModel]:
         rows = self.versions()

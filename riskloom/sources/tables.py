@@ -84,7 +84,7 @@ class KeyedTable(VersionedFolder):
         self.max_upserts = max_upserts
 
     def create(self, rows: DataFrame) -> None:
-        """Store the first content, in which keys may be null or repeated. Later calls do nothing."""
+        """Store the first content, whose keys may be null or repeated. Later calls do nothing."""
         if not self.exists():
             self.declare(rows.schema)
             self.write(rows.write.format("parquet"))
@@ -122,18 +122,26 @@ class KeyedTable(VersionedFolder):
         """The rows that one upsert put in."""
         return self._changes(version).where(~F.col(_DELETED)).drop(_DELETED)
 
-    def read(self, before: Version | None = None) -> DataFrame:
-        """The rows as they are now, or as they were just before a given version."""
+    def read(self, matching: DataFrame | None = None, before: Version | None = None) -> DataFrame:
+        """The rows as they are now, or as they were just before a given version.
+
+        With ``matching``, only rows that agree with one of its rows in all its columns are read.
+        They are picked before the upserts are laid over them, so if ``matching`` is small enough to
+        broadcast, the full copy is scanned but not shuffled.
+        """
+
+        def pick(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
         versions = self.current(before)
         upserts = [version for version in versions if not version.is_full]
-        if not versions[0].is_full:
-            return self._latest_rows(upserts)
-        stored = self.spark.read.schema(self.schema).parquet(versions[0].path)
-        if not upserts:
-            return stored
-        changed_keys = self._changes(*upserts).select(self.key)
-        untouched = stored.join(changed_keys, self.key, "left_anti")
-        return self._latest_rows(upserts).unionByName(untouched)
+        parts = [pick(self._latest_rows(upserts))] if upserts else []
+        if versions[0].is_full:
+            stored = pick(self.spark.read.schema(self.schema).parquet(versions[0].path))
+            if upserts:
+                stored = stored.join(self._changes(*upserts), self.key, "left_anti")
+            parts.append(stored)
+        return functools.reduce(DataFrame.unionByName, parts).select(self.schema.names)
 
     def _changes(self, *versions: Version) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean")

@@ -1,9 +1,10 @@
 """Sources, triggers and sinks that the streaming jobs share."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -29,7 +30,8 @@ class Pace:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader that takes files of any age; by default Spark skips those a week behind."""
-        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        return spark.readStream.options(**limits)
 
 
 def read_parquet_stream(
@@ -43,9 +45,24 @@ def read_parquet_stream(
     return pace.reader(spark).schema(schema).parquet(source)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one of the equal rows that share a key, however far apart they arrive.
+
+    On a stream Spark shuffles every copy to the task that holds its key. Merging the copies within
+    each Arrow batch first keeps a much-repeated row from piling up there.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates([key])
+
+
 def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", child(output, "checkpoint")).trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=child(output, "checkpoint"))
 
 
 def batch_tag(batch_id: int) -> str:
@@ -55,7 +72,8 @@ def batch_tag(batch_id: int) -> str:
 
 def append_to_table(rows: DataFrame, output: str, name: str, pace: Pace) -> StreamingQuery:
     """Append every row exactly once to a Parquet table in the output folder."""
-    return start(rows.writeStream.format("parquet").option("path", child(output, name)), output, pace)
+    writer = rows.writeStream.format("parquet").option("path", child(output, name))
+    return start(writer, output, pace)
 
 
 def upsert_into_table(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import utc_date
 from riskloom.operators.quantiles import moments
-from riskloom.operators.reshape import numeric_columns, stack_numbers
+from riskloom.operators.reshape import finite_numbers, stack
 from riskloom.profiling.numbers import fit_fences, numeric_summary, outliers
 from riskloom.schemas import CUSTOMER, FEED, MONEY_COLUMNS, TRANSACTION
 from riskloom.sources.documents import load_document, save_document
@@ -25,7 +25,7 @@ def profile_feed(
     value_count, *statistics = moments()
     key = ["delivery_date", "column_name"]
     profile = (
-        stack_numbers(dated, numeric_columns(rows), keep=["delivery_date"])
+        stack(dated, finite_numbers(rows), "value", keep=["delivery_date"])
         .groupBy(key)
         .agg(value_count, F.count_if(F.isnull("value")).alias("missing_rows"), *statistics)
     )

@@ -8,7 +8,13 @@ from riskloom.functions.times import utc_hour_start
 from riskloom.models.scoring import ANSWER_COLUMNS, THRESHOLD, score_requests
 from riskloom.schemas import REQUESTS
 from riskloom.sources.registry import SERVED_MODEL, ModelRegistry
-from riskloom.streaming.common import Pace, append_to_table, read_parquet_stream, upsert_into_table
+from riskloom.streaming.common import (
+    Pace,
+    append_to_table,
+    drop_copies,
+    read_parquet_stream,
+    upsert_into_table,
+)
 
 
 def serve_requests(
@@ -44,10 +50,10 @@ def monitor_requests(
     so that bodies are never shuffled.
     """
     model = ModelRegistry(spark, registry).load(model_name)
+    scored = score_requests(read_parquet_stream(spark, source, REQUESTS, pace), model)
+    hour_start = utc_hour_start(F.col("received_at")).alias("hour_start")
     hours = (
-        score_requests(read_parquet_stream(spark, source, REQUESTS, pace), model)
-        .select("request_id", utc_hour_start(F.col("received_at")).alias("hour_start"), "probability")
-        .dropDuplicates(["request_id"])
+        drop_copies(scored.select("request_id", hour_start, "probability"), "request_id")
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("request_count"),

@@ -48,7 +48,8 @@ def write_rough_copy(source: str, target: Path) -> str:
         folder = Path(path_of(str(target), name))
         folder.mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[part::3], table.schema), folder / f"{part}.parquet")
+            share = pa.Table.from_pylist(rows[part::3], table.schema)
+            pq.write_table(share, folder / f"{part}.parquet")
     return str(target)
 
 

@@ -92,7 +92,8 @@ def _in_order(rows) -> list[dict]:
 
     def order(row: dict) -> tuple:
         exact = [repr(value) for name, value in row.items() if name not in inexact]
-        return exact, ["" if row[name] is None else f"{row[name] + 0:.6e}" for name in sorted(inexact)]
+        numbers = [row[name] for name in sorted(inexact)]
+        return exact, ["" if number is None else f"{number + 0:.6e}" for number in numbers]
 
     return sorted(rows, key=order)
 

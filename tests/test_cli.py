@@ -16,7 +16,8 @@ def run(spark, small_data, tmp_path, output):
     """Run a command line in which words such as ``raw_transactions`` stand for their paths."""
     paths = {name: path_of(small_data, name) for name in TABLES}
     paths |= {"out": output, "data": small_data}
-    for name, table in [("exports.csv", "raw_transactions"), ("meanings.csv", "variable_definitions")]:
+    as_csv = {"exports.csv": "raw_transactions", "meanings.csv": "variable_definitions"}
+    for name, table in as_csv.items():
         paths[name] = str(tmp_path / name)
         pd.read_parquet(paths[table]).convert_dtypes().rename(columns=CAMEL_CASE_HEADERS).to_csv(
             paths[name], index=False

@@ -51,7 +51,8 @@ def texts(spark, values):
 
 
 def test_every_short_line_splits_as_in_the_csv_module(spark):
-    lines = ["".join(line) for size in range(1, 8) for line in itertools.product('a", ', repeat=size)]
+    spellings = (itertools.product('a", ', repeat=size) for size in range(1, 8))
+    lines = map("".join, itertools.chain(*spellings))
     for row in records(texts(spark, lines).withColumn("fields", split_fields(F.col("text")))):
         fields, *next_record = csv.reader([row["text"], "next"])
         assert row["fields"] == (fields if next_record else None), row["text"]
@@ -103,11 +104,13 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, landing, output):
     report = by_key(audit_lines(lines, f"{output}/audit"), "file_name", "outcome")
     assert sum(row["line_count"] for row in report.values()) == len(LINES) + 2
     assert report["a+b é.csv", "bad_number"]["first_line_no"] == 10
-    assert sorted(by_key(read_table(spark, f"{output}/audit/quarantine"), "line_no")) == [*range(7, 14)]
+    quarantine = read_table(spark, f"{output}/audit/quarantine")
+    assert sorted(by_key(quarantine, "line_no")) == [*range(7, 14)]
 
 
 def test_types_are_inferred_from_all_records(spark, landing):
-    types = by_key(exports.infer_column_types(exports.read_csv_lines(spark, landing)), "column_name")
+    lines = exports.read_csv_lines(spark, landing)
+    types = by_key(exports.infer_column_types(lines), "column_name")
     assert list(types["amount"].values()) == ["amount", 2, 0, 3, 3, 2, "string"]
     assert list(types["pricing_strategy"].values()) == ["pricing_strategy", 1, 5, 2, 0, 0, "bigint"]
 
@@ -134,7 +137,8 @@ def test_the_feature_job_runs_from_file_to_file(spark, landing, output):
 
 
 def test_a_feature_table_survives_csv(spark, output):
-    ids = ["", " a ", "A", "NA", "null", 'q"uo,te', "#hash", "back\\slash", "é", "two\nlines", "cr\rlf\r\n"]
+    ids = ["", " a ", "A", "NA", "null", 'q"uo,te', "#hash", "back\\slash", "é"]
+    ids += ["two\nlines", "cr\rlf\r\n"]
     names = ["x_web", "x_web ", "x_Web", "x_", 'x_toys, "large"', "x_a.b`c", "x_雑貨", "x_two\nlines"]
     numbers = [0.1 + 0.2, -1e-320, 1.7976931348623157e308, None, -0.0, 1 / 3, 5e-324, 1e22]
     values = {name: F.lit(number).cast("double") for name, number in zip(names, numbers)}

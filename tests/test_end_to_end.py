@@ -49,7 +49,8 @@ def test_a_resumed_run_equals_an_unbroken_one(unbroken, output):
     def writes(table: str) -> int:
         return len(list(Path(output, table).glob("v*")))
 
-    assert [writes("features/features"), writes("labels/labelled"), writes("training/runs")] == [1, 2, 1]
+    assert writes("features/features") == writes("training/runs") == 1
+    assert writes("labels/labelled") == 2
 
 
 def test_a_registered_model_scores_raw_transactions_alone(spark, unbroken, rough_data, output):

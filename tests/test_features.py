@@ -103,7 +103,8 @@ def test_the_feature_job_writes_everything_and_replaces_it(spark, history, tmp_p
 
     assert by_key(read_table(spark, f"{output}/customers"), "customer_id")["C4"]["recency"] == 10
     assert Preprocessor.load(spark, f"{output}/preprocessor") == built.preprocessor
-    assert feature_names(read_table(spark, f"{output}/features")) == built.preprocessor.feature_names
+    written = read_table(spark, f"{output}/features")
+    assert feature_names(written) == built.preprocessor.feature_names
     report = {"input_rows": 10, "malformed_times": 1, "customers": 5, "features": 16}
     assert load_document(spark, f"{output}/report") == report
 

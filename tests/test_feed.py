@@ -20,7 +20,8 @@ def history(spark):
 @pytest.fixture
 def corrections(spark):
     rows = [(9, "T1", "newcomer"), (3, "T1", "overruled"), (4, "T3", None), (5, None, "ignored")]
-    return feed(spark, (payment(feed_offset=o, transaction_id=t, customer_id=c) for o, t, c in rows))
+    names = ("feed_offset", "transaction_id", "customer_id")
+    return feed(spark, (payment(**dict(zip(names, row))) for row in rows))
 
 
 def frequencies(customers) -> dict[str, int]:
@@ -32,7 +33,8 @@ def test_the_highest_offset_replaces_all_rows_of_its_id(spark, history, correcti
     store.create(history)
     store.merge(corrections, "monday")
     stored = read_table(spark, f"{output}/transactions")
-    assert set(stored.select("transaction_id", "customer_id", "feed_offset", "change_kind").collect()) == {
+    found = stored.select("transaction_id", "customer_id", "feed_offset", "change_kind").collect()
+    assert set(found) == {
         ("T1", "newcomer", 9, "updated"),
         ("T2", "stayer", None, "kept"),
         (None, "stayer", None, "kept"),
@@ -47,7 +49,8 @@ def test_pieces_in_any_order_and_replays_give_the_same_tables(spark, rough_data,
     customers.create(load(spark, rough_data, HISTORY))
     for delivery, piece in enumerate([2, 0, 1, 0]):
         customers.apply(whole_feed.where(F.col("feed_offset") % 3 == piece), f"piece-{delivery}")
-    for table, name in [(customers.store, "upsert_transaction_feed"), (customers, "refresh_customer_rfm")]:
+    tables = {"upsert_transaction_feed": customers.store, "refresh_customer_rfm": customers}
+    for name, table in tables.items():
         assert_same_rows(table.read(), run_sql(rough_data, sql_definition(name)))
     assert customers.store.deliveries() == [f"piece-{delivery}" for delivery in range(4)]
 
@@ -70,4 +73,4 @@ def test_only_touched_customers_are_written(spark, history, corrections, output)
     customers.create(history)
     customers.apply(corrections, "monday")
     written = spark.read.parquet(f"{output}/customers/*monday").select("customer_id").distinct()
-    assert sorted(row.customer_id for row in written.collect()) == ["leaver", "newcomer", "other leaver"]
+    assert {row.customer_id for row in written.collect()} == {"leaver", "newcomer", "other leaver"}

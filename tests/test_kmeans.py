@@ -64,7 +64,8 @@ def test_costs_by_k(spark, request, data):
         gaps = distances(points, centres)
         nearest = gaps.argmin(axis=1)
         assert segments.customer_count.tolist() == np.bincount(nearest).tolist()
-        assert segments.segment_cost.tolist() == pytest.approx(np.bincount(nearest, gaps.min(axis=1)))
+        costs = np.bincount(nearest, gaps.min(axis=1))
+        assert segments.segment_cost.tolist() == pytest.approx(costs)
         assert segments.segment_cost.sum() <= 1.05 * least_cost(points, k)
         assert segments.centre_recency.is_monotonic_decreasing
         for segment, centre in enumerate(centres):
@@ -73,7 +74,8 @@ def test_costs_by_k(spark, request, data):
 
 def test_centres_do_not_depend_on_the_layout(spark, sample_data):
     customers = load(spark, sample_data, LABELLED)
-    one, other = (kmeans.fit_centres(rows, [3])[3] for rows in (customers, customers.repartition(5)))
+    layouts = (customers, customers.repartition(5))
+    one, other = (kmeans.fit_centres(rows, [3])[3] for rows in layouts)
     assert np.array(one.points) == pytest.approx(np.array(other.points))
 
 
@@ -111,7 +113,8 @@ def test_given_centres_break_ties_low_and_keep_empty_ones(spark):
 def test_recency_decides_the_worst_cluster_unless_it_ties(spark, means, worst):
     rows = [(no, *mean) for no, mean in enumerate(means)]
     clustered = spark.createDataFrame(rows, ["cluster_no", "recency", "frequency", "total_value"])
-    assert [row.cluster_no for row in rank_clusters(clustered).where("is_worst").collect()] == [worst]
+    (found,) = rank_clusters(clustered).where("is_worst").collect()
+    assert found.cluster_no == worst
 
 
 @pytest.mark.parametrize("data", ["sample_data", "rough_data"])
@@ -142,6 +145,11 @@ def test_the_labelling_job(spark, request, output, data):
     assert_same_rows(queries.label_high_risk_customers(spark, data_dir), result.segments)
 
 
+def test_the_proxy_label_profile_ranks_the_segments_in_order(spark, small_data):
+    profile = queries.proxy_label_profile(spark, small_data)["segment", "risk_rank", "is_worst"]
+    assert sorted(profile.collect()) == [(0, 1, True), (1, 2, False), (2, 3, False)]
+
+
 def test_labelling_needs_the_feature_table(spark, small_data, output):
     with pytest.raises(MissingInputError, match="no input"):
         label_customers(spark, f"{output}/features", path_of(small_data, HISTORY), output)

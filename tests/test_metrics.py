@@ -10,7 +10,7 @@ from riskloom.evaluation.versions import decision_changes
 from riskloom.operators import running
 from riskloom.queries import evaluation as queries
 from riskloom.queries.dataset import LABELLED, load, registry_of
-from tests.support import by_key, pairwise_auc
+from tests.support import pairwise_auc
 
 
 def predictions(spark, **runs):
@@ -81,8 +81,8 @@ def test_the_estimate_is_close_on_the_logged_runs(spark, sample_data):
 
 def test_recording_a_run_again_leaves_one_record(spark, output):
     add_to_history(spark.createDataFrame([(1, 0.5), (2, 0.6)], ["run_id", "roc_auc"]), output)
-    history = add_to_history(spark.createDataFrame([(2, 0.7), (3, 0.8)], ["run_id", "roc_auc"]), output)
-    assert {key: row["roc_auc"] for key, row in by_key(history, "run_id").items()} == {1: 0.5, 2: 0.7, 3: 0.8}
+    later = spark.createDataFrame([(2, 0.7), (3, 0.8)], ["run_id", "roc_auc"])
+    assert sorted(add_to_history(later, output).collect()) == [(1, 0.5), (2, 0.7), (3, 0.8)]
 
 
 def test_one_version_has_nothing_to_be_compared_with(spark, small_data):

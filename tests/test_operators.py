@@ -5,9 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import lookup, matrix, quantiles, running
-from riskloom.operators.reshape import numbers_by_column
-from riskloom.operators.rollup import commonest_category, rollup
+from riskloom.operators import lookup, matrix, quantiles, rollup, running
+from riskloom.operators.reshape import finite_numbers
 from riskloom.session import settings
 from tests.support import by_key, physical_plan
 
@@ -33,7 +32,10 @@ def samples():
 def test_quartiles_are_exact(spark, samples, monkeypatch, accuracy, rows_per_slice):
     monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", accuracy)
     monkeypatch.setattr(running, "ROWS_PER_SLICE", rows_per_slice)
-    frames = [pd.DataFrame({"name": name, "value": np.array(v, float)}) for name, v in samples.items()]
+    frames = [
+        pd.DataFrame({"name": name, "value": np.array(sample, float)})
+        for name, sample in samples.items()
+    ]
     values = spark.createDataFrame(pd.concat(frames)).repartition(7)
     described = by_key(quantiles.describe(values, ["name"]), "name")
     for name, sample in samples.items():
@@ -47,8 +49,8 @@ def test_quartiles_are_exact(spark, samples, monkeypatch, accuracy, rows_per_sli
 
 @pytest.mark.parametrize("rows", [[], [(None,), (float("nan"),), (float("inf"),)]])
 def test_a_column_without_values_has_only_a_count(spark, rows):
-    values = numbers_by_column(spark.createDataFrame(rows, "x double"), ["x"])
-    (row,) = quantiles.describe(values, ["column_name"]).collect()
+    table = spark.createDataFrame(rows, "x double")
+    (row,) = quantiles.describe_columns(table, finite_numbers(table)).collect()
     assert list(row) == ["x", 0] + [None] * 7
 
 
@@ -64,7 +66,11 @@ def test_running_totals(spark, monkeypatch, rows_per_slice):
         }
     ).sort_values("order")
     totals = running.running_totals(
-        spark.createDataFrame(frame), ["group"], "order", {"so_far": "weight"}, len(frame)
+        spark.createDataFrame(frame),
+        ["group"],
+        "order",
+        {"so_far": "weight"},
+        any_large=running.is_large(len(frame)),
     )
     expected = frame.groupby("group", dropna=False).weight.cumsum().tolist()
     assert [row.so_far for row in totals.orderBy("order").collect()] == expected
@@ -104,10 +110,19 @@ def test_block_sums_of_an_empty_table_are_zero(spark):
     assert rows.sum_blocks(lambda block: block.T @ block).tolist() == [[0]]
 
 
-def test_both_ways_to_the_commonest_value_agree(spark):
+@pytest.mark.parametrize("max_counters, shuffles", [(72, 1), (3, 3)])
+def test_commonest_values_with_and_without_counters(spark, monkeypatch, max_counters, shuffles):
+    monkeypatch.setattr(rollup, "MAX_COUNTERS", max_counters)
     rows = [("tie", 10), ("tie", 2), ("nulls", None), ("nulls", None), ("nulls", 7)]
     rows += [("none", None), ("most", 9), ("most", 9), ("most", 1), (None, 3)]
     table = spark.createDataFrame(rows, "key string, code int")
-    rolled = rollup(table, "key", {"a": commonest_category("code")}, commonest={"b": "code"})
-    expected = {"tie": "2", "nulls": "7", "none": "Missing", "most": "9"}
-    assert {key: (a, b) for key, a, b in rolled.collect()} == {k: (v, v) for k, v in expected.items()}
+    table = table.withColumn("blank", F.lit(None).cast("string"))
+    sources = {"top": "code", "nothing": "blank"}
+    rolled = rollup.rollup(table, "key", {"rows": F.count("*")}, sources, expect_few_values=True)
+    assert physical_plan(rolled).count("Exchange hashpartitioning") == shuffles
+    assert sorted(rolled.collect()) == [
+        ("most", 3, "9", "Missing"),
+        ("none", 1, "Missing", "Missing"),
+        ("nulls", 3, "7", "Missing"),
+        ("tie", 2, "2", "Missing"),
+    ]

@@ -5,11 +5,10 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from riskloom.operators.reshape import numbers_by_column
 from riskloom.plans.profile import profile_transactions, validate_transactions
-from riskloom.profiling import categories, correlations, distributions, numbers
+from riskloom.profiling import categories, correlations, numbers
+from riskloom.profiling.distributions import Distributions, signed_series
 from riskloom.queries import profiling as queries
 from riskloom.queries.dataset import HISTORY, load, path_of
 from riskloom.sources.tables import read_table
@@ -41,24 +40,22 @@ def assert_near_quantile(estimate: float, values: np.ndarray, share: float) -> N
 
 def test_box_histogram_and_density_of_a_small_series(spark):
     table = amounts(spark, [1, 2, 3, 4, 5, 6, 7, 100])
-    (box,) = numbers.box_statistics(numbers_by_column(table, ["amount"]), "column_name").collect()
+    (box,) = numbers.box_statistics(table, numbers.numeric_summary(table)).collect()
     assert box == ("amount", 8, 2.75, 4.5, 6.25, -2.5, 11.5, 1, 7, 1)
 
-    series = distributions.signed_series(table)
-    ranges = distributions.series_ranges(series)
-    bins = dict(distributions.histograms(series, ranges).select("bin_no", "row_count").collect())
+    series = Distributions(table, signed_series())
+    bins = dict(series.histograms().select("bin_no", "row_count").collect())
     assert bins == dict.fromkeys(range(1, 51), 0) | {1: 2, 2: 2, 3: 2, 4: 1, 50: 1}
-    point = by_key(distributions.density_curves(series, ranges, points=199), "grid_x")[4.5]
+    point = by_key(series.density_curves(points=199), "grid_x")[4.5]
     assert (point["bandwidth"], point["density"]) == pytest.approx((22.431634, 0.015497), abs=1e-6)
 
 
 def test_a_constant_series_has_a_padded_histogram_and_no_curve(spark):
-    series = distributions.signed_series(amounts(spark, [3, 3, 0]))
-    ranges = distributions.series_ranges(series)
-    bins = by_key(distributions.histograms(series, ranges), "bin_no")
+    series = Distributions(amounts(spark, [3, 3, 0]), signed_series())
+    bins = by_key(series.histograms(), "bin_no")
     assert (bins[1]["bin_low"], bins[50]["bin_high"], bins[26]["row_count"]) == (2.5, 3.5, 2)
-    assert distributions.density_curves(series, ranges).isEmpty()
-    assert distributions.approx_density_curves(series, ranges).isEmpty()
+    assert series.density_curves().isEmpty()
+    assert series.approx_density_curves().isEmpty()
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
@@ -85,8 +82,9 @@ def test_correlations_of_constant_and_borderline_pairs(spark):
 
 @pytest.mark.parametrize("rows", [0, 1, 50])
 def test_a_constant_feature_has_no_correlation(spark, rows):
-    labelled = spark.range(rows).select(F.lit(0.1).alias("x"), (F.col("id") % 2).alias("is_high_risk"))
-    assert correlations.feature_correlations(labelled).collect() == [("x", "is_high_risk", None, False)]
+    labelled = spark.range(rows).selectExpr("0.1D AS x", "id % 2 AS is_high_risk")
+    (pair,) = correlations.feature_correlations(labelled).collect()
+    assert pair == ("x", "is_high_risk", None, False)
 
 
 def test_the_top_values_are_cut_before_the_window_shuffle(spark, small_data):
@@ -112,7 +110,8 @@ def test_failing_rows_are_written_with_their_rules(spark, output):
     ]
     counts = by_key(validate_transactions(transactions(spark, rows), output), "rule_name")
     assert [counts[rule]["failed_rows"] for rule in ("repeated_row", "missing_amount")] == [2, 3]
-    failing = read_table(spark, f"{output}/failing_rows").select("batch_id", "copies", "broken_rules")
+    written = read_table(spark, f"{output}/failing_rows")
+    failing = written.select("batch_id", "copies", "broken_rules")
     assert sorted(failing.collect()) == [
         ("B1", 3, ["missing_amount", "repeated_row"]),
         ("one", 1, ["conflicting_id"]),
@@ -153,7 +152,8 @@ def test_frequent_values(spark, data_dir, history):
     expected = []
     for name in ("customer_id", "account_id", "subscription_id", "provider_id"):
         present, counts = history[name].count(), history[name].value_counts()
-        expected += [(name, v, present, rows) for v, rows in counts.items() if 100 * rows >= present]
+        frequent = counts[100 * counts >= present]
+        expected += [(name, value, present, rows) for value, rows in frequent.items()]
     assert sorted(queries.approx_frequent_values(spark, data_dir).collect()) == sorted(expected)
 
 

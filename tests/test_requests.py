@@ -15,9 +15,10 @@ VALUES = (
     *("0.1234567890123456789012", "01", "1.", ".5", "+1", "NaN", "Infinity", "-Infinity", "0x1"),
     *("true", "false", "null", "True", "[]", "[1]", "{}", '{"a": 1, "a": 2}', "'1'"),
     *('"1.5"', '" -1e2 "', '"+.5"', '"\\u0031"', '"true"', '"tru\\u0065"', '"null"', '""', '" "'),
-    *('"NaN"', '"Infinity"', '"inf"', '"1e999"', '"1d"', '"1,5"', '"1\\n"', '"\'1"', '"a\\"b"', '"\\\\"'),
+    *('"NaN"', '"Infinity"', '"inf"', '"1e999"', '"1d"', '"1,5"', '"1\\n"', '"\'1"'),
+    *('"a\\"b"', '"\\\\"'),
 )
-NAMES = ('"a"', '"b"', '"A"', '"a "', '""', '"\\u0061"', '"é"', '"e\\u0301"', '"q\\":"', '"a.b"', '"😀"')
+NAMES = ("a", "b", "A", "a ", "", "\\u0061", "é", "e\\u0301", 'q\\":', "a.b", "😀")
 BODIES = (
     *(None, "", " ", "null", "1", '"text"', "[]", "{}", "{", "{} {}", "{},{}", "{}]", "﻿{}"),
     *(f'{{"features": {value}}}' for value in VALUES),
@@ -67,7 +68,8 @@ def random_bodies(count: int) -> list[str]:
     chance, bodies = random.Random(5), []
     for _ in range(count):
         values = chance.choice([VALUES, VALUES[:5], (*VALUES[:5], "true", '"1.5"')])
-        members = [f"{chance.choice(NAMES)}: {chance.choice(values)}" for _ in range(chance.randrange(5))]
+        size = chance.randrange(5)
+        members = [f'"{chance.choice(NAMES)}": {chance.choice(values)}' for _ in range(size)]
         body = f'{{"features": {{{", ".join(members)}}}}}'
         if chance.random() < 0.4:
             place = chance.randrange(len(body) + 1)

@@ -26,7 +26,13 @@ def test_places_add_up_to_a_fifth_rounded_up(zeros, ones):
 
 @pytest.mark.parametrize(
     "zeros, ones, held_out",
-    [(17, 6, [4, 1]), (15, 0, [3, 0]), (9, 1, [2, 0]), (1, 0, [1, 0]), (14_000, 6_001, [2_801, 1_200])],
+    [
+        (17, 6, [4, 1]),
+        (15, 0, [3, 0]),
+        (9, 1, [2, 0]),
+        (1, 0, [1, 0]),
+        (14_000, 6_001, [2_801, 1_200]),
+    ],
 )
 def test_sizes_are_exact(spark, zeros, ones, held_out):
     labelled = customers(spark, zeros, ones)

@@ -98,7 +98,9 @@ def test_customer_risk(spark, rough_data, inbox, tmp_path, output, check_stream)
 
     def start():
         fitted = str(tmp_path / "preprocessor")
-        return track_risk(spark, history, inbox, models, output, FEED_SNAPSHOT, fitted, pace=FILE_BY_FILE)
+        return track_risk(
+            spark, history, inbox, models, output, FEED_SNAPSHOT, fitted, pace=FILE_BY_FILE
+        )
 
     shutil.copy(min(Path(path_of(rough_data, FEED)).iterdir()), inbox)
     with stopping_at(KeyedTable, "upsert", after=True):

@@ -70,7 +70,11 @@ def test_every_setting_reaches_its_minimum(spark, frame, features, monkeypatch):
 def test_coefficients_agree_with_mllib(labelled, features, frame):
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
     expected = LogisticRegression(
-        labelCol="is_high_risk", regParam=1 / len(frame), standardization=False, tol=1e-12, maxIter=300
+        labelCol="is_high_risk",
+        regParam=1 / len(frame),
+        standardization=False,
+        tol=1e-12,
+        maxIter=300,
     ).fit(vectors)
     terms = by_key(coefficient_table(labelled), "penalize_intercept", "term")
     found = np.array([terms[False, name]["coefficient"] for name in (*features, "intercept")])
@@ -79,7 +83,8 @@ def test_coefficients_agree_with_mllib(labelled, features, frame):
 
     margin = frame[features].to_numpy() @ found[:-1] + found[-1]
     loss = np.sum(np.logaddexp(0, margin) - frame.is_high_risk * margin)
-    assert terms[False, "intercept"]["objective"] == pytest.approx(loss + found[:-1] @ found[:-1] / 2)
+    penalty = found[:-1] @ found[:-1] / 2
+    assert terms[False, "intercept"]["objective"] == pytest.approx(loss + penalty)
 
 
 def test_separable_classes_with_extreme_values_converge(spark):
@@ -116,11 +121,12 @@ def test_grid_search(spark, labelled, features, frame, output):
 
     fold = train[train.fold_no == 2]
     (fit,) = fit_logistic(spark.createDataFrame(train.drop(fold.index)), features, [settings])
-    assert best.auc_fold_2 == pytest.approx(pairwise_auc(fold.is_high_risk, margins(fit.model, fold)))
+    expected = pairwise_auc(fold.is_high_risk, margins(fit.model, fold))
+    assert best.auc_fold_2 == pytest.approx(expected)
 
 
 def test_tied_candidates_go_to_the_smallest_c_and_the_penalised_intercept(spark, labelled, output):
-    perfect = labelled.select("customer_id", "is_high_risk", (F.col("is_high_risk") * 1.0).alias("x"))
+    perfect = labelled.selectExpr("customer_id", "is_high_risk", "double(is_high_risk) AS x")
     best = tune_logistic(perfect, ModelRegistry(spark, output)).where("is_best").first()
     assert (best.mean_auc, best.c_value, best.penalize_intercept) == (1, 0.01, True)
 
