@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 MAX_CELLS = 20_000
 
 _CELLS_PER_CLUSTER = 8
+_DRAWS_PER_CENTRE = 3
 _FIRST_CELL_WIDTH = 0.25
 _LEAST_CELL_WIDTH = 1e-15
 _MAX_CELL_ITERATIONS = 100
@@ -71,20 +72,26 @@ def seed_centres(cells: Cells, k: int, starts: int, seed: int) -> list[np.ndarra
     return list(distinct.values())
 
 
+def _squared_distances(cells: Cells, centres: np.ndarray) -> np.ndarray:
+    """One row per centre, one column per cell."""
+    return sum(np.square(axis - centres[:, [no]]) for no, axis in enumerate(cells.means.T))
+
+
 def _kmeans_plus_plus(cells: Cells, k: int, generator: np.random.Generator) -> np.ndarray:
-    centres, odds = [], cells.weights
-    gaps = np.full(len(cells.weights), np.inf)
+    """Draw cells with odds that grow with their cost so far, keeping the best of a few draws."""
+    centres = generator.choice(cells.means, 1, p=cells.weights / cells.weights.sum())
+    costs = cells.weights * _squared_distances(cells, centres)[0]
     while len(centres) < k:
-        centres.append(generator.choice(cells.means, p=odds / odds.sum()))
-        gaps = np.minimum(gaps, np.square(cells.means - centres[-1]).sum(axis=1))
-        odds = cells.weights * gaps
-    return np.array(centres)
+        drawn = generator.choice(cells.means, _DRAWS_PER_CENTRE, p=costs / costs.sum())
+        costs_with = np.minimum(costs, cells.weights * _squared_distances(cells, drawn))
+        best = costs_with.sum(axis=1).argmin()
+        centres, costs = np.vstack([centres, drawn[best]]), costs_with[best]
+    return centres
 
 
 def _settle(cells: Cells, centres: np.ndarray) -> np.ndarray:
-    coordinates = np.ascontiguousarray(cells.means.T)
     for _ in range(_MAX_CELL_ITERATIONS):
-        nearest = np.square(coordinates - centres[:, :, None]).sum(axis=1).argmin(axis=0)
+        nearest = _squared_distances(cells, centres).argmin(axis=0)
         shares = (nearest == np.arange(len(centres))[:, None]) * cells.weights
         sizes = shares.sum(axis=1, keepdims=True)
         moved = np.divide(shares @ cells.means, sizes, out=centres.copy(), where=sizes > 0)
