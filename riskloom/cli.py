@@ -160,7 +160,7 @@ def _answer(spark, requests, registry, output, model, version):
 @_command
 def _refresh(spark, transactions, feed_path, delivery, output, snapshot):
     """Merge a delivery into the stored transactions and customers, creating them if need be."""
-    customers = feed.customer_table(spark, output, snapshot)
+    customers = feed.CustomerView(spark, output, snapshot)
     customers.create(read_table(spark, transactions))
     customers.apply(read_table(spark, feed_path), delivery)
 

@@ -63,10 +63,10 @@ def _from_the_top(counts: DataFrame, by: Sequence[str], group_bound: int) -> Dat
     return running_totals(falling, by, "falling_score", totals, is_large(group_bound))
 
 
-def _ranked_scores(predictions: DataFrame, by: Sequence[str], run_bound: int | None) -> DataFrame:
-    counts = predictions.groupBy(*by, _score().alias("score")).agg(
-        *_class_counts(), *_outcome_counts()
-    )
+def _ranked_scores(
+    predictions: DataFrame, by: Sequence[str], run_bound: int | None, *more_counts: Column
+) -> DataFrame:
+    counts = predictions.groupBy(*by, _score().alias("score")).agg(*_class_counts(), *more_counts)
     return _from_the_top(counts, by, predictions.count() if run_bound is None else run_bound)
 
 
@@ -82,22 +82,27 @@ def _pair_share() -> Column:
     return F.try_divide(won.cast("double"), 2.0 * F.sum("positives") * F.sum("negatives"))
 
 
-def evaluate(predictions: DataFrame, by: Sequence[str], run_bound: int | None = None) -> DataFrame:
-    """``classification_metrics`` plus ``test_rows``, the class sizes and the exact ``roc_auc``.
+def _sum_runs(ranked: DataFrame, by: Sequence[str], *more_counts: str) -> DataFrame:
+    return ranked.groupBy(*by).agg(
+        *[F.sum(name).alias(name) for name in ("positives", "negatives", *more_counts)],
+        F.when(F.every(F.col("score") == 0), 0.0).otherwise(_pair_share()).alias("roc_auc"),
+    )
 
-    The ROC-AUC is 0 for a model whose scores are all 0, and otherwise null if only one class
-    occurs. ``run_bound``, a known upper bound on the rows of any run, saves counting them.
+
+def roc_auc(predictions: DataFrame, by: Sequence[str], run_bound: int | None = None) -> DataFrame:
+    """The class sizes and the exact ``roc_auc`` of each run.
+
+    It is 0 for a model whose scores are all 0, and otherwise null if only one class occurs.
+    ``run_bound``, a known upper bound on the rows of any run, saves counting them.
     """
-    runs = (
-        _ranked_scores(predictions, by, run_bound)
-        .groupBy(*by)
-        .agg(
-            F.sum(F.col("positives") + F.col("negatives")).alias("test_rows"),
-            *[F.sum(name).alias(name) for name in ("positives", "negatives", *OUTCOMES)],
-            F.when(F.every(F.col("score") == 0), 0.0).otherwise(_pair_share()).alias("roc_auc"),
-        )
-    )
-    return _with_rates(runs)
+    return _sum_runs(_ranked_scores(predictions, by, run_bound), by)
+
+
+def evaluate(predictions: DataFrame, by: Sequence[str], run_bound: int | None = None) -> DataFrame:
+    """``classification_metrics``, ``roc_auc`` and the number of ``test_rows``, from one scan."""
+    ranked = _ranked_scores(predictions, by, run_bound, *_outcome_counts())
+    runs = _with_rates(_sum_runs(ranked, by, *OUTCOMES))
+    return runs.withColumn("test_rows", F.col("positives") + F.col("negatives"))
 
 
 def approx_roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:

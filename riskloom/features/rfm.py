@@ -56,17 +56,25 @@ def _measures(snapshot: datetime) -> dict[str, Column]:
     }
 
 
-def customer_rfm(transactions: DataFrame, snapshot: datetime = DEFAULT_SNAPSHOT) -> DataFrame:
+def customer_rfm(
+    transactions: DataFrame,
+    snapshot: datetime = DEFAULT_SNAPSHOT,
+    categories_from: DataFrame | None = None,
+) -> DataFrame:
     """One row per customer with six unscaled measures and three favourite categories.
 
     All rows count, also repeated ones and those after the snapshot, so ``recency`` (whole days
     from the last payment to the snapshot) can be negative. ``frequency`` counts valid times. This
     is a single aggregation with a map-side combine, and it also runs on a stream.
+
+    The categories that occur are looked up first. If ``transactions`` is costly to compute, a plain
+    table that holds at least the same categories can be given as ``categories_from``.
     """
     require_columns(transactions, RFM_INPUTS, "The transaction table")
     payments, measures = usable_values(transactions), _measures(snapshot)
     *other_measures, recency = measures
-    customers = rollup(payments, CUSTOMER, measures, MOST_USED, expect_few_values=True)
+    code_lists_from = transactions if categories_from is None else categories_from
+    customers = rollup(payments, CUSTOMER, measures, MOST_USED, code_lists_from)
     return customers.select(CUSTOMER, *other_measures, *MOST_USED, recency)
 
 

@@ -26,6 +26,7 @@ def rank_clusters(clustered: DataFrame) -> DataFrame:
     The longest time since the last payment is worst. Only on a tie do the lower frequency and then
     the lower value decide.
     """
+    # The window sees one row per cluster.
     worst_first = Window.orderBy(
         F.desc("mean_recency"), "mean_frequency", "mean_total_value", "cluster_no"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import UnfitDataError
-from riskloom.evaluation.metrics import evaluate
+from riskloom.evaluation.metrics import roc_auc
 from riskloom.models.logistic import LogisticSettings, fit_logistic
 from riskloom.models.model import RiskModel
 from riskloom.models.scoring import predictions
@@ -54,7 +54,7 @@ def cross_validate(
 
     held_out = functools.reduce(DataFrame.union, map(predict_fold, range(folds)))
     by = ["model", "fold_no"]
-    scores = evaluate(held_out, by, train_rows).select(*by, "roc_auc").collect()
+    scores = roc_auc(held_out, by, train_rows).select(*by, "roc_auc").collect()
     aucs = {(int(no), fold): auc for no, fold, auc in scores}
     candidates = [
         Candidate(one, tuple(aucs[no, fold] for fold in range(folds)), models[one])

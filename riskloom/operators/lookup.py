@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.session import cached, settings
+from riskloom.session import cached, settings, unless_set
 from riskloom.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 20_000
@@ -17,6 +17,8 @@ _ALWAYS_SPLIT_HOT_KEYS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Spark's own limit of 10 MB would shuffle a whole history to look up a million keys.
+_KEY_BROADCAST_LIMIT = {"spark.sql.autoBroadcastJoinThreshold": "64m"}
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
@@ -40,7 +42,8 @@ def lookup_keys(keys: DataFrame) -> Iterator[DataFrame]:
     splits a hot key of a shuffle join only if both sides are freshly shuffled and, unless forced,
     no aggregation by that key follows. The keys are therefore spread out and the split is forced.
     """
-    spread = keys.dropna().distinct().hint("rebalance")
-    with settings(keys.sparkSession, _ALWAYS_SPLIT_HOT_KEYS), cached(spread):
+    spark, spread = keys.sparkSession, keys.dropna().distinct().hint("rebalance")
+    tuning = _ALWAYS_SPLIT_HOT_KEYS | unless_set(spark, _KEY_BROADCAST_LIMIT)
+    with settings(spark, tuning), cached(spread):
         spread.write.format("noop").mode("append").save()
         yield spread

@@ -18,7 +18,7 @@ def rollup(
     key: str,
     aggregates: Mapping[str, Column],
     commonest: Mapping[str, str] | None = None,
-    expect_few_values: bool = False,
+    code_lists_from: DataFrame | None = None,
 ) -> DataFrame:
     """One row per non-null key, with one column per named aggregate.
 
@@ -26,8 +26,9 @@ def rollup(
     value as text, or ``Missing``; ties go to the smallest value. Values are counted per key and
     value first, so no task has to hold all values of a hot key.
 
-    For code lists such as channels, ``expect_few_values`` looks the values up beforehand. If they
-    are few, each gets a counter in the main aggregation, which saves two shuffles and a join.
+    For short code lists such as channels, pass ``code_lists_from``: the rows themselves, or any
+    table with at least their values. If the values found there are few, each gets a counter in the
+    main aggregation, which saves two shuffles and a join.
     """
     keyed, commonest = rows.where(F.isnotnull(key)), commonest or {}
     if not commonest:
@@ -36,8 +37,9 @@ def rollup(
         # A stream allows one aggregation and no look-ahead, so its state holds the counters.
         modes = {name: _label(F.mode(source, True)) for name, source in commonest.items()}
         return _aggregate(keyed, key, {**aggregates, **modes})
-    if expect_few_values and (code_lists := _code_lists(rows, list(commonest.values()))):
-        return _aggregate_with_counters(keyed, key, aggregates, commonest, code_lists)
+    if code_lists_from is not None:
+        if code_lists := _code_lists(code_lists_from, list(commonest.values())):
+            return _aggregate_with_counters(keyed, key, aggregates, commonest, code_lists)
     return _aggregate(keyed, key, aggregates).join(_commonest_by_pairs(keyed, key, commonest), key)
 
 

@@ -1,6 +1,5 @@
 """Keeping the stored transactions, and tables derived from them, current as deliveries arrive."""
 
-import functools
 from collections.abc import Callable
 from datetime import datetime
 
@@ -15,8 +14,6 @@ from riskloom.sources.files import child
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import KeyedTable, Table
 
-Derivation = Callable[[DataFrame], DataFrame]
-
 
 def newest_rows(feed: DataFrame) -> DataFrame:
     """For each transaction id in a feed, the row with the highest ``feed_offset``."""
@@ -48,12 +45,13 @@ class TransactionStore:
         origin = {"feed_offset": F.lit(None).cast("bigint"), "change_kind": F.lit("kept")}
         self._rows.create(history.select(TRANSACTIONS.names).withColumns(origin))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of the ids in ``matching``.
+    def read(self) -> DataFrame:
+        """All rows. ``change_kind`` is kept, updated (the id was in the history) or inserted."""
+        return self._rows.read()
 
-        ``change_kind`` is kept, updated (the id was in the history) or inserted.
-        """
-        return self._rows.read(matching)
+    def customers(self, wanted: DataFrame, snapshot: datetime) -> DataFrame:
+        """The unscaled customer table for some customer ids."""
+        return customer_rfm(self._rows.read(wanted), snapshot, self._rows.stored_rows())
 
     def deliveries(self) -> list[str]:
         """The names of the merged deliveries, oldest first."""
@@ -66,7 +64,7 @@ class TransactionStore:
         self._quarantine.append(feed.where(F.isnull(TRANSACTION)), delivery)
         with lookup_keys(feed.select(TRANSACTION)) as ids:
             stored = (
-                self.read(matching=ids)
+                self._rows.read(matching=ids)
                 .groupBy(TRANSACTION)
                 .agg(
                     F.max("feed_offset").alias("stored_offset"),
@@ -91,20 +89,32 @@ class TransactionStore:
 
 
 class CustomerView:
-    """A stored table with one row per customer, derived from that customer's transactions."""
+    """A stored table with one row per customer, kept in step with a transaction store.
+
+    It holds the unscaled customer table, or what ``derive`` makes of that row by row.
+    """
 
-    def __init__(self, store: TransactionStore, path: str, derive: Derivation):
-        self.store = store
-        self._rows = KeyedTable(store.spark, path, [CUSTOMER])
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        snapshot: datetime = DEFAULT_SNAPSHOT,
+        name: str = "customers",
+        derive: Callable[[DataFrame], DataFrame] = lambda customers: customers,
+    ):
+        self.store = TransactionStore(spark, output)
+        self._rows = KeyedTable(spark, child(output, name), [CUSTOMER])
+        self._snapshot = snapshot
         self._derive = derive
 
     def create(self, history: DataFrame) -> None:
-        """Store the history and derive all its customers, unless that was done before."""
-        run_together(
-            self.store.spark,
-            lambda: self.store.create(history),
-            lambda: self._rows.create(self._derive(history)),
-        )
+        """Store the history and all its customers, unless that was done before."""
+
+        def create_customers() -> None:
+            if not self._rows.exists():
+                self._rows.create(self._derive(customer_rfm(history, self._snapshot)))
+
+        run_together(self.store.spark, lambda: self.store.create(history), create_customers)
 
     def read(self) -> DataFrame:
         return self._rows.read()
@@ -119,13 +129,5 @@ class CustomerView:
         done = self._rows.tagged()
         for pending in [name for name in self.store.deliveries() if name not in done]:
             with lookup_keys(self.store.touched_customers(pending)) as touched:
-                derived = self._derive(self.store.read(matching=touched))
-                self._rows.upsert(derived, pending, replacing=touched)
-
-
-def customer_table(
-    spark: SparkSession, output: str, snapshot: datetime = DEFAULT_SNAPSHOT
-) -> CustomerView:
-    """The unscaled customer table as a view, stored in ``customers`` beside its transactions."""
-    derive = functools.partial(customer_rfm, snapshot=snapshot)
-    return CustomerView(TransactionStore(spark, output), child(output, "customers"), derive)
+                changed = self._derive(self.store.customers(touched, self._snapshot))
+                self._rows.upsert(changed, pending, replacing=touched)

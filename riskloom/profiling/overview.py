@@ -50,6 +50,7 @@ def column_info(table: DataFrame) -> DataFrame:
 
 def missing_values(columns: DataFrame) -> DataFrame:
     """From ``column_info``: the columns that have missing values, ranked by how many."""
+    # The window sees one row per column.
     most_first = Window.orderBy(F.desc("missing_rows"), "column_name")
     return columns.where(F.col("missing_rows") > 0).select(
         "column_name",

@@ -17,8 +17,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC-AUC of every run."""
-    evaluated = metrics.evaluate(load(spark, data_dir, PREDICTIONS), _BY_RUN)
-    return evaluated.select("run_id", "positives", "negatives", "roc_auc")
+    return metrics.roc_auc(load(spark, data_dir, PREDICTIONS), _BY_RUN)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

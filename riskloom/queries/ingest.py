@@ -54,7 +54,7 @@ def upsert_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer table after updating only the customers that the feed touches."""
-    customers = feed.customer_table(spark, fresh_folder(spark, "refresh"))
+    customers = feed.CustomerView(spark, fresh_folder(spark, "refresh"))
     customers.create(load(spark, data_dir, HISTORY))
     customers.apply(load(spark, data_dir, FEED), delivery=FEED)
     return customers.read()

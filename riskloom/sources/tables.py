@@ -118,6 +118,10 @@ class KeyedTable(VersionedFolder):
         if sum(not version.is_full for version in self.current()) >= self.max_upserts:
             self.write(self.read().write.format("parquet"))
 
+    def stored_rows(self) -> DataFrame:
+        """All rows in the current files, also replaced ones. Unlike ``read`` it needs no join."""
+        return self.spark.read.schema(self.schema).parquet(*self.data_paths())
+
     def upserted(self, version: Version) -> DataFrame:
         """The rows that one upsert put in."""
         return self._changes(version).where(~F.col(_DELETED)).drop(_DELETED)

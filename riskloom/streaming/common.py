@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskloom.session import settings
+from riskloom.session import settings, unless_set
 from riskloom.sources.files import FileSystem, child, require_path
 from riskloom.sources.tables import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_IN_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -94,5 +97,5 @@ def upsert_into_table(
         else:
             table.upsert(changed, batch_tag(batch_id))
 
-    with settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}):
+    with settings(spark, unless_set(spark, _STATE_IN_ROCKSDB)):
         return start(aggregate.writeStream.outputMode("update").foreachBatch(upsert), output, pace)

@@ -9,9 +9,8 @@ from riskloom.errors import MissingInputError
 from riskloom.features.preprocessor import Preprocessor
 from riskloom.features.rfm import DEFAULT_SNAPSHOT, customer_rfm
 from riskloom.models.scoring import ANSWER_COLUMNS, score_customers
-from riskloom.plans.feed import CustomerView, TransactionStore
+from riskloom.plans.feed import CustomerView
 from riskloom.schemas import CUSTOMER, FEED, TRANSACTIONS
-from riskloom.sources.files import child
 from riskloom.sources.registry import SERVED_MODEL, ModelRegistry
 from riskloom.sources.tables import read_table
 from riskloom.streaming.common import Pace, batch_tag, read_parquet_stream, start, upsert_into_table
@@ -52,12 +51,12 @@ def track_risk(
         raise MissingInputError(f"The model {model_name} needs a saved preprocessor.")
     features = fitted.features()
 
-    def score(transactions: DataFrame) -> DataFrame:
-        scored = score_customers(customer_rfm(transactions, snapshot), model, features)
+    def score(customers: DataFrame) -> DataFrame:
+        scored = score_customers(customers, model, features)
         return scored.select(CUSTOMER, "frequency", *ANSWER_COLUMNS)
 
     deliveries = read_parquet_stream(spark, feed, FEED, pace)
-    scores = CustomerView(TransactionStore(spark, output), child(output, "scores"), score)
+    scores = CustomerView(spark, output, snapshot, "scores", score)
     scores.create(read_table(spark, history, TRANSACTIONS.names))
     writer = deliveries.writeStream.foreachBatch(
         lambda delivery, batch_id: scores.apply(delivery, batch_tag(batch_id))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.features.rfm import customer_rfm
-from riskloom.plans.feed import TransactionStore, customer_table, merged_transactions
+from riskloom.plans.feed import CustomerView, TransactionStore, merged_transactions
 from riskloom.queries.dataset import FEED, HISTORY, load
 from riskloom.queries.definitions import sql_definition
 from riskloom.sources.tables import KeyedTable, read_table
@@ -45,7 +45,7 @@ def test_the_highest_offset_replaces_all_rows_of_its_id(spark, history, correcti
 
 
 def test_pieces_in_any_order_and_replays_give_the_same_tables(spark, rough_data, output):
-    customers, whole_feed = customer_table(spark, output), load(spark, rough_data, FEED)
+    customers, whole_feed = CustomerView(spark, output), load(spark, rough_data, FEED)
     customers.create(load(spark, rough_data, HISTORY))
     for delivery, piece in enumerate([2, 0, 1, 0]):
         customers.apply(whole_feed.where(F.col("feed_offset") % 3 == piece), f"piece-{delivery}")
@@ -57,19 +57,19 @@ def test_pieces_in_any_order_and_replays_give_the_same_tables(spark, rough_data,
 
 @pytest.mark.parametrize("call, next_delivery", [(1, "monday"), (2, "monday"), (2, "tuesday")])
 def test_a_stopped_refresh_is_completed(spark, history, corrections, output, call, next_delivery):
-    customer_table(spark, output).create(history)
+    CustomerView(spark, output).create(history)
     with stopping_at(KeyedTable, "upsert", call=call):
-        customer_table(spark, output).apply(corrections, "monday")
+        CustomerView(spark, output).apply(corrections, "monday")
     assert_same_rows(read_table(spark, f"{output}/customers"), customer_rfm(history))
 
-    resumed = customer_table(spark, output)
+    resumed = CustomerView(spark, output)
     resumed.create(history)
     resumed.apply(corrections if next_delivery == "monday" else feed(spark, []), next_delivery)
     assert frequencies(resumed.read()) == {"stayer": 2, "newcomer": 1}
 
 
 def test_only_touched_customers_are_written(spark, history, corrections, output):
-    customers = customer_table(spark, output)
+    customers = CustomerView(spark, output)
     customers.create(history)
     customers.apply(corrections, "monday")
     written = spark.read.parquet(f"{output}/customers/*monday").select("customer_id").distinct()

@@ -118,7 +118,7 @@ def test_commonest_values_with_and_without_counters(spark, monkeypatch, max_coun
     table = spark.createDataFrame(rows, "key string, code int")
     table = table.withColumn("blank", F.lit(None).cast("string"))
     sources = {"top": "code", "nothing": "blank"}
-    rolled = rollup.rollup(table, "key", {"rows": F.count("*")}, sources, expect_few_values=True)
+    rolled = rollup.rollup(table, "key", {"rows": F.count("*")}, sources, code_lists_from=table)
     assert physical_plan(rolled).count("Exchange hashpartitioning") == shuffles
     assert sorted(rolled.collect()) == [
         ("most", 3, "9", "Missing"),
