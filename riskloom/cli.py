@@ -23,6 +23,7 @@ from riskloom.session import get_session
 from riskloom.sources import exports
 from riskloom.sources.registry import SERVED_MODEL, ModelRegistry
 from riskloom.sources.tables import read_table
+from riskloom.sources.versions import VersionedFolder
 from riskloom.streaming.common import Pace
 from riskloom.streaming.customers import track_customers, track_risk
 from riskloom.streaming.exports import watch_exports
@@ -42,6 +43,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "requests": {"help": "Parquet requests with request_id, received_at and body"},
     "registry": {"help": "a model registry, as written by the train command"},
     "output": {"help": "the folder to write into"},
+    "table": {"help": "any table that a command wrote"},
     "delivery": {"help": "a name for this delivery; one that was applied before is skipped"},
     "name": {"help": "the name of a ready-made query"},
     "data_dir": {"help": "a folder that holds the standard tables"},
@@ -208,6 +210,13 @@ def _alert(spark, transactions, feed_path, output, every):
     alert_on_outliers(spark, transactions, feed_path, output, Pace(every)).awaitTermination()
 
 
+@_command
+def _superseded(spark, table):
+    """List a table's replaced version folders, whose data files are no longer needed."""
+    for version in VersionedFolder(spark, table).superseded():
+        print(version.path)
+
+
 @_command
 def _queries(spark):
     """List the ready-made queries."""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.evaluation.metrics import METRICS, evaluate
+from riskloom.evaluation.metrics import METRICS, evaluate, roc_auc
 from riskloom.models.model import BOOSTED
 from riskloom.sources.tables import KeyedTable
 
@@ -17,13 +17,9 @@ def params_text() -> Column:
     return F.array_join(F.transform(F.sort_array("params"), pair), ";")
 
 
-def _with_metrics(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    return runs.join(evaluate(predictions, ["run_id"]), "run_id", "left")
-
-
 def run_records(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """One record per run: its parameters, and test metrics that are null without predictions."""
-    return _with_metrics(runs, predictions).select(
+    return runs.join(evaluate(predictions, ["run_id"]), "run_id", "left").select(
         "run_id",
         "session_id",
         "model_type",
@@ -40,16 +36,14 @@ def add_to_history(records: DataFrame, path: str, key: tuple[str, ...] = ("run_i
     return history.read()
 
 
-def preference() -> list[Column]:
-    """What makes a run better: the higher ROC-AUC, with null lowest, and on a tie being boosted."""
-    return [F.col("roc_auc"), F.col("model_type") == BOOSTED]
-
-
 def best_runs(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Each session's best run. Remaining ties go to the latest start, then the highest id."""
-    order = F.struct(*preference(), "started_at", "run_id")
+    """Each session's run with the highest ROC-AUC, null counting as the lowest.
+
+    Ties go to a boosted model, then to the latest start, then to the highest id.
+    """
+    order = F.struct("roc_auc", F.col("model_type") == BOOSTED, "started_at", "run_id")
     return (
-        _with_metrics(runs, predictions)
+        runs.join(roc_auc(predictions, ["run_id"]), "run_id", "left")
         .groupBy("session_id")
         .agg(
             F.max_by(F.struct("run_id", "model_type", "roc_auc"), order).alias("best"),

@@ -4,10 +4,8 @@ MLlib runs one start at a time and cannot begin from given centres. Here one pas
 customers advances every start and every k at once, so restarts cost no extra scans.
 """
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -53,8 +51,12 @@ class Centres:
         """
         features = features or {axis: F.col(axis) for axis in CLUSTER_FEATURES}
         axes = {f"_{axis}": features[axis] for axis in CLUSTER_FEATURES}
-        gaps = [map(operator.sub, map(F.col, axes), point) for point in self.points]
-        distances = F.array(*[reduce(operator.add, (gap * gap for gap in to)) for to in gaps])
+
+        def squared_distance(point: Sequence[float]) -> Column:
+            gaps = [F.col(axis) - coordinate for axis, coordinate in zip(axes, point)]
+            return sum(gap * gap for gap in gaps)
+
+        distances = F.array(*map(squared_distance, self.points))
         least = F.array_min("_distances")
         nearest = F.array_position("_distances", least).cast("int") - 1
         return (

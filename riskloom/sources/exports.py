@@ -33,6 +33,9 @@ CAMEL_CASE_HEADERS = {
     "txn_value": "Value",
 }
 
+# Lines end in LF or CR LF. A carriage return anywhere else is part of the line.
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 _NUMBER_PARSERS = {IntegerType(): parse_integer, DoubleType(): parse_decimal}
 
 
@@ -43,7 +46,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     ``read_numbered_csv_lines`` where true numbers are needed.
     """
     require_path(spark, path)
-    text = spark.read.text(path, recursiveFileLookup=True)
+    text = spark.read.text(path, **TEXT_OPTIONS)
     if not text.inputFiles():
         raise MissingInputError(f"There are no CSV files at {path}.")
     return in_file_order(file_blocks(text, path))
@@ -55,10 +58,12 @@ def file_blocks(text: DataFrame, folder: str) -> DataFrame:
     uri_path = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
     below_root = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+    line = F.col("value")
+    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
         F.coalesce(below_root, F.substring_index(path, "/", -1)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
+        without_cr.alias("line_text"),
     )
 
 

@@ -35,6 +35,10 @@ class FileSystem:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below a path."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def uri_path(self, path: str) -> str:
         """The absolute path without scheme and host."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()

@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 from riskloom.errors import MissingInputError
 from riskloom.sources.documents import load_document, save_document
 from riskloom.sources.files import child
-from riskloom.sources.versions import Version, VersionedFolder
+from riskloom.sources.versions import Kind, Version, VersionedFolder
 
 _DELETED = "_deleted"
 _LAYOUT = "_layout"
+_REWRITE_SHARE = 0.25
 
 
 def require_columns(table: DataFrame, required: Iterable[str], what: str = "The input") -> None:
@@ -68,14 +69,15 @@ class Table(VersionedFolder):
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add a batch, unless one with the same tag is already there."""
         if tag not in self.tagged():
-            self.write(rows.write.format("parquet"), is_full=False, tag=tag)
+            self.write(rows.write.format("parquet"), Kind.PART, tag)
 
 
 class KeyedTable(VersionedFolder):
     """A table whose rows are replaced or deleted by key.
 
-    An upsert writes only the changed rows, and reading lays them over the last full copy. After
-    ``max_upserts`` upserts a new full copy is written, so reads do not slow down for ever.
+    An upsert writes only the changed rows, and reading lays them over the last full copy. So that
+    reads stay quick, every ``max_upserts`` upserts are merged into one. The full copy is rewritten
+    only once the changes have grown to a quarter of its size.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_upserts: int = 32):
@@ -86,15 +88,9 @@ class KeyedTable(VersionedFolder):
     def create(self, rows: DataFrame) -> None:
         """Store the first content, whose keys may be null or repeated. Later calls do nothing."""
         if not self.exists():
-            self.declare(rows.schema)
+            self._declare(rows.schema)
             self.write(rows.write.format("parquet"))
 
-    def declare(self, schema: StructType) -> None:
-        """Record the key and the columns, so that readers need not know them."""
-        layout = child(self.path, _LAYOUT)
-        if not VersionedFolder(self.spark, layout).exists():
-            save_document(self.spark, layout, {"key": self.key, "schema": schema.jsonValue()})
-
     @functools.cached_property
     def schema(self) -> StructType:
         return StructType.fromJson(load_document(self.spark, child(self.path, _LAYOUT))["schema"])
@@ -109,14 +105,14 @@ class KeyedTable(VersionedFolder):
         """
         if tag in self.tagged():
             return
-        self.declare(rows.schema)
+        self._declare(rows.schema)
+        if self.exists():
+            self._compact()
         changes = rows.withColumn(_DELETED, F.lit(False))
         if replacing is not None:
             deletions = replacing.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self.write(changes.write.format("parquet"), is_full=False, tag=tag)
-        if sum(not version.is_full for version in self.current()) >= self.max_upserts:
-            self.write(self.read().write.format("parquet"))
+        self.write(changes.write.format("parquet"), Kind.PART, tag)
 
     def stored_rows(self) -> DataFrame:
         """All rows in the current files, also replaced ones. Unlike ``read`` it needs no join."""
@@ -124,7 +120,7 @@ class KeyedTable(VersionedFolder):
 
     def upserted(self, version: Version) -> DataFrame:
         """The rows that one upsert put in."""
-        return self._changes(version).where(~F.col(_DELETED)).drop(_DELETED)
+        return _without_deletions(self._changes(version))
 
     def read(self, matching: DataFrame | None = None, before: Version | None = None) -> DataFrame:
         """The rows as they are now, or as they were just before a given version.
@@ -137,29 +133,51 @@ class KeyedTable(VersionedFolder):
         def pick(rows: DataFrame) -> DataFrame:
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        versions = self.current(before)
-        upserts = [version for version in versions if not version.is_full]
-        parts = [pick(self._latest_rows(upserts))] if upserts else []
-        if versions[0].is_full:
-            stored = pick(self.spark.read.schema(self.schema).parquet(versions[0].path))
+        full, upserts = self._layers(before)
+        parts = [pick(_without_deletions(self._net_changes(upserts)))] if upserts else []
+        if full:
+            stored = pick(self.spark.read.schema(self.schema).parquet(full.path))
             if upserts:
                 stored = stored.join(self._changes(*upserts), self.key, "left_anti")
             parts.append(stored)
         return functools.reduce(DataFrame.unionByName, parts).select(self.schema.names)
 
-    def _changes(self, *versions: Version) -> DataFrame:
+    def _declare(self, schema: StructType) -> None:
+        """Record the key and the columns, so that readers need not know them."""
+        layout = child(self.path, _LAYOUT)
+        if not VersionedFolder(self.spark, layout).exists():
+            save_document(self.spark, layout, {"key": self.key, "schema": schema.jsonValue()})
+
+    def _layers(self, before: Version | None = None) -> tuple[Version | None, list[Version]]:
+        """The full copy, if there is one, and the upserts on top of it."""
+        first, *others = self.current(before)
+        return (first, others) if first.kind is Kind.FULL else (None, [first, *others])
+
+    def _compact(self) -> None:
+        full, upserts = self._layers()
+        if len(upserts) < self.max_upserts:
+            return
+        changed_bytes = sum(self._files.size(upsert.path) for upsert in upserts)
+        if full and changed_bytes < _REWRITE_SHARE * self._files.size(full.path):
+            self.write(self._net_changes(upserts).write.format("parquet"), Kind.MERGED)
+        else:
+            self.write(self.read().write.format("parquet"))
+
+    def _changes(self, *upserts: Version) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean")
-        return self.spark.read.schema(schema).parquet(*[version.path for version in versions])
+        return self.spark.read.schema(schema).parquet(*[upsert.path for upsert in upserts])
 
-    def _latest_rows(self, upserts: Sequence[Version]) -> DataFrame:
+    def _net_changes(self, upserts: Sequence[Version]) -> DataFrame:
+        """One upsert with the effect of several."""
         if len(upserts) == 1:
-            return self.upserted(upserts[0])
-        changes = functools.reduce(
-            DataFrame.union,
-            [self._changes(v).withColumn("_version", F.lit(v.number)) for v in upserts],
-        )
+            return self._changes(*upserts)
+        numbered = [self._changes(one).withColumn("_number", F.lit(one.number)) for one in upserts]
         # Within one upsert, a row outranks the deletion of its key.
-        precedence = F.struct("_version", ~F.col(_DELETED))
+        precedence = F.struct("_number", ~F.col(_DELETED))
         latest = F.max_by(F.struct(*self.schema.names, _DELETED), precedence).alias("latest")
-        rows = changes.groupBy(self.key).agg(latest).select("latest.*")
-        return rows.where(~F.col(_DELETED)).drop(_DELETED)
+        changes = functools.reduce(DataFrame.union, numbered)
+        return changes.groupBy(self.key).agg(latest).select("latest.*")
+
+
+def _without_deletions(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(_DELETED)).drop(_DELETED)

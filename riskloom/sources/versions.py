@@ -1,15 +1,16 @@
 """Numbered version folders, which make every write all-or-nothing.
 
-A write never touches what is already stored. It goes to a new folder, ``v00000007.full`` for a
-replacement or ``v00000008.part.<tag>`` for an addition, and counts once that folder holds its
-``_SUCCESS`` marker. A job that stops half-way therefore leaves the earlier state readable, and the
-tags of finished folders record which deliveries have been applied.
+A write never touches what is already stored. It goes to a new folder, such as ``v00000007.full``
+or ``v00000008.part.monday``, and counts once that folder holds its ``_SUCCESS`` marker. A job that
+stops half-way therefore leaves the earlier state readable, and the tags that end the names of
+finished folders record which deliveries have been applied.
 
 One job at a time may write to a path; any number may read it.
 """
 
 import re
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -18,14 +19,23 @@ from riskloom.sources.files import FileSystem, child, require_path
 
 SUCCESS_MARKER = "_SUCCESS"
 
+
+class Kind(StrEnum):
+    """A full version replaces all earlier ones, a part adds, and a merged one replaces parts."""
+
+    FULL = "full"
+    PART = "part"
+    MERGED = "merged"
+
+
 _TAG = r"[\w.-]+"
-_FOLDER_NAME = re.compile(rf"v(\d{{8}})\.(full|part)(?:\.({_TAG}))?")
+_FOLDER_NAME = re.compile(rf"v(\d{{8}})\.({'|'.join(Kind)})(?:\.({_TAG}))?")
 
 
 @dataclass(frozen=True)
 class Version:
     number: int
-    is_full: bool
+    kind: Kind
     tag: str | None
     path: str
 
@@ -39,59 +49,69 @@ class VersionedFolder:
         self._files = FileSystem(spark, self.path)
         self._known_finished: set[Version] = set()
 
-    def started(self) -> list[Version]:
-        """All version folders, finished or not, oldest first."""
-        matches = map(_FOLDER_NAME.fullmatch, self._files.names_in(self.path))
-        return [
-            Version(int(match[1]), match[2] == "full", match[3], child(self.path, match[0]))
-            for match in matches
-            if match
-        ]
-
-    def finished(self) -> list[Version]:
-        """The versions that were written to the end, oldest first."""
-        started = self.started()
-        for version in set(started) - self._known_finished:
-            if self._files.exists(child(version.path, SUCCESS_MARKER)):
-                self._known_finished.add(version)
-        return [version for version in started if version in self._known_finished]
+    def exists(self) -> bool:
+        return bool(self._finished())
 
     def current(self, before: Version | None = None) -> list[Version]:
-        """The latest replacement and the additions since, now or just before a given version."""
-        versions = [v for v in self.finished() if before is None or v.number < before.number]
-        if not versions:
+        """The versions that make up the content, now or just before a given one; oldest first."""
+        live: list[Version] = []
+        for version in self._finished():
+            if version == before:
+                break
+            if version.kind is Kind.FULL:
+                live = []
+            elif version.kind is Kind.MERGED:
+                live = [earlier for earlier in live if earlier.kind is Kind.FULL]
+            live.append(version)
+        if not live:
             raise MissingInputError(f"Nothing has been written completely to {self.path}.")
-        start = max((place for place, v in enumerate(versions) if v.is_full), default=0)
-        return versions[start:]
+        return live
 
-    def exists(self) -> bool:
-        return bool(self.finished())
+    def superseded(self) -> list[Version]:
+        """The finished versions whose data no new reader needs."""
+        finished, live = self._finished(), set(self.current())
+        return [version for version in finished if version not in live]
 
     def tagged(self) -> dict[str, Version]:
         """The finished versions that carry a tag, oldest first."""
-        return {version.tag: version for version in self.finished() if version.tag}
+        return {version.tag: version for version in self._finished() if version.tag}
 
-    def next_path(self, is_full: bool = True, tag: str | None = None) -> str:
+    def data_paths(self) -> list[str]:
+        """Where to read: the current versions, or the path itself if another tool wrote it."""
+        if self._started():
+            return [version.path for version in self.current()]
+        require_path(self.spark, self.path)
+        return [self.path]
+
+    def next_path(self, kind: Kind = Kind.FULL, tag: str | None = None) -> str:
         if tag is not None and not re.fullmatch(_TAG, tag):
-            raise ValueError(f"A tag holds only letters, digits, '_', '.' and '-', unlike {tag!r}.")
-        number = max((version.number for version in self.started()), default=0) + 1
+            raise RiskloomError(f"The name {tag!r} may hold only letters, digits, _, . and -.")
+        number = max((version.number for version in self._started()), default=0) + 1
         if number == 1 and self._holds_other_data():
             raise RiskloomError(f"{self.path} holds data of another tool; write somewhere else.")
-        name = f"v{number:08d}.{'full' if is_full else 'part'}"
+        name = f"v{number:08d}.{kind}"
         return child(self.path, f"{name}.{tag}" if tag else name)
 
-    def write(self, writer: DataFrameWriter, is_full: bool = True, tag: str | None = None) -> str:
+    def write(self, writer: DataFrameWriter, kind: Kind = Kind.FULL, tag: str | None = None) -> str:
         """Run a prepared writer into the next version folder and return that folder."""
-        path = self.next_path(is_full, tag)
+        path = self.next_path(kind, tag)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
-    def data_paths(self) -> list[str]:
-        """Where to read: the current versions, or the path itself if another tool wrote it."""
-        if self.started():
-            return [version.path for version in self.current()]
-        require_path(self.spark, self.path)
-        return [self.path]
+    def _started(self) -> list[Version]:
+        matches = map(_FOLDER_NAME.fullmatch, self._files.names_in(self.path))
+        return [
+            Version(int(match[1]), Kind(match[2]), match[3], child(self.path, match[0]))
+            for match in matches
+            if match
+        ]
+
+    def _finished(self) -> list[Version]:
+        started = self._started()
+        for version in set(started) - self._known_finished:
+            if self._files.exists(child(version.path, SUCCESS_MARKER)):
+                self._known_finished.add(version)
+        return [version for version in started if version in self._known_finished]
 
     def _holds_other_data(self) -> bool:
         if not self._files.is_folder(self.path):

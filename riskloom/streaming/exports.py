@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.plans.ingest import HeaderNames, accepted_and_rejected
-from riskloom.sources.exports import file_blocks, in_file_order
+from riskloom.sources.exports import TEXT_OPTIONS, file_blocks, in_file_order
 from riskloom.sources.files import child, require_path
 from riskloom.sources.tables import Table
 from riskloom.streaming.common import Pace, batch_tag, start
@@ -31,5 +31,5 @@ def watch_exports(
             quarantine.append(rejected, batch_tag(batch_id))
             transactions.append(accepted, batch_tag(batch_id))
 
-    text = pace.reader(spark).text(source, recursiveFileLookup=True)
+    text = pace.reader(spark).text(source, **TEXT_OPTIONS)
     return start(file_blocks(text, source).writeStream.foreachBatch(load), output, pace)

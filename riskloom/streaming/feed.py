@@ -37,7 +37,7 @@ def alert_on_outliers(
 ) -> StreamingQuery:
     """Append to ``alerts`` every amount or value outside the box-plot fences of the history.
 
-    The fences are fitted on the first start and saved, so a restart judges by the same ones.
+    The fences are fitted on the first start and saved, so a restart uses the same ones.
     """
     rows, fence_path = read_parquet_stream(spark, feed, FEED, pace), child(output, "fences")
     if not VersionedFolder(spark, fence_path).exists():

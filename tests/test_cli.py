@@ -58,6 +58,13 @@ def test_a_command_writes_its_table(spark, run, output, line, table):
     assert not read_table(spark, f"{output}/{table}").isEmpty()
 
 
+def test_a_rerun_supersedes_the_first_output(run, capsys):
+    for _ in range(2):
+        run("ingest exports.csv out")
+    assert run("superseded out/transactions") == 0
+    assert capsys.readouterr().out.endswith("transactions/v00000001.full\n")
+
+
 def test_stages_run_one_by_one(spark, run, output):
     assert run("ingest exports.csv out/loaded --camel-case") == 0
     assert run("features out/loaded/transactions out/built") == 0

@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, by_key, records
 HEADER = "amount,customer_id,transaction_start_time,pricing_strategy,memo,amount"
 LINES = [
     (HEADER, "header"),
-    ("1.5,plain,2018-12-01T10:00:00Z,+2,x,ignored", "accepted"),
+    ("1.5,plain,2018-12-01T10:00:00Z,+2,stray\rreturn,ignored", "accepted"),
     ('-2e3," a, ""b"" ",NA,"None",,', "accepted"),
     ('.5,5" disk,,,,', "accepted"),
     ("", "skipped"),

@@ -47,6 +47,17 @@ def test_quartiles_are_exact(spark, samples, monkeypatch, accuracy, rows_per_sli
     assert described["one"]["std_value"] is None
 
 
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_quartiles_are_exact_for_every_group_size(spark, monkeypatch, partitions):
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 40)
+    sizes = np.repeat(np.arange(1, 400), np.arange(1, 400))
+    frame = pd.DataFrame({"size": sizes, "value": np.random.default_rng(6).random(len(sizes))})
+    values = spark.createDataFrame(frame).repartition(partitions)
+    found = quantiles.describe(values, ["size"]).orderBy("size").select(*quantiles.QUARTILES)
+    expected = frame.groupby("size").value.quantile([0.25, 0.5, 0.75]).unstack()
+    assert np.array(found.collect()) == pytest.approx(expected.to_numpy(), rel=1e-12)
+
+
 @pytest.mark.parametrize("rows", [[], [(None,), (float("nan"),), (float("inf"),)]])
 def test_a_column_without_values_has_only_a_count(spark, rows):
     table = spark.createDataFrame(rows, "x double")
