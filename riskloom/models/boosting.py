@@ -18,6 +18,7 @@ from riskloom.sources.scratch import fresh_folder, shared_folder
 
 # Each tree level is one short job, so a task should hold enough rows to outweigh its overhead.
 _ROWS_PER_TASK = 100_000
+_MIN_TASKS = 4
 _MAX_TASKS = 10_000
 
 
@@ -50,11 +51,8 @@ def fit_boosted_trees(
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
     inputs = array_to_vector(F.array(*select_features(labelled, features))).alias("features")
-    training = (
-        labelled.repartition(min(ceil(rows / _ROWS_PER_TASK), _MAX_TASKS), CUSTOMER)
-        .sortWithinPartitions(CUSTOMER)
-        .select(inputs, LABEL)
-    )
+    tasks = min(max(ceil(rows / _ROWS_PER_TASK), _MIN_TASKS), _MAX_TASKS)
+    training = labelled.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER)
     ensemble = GBTClassifier(
         labelCol=LABEL,
         maxIter=settings.trees,
@@ -63,7 +61,7 @@ def fit_boosted_trees(
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
-    ).fit(training)
+    ).fit(training.select(inputs, LABEL))
     params = {name: str(value) for name, value in asdict(settings).items()}
     nodes = tree_nodes(spark, ensemble, features)
     return RiskModel(BOOSTED, tuple(features), nodes=nodes, params=params)

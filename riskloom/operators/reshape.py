@@ -27,13 +27,24 @@ def present_values(table: DataFrame) -> dict[str, Column]:
     return values
 
 
+def precompute(
+    table: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()
+) -> tuple[DataFrame, dict[str, Column]]:
+    """A table of ``keep`` and the computed expressions, and the plain column for each name.
+
+    Sketch aggregates interpret their argument row by row, so it pays to compute it beforehand.
+    """
+    slots = {name: f"_value_{place}" for place, name in enumerate(values)}
+    computed = table.select(*keep, *[values[name].alias(slot) for name, slot in slots.items()])
+    return computed, {name: F.col(slot) for name, slot in slots.items()}
+
+
 def stack(
     table: DataFrame, values: Mapping[str, Column], value_name: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per input row and named expression: ``keep``, ``column_name`` and the value."""
-    slots = {name: f"_value_{place}" for place, name in enumerate(values)}
-    wide = table.select(*keep, *[values[name].alias(slot) for name, slot in slots.items()])
-    named = [F.col(slot).alias(name) for name, slot in slots.items()]
+    wide, columns = precompute(table, values, keep)
+    named = [value.alias(name) for name, value in columns.items()]
     return wide.unpivot(list(keep), named, "column_name", value_name)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.features.columns import feature_columns
 from riskloom.functions.numbers import is_constant
 from riskloom.operators.matrix import DistributedMatrix
-from riskloom.operators.reshape import finite_numbers, stack_by_place
+from riskloom.operators.reshape import finite_numbers, precompute, stack_by_place
 from riskloom.schemas import LABEL
 from riskloom.sources.tables import from_records
 
@@ -30,13 +30,11 @@ def correlation_matrix(table: DataFrame, names: Sequence[str] | None = None) ->
     The coefficient is null if either column is constant on those rows. One scan computes each
     unordered pair once.
     """
-    values = finite_numbers(table, names)
-    slots = {name: f"_value_{place}" for place, name in enumerate(values)}
+    numbers, values = precompute(table, finite_numbers(table, names))
     pairs = list(combinations_with_replacement(values, 2))
+    points = [F.struct(values[a].alias("a"), values[b].alias("b")) for a, b in pairs]
     # One row of nulls, so that an empty table still gives a row for each pair.
-    nulls = table.sparkSession.range(0, 1, 1, 1).select([F.lit(None) for _ in slots])
-    numbers = table.select([values[name].alias(slot) for name, slot in slots.items()]).union(nulls)
-    points = [F.struct(F.col(slots[a]).alias("a"), F.col(slots[b]).alias("b")) for a, b in pairs]
+    nulls = table.sparkSession.range(0, 1, 1, 1).select([F.lit(None) for _ in values])
 
     a = F.when(F.isnotnull("value.b"), F.col("value.a"))
     b = F.when(F.isnotnull("value.a"), F.col("value.b"))
@@ -45,7 +43,7 @@ def correlation_matrix(table: DataFrame, names: Sequence[str] | None = None) ->
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     coefficient = F.when(pair[0] == pair[1], 1.0).otherwise(pearson)
     return (
-        stack_by_place(numbers, points)
+        stack_by_place(numbers.union(nulls), points)
         .groupBy("place")
         .agg(
             F.count(a).alias("pair_rows"),

@@ -9,7 +9,7 @@ from riskloom.functions.names import category_text, column
 from riskloom.functions.numbers import finite, is_finite
 from riskloom.operators.lookup import lookup_table
 from riskloom.operators.quantiles import QUARTILES, describe, describe_columns
-from riskloom.operators.reshape import aggregate_to_rows, finite_numbers
+from riskloom.operators.reshape import aggregate_to_rows, finite_numbers, precompute
 
 # Fences lie this many interquartile ranges beyond the box.
 FENCE_REACH = 1.5
@@ -35,10 +35,10 @@ def approx_quartiles(table: DataFrame, names: Sequence[str] | None = None) -> Da
             "estimates": F.percentile_approx(value, shares, ESTIMATE_ACCURACY),
         }
 
-    values = finite_numbers(table, names)
+    numbers, values = precompute(table, finite_numbers(table, names))
     percents = F.lit([int(share * 100) for share in shares])
     return (
-        aggregate_to_rows(table, map(sketch, values, values.values()))
+        aggregate_to_rows(numbers, map(sketch, values, values.values()))
         .select("*", F.posexplode(percents).alias("place", "quantile_percent"))
         .withColumn("estimate", F.get("estimates", "place"))
         .select("column_name", "quantile_percent", "value_count", "estimate")

@@ -1,11 +1,14 @@
 """Shape, types, fill and cardinality of a table's columns."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import column
 from riskloom.functions.numbers import total
-from riskloom.operators.reshape import aggregate_to_rows, present_values, stack
+from riskloom.operators.reshape import aggregate_to_rows, precompute, present_values, stack_by_place
 from riskloom.sources.tables import from_records
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
@@ -76,20 +79,22 @@ def data_dictionary(definitions: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def cardinality(table: DataFrame) -> DataFrame:
-    """Exact distinct counts that expose constant and id-like columns."""
-    texts = {name: value.cast("string") for name, value in present_values(table).items()}
-    counts = (
-        stack(table, texts, "value")
-        .where(F.isnotnull("value"))
-        .groupBy("column_name", "value")
-        .count()
-        .drop("value")
-    )
-    every_column = from_records(
-        table.sparkSession, ({"column_name": name} for name in texts), "column_name string"
-    )
+    """Exact distinct counts that expose constant and id-like columns.
+
+    Columns of one type are stacked and counted together, so nothing is converted to text.
+    """
+    values, by_type = present_values(table), defaultdict(dict)
+    for name, data_type in table.dtypes:
+        by_type[data_type][name] = values[name]
+
+    def value_counts(columns: dict[str, Column]) -> DataFrame:
+        counts = stack_by_place(table, columns.values()).dropna().groupBy("place", "value").count()
+        return counts.select(F.get(F.lit(list(columns)), "place"), "count")
+
+    names = ({"column_name": name} for name in values)
+    every_column = from_records(table.sparkSession, names, "column_name string, count bigint")
     return (
-        counts.unionByName(every_column, allowMissingColumns=True)
+        reduce(DataFrame.union, map(value_counts, by_type.values()), every_column.coalesce(1))
         .groupBy("column_name")
         .agg(
             total("count").alias("present_rows"),
@@ -103,19 +108,17 @@ def cardinality(table: DataFrame) -> DataFrame:
 
 def approx_cardinality(table: DataFrame) -> DataFrame:
     """Distinct counts from HyperLogLog sketches: one scan, and only the sketches are shuffled."""
+    values = present_values(table)
+    hashed, hashes = precompute(
+        table, {name: F.when(v.isNotNull(), F.xxhash64(v)) for name, v in values.items()}
+    )
 
-    def estimate(value: Column) -> Column:
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _HLL_REGISTER_BITS))
+    def estimate(name: str) -> dict[str, Column]:
+        sketch = F.hll_sketch_agg(hashes[name], _HLL_REGISTER_BITS)
+        return {
+            "column_name": F.lit(name),
+            "present_rows": F.count(hashes[name]),
+            "distinct_estimate": F.hll_sketch_estimate(sketch),
+        }
 
-    return aggregate_to_rows(
-        table,
-        (
-            {
-                "column_name": F.lit(name),
-                "present_rows": F.count(value),
-                "distinct_estimate": estimate(value),
-            }
-            for name, value in present_values(table).items()
-        ),
-    )
+    return aggregate_to_rows(hashed, map(estimate, hashes))

@@ -50,8 +50,8 @@ def failing_rows(transactions: DataFrame, snapshot: datetime = DEFAULT_SNAPSHOT)
 def _with_repeats(transactions: DataFrame) -> DataFrame:
     """Distinct rows with their ``copies`` and the number of different rows under their id.
 
-    A row whose id is unique can have neither. Only the ids are shuffled to find that out, and
-    whole rows only for the few that share an id or lack one.
+    A row whose id is unique can have neither. The ids are therefore counted first, and only the few
+    rows that share an id or lack one are grouped by all their columns.
     """
     has_id = F.isnotnull(TRANSACTION)
     id_counts = transactions.where(has_id).groupBy(TRANSACTION).count()
