@@ -21,6 +21,7 @@ from riskloom.profiling.overview import data_dictionary
 from riskloom.queries.catalog import all_queries
 from riskloom.session import get_session
 from riskloom.sources import exports
+from riskloom.sources.feature_csv import read_feature_table, write_feature_csv
 from riskloom.sources.registry import SERVED_MODEL, ModelRegistry
 from riskloom.sources.tables import read_table
 from riskloom.sources.versions import VersionedFolder
@@ -38,8 +39,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "definitions": {"help": "a headed CSV file of variable names and their meanings"},
     "transactions": {"help": "a Parquet transaction table"},
     "feed_path": {"metavar": "feed", "help": "Parquet feed rows with feed_offset and delivered_at"},
-    "feature_table": {"help": "a feature table, as written by the features command"},
-    "labelled": {"help": "a labelled table, as written by the label command"},
+    "feature_table": {"help": "a feature table, in Parquet or CSV"},
+    "labelled": {"help": "a feature table with is_high_risk, in Parquet or CSV"},
     "requests": {"help": "Parquet requests with request_id, received_at and body"},
     "registry": {"help": "a model registry, as written by the train command"},
     "output": {"help": "the folder to write into"},
@@ -124,6 +125,12 @@ def _label(spark, feature_table, transactions, output, snapshot):
     labels.label_customers(spark, feature_table, transactions, output, snapshot)
 
 
+@_command
+def _to_csv(spark, feature_table, output):
+    """Copy a feature or labelled table to headed CSV."""
+    write_feature_csv(read_feature_table(spark, feature_table), output)
+
+
 @_command
 def _train(spark, labelled, output, model, leave_out):
     """Fit, test and register a logistic model and boosted trees."""
@@ -149,7 +156,7 @@ def _score(spark, transactions, registry, output, snapshot, model, version):
 def _score_features(spark, feature_table, registry, output, model, version):
     """Rate every row of a feature table."""
     loaded = ModelRegistry(spark, registry).load(model, version)
-    scoring.score_feature_table(read_table(spark, feature_table), loaded, output)
+    scoring.score_feature_table(read_feature_table(spark, feature_table), loaded, output)
 
 
 @_command

@@ -86,6 +86,10 @@ class Preprocessor:
         )
         return cls(scales, levels)
 
+    def followed_by(self, other: Self) -> Self:
+        """Chain steps that were fitted or saved apart, such as the scaling and the encoding."""
+        return type(self)(self.scales + other.scales, self.levels + other.levels)
+
     @property
     def feature_names(self) -> list[str]:
         return [step.feature for step in (*self.scales, *self.levels)]

@@ -7,15 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.errors import RiskloomError
 from riskloom.features.columns import feature_columns
 from riskloom.features.preprocessor import Preprocessor
 from riskloom.features.rfm import DEFAULT_SNAPSHOT
+from riskloom.functions.times import epoch_micros
 from riskloom.models.scoring import ANSWER_COLUMNS, score_customers
 from riskloom.plans.features import build_features
 from riskloom.plans.labels import label_features, load_centres
 from riskloom.plans.training import TrainingSettings, train_models
 from riskloom.schemas import CUSTOMER, LABEL
-from riskloom.sources.documents import save_document
+from riskloom.sources.documents import load_document, save_document
 from riskloom.sources.files import child
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.tables import read_table, replace_table
@@ -45,13 +47,20 @@ class ScoringRun:
 
         A stage is marked finished only after everything that it writes is complete.
         """
+        inputs = {
+            "source": str(self.source),
+            "snapshot": epoch_micros(self.snapshot),
+            "settings": repr(self.settings),
+        }
         for stage in (self.build_features, self.label, self.train, self.score):
             marker = self._path("finished", self.name, stage.__name__)
-            if VersionedFolder(self.spark, marker).exists():
+            if not VersionedFolder(self.spark, marker).exists():
+                stage()
+                save_document(self.spark, marker, inputs)
+            elif load_document(self.spark, marker) == inputs:
                 log.info("Stage %s of run %s is already finished.", stage.__name__, self.name)
-                continue
-            stage()
-            save_document(self.spark, marker, {"source": self.source})
+            else:
+                raise RiskloomError(f"The run {self.name} had other inputs; choose a new name.")
         return self._read("scoring", "scores")
 
     def build_features(self) -> None:

@@ -21,6 +21,7 @@ from riskloom.profiling.labels import label_prevalence
 from riskloom.schemas import CUSTOMER, LABEL
 from riskloom.session import run_together
 from riskloom.sources.documents import load_document, save_document, save_report
+from riskloom.sources.feature_csv import read_feature_table
 from riskloom.sources.files import child
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_table, replace_table
@@ -46,7 +47,7 @@ def label_customers(
     segments: int = SEGMENTS,
 ) -> LabelOutput:
     """Run the job on a written feature table and the transactions that it was built from."""
-    features = read_table(spark, feature_table, (CUSTOMER, *CLUSTER_FEATURES))
+    features = read_feature_table(spark, feature_table, (CUSTOMER, *CLUSTER_FEATURES))
     customers = customer_measures(read_table(spark, transactions, RFM_INPUTS), snapshot)
     return label_features(features, customers, output, segments)
 

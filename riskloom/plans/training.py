@@ -21,9 +21,10 @@ from riskloom.models.tuning import C_VALUES, cross_validate
 from riskloom.schemas import CUSTOMER, LABEL, PARAMS
 from riskloom.session import run_together
 from riskloom.sources.documents import save_report
+from riskloom.sources.feature_csv import read_feature_table
 from riskloom.sources.files import child
 from riskloom.sources.registry import SERVED_MODEL, ModelRegistry, param_list
-from riskloom.sources.tables import Table, from_records, read_table
+from riskloom.sources.tables import Table, from_records
 
 _RUN_RECORD = ", ".join(
     [
@@ -52,10 +53,6 @@ class TrainingSettings:
         return StratifiedSplit.fit(labelled, self.test_share, self.folds, self.seed)
 
 
-def read_labelled(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, (CUSTOMER, LABEL))
-
-
 def train_models(
     spark: SparkSession,
     source: str,
@@ -71,22 +68,20 @@ def train_models(
     centres. Their records are appended to ``runs``, and ``report`` names the one with the higher
     test ROC-AUC; a tie goes to boosting. Repeating a ``run_name`` adds no versions or records.
     """
-    labelled, run_name = read_labelled(spark, source), run_name or uuid.uuid4().hex
-    features, split = feature_names(labelled, settings.leave_out), settings.split(labelled)
-    train = split.train(labelled)
-    fitted = run_together(
-        spark,
-        lambda: cross_validate(train, features, settings.c_values, settings.folds)[0].model,
-        lambda: fit_boosted_trees(train, features, settings.boosting),
-    )
-    bundled = [replace(model, preprocessor=preprocessor, centres=centres) for model in fitted]
+    labelled = read_feature_table(spark, source, required=(CUSTOMER, LABEL))
+    split, run_name = settings.split(labelled), run_name or uuid.uuid4().hex
     registry = ModelRegistry(spark, child(output, "registry"))
-    models = {m.model_type: m for m in registry.register(settings.model_name, bundled, run_name)}
-
-    metrics = {row.model: row.asDict() for row in _test(labelled, split, models).collect()}
-    logistic, boosted = models.values()
-    aucs = [metrics[model_type]["roc_auc"] or 0 for model_type in models]
-    winner = logistic if aucs[0] > aucs[1] else boosted
+    models = registry.registered_under(run_name)
+    if not models:
+        fitted = _fit_both(labelled, split, settings)
+        bundled = [replace(model, preprocessor=preprocessor, centres=centres) for model in fitted]
+        models = registry.register(settings.model_name, bundled, run_name)
+
+    tested = _test(labelled, split, {model.model_type: model for model in models})
+    metrics = {row.model: row.asDict() for row in tested.collect()}
+    logistic, boosted = models
+    logistic_auc, boosted_auc = (metrics[model.model_type]["roc_auc"] or 0 for model in models)
+    winner = logistic if logistic_auc > boosted_auc else boosted
 
     def record(model: RiskModel) -> dict[str, Any]:
         return metrics[model.model_type] | {
@@ -99,12 +94,24 @@ def train_models(
             "is_best": model is winner,
         }
 
-    records = from_records(spark, map(record, models.values()), _RUN_RECORD)
+    records = from_records(spark, map(record, models), _RUN_RECORD)
     Table(spark, child(output, "runs")).append(records, run_name)
     save_report(spark, output, winner=winner.model_type, winner_version=winner.version)
     return records
 
 
+def _fit_both(
+    labelled: DataFrame, split: StratifiedSplit, settings: TrainingSettings
+) -> list[RiskModel]:
+    """The tuned logistic model and the boosted trees, which see no test customer."""
+    train, features = split.train(labelled), feature_names(labelled, settings.leave_out)
+    return run_together(
+        labelled.sparkSession,
+        lambda: cross_validate(train, features, settings.c_values, settings.folds)[0].model,
+        lambda: fit_boosted_trees(train, features, settings.boosting),
+    )
+
+
 def _test(
     labelled: DataFrame, split: StratifiedSplit, models: Mapping[str, RiskModel]
 ) -> DataFrame:

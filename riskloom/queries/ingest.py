@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.plans import feed, ingest, profile
 from riskloom.profiling import overview
 from riskloom.queries.dataset import DEFINITIONS, EXPORT_LINES, FEED, HISTORY, LABELLED, load
+from riskloom.schemas import CUSTOMER, LABEL
 from riskloom.sources.exports import infer_column_types
 from riskloom.sources.feature_csv import read_feature_csv, write_feature_csv
 from riskloom.sources.scratch import fresh_folder
@@ -41,7 +42,7 @@ def labelled_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled table after being handed over as CSV, which loses nothing."""
     path = fresh_folder(spark, "labelled-csv")
     write_feature_csv(load(spark, data_dir, LABELLED), path)
-    return read_feature_csv(spark, path, labelled=True)
+    return read_feature_csv(spark, path, required=(CUSTOMER, LABEL))
 
 
 def upsert_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:

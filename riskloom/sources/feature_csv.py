@@ -1,5 +1,7 @@
 """Feature and labelled tables as headed CSV, for tools that do not read Parquet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
@@ -9,6 +11,7 @@ from riskloom.features.columns import exact_names, name_columns
 from riskloom.functions.names import column
 from riskloom.schemas import CUSTOMER, LABEL
 from riskloom.session import settings
+from riskloom.sources.tables import read_table
 from riskloom.sources.versions import VersionedFolder
 
 # RFC 4180 quoting without trimming, so that ids and names come back unchanged.
@@ -29,14 +32,16 @@ def write_feature_csv(table: DataFrame, path: str) -> None:
         VersionedFolder(spark, path).write(writer.options(**options))
 
 
-def read_feature_csv(spark: SparkSession, path: str, labelled: bool = False) -> DataFrame:
+def read_feature_csv(
+    spark: SparkSession, path: str, required: Sequence[str] = (CUSTOMER,)
+) -> DataFrame:
     """Read a CSV feature table by its header: a text key, an integer label and double features.
 
     A value that does not fit its type is an error, not a null.
     """
     paths = VersionedFolder(spark, path).data_paths()
     names = _header(spark, paths)
-    absent = [name for name in (CUSTOMER, LABEL)[: 1 + labelled] if name not in names]
+    absent = sorted({CUSTOMER, *required} - set(names))
     if absent:
         raise MissingInputError(f"The CSV table at {path} lacks {', '.join(absent)}.")
 
@@ -55,9 +60,21 @@ def read_feature_csv(spark: SparkSession, path: str, labelled: bool = False) ->
     return rows.select(name_columns(values))
 
 
+def read_feature_table(
+    spark: SparkSession, path: str, required: Sequence[str] = (CUSTOMER,)
+) -> DataFrame:
+    """Read a feature or labelled table that is stored either as CSV or as Parquet."""
+    files = _files(spark, VersionedFolder(spark, path).data_paths())
+    is_csv = any(file.endswith((".csv", ".csv.gz")) for file in files)
+    return (read_feature_csv if is_csv else read_table)(spark, path, required)
+
+
+def _files(spark: SparkSession, paths: list[str]) -> list[str]:
+    return spark.read.text(paths).inputFiles()
+
+
 def _header(spark: SparkSession, paths: list[str]) -> list[str]:
-    files = spark.read.text(paths).inputFiles()
-    first = files and spark.read.csv(paths, multiLine=True, **_DIALECT).first()
+    first = _files(spark, paths) and spark.read.csv(paths, multiLine=True, **_DIALECT).first()
     if not first:
         raise MissingInputError(f"There are no CSV files at {', '.join(paths)}.")
     return [name or "" for name in first]

@@ -39,10 +39,8 @@ class ModelRegistry:
 
         If models were already registered under the same tag, those are returned instead.
         """
-        if earlier := self._table.tagged().get(tag):
-            rows = self.spark.read.schema(MODEL_VERSIONS).parquet(earlier.path)
-            return sorted(_collect_models(rows), key=lambda model: model.version)
-
+        if earlier := self.registered_under(tag):
+            return earlier
         last_id, last_version = self._last_numbers(name)
         numbered = [
             replace(model, name=name, version=version)
@@ -52,6 +50,13 @@ class ModelRegistry:
         self._table.append(from_records(self.spark, records, MODEL_VERSIONS), tag)
         return numbered
 
+    def registered_under(self, tag: str | None) -> list[RiskModel]:
+        """The models that were registered with a tag, lowest version first."""
+        if (batch := self._table.tagged().get(tag)) is None:
+            return []
+        rows = self.spark.read.schema(MODEL_VERSIONS).parquet(batch.path)
+        return sorted(_collect_models(rows), key=lambda model: model.version)
+
     def load(
         self, name: str = SERVED_MODEL, version: int | None = None, model_type: str | None = None
     ) -> RiskModel:

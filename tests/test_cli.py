@@ -68,7 +68,8 @@ def test_a_rerun_supersedes_the_first_output(run, capsys):
 def test_stages_run_one_by_one(spark, run, output):
     assert run("ingest exports.csv out/loaded --camel-case") == 0
     assert run("features out/loaded/transactions out/built") == 0
-    assert run("label out/built/features out/loaded/transactions out/labels") == 0
+    assert run("to-csv out/built/features out/as_csv") == 0
+    assert run("label out/as_csv out/loaded/transactions out/labels") == 0
     assert "is_high_risk" in read_table(spark, f"{output}/labels/labelled").columns
 
 

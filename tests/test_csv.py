@@ -147,7 +147,7 @@ def test_a_feature_table_survives_csv(spark, output):
     )
     for _ in range(2):
         write_feature_csv(table, output)
-    reread = read_feature_csv(spark, output, labelled=True)
+    reread = read_feature_csv(spark, output, required=["is_high_risk"])
     assert exact_names(reread) == ["customer_id", *names, "is_high_risk"]
     assert_same_rows(reread, table, tolerance=0)
     with next(Path(output).glob("v*/*.csv")).open(encoding="utf-8", newline="") as file:
@@ -159,7 +159,7 @@ def test_a_bad_feature_file_fails_clearly(spark, tmp_path):
         read_feature_csv(spark, str(tmp_path))
     (tmp_path / "a.csv").write_text("recency\n1.0\n")
     with pytest.raises(MissingInputError, match="lacks customer_id, is_high_risk"):
-        read_feature_csv(spark, str(tmp_path), labelled=True)
+        read_feature_csv(spark, str(tmp_path), required=["is_high_risk"])
     (tmp_path / "a.csv").write_text("recency,customer_id\nsoon,C1\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED"):
         read_feature_csv(spark, str(tmp_path)).collect()

@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from riskloom.errors import RiskloomError
 from riskloom.models.boosting import BoostingSettings
 from riskloom.plans import end_to_end
 from riskloom.plans.end_to_end import ScoringRun
 from riskloom.plans.scoring import score_transactions
 from riskloom.plans.training import TrainingSettings
-from riskloom.queries.dataset import HISTORY, load, path_of
+from riskloom.queries.dataset import FEED_SNAPSHOT, HISTORY, load, path_of
 from riskloom.queries.training import transactions_to_risk_scores
 from riskloom.sources.registry import ModelRegistry
 from tests.support import assert_same_rows, stopping_at
@@ -53,6 +54,11 @@ def test_a_resumed_run_equals_an_unbroken_one(unbroken, output):
     assert writes("labels/labelled") == 2
 
 
+def test_a_run_is_not_resumed_with_other_inputs(unbroken):
+    with pytest.raises(RiskloomError, match="other inputs"):
+        replace(unbroken, snapshot=FEED_SNAPSHOT).run()
+
+
 def test_a_registered_model_scores_raw_transactions_alone(spark, unbroken, rough_data, output):
     model = ModelRegistry(spark, f"{unbroken.output}/training/registry").load()
     some = load(spark, rough_data, HISTORY).where("customer_id LIKE 'CU%'")

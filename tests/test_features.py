@@ -8,7 +8,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from riskloom.errors import MissingInputError, UnfitDataError
 from riskloom.features.columns import feature_names, to_long_form
 from riskloom.features.preprocessor import NUMERIC_FEATURES, Preprocessor, fit_levels
-from riskloom.features.rfm import RFM_INPUTS, customer_rfm, weekly_snapshots, with_time_parts
+from riskloom.features.rfm import (
+    RFM_INPUTS,
+    customer_measures,
+    customer_rfm,
+    weekly_snapshots,
+    with_time_parts,
+)
 from riskloom.features.stages import CustomerRollup, FeatureEncoder
 from riskloom.plans.features import build_features
 from riskloom.queries.dataset import HISTORY, load
@@ -65,6 +71,14 @@ def test_scaled_features_and_level_order(history):
     assert levels == ["Missing", "ch_1", "ch_2", "ch_3", "Missing", "airtime", "tv", "1", "2", "10"]
 
 
+def test_a_saved_scaling_chains_with_an_encoding(spark, history, output):
+    Preprocessor.fit(customer_measures(history)).save(spark, output)
+    customers = customer_rfm(history)
+    encoding = Preprocessor(levels=fit_levels(customers))
+    chained = Preprocessor.load(spark, output).followed_by(encoding)
+    assert_same_rows(chained.transform(customers), Preprocessor.fit(customers).transform(customers))
+
+
 def test_an_unseen_level_encodes_as_zeros(spark, history):
     newcomer = customer_rfm(transactions(spark, [payment(product_category="loans")]))
     (row,) = Preprocessor.fit(customer_rfm(history)).transform(newcomer).collect()

@@ -20,6 +20,7 @@ from riskloom.plans.training import TrainingSettings, train_models, tune_logisti
 from riskloom.queries import training as queries
 from riskloom.queries.dataset import LABELLED, load, path_of
 from riskloom.sources.documents import load_document
+from riskloom.sources.feature_csv import write_feature_csv
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.tables import read_table
 from tests.support import by_key, pairwise_auc
@@ -194,7 +195,7 @@ def test_the_training_job_adds_versions_and_records(spark, sample_data, frame, f
 
 def test_equally_good_models_go_to_boosting(spark, labelled, tmp_path, output):
     source = str(tmp_path / "perfect")
-    labelled.withColumn("recency", F.col("is_high_risk") * 9.0).write.parquet(source)
+    write_feature_csv(labelled.withColumn("recency", F.col("is_high_risk") * 9.0), source)
     records = train_models(spark, source, output, TrainingSettings(boosting=FEW_TREES))
     found = records.select("model_type", "roc_auc", "is_best").collect()
     assert found == [("logistic", 1, False), ("boosted", 1, True)]
