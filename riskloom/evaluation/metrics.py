@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import ratio_or_zero, total
 from riskloom.operators.lookup import lookup_table
 from riskloom.operators.running import is_large, running_totals
+from riskloom.operators.sketches import for_sketching
 from riskloom.schemas import LABEL
 
 OUTCOMES = ("tp", "fp", "fn", "tn")
@@ -109,7 +110,8 @@ def approx_roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ROC-AUC to within 0.002, from one scan that shuffles only a sketch per run and class."""
     shares = [(place + 0.5) / _ESTIMATE_POINTS for place in range(_ESTIMATE_POINTS)]
     share_array = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
-    sketches = predictions.groupBy(*by, LABEL).agg(
+    classes = for_sketching(predictions).groupBy(*by, LABEL)
+    sketches = classes.agg(
         F.count("*").alias("class_rows"),
         F.every(_score() == 0).alias("is_blank"),
         F.percentile_approx(_score(), share_array, _ESTIMATE_ACCURACY).alias("quantiles"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from math import ceil, inf, nextafter
+from math import floor, inf, log2, nextafter, sqrt
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -16,10 +16,7 @@ from riskloom.schemas import CUSTOMER, LABEL
 from riskloom.sources.files import child
 from riskloom.sources.scratch import fresh_folder, shared_folder
 
-# Each tree level is one short job, so a task should hold enough rows to outweigh its overhead.
-_ROWS_PER_TASK = 100_000
 _MIN_TASKS = 4
-_MAX_TASKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -51,8 +48,7 @@ def fit_boosted_trees(
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
     inputs = array_to_vector(F.array(*select_features(labelled, features))).alias("features")
-    tasks = min(max(ceil(rows / _ROWS_PER_TASK), _MIN_TASKS), _MAX_TASKS)
-    training = labelled.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER)
+    training = labelled.repartition(_task_count(rows), CUSTOMER).sortWithinPartitions(CUSTOMER)
     ensemble = GBTClassifier(
         labelCol=LABEL,
         maxIter=settings.trees,
@@ -67,6 +63,15 @@ def fit_boosted_trees(
     return RiskModel(BOOSTED, tuple(features), nodes=nodes, params=params)
 
 
+def _task_count(rows: int) -> int:
+    """A power of two that grows with the square root of the rows: 8 for a million.
+
+    Every tree level is one short job with an all-to-all shuffle. More tasks shorten its scan but
+    lengthen its scheduling, and the square root balances the two.
+    """
+    return max(_MIN_TASKS, 2 ** floor(log2(sqrt(rows) / 70)))
+
+
 def tree_nodes(
     spark: SparkSession, ensemble: GBTClassificationModel, features: Sequence[str]
 ) -> tuple[Node, ...]:

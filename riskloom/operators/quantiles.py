@@ -16,6 +16,7 @@ from riskloom.functions.numbers import sample_deviation
 from riskloom.operators.lookup import lookup_table
 from riskloom.operators.reshape import stack_by_place
 from riskloom.operators.running import is_large, running_totals
+from riskloom.operators.sketches import for_sketching
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 MOMENTS = ("value_count", "mean_value", "std_value", "min_value", "max_value")
@@ -42,9 +43,9 @@ def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
     reach = _BAND_REACH / SKETCH_ACCURACY
     band_ends = [share + side * reach for share in QUARTILES.values() for side in (-1, 1)]
     sketch = F.percentile_approx("value", band_ends, SKETCH_ACCURACY).alias("band_ends")
-    groups = lookup_table(values.groupBy(*by).agg(*moments(), sketch))
+    groups = lookup_table(for_sketching(values).groupBy(*by).agg(*moments(), sketch))
 
-    # A band is two reaches wide, and the sketch's own error adds less than a third.
+    # A band is two reaches wide, and the sketch's own error adds less than one more.
     most_cells = F.col("value_count") * (3 * reach * len(QUARTILES))
     any_large = not groups.where(is_large(most_cells)).isEmpty()
     cells = _count_cells(values.join(groups.select(*by, "band_ends"), list(by)), by)

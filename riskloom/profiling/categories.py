@@ -10,6 +10,7 @@ from riskloom.functions.names import column
 from riskloom.functions.numbers import finite, total
 from riskloom.functions.times import utc_parts
 from riskloom.operators.reshape import stack, stack_categories
+from riskloom.operators.sketches import for_sketching
 from riskloom.profiling.overview import row_count
 from riskloom.schemas import CUSTOMER, TIME
 
@@ -47,7 +48,7 @@ def frequent_values(table: DataFrame, names: Sequence[str], share: float = 0.01)
     counts only those, and all other values together, so no list of ids is ever shuffled.
     """
     texts = table.select([column(name).cast("string").alias(name) for name in names])
-    candidates = dict(zip(names, texts.freqItems(list(names), 0.9 * share).first()))
+    candidates = dict(zip(names, for_sketching(texts).freqItems(list(names), 0.9 * share).first()))
 
     def tally(name: str) -> Column:
         value = column(name)

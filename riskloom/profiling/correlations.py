@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.columns import feature_columns
-from riskloom.functions.numbers import is_constant
+from riskloom.functions.numbers import finite, is_constant
 from riskloom.operators.matrix import DistributedMatrix
 from riskloom.operators.reshape import finite_numbers, precompute, stack_by_place
 from riskloom.schemas import LABEL
@@ -41,7 +41,7 @@ def correlation_matrix(table: DataFrame, names: Sequence[str] | None = None) ->
     pair = F.get(F.lit([list(pair) for pair in pairs]), "place")
     # Spark's own corr raises an error on a constant column in ANSI mode.
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    coefficient = F.when(pair[0] == pair[1], 1.0).otherwise(pearson)
+    coefficient = F.when(pair[0] == pair[1], 1.0).otherwise(finite(pearson))
     return (
         stack_by_place(numbers.union(nulls), points)
         .groupBy("place")

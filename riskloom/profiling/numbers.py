@@ -10,6 +10,7 @@ from riskloom.functions.numbers import finite, is_finite
 from riskloom.operators.lookup import lookup_table
 from riskloom.operators.quantiles import QUARTILES, describe, describe_columns
 from riskloom.operators.reshape import aggregate_to_rows, finite_numbers, precompute
+from riskloom.operators.sketches import for_sketching
 
 # Fences lie this many interquartile ranges beyond the box.
 FENCE_REACH = 1.5
@@ -38,7 +39,7 @@ def approx_quartiles(table: DataFrame, names: Sequence[str] | None = None) -> Da
     numbers, values = precompute(table, finite_numbers(table, names))
     percents = F.lit([int(share * 100) for share in shares])
     return (
-        aggregate_to_rows(numbers, map(sketch, values, values.values()))
+        aggregate_to_rows(for_sketching(numbers), map(sketch, values, values.values()))
         .select("*", F.posexplode(percents).alias("place", "quantile_percent"))
         .withColumn("estimate", F.get("estimates", "place"))
         .select("column_name", "quantile_percent", "value_count", "estimate")
@@ -84,7 +85,8 @@ def approx_boxes_by_category(table: DataFrame, name: str, category: str) -> Data
     """Fences from estimated quartiles, and the exact number of values outside those fences."""
     values = _values_by_category(table, name, category)
     estimates = F.percentile_approx("value", [0.25, 0.75], ESTIMATE_ACCURACY)
-    quartiles = values.groupBy(category).agg(
+    groups = for_sketching(values).groupBy(category)
+    quartiles = groups.agg(
         F.count("value").alias("value_count"), estimates[0].alias("q1"), estimates[1].alias("q3")
     )
     return _measure_boxes(values, category, quartiles).drop("low_whisker", "high_whisker")

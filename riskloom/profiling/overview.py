@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.names import column
 from riskloom.functions.numbers import total
 from riskloom.operators.reshape import aggregate_to_rows, precompute, present_values, stack_by_place
+from riskloom.operators.sketches import for_sketching
 from riskloom.sources.tables import from_records
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
@@ -121,4 +122,4 @@ def approx_cardinality(table: DataFrame) -> DataFrame:
             "distinct_estimate": F.hll_sketch_estimate(sketch),
         }
 
-    return aggregate_to_rows(hashed, map(estimate, hashes))
+    return aggregate_to_rows(for_sketching(hashed), map(estimate, hashes))

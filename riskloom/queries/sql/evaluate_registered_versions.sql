@@ -7,7 +7,8 @@ SELECT model_name, model_version, model_type, tp + fp + fn + tn AS customer_coun
        accuracy, precision_score, recall_score, f1_score, roc_auc,
        model_version = max(model_version) OVER (PARTITION BY model_name) AS is_latest,
        row_number() OVER (
-         PARTITION BY model_name ORDER BY roc_auc DESC NULLS LAST, model_version DESC) = 1 AS is_best
+         PARTITION BY model_name ORDER BY roc_auc DESC NULLS LAST, model_version DESC
+       ) = 1 AS is_best
 FROM (SELECT run_id, {{parts/outcomes}} FROM predictions GROUP BY run_id)
 JOIN ({{parts/roc_auc}}) USING (run_id)
 JOIN models ON model_id = run_id

@@ -9,7 +9,8 @@ WITH RECURSIVE steps AS (
            CASE WHEN count(member) = 0 THEN centres[place]
                 ELSE [avg(member[1]), avg(member[2]), avg(member[3]), avg(member[4])] END AS moved
     FROM (
-      SELECT *, CASE WHEN place = list_position(distances, list_min(distances)) THEN point END AS member
+      SELECT *,
+             CASE WHEN place = list_position(distances, list_min(distances)) THEN point END AS member
       FROM (
         SELECT *, {{parts/distances}} AS distances, unnest([1, 2, 3]) AS place
         FROM (

@@ -22,7 +22,8 @@ summands AS (
   UNION ALL
   SELECT model_id, subject, weight * feature_value FROM inputs JOIN terms USING (feature)
   UNION ALL
-  SELECT model_id, subject, leaf_value FROM visits JOIN tree_nodes USING (model_id, tree_no, node_no)
+  SELECT model_id, subject, leaf_value
+  FROM visits JOIN tree_nodes USING (model_id, tree_no, node_no)
 )
 SELECT model_id, subject, 1 / (1 + exp(least(700, -sum(summand ORDER BY summand)))) AS probability
 FROM summands GROUP BY model_id, subject

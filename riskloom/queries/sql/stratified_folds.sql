@@ -16,6 +16,6 @@ ranked AS (
   FROM labelled_customers JOIN quotas USING (is_high_risk)
 )
 SELECT customer_id, is_high_risk, CASE WHEN place > 0 THEN 'train' ELSE 'test' END AS split_name,
-       CASE WHEN place > 2 * kept // 3 THEN 2 WHEN place > kept // 3 THEN 1 WHEN place > 0 THEN 0 END
-         AS fold_no
+       CASE WHEN place > 2 * kept // 3 THEN 2 WHEN place > kept // 3 THEN 1
+            WHEN place > 0 THEN 0 END AS fold_no
 FROM ranked

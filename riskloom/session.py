@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,7 +45,7 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table inside the block. Its lineage stays, so lost blocks are recomputed."""
-    if table.is_cached:
+    if table.storageLevel != StorageLevel.NONE:
         yield table
         return
     table.persist()
