@@ -45,10 +45,11 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     other_body = F.when(F.isnull("_numbers"), _mark_texts(F.col("body")))
     document = F.col("_document")
     features_text = _parse_object(_sealed_content(document), "features string")["features"]
+    tokens = _parse_object(features_text, "map<string, string>")
     decoded = (
         parsed.withColumn("_document", _parse_sealed(other_body, "string"))
-        .withColumn("_tokens", _parse_object(features_text, "map<string, string>"))
-        .withColumn("_features", F.coalesce("_numbers", _to_numbers(F.col("_tokens"))))
+        .withColumn("_members", _sorted_members(tokens))
+        .withColumn("_features", F.coalesce("_numbers", _to_numbers(F.col("_members"))))
     )
 
     def verdict(outcome: str) -> Column:
@@ -69,7 +70,7 @@ def _parse_sealed(text: Column, content_type: str) -> Column:
     """Parse a body inside an envelope that ends in a hash of the body.
 
     Spark's parser stops after the first value and would overlook trailing text. The seal is read
-    only if all of the body was valid, and no body can forge its own hash.
+    only if all of the body was valid; to forge it, a body would have to contain its own hash.
     """
     envelope = F.concat(
         F.lit('{"content": ['), text, F.lit('], "seal": '), F.xxhash64("body"), F.lit("}")
@@ -96,23 +97,32 @@ def _parse_object(token: Column, schema: str) -> Column:
     return F.from_json(F.when(token.startswith("{"), token), schema, _STRICT)
 
 
-def _to_numbers(tokens: Column) -> Column:
+def _sorted_members(tokens: Column) -> Column:
+    """An object's members by name, and those with equal names in the order given."""
+
+    def member(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("name"), place, entry["value"].alias("token"))
+
+    return F.sort_array(F.transform(F.map_entries(tokens), member))
+
+
+def _to_numbers(members: Column) -> Column:
     """The last token of each name as a number, or null where it is not acceptable."""
-    names = F.map_keys(tokens)
 
-    def is_last_use(entry: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
+    def is_last_use(member: Column, place: Column) -> Column:
+        return ~member["name"].eqNullSafe(F.get(members, place + 1)["name"])
 
-    def to_number(_: Column, token: Column) -> Column:
+    def to_entry(member: Column) -> Column:
+        token = member["token"]
         text = F.trim(F.substr(token, F.lit(len(_TEXT_MARK) + 1)))
-        return (
+        number = (
             F.when(token.startswith(_TEXT_MARK), parse_decimal(text))
             .when(token.isin("true", "false"), token.cast("boolean").cast("double"))
             .otherwise(token.try_cast("double"))
         )
+        return F.struct(member["name"], number)
 
-    last_tokens = F.map_from_entries(F.filter(F.map_entries(tokens), is_last_use))
-    return F.transform_values(last_tokens, to_number)
+    return F.map_from_entries(F.transform(F.filter(members, is_last_use), to_entry))
 
 
 def given_values(model: RiskModel) -> dict[str, Column]:

@@ -41,7 +41,7 @@ BODIES = (
     '{"features": {"tab\t": 1}}',
     "{'features': {'a': 1}}",
     '{features: {"a": 1}}',
-    json.dumps({"features": {f"name {no}": str(no) for no in range(800)}}),
+    json.dumps({"features": {f"name {no}": str(no) for no in range(50_000)}}),
     json.dumps({"features": {"a": "1"}, "note": '\\"' * 100_000}),
 )
 
@@ -94,6 +94,18 @@ def test_bodies_decode_as_in_python(spark):
     assert len(outcomes) == 4
 
 
+def test_hostile_bodies_get_an_outcome_and_stop_nothing(spark):
+    bodies = [
+        "[" * 200_000,
+        '{"features": ' * 5_000 + "1" + "}" * 5_000,
+        '{"features": {"\\ud800": 1, "\\ud801": "2"}}',
+        '{"features": {"a": ' + "9" * 100_000 + "}}",
+        '"' * 200_001,
+        "\x00\x00{}",
+    ]
+    assert all(row["outcome"] for row in records(decode_requests(requests_of(spark, bodies))))
+
+
 def test_filtering_on_the_outcome_parses_nothing_again(spark):
     decoded = decode_requests(requests_of(spark, BODIES))
     filtered = decoded.where("outcome = 'ok'")
