@@ -14,7 +14,8 @@ MAX_CELLS = 20_000
 
 _CELLS_PER_CLUSTER = 8
 _DRAWS_PER_CENTRE = 3
-_FIRST_CELL_WIDTH = 0.25
+# Fine enough that most starts settle within a few passes over the full table.
+_FIRST_CELL_WIDTH = 0.125
 _LEAST_CELL_WIDTH = 1e-15
 _MAX_CELL_ITERATIONS = 100
 
