@@ -1,9 +1,9 @@
 """Joining a large table with a derived one that is usually, but not always, small."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.session import cached, settings, unless_set
@@ -21,6 +21,14 @@ _ALWAYS_SPLIT_HOT_KEYS = {
 _KEY_BROADCAST_LIMIT = {"spark.sql.autoBroadcastJoinThreshold": "64m"}
 
 
+def splitting_hot_keys(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make jobs inside the block split a shuffle join's hot keys, even before an aggregation.
+
+    Both sides must be shuffled for the join itself, so an aggregate is stored before it is joined.
+    """
+    return settings(spark, _ALWAYS_SPLIT_HOT_KEYS)
+
+
 def lookup_table(table: DataFrame) -> DataFrame:
     """Compute a table now and prepare it as the small side of a join.
 

@@ -43,6 +43,10 @@ class FileSystem:
         """The absolute path without scheme and host."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()
 
+    def delete(self, path: str) -> None:
+        """Remove a file, or a folder with all that it holds."""
+        self._system.delete(self._path(path), True)
+
     def write_text(self, path: str, text: str) -> None:
         """Write a new file, creating its folder. An existing file is an error."""
         stream = self._system.create(self._path(path), False)

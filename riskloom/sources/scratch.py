@@ -3,14 +3,19 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError
-from riskloom.sources.files import child
+from riskloom.session import settings
+from riskloom.sources.files import FileSystem, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -46,3 +51,34 @@ def materialize(table: DataFrame) -> DataFrame:
     path = fresh_folder(table.sparkSession, "table")
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+class Workspace:
+    """Intermediate tables that are needed only inside a ``with`` block.
+
+    They lie in a new folder below the shared one, which is removed when the block ends. A result
+    that must outlive the block goes through ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self._folder = fresh_folder(spark, purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        FileSystem(self.spark, self._folder).delete(self._folder)
+
+    def store(
+        self,
+        table: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Write a table and read it back. The shuffle files behind it are freed at once."""
+        path = child(self._folder, uuid.uuid4().hex)
+        writer = table.write.partitionBy(*partition_by).options(**options or {})
+        with settings(self.spark, _FREE_SHUFFLE_FILES):
+            writer.parquet(path, compression="zstd")
+        return self.spark.read.schema(table.schema).parquet(path)
