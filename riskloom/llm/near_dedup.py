@@ -14,8 +14,9 @@
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,10 +126,7 @@ def _components(
     """Compare the members of every cell, and close the links into (node, root) rows."""
     blocks = F.ceil(F.sum(_places()) / tile_documents).alias("blocks")
     members = members.join(work.store(members.groupBy("leader").agg(blocks)), "leader")
-    own_tiles = F.when(F.col("doc_id") == F.col("leader"), _below(F.col("blocks"))).otherwise(
-        F.array(_block_among(F.col("blocks")))
-    )
-    tiles = members.select("leader", F.explode(own_tiles).alias("tile"), "doc_id", "text")
+    tiles = _with_leader_tiles(members).select("leader", "tile", "doc_id", "text")
     roots = connected_components(_links(tiles, rule), work)
 
     labelled = members.where("blocks > 1").join(roots, F.col("doc_id") == F.col("node"), "left")
@@ -141,6 +139,13 @@ def _components(
     return roots if links.isEmpty() else connected_components(roots.union(links), work)
 
 
+def _with_leader_tiles(members: DataFrame) -> DataFrame:
+    """Put each member into one ``tile`` of its cell, and the leader into all."""
+    blocks, is_leader = F.col("blocks"), F.col("doc_id") == F.col("leader")
+    tiles = F.when(is_leader, _below(blocks)).otherwise(F.array(_block_among(blocks)))
+    return members.withColumn("tile", F.explode(tiles))
+
+
 def _unsettled(members: DataFrame, work: Workspace) -> DataFrame:
     """Members of cells with several components. Strays are those outside the cell's largest."""
     largest = F.max_by("label", F.struct("count", "label")).alias("largest")
@@ -153,21 +158,25 @@ def _unsettled(members: DataFrame, work: Workspace) -> DataFrame:
 def _within_reach(members: DataFrame, rule: Resemblance, work: Workspace) -> DataFrame:
     """Members that share enough shingles with other components of their cell to have a link there.
 
-    That number bounds any intersection, and so gives ``reach``, the largest possible partner.
+    That number bounds any intersection, and so gives ``reach``, the largest possible partner. The
+    leader's shingles, which are most, all count as shared. Only the others are looked up.
     """
 
-    def with_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((*key, rule.shingles(text)) for *key, text in rows)
+    def beyond_leader(leader: int, ids: tuple, labels: tuple, texts: tuple) -> Iterator[tuple]:
+        sets = list(map(rule.shingles, texts))
+        for doc_id, label, shingles in zip(ids, labels, sets):
+            others = np.setdiff1d(shingles, sets[ids.index(leader)], assume_unique=True)
+            yield leader, doc_id, label, len(shingles) - len(others), others
 
-    sets = map_rows(
-        members.select("leader", "label", "doc_id", "text"),
-        with_shingles,
-        "leader long, label long, doc_id long, shingles array<long>",
-    )
-    shingles = sets.select("leader", "label", "doc_id", F.explode("shingles").alias("shingle"))
+    tiles = _with_leader_tiles(members).select("leader", "tile", "doc_id", "label", "text")
+    schema = "leader long, doc_id long, label long, count long, others array<long>"
+    sets = work.store(_map_tiles(tiles, beyond_leader, schema))
+    others = sets.select("leader", "label", "doc_id", F.explode("others").alias("shingle"))
     crosses = (F.min("label") != F.max("label")).alias("crosses")
-    crossing = work.store(shingles.groupBy("leader", "shingle").agg(crosses).where("crosses"))
-    shared = shingles.join(crossing, ["leader", "shingle"]).groupBy("leader", "doc_id").count()
+    crossing = work.store(others.groupBy("leader", "shingle").agg(crosses).where("crosses"))
+    found = others.join(crossing, ["leader", "shingle"]).select("leader", "doc_id", F.lit(1))
+    counts = sets.select("leader", "doc_id", "count").distinct().union(found)
+    shared = counts.groupBy("leader", "doc_id").agg(F.sum("count").alias("count"))
     reach = F.col("count") * (100 + rule.percent) / rule.percent - F.col("n_shingles")
     return work.store(
         members.join(shared, ["leader", "doc_id"])
@@ -202,14 +211,20 @@ def _remaining_tiles(members: DataFrame, tile_documents: int, work: Workspace) -
 
 def _links(tiles: DataFrame, rule: Resemblance) -> DataFrame:
     """The links that rows of (leader, tile, label, text) have within their tiles."""
+    return _map_tiles(
+        tiles, lambda _, labels, texts: link_texts(labels, texts, rule), "node long, root long"
+    )
+
+
+def _map_tiles(tiles: DataFrame, function: Callable[..., Iterable], schema: str) -> DataFrame:
+    """Call a function with each tile's leader and further columns. Most tiles are tiny."""
 
-    def link(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, tile in itertools.groupby(rows, key=lambda row: row[:2]):
-            _, _, labels, texts = zip(*tile)
-            yield from link_texts(labels, texts, rule)
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (leader, _), tile in itertools.groupby(rows, key=lambda row: row[:2]):
+            yield from function(leader, *list(zip(*tile))[2:])
 
     together = tiles.repartition("leader", "tile").sortWithinPartitions("leader", "tile")
-    return map_rows(together, link, "node long, root long")
+    return map_rows(together, run, schema)
 
 
 def _places() -> Column:
