@@ -27,7 +27,7 @@ from riskloom.llm.tasks import map_rows
 from riskloom.operators.lookup import splitting_hot_keys
 from riskloom.sources.scratch import Workspace, materialize
 
-TILE_DOCUMENTS = 128
+TILE_DOCUMENTS = 64
 
 # A document takes one place in a tile for each so many shingles.
 _SHINGLES_PER_PLACE = 4096
