@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.tasks import map_rows
 from riskloom.llm.warc import split_records
+from riskloom.session import settings
 from riskloom.sources.scratch import Workspace, materialize
 
 _NODES = (
     "replica string, archive string, node long, parent long, digest binary, "
     "length long, target_uri string, is_readable boolean, occurrence int, level int"
 )
+# A row holds a whole file, and each Arrow batch is copied several times on its way into a task.
+_FEW_FILES_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,8 @@ def audit_replicas(
     files: DataFrame, replicas: Sequence[str], shape: TreeShape = TreeShape()
 ) -> DataFrame:
     """Build the trees of ``files`` (replica, archive, content) and compare them."""
-    with Workspace(files.sparkSession, "trees") as work:
+    spark = files.sparkSession
+    with Workspace(spark, "trees") as work, settings(spark, _FEW_FILES_PER_BATCH):
         trees = work.store(build_trees(files, shape), partition_by=["level"])
         return compare_trees(trees, replicas, shape)
 
