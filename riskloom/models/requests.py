@@ -23,8 +23,14 @@ _STRICT = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+)"({_STRING_REST})'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_REST})*+)({_NUMBER})(?=\s*+(?:[,\]}}]|\z))'
+_NEXT_NAME = rf'\G((?:[^"]++|"{_STRING_REST}(?!\s*+:))*+)("{_STRING_REST}\s*+):'
+_BRACKET_OR_STRETCH = rf'(?s)[\[\]{{}}]|(?:[^\[\]{{}}"]++|"{_STRING_REST})++|".*+'
 _TEXT_MARK = "'"
+# Spark's parser gives up at a depth of 1,000, which a body with this many brackets cannot reach.
+_SAFE_DEPTH = 900
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -42,13 +48,17 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         "_plain", _parse_sealed(F.col("body"), "struct<features: map<string, double>>")
     ).withColumn("_numbers", F.when(is_plain, plain_features))
 
-    other_body = F.when(F.isnull("_numbers"), _mark_texts(F.col("body")))
-    document = F.col("_document")
-    features_text = _parse_object(_sealed_content(document), "features string")["features"]
-    tokens = _parse_object(features_text, "map<string, string>")
+    body, document = F.col("body"), F.col("_document")
+    is_deep = F.length(body) - F.length(F.translate(body, "[{", "")) > _SAFE_DEPTH
+    shallow = F.when(is_deep, _without_deep_values(body)).otherwise(body)
+    other_body = F.when(F.isnull("_numbers"), _as_texts(shallow))
+    named_features = F.filter(_members(F.col("_top")), lambda member: member["name"] == "features")
+    features_text = F.try_element_at(named_features, F.lit(-1))["token"]
     decoded = (
         parsed.withColumn("_document", _parse_sealed(other_body, "string"))
-        .withColumn("_members", _sorted_members(tokens))
+        .withColumn("_top", _names_and_tokens(_sealed_content(document)))
+        .withColumn("_inner", _names_and_tokens(features_text))
+        .withColumn("_members", F.sort_array(_members(F.col("_inner"))))
         .withColumn("_features", F.coalesce("_numbers", _to_numbers(F.col("_members"))))
     )
 
@@ -88,22 +98,61 @@ def _sealed_content(envelope: Column) -> Column:
     return F.get(envelope["content"], 0)
 
 
-def _mark_texts(body: Column) -> Column:
-    """Start every JSON text value with a mark, so that as a token "true" differs from true."""
-    return F.regexp_replace(body, _NEXT_STRING_VALUE, f'$1"{_TEXT_MARK}$2')
+def _without_deep_values(body: Column) -> Column:
+    """Replace each array or object below the second level by null, or by a fault if it has one.
+
+    Only whether such a value is well-formed matters. Each is checked as it closes, when all within
+    it have been replaced already, so the parser never sees any depth.
+    """
+
+    def add(unclosed: Column, piece: Column) -> Column:
+        depth, innermost = F.size(unclosed), F.concat(F.element_at(unclosed, -1), piece)
+        stand_in = F.when(_is_intact(_parse_sealed(_as_texts(innermost), "string")), " null ")
+        closed = F.when(depth > 3, stand_in.otherwise("?")).otherwise(innermost)
+
+        def replacing_last(count: int, text: Column) -> Column:
+            return F.array_append(F.slice(unclosed, 1, depth - count), text)
+
+        return (
+            F.when(piece.isin("[", "{"), F.array_append(unclosed, piece))
+            .when(~piece.isin("]", "}") | (depth == 1), replacing_last(1, innermost))
+            .otherwise(replacing_last(2, F.concat(F.element_at(unclosed, -2), closed)))
+        )
+
+    pieces = F.regexp_extract_all(body, F.lit(_BRACKET_OR_STRETCH), 0)
+
+    def count(*brackets: str) -> Column:
+        return F.size(F.filter(pieces, lambda piece: piece.isin(*brackets)))
+
+    flattened = F.array_join(F.aggregate(pieces, F.array(F.lit("")), add), "")
+    return F.when(count("[", "{") == count("]", "}"), flattened)
+
+
+def _as_texts(body: Column) -> Column:
+    """Rewrite JSON so that names and numbers are text values, which may be of any length.
+
+    ``{"a": 1, "b": "1"}`` becomes ``{"k": "a", "v": "1", "k": "b", "v": "'1"}``. The mark tells
+    what was text before. A body is valid after this exactly if it was before.
+    """
+    marked = F.regexp_replace(body, _NEXT_STRING_VALUE, f'$1"{_TEXT_MARK}$2')
+    quoted = F.regexp_replace(marked, _NEXT_NUMBER, '$1"$2"')
+    return F.regexp_replace(quoted, _NEXT_NAME, '$1"k":$2,"v":')
 
 
-def _parse_object(token: Column, schema: str) -> Column:
-    return F.from_json(F.when(token.startswith("{"), token), schema, _STRICT)
+def _names_and_tokens(token: Column) -> Column:
+    """The names and values of a rewritten object, in turn; null for anything but an object."""
+    members = F.from_json(F.when(token.startswith("{"), token), "map<string, string>", _STRICT)
+    return F.map_values(members)
 
 
-def _sorted_members(tokens: Column) -> Column:
-    """An object's members by name, and those with equal names in the order given."""
+def _members(in_turn: Column) -> Column:
+    """The ``name``, place and ``token`` of each member, which sort by name and then as given."""
 
-    def member(entry: Column, place: Column) -> Column:
-        return F.struct(entry["key"].alias("name"), place, entry["value"].alias("token"))
+    def member(name: Column, place: Column) -> Column:
+        token = F.get(in_turn, place + 1).alias("token")
+        return F.when(place % 2 == 0, F.struct(name.alias("name"), place, token))
 
-    return F.sort_array(F.transform(F.map_entries(tokens), member))
+    return F.array_compact(F.transform(in_turn, member))
 
 
 def _to_numbers(members: Column) -> Column:

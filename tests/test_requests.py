@@ -5,6 +5,9 @@ import math
 import random
 import re
 
+import pytest
+
+from riskloom.models import requests
 from riskloom.models.requests import decode_requests
 from riskloom.sources.tables import from_records
 from tests.support import physical_plan, records
@@ -83,7 +86,9 @@ def requests_of(spark, bodies):
     return from_records(spark, ({"body": body} for body in bodies), "body string").repartition(4)
 
 
-def test_bodies_decode_as_in_python(spark):
+@pytest.mark.parametrize("safe_depth", [requests._SAFE_DEPTH, 0])
+def test_bodies_decode_as_in_python(spark, monkeypatch, safe_depth):
+    monkeypatch.setattr(requests, "_SAFE_DEPTH", safe_depth)
     outcomes = set()
     for row in records(decode_requests(requests_of(spark, [*BODIES, *random_bodies(8_000)]))):
         outcome, features = decode_in_python(row["body"])
@@ -94,16 +99,32 @@ def test_bodies_decode_as_in_python(spark):
     assert len(outcomes) == 4
 
 
-def test_hostile_bodies_get_an_outcome_and_stop_nothing(spark):
-    bodies = [
-        "[" * 200_000,
-        '{"features": ' * 5_000 + "1" + "}" * 5_000,
-        '{"features": {"\\ud800": 1, "\\ud801": "2"}}',
-        '{"features": {"a": ' + "9" * 100_000 + "}}",
-        '"' * 200_001,
-        "\x00\x00{}",
-    ]
-    assert all(row["outcome"] for row in records(decode_requests(requests_of(spark, bodies))))
+def test_extreme_bodies_get_their_exact_outcome(spark):
+    def with_member(value: str, features: str = '"a": 1') -> str:
+        return f'{{"other": {value}, "features": {{{features}}}}}'
+
+    deep, name = "[" * 1_100 + '{"]": 1}' + "]" * 1_100, "n" * 60_000
+    expected = {
+        with_member("0", '"a": 0.5' + "0" * 1_200): ("ok", [("a", 0.5)]),
+        with_member("0", '"a": ' + "9" * 1_200): ("bad_value", None),
+        with_member("0", '"a": ' + "9" * 100_000): ("bad_value", None),
+        with_member("9" * 1_200, f'"{name}": 2'): ("ok", [(name, 2)]),
+        with_member(deep): ("ok", [("a", 1)]),
+        with_member(deep.replace("1}", "1,}")): ("bad_json", None),
+        with_member(deep.replace("1}]", "1]}")): ("bad_json", None),
+        with_member(deep + "]"): ("bad_json", None),
+        with_member(deep) + '"': ("bad_json", None),
+        with_member("0", f'"a": {deep}'): ("bad_value", None),
+        deep: ("no_features", None),
+        '{"features": ' * 5_000 + "1" + "}" * 5_000: ("bad_value", None),
+        "[" * 200_000: ("bad_json", None),
+        '"' * 200_001: ("bad_json", None),
+        "\x00\x00{}": ("bad_json", None),
+    }
+    for row in records(decode_requests(requests_of(spark, expected))):
+        assert (row["outcome"], row["features"]) == expected[row["body"]], row["body"][-60:]
+    lone_surrogates = '{"features": {"\\ud800": 1, "\\ud801": "2"}}'
+    assert decode_requests(requests_of(spark, [lone_surrogates])).first().outcome == "ok"
 
 
 def test_filtering_on_the_outcome_parses_nothing_again(spark):
