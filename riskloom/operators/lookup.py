@@ -19,6 +19,7 @@ _ALWAYS_SPLIT_HOT_KEYS = {
 }
 # Spark's own limit of 10 MB would shuffle a whole history to look up a million keys.
 _KEY_BROADCAST_LIMIT = {"spark.sql.autoBroadcastJoinThreshold": "64m"}
+_CACHE_FEW_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def splitting_hot_keys(spark: SparkSession) -> AbstractContextManager[None]:
@@ -34,14 +35,24 @@ def lookup_table(table: DataFrame) -> DataFrame:
 
     Left lazy, its size would be known only after Spark had already shuffled the large side. It is
     broadcast if it is within both limits. Otherwise it is written to the shared folder, which
-    gives a plain shuffle join whose hot keys adaptive execution splits over several tasks.
+    gives a plain shuffle join. Adaptive execution splits that join's hot keys over several tasks,
+    unless an aggregation by the same key follows: pass such a result to ``evenly``.
     """
-    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(table)
+    with settings(table.sparkSession, _CACHE_FEW_PARTITIONS), cached(table):
+        head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+            return materialize(table)
     return F.broadcast(table.sparkSession.createDataFrame(head.combine_chunks(), table.schema))
 
 
+def evenly(aggregate: DataFrame, lookup: DataFrame) -> DataFrame:
+    """An aggregate over a join with a ``lookup_table``, computed so that no task gets a hot key."""
+    if not lookup.inputFiles():
+        return aggregate
+    with splitting_hot_keys(aggregate.sparkSession):
+        return materialize(aggregate)
+
+
 @contextmanager
 def lookup_keys(keys: DataFrame) -> Iterator[DataFrame]:
     """The distinct non-null keys, for picking rows of a large table by jobs inside the block.

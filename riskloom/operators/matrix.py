@@ -1,9 +1,10 @@
-"""Sums of NumPy statistics over the rows of a table.
+"""Sums and minima of NumPy statistics over the rows of a table.
 
 All functions that run in tasks are closures. They travel by value, so executors do not need this
 package installed.
 """
 
+import functools
 from collections.abc import Callable, Iterator, Sequence
 from math import ceil
 from typing import Self
@@ -19,6 +20,7 @@ FAN_IN = 64
 _ARRAYS = "numbers binary"
 
 Statistic = Callable[[np.ndarray], np.ndarray]
+_Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 _Batches = Iterator[pa.RecordBatch]
 
 
@@ -50,22 +52,33 @@ class DistributedMatrix:
 
         The function returns an array of one fixed shape, also for a block without rows.
         """
+        return self._merge_blocks(statistic, np.add)
+
+    def least_of_blocks(self, statistic: Statistic) -> np.ndarray:
+        """Like ``sum_blocks``, but keep of each last-axis record the one that starts lowest."""
+        return self._merge_blocks(
+            statistic, lambda one, other: np.where(other[..., :1] < one[..., :1], other, one)
+        )
+
+    def _merge_blocks(self, statistic: Statistic, merge: _Merge) -> np.ndarray:
         width = self.width
-        partials = _sum_per_task(self._blocks, lambda flat: statistic(flat.reshape(width, -1).T))
-        tasks = self._blocks.rdd.getNumPartitions()
+        neutral = np.asarray(statistic(np.empty((0, width))), dtype=float)
+        shape, tasks = neutral.shape, self._blocks.rdd.getNumPartitions()
+        partials = _per_task(self._blocks, lambda flat: statistic(flat.reshape(width, -1).T), merge)
         while tasks > FAN_IN:
             tasks = ceil(tasks / FAN_IN)
-            partials = _sum_per_task(partials.repartition(tasks), np.asarray)
-        zero = np.asarray(statistic(np.empty((0, width))), dtype=float)
-        arrays = (np.frombuffer(row.numbers).reshape(zero.shape) for row in partials.collect())
-        return sum(arrays, zero)
+            gathered = partials.repartition(tasks)
+            partials = _per_task(gathered, lambda flat: flat.reshape(shape), merge)
+        arrays = (np.frombuffer(row.numbers).reshape(shape) for row in partials.collect())
+        return functools.reduce(merge, arrays, neutral)
 
 
-def _sum_per_task(arrays: DataFrame, statistic: Statistic) -> DataFrame:
-    def add_up(batches: _Batches) -> _Batches:
+def _per_task(arrays: DataFrame, statistic: Statistic, merge: _Merge) -> DataFrame:
+    def combine(batches: _Batches) -> _Batches:
         buffers = (numbers.as_buffer() for batch in batches for numbers in batch["numbers"])
         results = (statistic(np.frombuffer(buffer)) for buffer in buffers)
         if (first := next(results, None)) is not None:
-            yield pa.record_batch({"numbers": [sum(results, first).astype(float).tobytes()]})
+            merged = functools.reduce(merge, results, first)
+            yield pa.record_batch({"numbers": [merged.astype(float).tobytes()]})
 
-    return arrays.mapInArrow(add_up, _ARRAYS)
+    return arrays.mapInArrow(combine, _ARRAYS)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import sample_deviation
-from riskloom.operators.lookup import lookup_table
+from riskloom.operators.lookup import evenly, lookup_table
 from riskloom.operators.reshape import stack_by_place
 from riskloom.operators.running import is_large, running_totals
 from riskloom.operators.sketches import for_sketching
@@ -49,7 +49,7 @@ def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
     most_cells = F.col("value_count") * (3 * reach * len(QUARTILES))
     any_large = not groups.where(is_large(most_cells)).isEmpty()
     cells = _count_cells(values.join(groups.select(*by, "band_ends"), list(by)), by)
-    ranked = running_totals(cells, by, "least", {"rows_through": "rows"}, any_large)
+    ranked = running_totals(evenly(cells, groups), by, "least", {"rows_through": "rows"}, any_large)
 
     quartiles = [_quantile(share).alias(name) for name, share in QUARTILES.items()]
     described = ranked.join(groups, list(by)).groupBy(*by, *MOMENTS).agg(*quartiles)
@@ -72,6 +72,29 @@ def describe_columns(
     return describe(values, ["place", *by]).select(column_name, "*").drop("place")
 
 
+def cut_points(
+    table: DataFrame, columns: Mapping[str, Column], parts: int, first: int = 1
+) -> dict[str, list[float]]:
+    """Each column's distinct values at the sorted positions floor(j (n - 1) / parts), ascending.
+
+    j runs from ``first`` to ``parts - 1``. The values are finite and never null. They are counted
+    and ranked exactly, so the result does not depend on the layout of the rows.
+    """
+    names, rows = list(columns), table.count()
+    cuts = {name: [] for name in names}
+    if not names:
+        return cuts
+    counts = stack_by_place(table, columns.values()).groupBy("place", "value").count()
+    ranked = running_totals(counts, ["place"], "value", {"through": "count"}, is_large(rows))
+    # The first j whose position is not before the value's own positions.
+    last = max(rows - 1, 1)
+    j = F.greatest(F.expr(f"((through - count) * {parts} + {last - 1}) div {last}"), F.lit(first))
+    is_cut = (j < parts) & (j * (rows - 1) < F.col("through") * parts)
+    for place, value in sorted(ranked.where(is_cut).select("place", "value").collect()):
+        cuts[names[place]].append(value)
+    return cuts
+
+
 def _count_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """One cell per distinct value inside a band, and one per stretch between bands."""
     value, ends = F.col("value"), F.col("band_ends")

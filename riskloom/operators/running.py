@@ -47,6 +47,18 @@ def running_totals(
     )
 
 
+def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number stored rows from 1. Too many for one window are sorted in ranges, with offsets."""
+    if not is_large(rows.count()):
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*order).withColumns(places))
+    sizes = ranges.groupBy(_SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    shift = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("last")
+    shifted = ranges.join(materialize(sizes.select(_SLICE, shift.alias("_shift"))), _SLICE)
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+
+
 def _window_totals(
     rows: DataFrame, by: Sequence[str], order: str, totals: Mapping[str, str]
 ) -> DataFrame:

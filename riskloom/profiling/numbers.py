@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.names import category_text, column
 from riskloom.functions.numbers import finite, is_finite
-from riskloom.operators.lookup import lookup_table
+from riskloom.operators.lookup import evenly, lookup_table
 from riskloom.operators.quantiles import QUARTILES, describe, describe_columns
 from riskloom.operators.reshape import aggregate_to_rows, finite_numbers, precompute
 from riskloom.operators.sketches import for_sketching
@@ -103,7 +103,7 @@ def _measure_boxes(values: DataFrame, by: str, quartiles: DataFrame) -> DataFram
     box = {name: F.col(name) for name in boxes.columns if name != by}
     measures = {name: F.first(name) for name in box} | _whiskers(F.col("value"), box)
     named = [measure.alias(name) for name, measure in measures.items()]
-    return values.join(boxes, by).groupBy(by).agg(*named)
+    return evenly(values.join(boxes, by).groupBy(by).agg(*named), boxes)
 
 
 def fit_fences(summary: DataFrame) -> Fences:

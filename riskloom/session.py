@@ -1,5 +1,6 @@
 """Helpers around the Spark session: starting one, scoped settings, caching and parallel jobs."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,6 +9,12 @@ from typing import Any
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_MAX_JOBS_AT_ONCE = 16
+
+# For each session and changed setting: its value from before, then that of each open block.
+_HELD: dict[tuple[int, str], dict[object, str | None]] = {}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def get_session(app_name: str = "riskloom") -> SparkSession:
     """The session of the command line. Master and resources are left to ``spark-submit``."""
@@ -23,18 +30,32 @@ def get_session(app_name: str = "riskloom") -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside the block and put the earlier ones back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    """Apply session settings inside the block and put the earlier ones back afterwards.
+
+    Blocks in several threads may end in any order. The latest one that is still open counts.
+    """
+    block = object()
+    with _SETTINGS_LOCK:
+        for name, value in values.items():
+            _HELD.setdefault((id(spark), name), {None: spark.conf.get(name, None)})[block] = value
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _SETTINGS_LOCK:
+            for name in values:
+                _release(spark, name, block)
+
+
+def _release(spark: SparkSession, name: str, block: object) -> None:
+    holders = _HELD[id(spark), name]
+    del holders[block]
+    if len(holders) == 1:
+        del _HELD[id(spark), name]
+    if (value := next(reversed(holders.values()))) is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
 
 
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
@@ -57,6 +78,6 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import lookup, matrix, quantiles, rollup, running
 from riskloom.operators.reshape import finite_numbers
+from riskloom.queries import profiling as queries
+from riskloom.queries.dataset import HISTORY, path_of
 from riskloom.session import settings
-from tests.support import by_key, physical_plan
+from tests.support import assert_same_rows, by_key, physical_plan, records
+
+TINY_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture(scope="module")
@@ -97,17 +105,50 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, mon
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 10)
     key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 500).alias("key")
     rows = spark.range(0, 60_000, 1, 8).select(key, F.md5(F.col("id").cast("string")))
-    tiny_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, tiny_limits):
+    with settings(spark, TINY_LIMITS):
         joined = rows.join(lookup.lookup_table(rows.groupBy("key").count()), "key")
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("query", [queries.box_statistics_by_category, queries.approx_box_outliers])
+def test_box_statistics_spread_a_hot_group_over_tasks(spark, monkeypatch, tmp_path, query):
+    group = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 500).cast("string")
+    columns = {"product_category": group, "provider_id": group, "txn_value": F.hash("id") / 7}
+    spark.range(0, 60_000, 1, 8).withColumns(columns).write.parquet(path_of(str(tmp_path), HISTORY))
+    expected, plans, materialize = records(query(spark, str(tmp_path))), [], lookup.materialize
+
+    def recording(table):
+        table.collect()
+        plans.append(physical_plan(table).partition("Initial Plan")[0])
+        return materialize(table)
+
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(lookup, "materialize", recording)
+    with settings(spark, TINY_LIMITS):
+        found = query(spark, str(tmp_path))
+    joins = [plan for plan in plans if "Join" in plan and "txn_value" in plan]
+    assert joins and all("skew=true" in plan for plan in joins)
+    assert "txn_value" not in physical_plan(found)
+    assert_same_rows(found, expected)
+
+
+def test_an_oversized_lookup_is_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 10)
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.range(100).mapInArrow(lambda all: (seen.add(len(b)) or b for b in all), "id long")
+    assert lookup.lookup_table(rows.groupBy("id").count()).count() == seen.value == 100
+
+
+@pytest.mark.parametrize("rows, parts", [(1, 10), (7, 10), (1_000, 10), (1_000, 255)])
+def test_cut_points_lie_at_exact_positions(spark, monkeypatch, rows, parts):
+    monkeypatch.setattr(running, "ROWS_PER_SLICE", 300)
+    values = np.random.default_rng(rows).lognormal(size=rows).round(1)
+    table = spark.createDataFrame(pd.DataFrame({"x": values}))
+    expected = {np.sort(values)[j * (rows - 1) // parts] for j in range(1, parts)}
+    assert quantiles.cut_points(table, {"x": F.col("x")}, parts) == {"x": sorted(expected)}
+
+
 @pytest.mark.parametrize("fan_in", [3, 64])
 def test_block_sums_cover_every_row(spark, monkeypatch, fan_in):
     monkeypatch.setattr(matrix, "FAN_IN", fan_in)
