@@ -15,10 +15,14 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from riskloom.errors import MissingInputError, RiskloomError
+from riskloom.evaluation.drift import report_drift
 from riskloom.features.rfm import DEFAULT_SNAPSHOT
+from riskloom.models.model import BOOSTED
 from riskloom.plans import end_to_end, features, feed, ingest, labels, profile, scoring, training
+from riskloom.plans.scorecard import build_scorecard, weigh_evidence
 from riskloom.profiling.overview import data_dictionary
 from riskloom.queries.catalog import all_queries
+from riskloom.schemas import CUSTOMER, LABEL
 from riskloom.session import get_session
 from riskloom.sources import exports
 from riskloom.sources.feature_csv import read_feature_table, write_feature_csv
@@ -43,6 +47,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "labelled": {"help": "a feature table with is_high_risk, in Parquet or CSV"},
     "requests": {"help": "Parquet requests with request_id, received_at and body"},
     "registry": {"help": "a model registry, as written by the train command"},
+    "labelled_csv": {"help": "the folder in which to publish the labelled CSV"},
     "output": {"help": "the folder to write into"},
     "table": {"help": "any table that a command wrote"},
     "delivery": {"help": "a name for this delivery; one that was applied before is skipped"},
@@ -59,6 +64,19 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
         "const": exports.CAMEL_CASE_HEADERS,
         "help": "the headers read CustomerId, Value and so on",
     },
+    "iso_times": {
+        "default": False,
+        "action": "store_true",
+        "help": "also read times with offsets, fractions or no clock",
+    },
+    "key": {"default": CUSTOMER, "help": "the id column, such as account_id"},
+    "spelling": {
+        "default": [],
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("FEATURE", "HEADER"),
+        "help": "the file's name for a clustering feature",
+    },
     "model": {"default": SERVED_MODEL, "help": "the name of the model"},
     "version": {"default": None, "type": int, "help": "a model version other than the latest"},
     "leave_out": {"default": (), "nargs": "+", "help": "features that are not to be predictors"},
@@ -75,9 +93,9 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @_command
-def _ingest(spark, csv, output, camel_case):
+def _ingest(spark, csv, output, camel_case, iso_times):
     """Load CSV exports into a typed table and quarantine the unreadable lines."""
-    ingest.ingest_folder(spark, csv, output, camel_case)
+    ingest.ingest_folder(spark, csv, output, camel_case, iso_times)
 
 
 @_command
@@ -108,48 +126,75 @@ def _profile(spark, transactions, output):
 
 
 @_command
-def _features(spark, transactions, output, snapshot):
+def _profile_csv(spark, csv, output):
+    """Write the exploratory reports on any headed CSV files, with inferred types."""
+    profile.profile_csv_files(spark, csv, output).sort("column_name").show(_SHOWN_ROWS)
+
+
+@_command
+def _features(spark, transactions, output, snapshot, key, iso_times):
     """Build the customer feature table."""
-    features.build_features(spark, transactions, output, snapshot)
+    features.build_features(spark, transactions, output, snapshot, key, iso_times)
 
 
 @_command
-def _feature_file(spark, csv, output, snapshot, camel_case):
+def _feature_file(spark, csv, output, snapshot, camel_case, iso_times):
     """Build the customer features from CSV exports into a CSV file."""
-    features.build_feature_file(spark, csv, output, snapshot, camel_case)
+    features.build_feature_file(spark, csv, output, snapshot, camel_case, iso_times)
 
 
 @_command
-def _label(spark, feature_table, transactions, output, snapshot):
+def _label(spark, feature_table, transactions, output, snapshot, key):
     """Cluster the customers and label the least engaged cluster high risk."""
-    labels.label_customers(spark, feature_table, transactions, output, snapshot)
+    labels.label_customers(spark, feature_table, transactions, output, snapshot, key=key)
+
+
+@_command
+def _label_file(spark, csv, transactions, labelled_csv, output, key, spelling, snapshot):
+    """Label a feature CSV that was made elsewhere, and publish it with the label."""
+    paths = (csv, transactions, labelled_csv, output)
+    labels.label_feature_file(spark, *paths, key, dict(spelling), snapshot)
 
 
 @_command
-def _to_csv(spark, feature_table, output):
+def _to_csv(spark, feature_table, output, key):
     """Copy a feature or labelled table to headed CSV."""
-    write_feature_csv(read_feature_table(spark, feature_table), output)
+    write_feature_csv(read_feature_table(spark, feature_table, key=key), output, key)
 
 
 @_command
-def _train(spark, labelled, output, model, leave_out):
+def _train(spark, labelled, output, model, leave_out, key):
     """Fit, test and register a logistic model and boosted trees."""
-    settings = training.TrainingSettings(model, tuple(leave_out))
+    settings = training.TrainingSettings(model, tuple(leave_out), key=key)
     training.train_models(spark, labelled, output, settings).drop("params").show()
 
 
 @_command
-def _run(spark, transactions, output, run_name, snapshot, model, leave_out):
+def _evidence(spark, labelled, output):
+    """Bin every feature, and write the bins' weights of evidence."""
+    bins = weigh_evidence(read_feature_table(spark, labelled, [LABEL]), output)
+    values = bins.select("feature", "information_value").distinct()
+    values.sort("information_value", ascending=False).show(_SHOWN_ROWS, truncate=False)
+
+
+@_command
+def _scorecard(spark, labelled, output):
+    """Fit and test a points scorecard, and score every customer with it."""
+    build_scorecard(read_feature_table(spark, labelled, [LABEL]), output)
+
+
+@_command
+def _run(spark, transactions, output, run_name, snapshot, model, leave_out, key):
     """Run all stages from transactions to scores, resuming after a stop."""
-    settings = training.TrainingSettings(model, tuple(leave_out))
+    settings = training.TrainingSettings(model, tuple(leave_out), key=key)
     end_to_end.ScoringRun(spark, transactions, output, run_name, snapshot, settings).run()
 
 
 @_command
-def _score(spark, transactions, registry, output, snapshot, model, version):
+def _score(spark, transactions, registry, output, snapshot, model, version, key):
     """Rate every customer of a transaction table."""
     loaded = ModelRegistry(spark, registry).load(model, version)
-    scoring.score_transactions(read_table(spark, transactions), loaded, output, snapshot)
+    scoring.score_transactions(read_table(spark, transactions), loaded, output, snapshot, key)
 
 
 @_command
@@ -159,6 +204,28 @@ def _score_features(spark, feature_table, registry, output, model, version):
     scoring.score_feature_table(read_feature_table(spark, feature_table), loaded, output)
 
 
+@_command
+def _score_best(spark, feature_table, labelled, registry, output, model):
+    """Rate a feature table with the version that does best on the labelled customers."""
+    tested = read_feature_table(spark, labelled, [LABEL])
+    scored = read_feature_table(spark, feature_table)
+    scoring.score_with_best(ModelRegistry(spark, registry), tested, scored, output, model)
+
+
+@_command
+def _explain(spark, feature_table, registry, output, model, version):
+    """Split each customer's boosted score exactly among the features."""
+    loaded = ModelRegistry(spark, registry).load(model, version, BOOSTED)
+    scoring.explain_scores(read_feature_table(spark, feature_table), loaded, output)
+
+
+@_command
+def _drift(spark, requests, labelled, registry, output, model, version):
+    """Compare each day's requests with the training customers."""
+    loaded = ModelRegistry(spark, registry).load(model, version)
+    report_drift(read_table(spark, requests), read_feature_table(spark, labelled), loaded, output)
+
+
 @_command
 def _answer(spark, requests, registry, output, model, version):
     """Answer a table of scoring requests."""
@@ -175,9 +242,9 @@ def _refresh(spark, transactions, feed_path, delivery, output, snapshot):
 
 
 @_command
-def _watch_exports(spark, csv, output, camel_case, every):
+def _watch_exports(spark, csv, output, camel_case, iso_times, every):
     """Stream: load CSV exports as they land."""
-    watch_exports(spark, csv, output, camel_case, Pace(every)).awaitTermination()
+    watch_exports(spark, csv, output, camel_case, Pace(every), iso_times).awaitTermination()
 
 
 @_command

@@ -15,3 +15,7 @@ class ModelNotFoundError(MissingInputError):
 
 class UnfitDataError(RiskloomError):
     """The data is readable, but the requested model or encoding cannot be fitted to it."""
+
+
+class OneClassError(UnfitDataError):
+    """The training customers are not of both classes."""

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.evaluation.metrics import METRICS, evaluate
-from riskloom.models.model import LOGISTIC, RiskModel, with_probabilities
+from riskloom.evaluation.metrics import RATES, evaluate
+from riskloom.models.model import BOOSTED, LOGISTIC, RiskModel, with_probabilities
 from riskloom.models.scoring import predicted_class, predictions
 from riskloom.schemas import LABEL
 from riskloom.sources.tables import from_records
@@ -16,24 +16,43 @@ from riskloom.sources.tables import from_records
 _MODELS_PER_SCAN = 8
 
 
-def evaluate_versions(labelled: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
-    """Each model's metrics, marking the latest and the best version of every name."""
+def _metrics(labelled: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
+    """The metrics of each ``model``, which is named by its place in the list."""
     keyed = [(str(place), model) for place, model in enumerate(models)]
     scans = [
         predictions(labelled, dict(keyed[start : start + _MODELS_PER_SCAN]))
         for start in range(0, len(keyed), _MODELS_PER_SCAN)
     ]
-    metrics = evaluate(functools.reduce(DataFrame.union, scans), ["model"], labelled.count())
+    return evaluate(functools.reduce(DataFrame.union, scans), ["model"], labelled.count())
+
+
+def rank_versions(
+    labelled: DataFrame, models: Sequence[RiskModel]
+) -> list[tuple[RiskModel, float | None]]:
+    """The models with their ROC-AUC, best first. Ties go to boosting, then the higher version."""
+    aucs = dict(_metrics(labelled, models).select("model", "roc_auc").collect())
+
+    def merit(tested: tuple[RiskModel, float | None]) -> tuple:
+        model, auc = tested
+        return -1 if auc is None else auc, model.model_type == BOOSTED, model.version
+
+    tested = [(model, aucs.get(str(place))) for place, model in enumerate(models)]
+    return sorted(tested, key=merit, reverse=True)
+
+
+def evaluate_versions(labelled: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
+    """Each model's metrics, marking the latest and the best version of every name."""
+    metrics = _metrics(labelled, models)
     versions = from_records(
         labelled.sparkSession,
         (
             {
-                "model": key,
+                "model": str(place),
                 "model_name": model.name,
                 "model_version": model.version,
                 "model_type": model.model_type,
             }
-            for key, model in keyed
+            for place, model in enumerate(models)
         ),
         "model string, model_name string, model_version int, model_type string",
     )
@@ -44,7 +63,8 @@ def evaluate_versions(labelled: DataFrame, models: Sequence[RiskModel]) -> DataF
         version,
         "model_type",
         F.coalesce("test_rows", F.lit(0)).alias("customer_count"),
-        *METRICS,
+        *[F.coalesce(rate, F.lit(0.0)).alias(rate) for rate in RATES],
+        "roc_auc",
         (version == F.max(version).over(same_name)).alias("is_latest"),
         (version == best_version).alias("is_best"),
     )

@@ -1,21 +1,28 @@
-"""How feature names map to the columns of a feature table.
+"""How features map to the columns of a feature table.
 
-Indicator names hold category texts unchanged, so two features may differ only in case. Spark
-treats such column names as one. The later column then gets a suffix, and its exact feature name is
-kept in the column's metadata, which Parquet preserves.
+A numeric column is one feature. A category column stands for all indicators of a category, however
+many there are: it holds the ``feature`` and ``feature_no`` of the one that is 1, or else null.
+
+Indicator names hold category texts unchanged, so where each has a column of its own, as in a CSV
+file, two may differ only in case. Spark treats such column names as one. The later column then gets
+a suffix, and its exact feature name is kept in the column's metadata, which Parquet preserves.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskloom.functions.names import column
+from riskloom.functions.names import column, quoted
 from riskloom.functions.numbers import all_present
+from riskloom.operators.lookup import lookup_table
 from riskloom.schemas import CUSTOMER, LABEL
+from riskloom.sources.tables import from_records
 
 _EXACT_NAME = "feature"
+_INDICATOR = "struct<feature:string,feature_no:int>"
 
 
 def name_columns(values: Mapping[str, Column]) -> list[Column]:
@@ -39,23 +46,64 @@ def exact_names(table: DataFrame) -> list[str]:
     return [field.metadata.get(_EXACT_NAME, field.name) for field in table.schema]
 
 
-def feature_columns(table: DataFrame) -> dict[str, Column]:
-    """Every numeric column but the key and the label, by exact name and in table order."""
+def _numeric_features(table: DataFrame) -> dict[str, str]:
     return {
-        name: column(field.name)
+        name: field.name
         for name, field in zip(exact_names(table), table.schema)
         if isinstance(field.dataType, NumericType) and name not in (CUSTOMER, LABEL)
     }
 
 
-def feature_names(table: DataFrame, leave_out: Iterable[str] = ()) -> list[str]:
-    unwanted = set(leave_out)
-    return [name for name in feature_columns(table) if name not in unwanted]
+def feature_columns(table: DataFrame) -> dict[str, Column]:
+    """Every numeric column but the key and the label, by exact name and in table order."""
+    return {name: column(column_name) for name, column_name in _numeric_features(table).items()}
+
 
+def category_columns(table: DataFrame) -> list[str]:
+    return [name for name, data_type in table.dtypes if data_type == _INDICATOR]
 
-def select_features(table: DataFrame, names: Sequence[str]) -> list[Column]:
-    columns = feature_columns(table)
-    return [columns[name] for name in names]
+
+def _indicators(table: DataFrame) -> list[tuple[int, str, str]]:
+    """Number, name and category of each indicator that is 1 in some row, in order."""
+    categories = category_columns(table)
+    if not categories:
+        return []
+    active = table.select(F.posexplode(F.array(*map(column, categories))).alias("place", "active"))
+    found = active.dropna().distinct().select("active.feature_no", "active.feature", "place")
+    return sorted((number, name, categories[place]) for number, name, place in found.collect())
+
+
+def feature_names(table: DataFrame, leave_out: Iterable[str] = ()) -> list[str]:
+    """The numeric features, then the indicators that occur in the category columns."""
+    unwanted = set(leave_out)
+    names = [*_numeric_features(table), *(name for _, name, _ in _indicators(table))]
+    return [name for name in names if name not in unwanted]
+
+
+def indicator(categories: Sequence[str], name: str) -> Column:
+    """The value of one indicator, from the category columns; 0 if it belongs to none."""
+    holders = [category for category in categories if name.startswith(f"{category}_")]
+    is_active = [F.when(column(category).feature == name, 1.0) for category in holders]
+    return F.coalesce(*is_active, F.lit(0.0))
+
+
+def with_indicator_values(
+    table: DataFrame, name: str, values: Mapping[str, Any], value_type: str
+) -> DataFrame:
+    """Add an array of the given values of those indicators that are 1, by a join per category."""
+    found = []
+    if values and (categories := category_columns(table)):
+        records = ({"feature": feature, "value": value} for feature, value in values.items())
+        known = lookup_table(
+            from_records(table.sparkSession, records, f"feature string, value {value_type}")
+        )
+        for place, category in enumerate(categories):
+            found.append(f"{name}_{place}")
+            is_active = column(category).feature == F.col("_feature")
+            joined = table.join(known.toDF("_feature", found[-1]), is_active, "left")
+            table = joined.drop("_feature")
+    present = F.array_compact(F.array(*found).cast(f"array<{value_type}>"))
+    return table.withColumn(name, present).drop(*found)
 
 
 def is_complete(table: DataFrame) -> Column:
@@ -63,23 +111,25 @@ def is_complete(table: DataFrame) -> Column:
     return all_present(feature_columns(table).values())
 
 
-def active_indicator(table: DataFrame, category: str) -> Column:
-    """The ``feature`` and ``feature_no`` of a category's indicator that is 1; null if none is."""
-    indicators = [
-        F.when(value == 1, F.struct(F.lit(name).alias("feature"), F.lit(no).alias("feature_no")))
-        for no, (name, value) in enumerate(feature_columns(table).items(), 1)
-        if name.startswith(f"{category}_")
-    ]
-    return F.coalesce(*indicators, F.lit(None).cast("struct<feature: string, feature_no: int>"))
-
-
-def to_long_form(table: DataFrame) -> DataFrame:
-    """One row per customer and feature: ``feature``, ``feature_no`` and ``feature_value``."""
-    features = feature_columns(table)
-    values = F.posexplode(F.array(*features.values())).alias("place", "feature_value")
-    return table.select(CUSTOMER, values).select(
-        CUSTOMER,
-        F.get(F.lit(list(features)), "place").alias("feature"),
-        (F.col("place") + 1).alias("feature_no"),
-        "feature_value",
-    )
+def widen(table: DataFrame) -> DataFrame:
+    """Replace each category column by a column for each of its indicators that occurs."""
+    categories, indicators, wide = category_columns(table), _indicators(table), {}
+    for exact_name, name in zip(exact_names(table), table.columns):
+        if name in categories:
+            wide |= {
+                feature: F.expr(f"double({quoted(name)}.feature_no <=> {number})")
+                for number, feature, category in indicators
+                if category == name
+            }
+        else:
+            wide[exact_name] = column(name)
+    return table.select(name_columns(wide))
+
+
+def active_indicator(wide: DataFrame, category: str) -> Column:
+    """In a table with a column per indicator, the name of a category's indicator that is 1."""
+    features = _numeric_features(wide)
+    names = [name for name in features if name.startswith(f"{category}_")]
+    values = F.expr(f"array({', '.join(quoted(features[name]) for name in names)})")
+    place = F.array_position(values.cast("array<double>"), 1.0).cast("int") - 1
+    return F.get(F.lit(names).cast("array<string>"), place)

@@ -1,6 +1,5 @@
 """The fitted step from unscaled customer measures to model features."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Self
@@ -8,15 +7,18 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.errors import UnfitDataError
-from riskloom.features.columns import name_columns
 from riskloom.features.rfm import MOST_USED
 from riskloom.functions.numbers import is_constant
+from riskloom.operators.lookup import lookup_table
 from riskloom.operators.reshape import aggregate_to_rows, stack
+from riskloom.operators.running import numbered
 from riskloom.schemas import CUSTOMER
 from riskloom.session import run_together
 from riskloom.sources.documents import load_document, save_document
+from riskloom.sources.files import child
+from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import from_records
+from riskloom.sources.versions import VersionedFolder
 
 NUMERIC_FEATURES = (
     "recency",
@@ -30,8 +32,10 @@ NUMERIC_FEATURES = (
 LOGGED_FEATURES = ("frequency", "total_value", "avg_value")
 # Categories whose levels are numeric codes and sort as numbers.
 CODED_CATEGORIES = ("most_used_pricing",)
-# Every level becomes a column, so a column with more levels than this is no category.
-MAX_LEVELS = 2_000
+
+_LEVELS = (
+    "source_column string, level_text string, feature string, feature_no int, customer_count bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -50,26 +54,16 @@ class Scale:
         return (_before_scaling(self.feature, self.is_logged) - mean) / divisor
 
 
-@dataclass(frozen=True)
-class Level:
-    """One fitted level of a category, and the indicator feature that stands for it."""
-
-    source_column: str
-    level_text: str
-    feature: str
-    feature_no: int
-    customer_count: int
-
-    def indicator(self) -> Column:
-        return F.equal_null(self.source_column, F.lit(self.level_text)).cast("double")
-
-
 @dataclass(frozen=True)
 class Preprocessor:
-    """Means, deviations and category levels, fitted once and then applied to any customers."""
+    """Means, deviations and category levels, fitted once and then applied to any customers.
+
+    ``levels`` is a table with a row per indicator, so a category may have any number of them.
+    """
 
     scales: tuple[Scale, ...] = ()
-    levels: tuple[Level, ...] = ()
+    categories: tuple[str, ...] = ()
+    levels: DataFrame | None = None
 
     @classmethod
     def fit(cls, customers: DataFrame) -> Self:
@@ -78,33 +72,53 @@ class Preprocessor:
         Each step reads ``customers``, which should therefore be stored or cached.
         """
         measures = [name for name in NUMERIC_FEATURES if name in customers.columns]
-        categories = [name for name in MOST_USED if name in customers.columns]
+        categories = tuple(name for name in MOST_USED if name in customers.columns)
         scales, levels = run_together(
             customers.sparkSession,
             lambda: fit_scales(customers, measures) if measures else (),
-            lambda: fit_levels(customers, categories, len(measures) + 1) if categories else (),
+            lambda: fit_levels(customers, categories, len(measures) + 1) if categories else None,
         )
-        return cls(scales, levels)
-
-    def followed_by(self, other: Self) -> Self:
-        """Chain steps that were fitted or saved apart, such as the scaling and the encoding."""
-        return type(self)(self.scales + other.scales, self.levels + other.levels)
+        return cls(scales, categories, levels)
 
-    @property
-    def feature_names(self) -> list[str]:
-        return [step.feature for step in (*self.scales, *self.levels)]
+    def scaled(self) -> dict[str, Column]:
+        """Each scaled measure as an expression over the unscaled table. Nulls stay null."""
+        return {scale.feature: scale.scaled() for scale in self.scales}
 
-    def features(self) -> dict[str, Column]:
-        """Every feature, in order, as an expression over the unscaled customer table.
+    def transform(
+        self, customers: DataFrame, key: str = CUSTOMER, keep_unscaled: bool = False
+    ) -> DataFrame:
+        """The feature table: the key, the scaled measures, and each category's active indicator.
 
-        Nulls stay null. A level that was not fitted leaves all indicators of its group at 0.
+        A level that was not fitted leaves all indicators of its category at 0. With
+        ``keep_unscaled``, the customer's own row comes along as the struct ``unscaled``.
         """
-        scaled = {scale.feature: scale.scaled() for scale in self.scales}
-        return scaled | {level.feature: level.indicator() for level in self.levels}
-
-    def transform(self, customers: DataFrame) -> DataFrame:
-        """The feature table: the customer key, then exactly the fitted features."""
-        return customers.select(CUSTOMER, *name_columns(self.features()))
+        rows, indicators = customers.withColumn("unscaled", F.struct("*")), []
+        for category in self.categories:
+            fitted = self.levels.where(F.col("source_column") == category).select(
+                F.col("level_text").alias(category),
+                F.struct("feature", "feature_no").alias(f"_{category}"),
+            )
+            rows = rows.join(fitted, category, "left")
+            indicators.append(F.col(f"_{category}").alias(category))
+        measures = [value.alias(name) for name, value in self.scaled().items()]
+        return rows.select(key, *measures, *indicators, *["unscaled"] * keep_unscaled)
+
+    def to_long_form(self, features: DataFrame, key: str = CUSTOMER) -> DataFrame:
+        """One row per customer and fitted ``feature``, with its number and value."""
+        measures, number = list(self.scaled()), F.col("feature_no")
+        active = F.array(*[F.col(category).feature_no for category in self.categories])
+        indicator = F.when(F.array_contains(active.cast("array<int>"), number), 1.0).otherwise(0.0)
+        measure = F.get(F.array(*measures), number - 1)
+        value = F.when(number <= len(measures), measure).otherwise(indicator)
+        numbers = F.explode(F.sequence(F.lit(1), F.lit(self.feature_count())))
+        rows, name = features.withColumn("feature_no", numbers), F.get(F.lit(measures), number - 1)
+        if self.levels is not None:
+            rows = rows.join(self.levels.select("feature_no", "feature"), "feature_no", "left")
+            name = F.coalesce("feature", name)
+        return rows.select(key, name.alias("feature"), number, value.alias("feature_value"))
+
+    def feature_count(self) -> int:
+        return len(self.scales) + (0 if self.levels is None else self.levels.count())
 
     def scale_table(self, spark: SparkSession) -> DataFrame:
         schema = (
@@ -113,33 +127,27 @@ class Preprocessor:
         )
         return from_records(spark, map(asdict, self.scales), schema)
 
-    def level_table(self, spark: SparkSession) -> DataFrame:
-        schema = (
-            "source_column string, level_text string, feature string,"
-            " feature_no int, customer_count bigint"
-        )
-        return from_records(spark, map(asdict, self.levels), schema)
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
-
-    @classmethod
-    def from_json(cls, text: str) -> Self:
-        return cls._from_document(json.loads(text))
-
     def save(self, spark: SparkSession, path: str) -> None:
-        save_document(spark, path, asdict(self))
+        save_document(spark, path, self.to_document(path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls._from_document(load_document(spark, path))
+        return cls.from_document(spark, load_document(spark, path))
+
+    def to_document(self, owner: str) -> dict[str, Any]:
+        """The state as plain data. The levels are written below the path that will hold it."""
+        levels = None
+        if self.levels is not None:
+            folder = VersionedFolder(self.levels.sparkSession, child(owner, "_levels"))
+            levels = folder.write(self.levels.write.format("parquet"))
+        scales = list(map(asdict, self.scales))
+        return {"scales": scales, "categories": self.categories, "levels": levels}
 
     @classmethod
-    def _from_document(cls, document: dict[str, Any]) -> Self:
-        return cls(
-            tuple(Scale(**scale) for scale in document["scales"]),
-            tuple(Level(**level) for level in document["levels"]),
-        )
+    def from_document(cls, spark: SparkSession, document: dict[str, Any]) -> Self:
+        scales, path = tuple(Scale(**scale) for scale in document["scales"]), document["levels"]
+        levels = lookup_table(spark.read.schema(_LEVELS).parquet(path)) if path else None
+        return cls(scales, tuple(document["categories"]), levels)
 
 
 def _before_scaling(feature: str, is_logged: bool) -> Column:
@@ -173,24 +181,23 @@ def fit_levels(
     customers: DataFrame,
     categories: Sequence[str] = tuple(MOST_USED),
     first_feature_no: int = len(NUMERIC_FEATURES) + 1,
-    max_levels: int = MAX_LEVELS,
-) -> tuple[Level, ...]:
-    """Every level that some customer has, by code point; numeric codes sort first, by value."""
-    counts = (
+) -> DataFrame:
+    """Every level that some customer has, numbered by code point; numeric codes first, by value."""
+    source, text = F.col("source_column"), F.col("level_text")
+    counts = materialize(
         stack(customers, {name: F.col(name) for name in categories}, "level_text")
-        .groupBy("column_name", "level_text")
-        .count()
-        .take(max_levels + 1)
+        .groupBy(F.col("column_name").alias("source_column"), text)
+        .agg(F.count("*").alias("customer_count"))
     )
-    if len(counts) > max_levels:
-        raise UnfitDataError(f"One-hot encoding would need more than {max_levels} columns.")
-
-    def place(source: str, text: str) -> tuple[int, bool, int, str]:
-        is_code = source in CODED_CATEGORIES and text.removeprefix("-").isdecimal()
-        return categories.index(source), not is_code, int(text) if is_code else 0, text
-
-    counts.sort(key=lambda row: place(row.column_name, row.level_text))
-    return tuple(
-        Level(source, text, f"{source}_{text}", feature_no, customer_count)
-        for feature_no, (source, text, customer_count) in enumerate(counts, first_feature_no)
+    is_code = source.isin(*CODED_CATEGORIES) & text.rlike(r"^-?\d+\z")
+    code = F.when(is_code, text.try_cast("decimal(38, 0)"))
+    order = [F.array_position(F.lit(list(categories)), source), code.asc_nulls_last(), text]
+    return lookup_table(
+        numbered(counts, order, "place").select(
+            source,
+            text,
+            F.concat(source, F.lit("_"), text).alias("feature"),
+            (F.col("place") + first_feature_no - 1).cast("int").alias("feature_no"),
+            "customer_count",
+        )
     )

@@ -39,6 +39,11 @@ UNINFORMATIVE_COLUMNS = (
 )
 
 
+def rfm_inputs(key: str) -> tuple[str, ...]:
+    """The columns that a roll-up by this key needs."""
+    return (key, *RFM_INPUTS[1:])
+
+
 def usable_values(transactions: DataFrame) -> DataFrame:
     """Parse the time, and turn malformed times and non-finite money into nulls."""
     money = {name: finite(name) for name in MONEY_COLUMNS}
@@ -59,30 +64,38 @@ def _measures(snapshot: datetime) -> dict[str, Column]:
 def customer_rfm(
     transactions: DataFrame,
     snapshot: datetime = DEFAULT_SNAPSHOT,
-    categories_from: DataFrame | None = None,
+    key: str = CUSTOMER,
+    look_ahead: bool = True,
 ) -> DataFrame:
-    """One row per customer with six unscaled measures and three favourite categories.
+    """One row per customer or other key, with six unscaled measures and three favourites.
 
     All rows count, also repeated ones and those after the snapshot, so ``recency`` (whole days
     from the last payment to the snapshot) can be negative. ``frequency`` counts valid times. This
     is a single aggregation with a map-side combine, and it also runs on a stream.
 
-    The categories that occur are looked up first. If ``transactions`` is costly to compute, a plain
-    table that holds at least the same categories can be given as ``categories_from``.
+    The categories that occur are looked up first. If ``transactions`` is costly to compute, turn
+    ``look_ahead`` off, and they are counted per key and value instead.
     """
-    require_columns(transactions, RFM_INPUTS, "The transaction table")
-    payments, measures = usable_values(transactions), _measures(snapshot)
+    require_columns(transactions, rfm_inputs(key), "The transaction table")
+    payments, measures = _keyed_payments(transactions, key), _measures(snapshot)
     *other_measures, recency = measures
-    code_lists_from = transactions if categories_from is None else categories_from
-    customers = rollup(payments, CUSTOMER, measures, MOST_USED, code_lists_from)
-    return customers.select(CUSTOMER, *other_measures, *MOST_USED, recency)
+    customers = rollup(payments, key, measures, MOST_USED, transactions if look_ahead else None)
+    return customers.select(key, *other_measures, *MOST_USED, recency)
 
 
 def customer_measures(
-    transactions: DataFrame, snapshot: datetime = DEFAULT_SNAPSHOT, **more_aggregates: Column
+    transactions: DataFrame,
+    snapshot: datetime = DEFAULT_SNAPSHOT,
+    key: str = CUSTOMER,
+    **more_aggregates: Column,
 ) -> DataFrame:
     """``customer_rfm`` without the categories, and with any further named aggregates."""
-    return rollup(usable_values(transactions), CUSTOMER, _measures(snapshot) | more_aggregates)
+    return rollup(_keyed_payments(transactions, key), key, _measures(snapshot) | more_aggregates)
+
+
+def _keyed_payments(transactions: DataFrame, key: str) -> DataFrame:
+    # A numeric key would later be taken for a feature.
+    return usable_values(transactions).withColumn(key, F.col(key).cast("string"))
 
 
 def account_rollup(transactions: DataFrame) -> DataFrame:

@@ -9,12 +9,20 @@ from datetime import datetime
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import DataFrame
 
 from riskloom.features.preprocessor import Preprocessor
 from riskloom.features.rfm import DEFAULT_SNAPSHOT, customer_rfm
 from riskloom.session import cached
+from riskloom.sources.files import child
 
 
 def _text_param(name: str, doc: str) -> Param[str]:
@@ -34,18 +42,32 @@ class CustomerRollup(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return customer_rfm(dataset, datetime.fromisoformat(self.getOrDefault(self.snapshot)))
 
 
-class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Turns the unscaled customer table into the feature table."""
+class _EncoderWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.preprocessor.save(self.sparkSession, child(path, "preprocessor"))
+
+
+class _EncoderReader(DefaultParamsReader):
+    def load(self, path: str) -> "FeatureEncoderModel":
+        model = super().load(path)
+        model.preprocessor = Preprocessor.load(self.sparkSession, child(path, "preprocessor"))
+        return model
 
-    state = _text_param("state", "the fitted means, deviations and levels, as JSON")
+
+class FeatureEncoderModel(Model, MLReadable, MLWritable):
+    """Turns the unscaled customer table into the feature table."""
 
     def __init__(self, preprocessor: Preprocessor = Preprocessor()):
         super().__init__()
-        self._set(state=preprocessor.to_json())
+        self.preprocessor = preprocessor
+
+    def write(self) -> _EncoderWriter:
+        return _EncoderWriter(self)
 
-    @property
-    def preprocessor(self) -> Preprocessor:
-        return Preprocessor.from_json(self.getOrDefault(self.state))
+    @classmethod
+    def read(cls) -> _EncoderReader:
+        return _EncoderReader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.preprocessor.transform(dataset)

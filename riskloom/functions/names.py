@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 NULL_CATEGORY = "nan"
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name, which may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def category_text(name: str) -> Column:

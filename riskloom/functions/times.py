@@ -13,6 +13,10 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
+_ISO_TIME = (
+    r"^(?!0000)\d{4}-\d\d-\d\d"
+    r"([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?[0-5]\d)?)?)?\z"
+)
 
 
 def parse_instant(text: Column) -> Column:
@@ -24,6 +28,20 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), text.try_cast(TimestampType()))
 
 
+def parse_iso_time(text: Column) -> Column:
+    """The instant of a date with an optional clock, fraction and offset; null for any other text.
+
+    The clock follows a ``T`` or a space and may lack seconds. A fraction is cut to microseconds.
+    An offset is ``Z`` or a signed ``hh``, ``hhmm`` or ``hh:mm`` of at most 18 hours. No offset
+    means UTC and no clock midnight. The year lies from 1 to 9999, also in UTC.
+    """
+    with_clock = F.regexp_replace(text, r"^.{10}\z", "$0T00:00")
+    with_seconds = F.regexp_replace(with_clock, "^.{16}(?!:)", "$0:00")
+    instant = F.regexp_replace(with_seconds, r"^.{19}[.\d]*\z", "$0Z").try_cast(TimestampType())
+    in_range = instant.between(instant_literal(datetime.min), instant_literal(datetime.max))
+    return F.when(text.rlike(_ISO_TIME) & in_range, instant)
+
+
 def instant_of(table: DataFrame, name: str = TIME) -> Column:
     """A time column as an instant, be it text, a timestamp or a zoneless UTC timestamp."""
     column, data_type = F.col(name), table.schema[name].dataType

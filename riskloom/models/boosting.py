@@ -1,22 +1,27 @@
 """Gradient-boosted trees, fitted by MLlib and kept in the library's own model form."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from math import floor, inf, log2, nextafter, sqrt
+from math import inf, isqrt, nextafter
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.errors import UnfitDataError
-from riskloom.features.columns import select_features
 from riskloom.models.model import BOOSTED, Node, RiskModel
-from riskloom.schemas import CUSTOMER, LABEL
+from riskloom.models.vectors import numeric_inputs, require_usable_rows, store_vectors, with_entries
+from riskloom.operators.quantiles import cut_points
+from riskloom.schemas import LABEL
 from riskloom.sources.files import child
-from riskloom.sources.scratch import fresh_folder, shared_folder
+from riskloom.sources.scratch import Workspace, fresh_folder, shared_folder
 
-_MIN_TASKS = 4
+# MLlib looks for the values to split on in the square of this many rows. It is the most that MLlib
+# allows, and costs nothing, as the features that it is given are already binned.
+_MLLIB_BINS = isqrt(2**31 - 1)
+# A smaller gain is rounding noise, which would differ with the order of the rows.
+_LEAST_GAIN = 1e-12
+_INDICATOR_EDGES = (0.0,)
 
 
 @dataclass(frozen=True)
@@ -27,7 +32,7 @@ class BoostingSettings:
     max_depth: int = 6
     learning_rate: float = 0.3
     max_bins: int = 256
-    min_leaf_rows: int = 10
+    min_leaf_rows: int = 1
     seed: int = 42
 
 
@@ -36,46 +41,55 @@ def fit_boosted_trees(
 ) -> RiskModel:
     """Fit the label from the named features.
 
-    MLlib draws its bin edges partition by partition, so the rows are first laid out by customer
-    id. The model then does not depend on the order or the files that the rows came in.
+    Left alone, MLlib would draw bin edges from a sample of each partition. The edges are therefore
+    exact quantiles of all rows, and MLlib sees only bin numbers, whatever the layout of the rows.
     """
-    spark = labelled.sparkSession
-    rows = labelled.count()
-    if rows == 0:
-        raise UnfitDataError("Boosted trees need at least one training customer.")
+    spark, numbers = labelled.sparkSession, numeric_inputs(labelled, features)
+    require_usable_rows(labelled, numbers)
     if spark.sparkContext.getCheckpointDir() is None:
         # MLlib cuts the lineage, which grows with every tree, only if it has this folder.
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
-    inputs = array_to_vector(F.array(*select_features(labelled, features))).alias("features")
-    training = labelled.repartition(_task_count(rows), CUSTOMER).sortWithinPartitions(CUSTOMER)
-    ensemble = GBTClassifier(
-        labelCol=LABEL,
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
-    ).fit(training.select(inputs, LABEL))
+    edges = cut_points(labelled, numbers, settings.max_bins - 1, first=0)
+    with Workspace(spark, "boosting") as work:
+        ensemble = GBTClassifier(
+            labelCol=LABEL,
+            maxIter=settings.trees,
+            maxDepth=settings.max_depth,
+            stepSize=settings.learning_rate,
+            maxBins=_MLLIB_BINS,
+            minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=_LEAST_GAIN,
+            seed=settings.seed,
+        ).fit(store_vectors(_binned(labelled, features, numbers, edges), len(features), work))
     params = {name: str(value) for name, value in asdict(settings).items()}
-    nodes = tree_nodes(spark, ensemble, features)
+    nodes = tree_nodes(spark, ensemble, features, edges)
     return RiskModel(BOOSTED, tuple(features), nodes=nodes, params=params)
 
 
-def _task_count(rows: int) -> int:
-    """A power of two that grows with the square root of the rows: 8 for a million.
-
-    Every tree level is one short job with an all-to-all shuffle. More tasks shorten its scan but
-    lengthen its scheduling, and the square root balances the two.
-    """
-    return max(_MIN_TASKS, 2 ** floor(log2(sqrt(rows) / 70)))
+def _binned(
+    labelled: DataFrame,
+    features: Sequence[str],
+    numbers: Mapping[str, Column],
+    edges: Mapping[str, Sequence[float]],
+) -> DataFrame:
+    """Label and entries, with each number replaced by the count of its edges that lie below it."""
+    values = {f"_value_{place}": value for place, value in enumerate(numbers.values())}
+    bins = [f"_bin_{place}" for place in range(len(values))]
+    splits = [[-inf, *(nextafter(edge, inf) for edge in edges[name]), inf] for name in numbers]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=bins)
+    binned = bucketizer.transform(labelled.withColumns(values)) if values else labelled
+    entries = with_entries(binned, features, dict(zip(numbers, map(F.col, bins))))
+    return entries.select(LABEL, "_entries")
 
 
 def tree_nodes(
-    spark: SparkSession, ensemble: GBTClassificationModel, features: Sequence[str]
+    spark: SparkSession,
+    ensemble: GBTClassificationModel,
+    features: Sequence[str],
+    edges: Mapping[str, Sequence[float]],
 ) -> tuple[Node, ...]:
-    """The nodes of an MLlib ensemble, read from its saved node table.
+    """The nodes of an MLlib ensemble over bin numbers, read from its saved node table.
 
     MLlib goes left at or below a threshold, and its margin is twice the weighted sum of leaves.
     """
@@ -89,6 +103,7 @@ def tree_nodes(
             nodes.append(Node(tree_no, node.id, leaf_value=leaf_value))
         else:
             feature = features[node.split.featureIndex]
-            limit = nextafter(node.split.leftCategoriesOrThreshold[0], inf)
+            last_left_bin = int(node.split.leftCategoriesOrThreshold[0])
+            limit = nextafter(edges.get(feature, _INDICATOR_EDGES)[last_left_bin], inf)
             nodes.append(Node(tree_no, node.id, feature, limit, node.leftChild, node.rightChild))
     return tuple(sorted(nodes))

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.seeding import seed_centres, summarise_points
+from riskloom.functions.names import column
+from riskloom.models.seeding import seed_centres
 from riskloom.operators.matrix import DistributedMatrix
 from riskloom.sources.tables import from_records
 
@@ -22,25 +23,28 @@ MAX_ITERATIONS = 300
 SEED = 42
 # Iteration stops once the squared moves of all centres add up to no more than this.
 TOLERANCE = 1e-4
+# A settled start goes on if moving one point to another cluster saves this share of its cost.
+LEAST_SAVING = 1e-3
 
 
 @dataclass(frozen=True)
 class Centres:
-    """Cluster centres over ``CLUSTER_FEATURES``, numbered by their position from 0."""
+    """Cluster centres over the features named by ``axes``, numbered by their position from 0."""
 
     points: tuple[tuple[float, ...], ...]
+    axes: tuple[str, ...] = CLUSTER_FEATURES
 
     @classmethod
-    def of(cls, points: Iterable[Iterable[float]]) -> Self:
-        return cls(tuple(tuple(map(float, point)) for point in points))
+    def of(cls, points: Iterable[Iterable[float]], axes: Iterable[str] = CLUSTER_FEATURES) -> Self:
+        return cls(tuple(tuple(map(float, point)) for point in points), tuple(axes))
 
     def renumbered(self, numbers: Iterable[int]) -> Self:
         """The centres with the given numbers, in that order."""
-        return self.of(self.points[number] for number in numbers)
+        return self.of([self.points[number] for number in numbers], self.axes)
 
     def least_engaged_first(self) -> Self:
         """Ordered by recency descending, then by frequency and value ascending."""
-        return self.of(sorted(self.points, key=lambda point: (-point[0], *point[1:])))
+        return self.of(sorted(self.points, key=lambda point: (-point[0], *point[1:])), self.axes)
 
     def assign(
         self, customers: DataFrame, name: str, features: Mapping[str, Column] | None = None
@@ -49,8 +53,8 @@ class Centres:
 
         Ties go to the lowest number. ``features`` defaults to the table's own columns.
         """
-        features = features or {axis: F.col(axis) for axis in CLUSTER_FEATURES}
-        axes = {f"_{axis}": features[axis] for axis in CLUSTER_FEATURES}
+        features = features or {axis: column(axis) for axis in self.axes}
+        axes = {f"_axis_{place}": features[axis] for place, axis in enumerate(self.axes)}
 
         def squared_distance(point: Sequence[float]) -> Column:
             gaps = [F.col(axis) - coordinate for axis, coordinate in zip(axes, point)]
@@ -88,9 +92,9 @@ def refine_centres(
 
     Centres keep their numbers, and one without points stays where it is.
     """
-    with _points(customers) as points:
+    with _points(customers, start.axes) as points:
         (outcome,) = _lloyd(points, [np.array(start.points)], max_iterations)
-    return Centres.of(outcome.centres), outcome.iterations
+    return Centres.of(outcome.centres, start.axes), outcome.iterations
 
 
 def fit_centres(
@@ -99,27 +103,22 @@ def fit_centres(
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = SEED,
+    axes: Sequence[str] = CLUSTER_FEATURES,
 ) -> dict[int, Centres]:
     """For each k, the centres of the start with the least cost, least engaged first.
 
     A k above the number of distinct points gets one centre per point. The starts depend only on
     the seed and the points, not on row order or partitioning.
     """
-    with _points(customers) as points:
-        cells = summarise_points(customers.select(*CLUSTER_FEATURES), max(ks))
-        sizes = {k: min(k, len(cells.weights)) for k in ks}
-        seeds = [
-            centres
-            for size in sorted(set(sizes.values()) - {0})
-            for centres in seed_centres(cells, size, starts, seed)
-        ]
-        outcomes = _lloyd(points, seeds, max_iterations)
-        best = {0: Centres(())}
-        for outcome in sorted(outcomes, key=lambda outcome: outcome.last_clusters.costs.sum()):
-            if len(outcome.centres) not in best:
-                centres = _without_empty_clusters(customers, points, outcome, max_iterations)
-                best[len(centres)] = Centres.of(centres).least_engaged_first()
-    return {k: best[size] for k, size in sizes.items()}
+    with _points(customers, axes) as points:
+        seeds = seed_centres(points, max(ks), starts, seed)
+        sizes = {k: min(k, seeds.shape[1]) for k in ks}
+        wanted = [drawn[:size] for size in sorted(set(sizes.values()) - {0}) for drawn in seeds]
+        outcomes = _settle(points, wanted, max_iterations)
+    best = {0: Centres.of((), axes)}
+    for outcome in sorted(outcomes, key=lambda outcome: outcome.last_clusters.costs.sum()):
+        best.setdefault(len(outcome.centres), Centres.of(outcome.centres, axes))
+    return {k: best[size].least_engaged_first() for k, size in sizes.items()}
 
 
 def cost_by_k(customers: DataFrame, ks: Sequence[int]) -> DataFrame:
@@ -147,8 +146,8 @@ def cost_by_k(customers: DataFrame, ks: Sequence[int]) -> DataFrame:
     return from_records(customers.sparkSession, segments, schema)
 
 
-def _points(customers: DataFrame) -> DistributedMatrix:
-    return DistributedMatrix(customers, [F.col(name) for name in CLUSTER_FEATURES])
+def _points(customers: DataFrame, axes: Sequence[str] = CLUSTER_FEATURES) -> DistributedMatrix:
+    return DistributedMatrix(customers, list(map(column, axes)))
 
 
 def _measure(points: DistributedMatrix, centre_sets: list[np.ndarray]) -> list[_Clusters]:
@@ -185,17 +184,43 @@ def _lloyd(
     return [outcomes[start] for start in range(len(starts))]
 
 
-def _without_empty_clusters(
-    customers: DataFrame, points: DistributedMatrix, outcome: _Outcome, max_iterations: int
-) -> np.ndarray:
-    """Move each centre that has no points to the worst-served point, and iterate again."""
-    for _ in outcome.centres:
-        if outcome.last_clusters.sizes.all():
-            break
-        assigned = Centres.of(outcome.centres).assign(customers, "cluster_no")
-        worst_served = F.max(F.array("squared_distance", *CLUSTER_FEATURES))
-        _, *furthest = assigned.agg(worst_served).first()[0]
-        centres = outcome.centres.copy()
-        centres[outcome.last_clusters.sizes.argmin()] = furthest
-        (outcome,) = _lloyd(points, [centres], max_iterations)
-    return outcome.centres
+def _settle(
+    points: DistributedMatrix, starts: Sequence[np.ndarray], max_iterations: int
+) -> list[_Outcome]:
+    """Run Lloyd's algorithm, and go on wherever moving a single point is worth it.
+
+    Such moves (Hartigan's) fill empty clusters, and lead out of poor optima among few points.
+    """
+    settled = []
+    while starts:
+        outcomes, starts = _lloyd(points, starts, max_iterations), []
+        max_iterations -= max(outcome.iterations for outcome in outcomes)
+        for outcome, (change, source, target, *point) in zip(outcomes, _moves(points, outcomes)):
+            sizes, costs, _ = outcome.last_clusters
+            if not max_iterations or change >= -LEAST_SAVING * costs.sum() * sizes.all():
+                settled.append(outcome)
+                continue
+            centres, source, target = outcome.centres.copy(), int(source), int(target)
+            centres[source] += (centres[source] - point) / (sizes[source] - 1)
+            centres[target] += (point - centres[target]) / (sizes[target] + 1)
+            starts.append(centres)
+    return settled
+
+
+def _moves(points: DistributedMatrix, outcomes: Sequence[_Outcome]) -> np.ndarray:
+    """For each outcome, the best move of one point: the change in cost, from, to and the point."""
+    clusterings = [(outcome.centres, outcome.last_clusters.sizes) for outcome in outcomes]
+
+    def best_moves(block: np.ndarray) -> np.ndarray:
+        moves, rows = np.full((len(clusterings), 3 + block.shape[1]), np.inf), np.arange(len(block))
+        for move, (centres, sizes) in zip(moves, clusterings if len(block) else ()):
+            distances = np.array([np.square(block - centre).sum(axis=1) for centre in centres])
+            own = distances.argmin(axis=0)
+            saved = distances[own, rows] * ((sizes > 1) * sizes / np.maximum(sizes - 1, 1))[own]
+            changes = distances * (sizes / (sizes + 1))[:, None] - saved
+            changes[own, rows] = np.inf
+            target, row = np.unravel_index(changes.argmin(), changes.shape)
+            move[:] = changes[target, row], own[row], target, *block[row]
+        return moves
+
+    return points.least_of_blocks(best_moves)

@@ -1,10 +1,13 @@
-"""L2 logistic regression by Newton's method, for many settings at once.
+"""L2 logistic regression for many settings at once, on any number of features.
 
 The objective is C times the summed log loss plus half the squared weights. MLlib cannot penalise
-the intercept, and it scans the data dozens of times for each setting. Here tasks sum the gradients
-and Hessians of all settings in one pass, so a whole grid search takes about ten scans.
+the intercept, and it scans the data a hundred times or more for each setting. Here one pass serves
+all settings, and category columns stay sparse. Besides the gradient, a pass sums the Hessian of the
+few weightiest features and only the diagonal for the rest, so its result is linear in the features.
+L-BFGS makes up for what that leaves out. With nothing left out, this is Newton's method.
 """
 
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,8 +16,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.errors import UnfitDataError
-from riskloom.features.columns import feature_names, select_features
+from riskloom.errors import OneClassError, UnfitDataError
+from riskloom.features.columns import (
+    category_columns,
+    feature_columns,
+    feature_names,
+    with_indicator_values,
+)
 from riskloom.models.model import LOGISTIC, RiskModel
 from riskloom.operators.matrix import DistributedMatrix
 from riskloom.schemas import LABEL
@@ -24,8 +32,9 @@ MAX_ITERATIONS = 1_000
 # A fit stops when a further step would gain less than this share of the objective.
 TOLERANCE = 1e-12
 
-# Settings share a pass as long as their Hessians together hold at most this many numbers.
-_MAX_NUMBERS_PER_PASS = 1_000_000
+# These two decide only how many passes a fit needs.
+_COUPLED_FEATURES = 64
+_REMEMBERED_STEPS = 20
 _NO_FOLD = -1
 
 
@@ -51,7 +60,8 @@ class _Sums(NamedTuple):
     positives: float
     loss: float
     gradient: np.ndarray
-    hessian: np.ndarray
+    diagonal: np.ndarray
+    coupled_hessian: np.ndarray
 
 
 def fit_logistic(
@@ -63,14 +73,24 @@ def fit_logistic(
     """One fit per setting, on the features as given and without class weights."""
     uses_folds = any(setting.held_out_fold is not None for setting in settings)
     fold = F.col("fold_no") if uses_folds else F.lit(0)
-    columns = [*select_features(labelled, features), F.lit(1.0), F.col(LABEL), fold]
-    searches = [_NewtonSearch(setting, features) for setting in settings]
-    per_pass = max(1, _MAX_NUMBERS_PER_PASS // (len(features) + 1) ** 2)
-
-    with DistributedMatrix(labelled, columns) as rows:
+    numbers, places = feature_columns(labelled), dict(enumerate(features))
+    dense = [place for place, name in places.items() if name in numbers]
+    sparse = {name: place for place, name in places.items() if name not in numbers}
+    indexed = with_indicator_values(labelled, "_active", sparse, "int")
+    # An indicator that is no feature gets the place after the intercept's, whose weight is 0.
+    categories = range(len(category_columns(labelled)))
+    active = [F.nvl(F.get("_active", slot), F.lit(len(features) + 1)) for slot in categories]
+    values = [numbers[places[place]] for place in dense]
+    columns = [F.col(LABEL), fold, *values, F.lit(1.0), *active]
+
+    searches = [_Search(setting, features) for setting in settings]
+    coupled = np.arange(len(features) + 1)[-_COUPLED_FEATURES:]
+    with DistributedMatrix(indexed, columns) as rows:
         while pending := [s for s in searches if not s.is_done and s.iterations < max_iterations]:
-            for search, sums in zip(pending, _sum_rows(rows, pending[:per_pass])):
-                search.advance(sums)
+            totals = _sum_rows(rows, np.array([*dense, len(features)]), coupled, pending)
+            for search, sums in zip(pending, totals):
+                search.advance(sums, coupled)
+            coupled = np.sort(np.argsort(totals[0].diagonal)[-_COUPLED_FEATURES:])
     return [search.result(max_iterations) for search in searches]
 
 
@@ -79,7 +99,7 @@ def coefficient_table(labelled: DataFrame, c_value: float = 1.0) -> DataFrame:
     settings = [LogisticSettings(c_value, penalize) for penalize in (False, True)]
     try:
         fits = fit_logistic(labelled, feature_names(labelled), settings)
-    except UnfitDataError:
+    except OneClassError:
         fits = []
     terms = (
         {
@@ -97,7 +117,7 @@ def coefficient_table(labelled: DataFrame, c_value: float = 1.0) -> DataFrame:
     return from_records(labelled.sparkSession, terms, schema)
 
 
-class _NewtonSearch:
+class _Search:
     """The state of one fit. The last coefficient is the intercept."""
 
     def __init__(self, settings: LogisticSettings, features: Sequence[str]):
@@ -110,6 +130,9 @@ class _NewtonSearch:
         self.step = np.zeros_like(self.best)
         self.expected_gain = np.inf
         self.iterations = 0
+        self.gradient: np.ndarray | None = None
+        uncoupled = max(len(self.best) - _COUPLED_FEATURES, 0)
+        self.history = deque(maxlen=min(uncoupled, _REMEMBERED_STEPS))
 
     @property
     def trial(self) -> np.ndarray:
@@ -119,21 +142,37 @@ class _NewtonSearch:
     def is_done(self) -> bool:
         return self.expected_gain < TOLERANCE * self.objective
 
-    def advance(self, sums: _Sums) -> None:
+    def advance(self, sums: _Sums, coupled: np.ndarray) -> None:
         """Accept the trial and plan the next step, or halve a step that made things worse."""
         if sums.positives in (0, sums.rows):
-            raise UnfitDataError("A logistic model needs customers of both classes.")
+            raise OneClassError("A logistic model needs customers of both classes.")
         self.iterations += 1
         trial, c_value = self.trial, self.settings.c_value
         objective = c_value * sums.loss + self.penalty @ np.square(trial) / 2
         if not objective < self.objective:
             self.step, self.expected_gain = self.step / 2, self.expected_gain / 2
             return
-        gradient = (c_value * sums.gradient + self.penalty * trial)[self.used]
-        hessian = (c_value * sums.hessian + np.diag(self.penalty))[np.ix_(self.used, self.used)]
-        self.best, self.objective = trial, objective
-        self.step[self.used] = -np.linalg.solve(hessian, gradient)
-        self.expected_gain = -gradient @ self.step[self.used] / 2
+        gradient = (c_value * sums.gradient + self.penalty * trial) * self.used
+        if self.gradient is not None and (change := gradient - self.gradient) @ self.step > 0:
+            self.history.append((self.step, change))
+        self.best, self.objective, self.gradient = trial, objective, gradient
+        self.step = -self._over_hessian(gradient, sums, coupled)
+        self.expected_gain = -gradient @ self.step / 2
+
+    def _over_hessian(self, vector: np.ndarray, sums: _Sums, coupled: np.ndarray) -> np.ndarray:
+        """The two loops of L-BFGS, around a solve with the known part of the Hessian."""
+        shares = []
+        for step, change in reversed(self.history):
+            shares.append(step @ vector / (step @ change))
+            vector = vector - shares[-1] * change
+        c_value, is_used = self.settings.c_value, self.used[coupled]
+        solved = vector / (c_value * sums.diagonal + self.penalty)
+        hessian = c_value * sums.coupled_hessian + np.diag(self.penalty[coupled])
+        known = hessian[np.ix_(is_used, is_used)]
+        solved[coupled[is_used]] = np.linalg.solve(known, vector[coupled[is_used]])
+        for step, change in self.history:
+            solved += (shares.pop() - change @ solved / (step @ change)) * step
+        return solved
 
     def result(self, max_iterations: int) -> LogisticFit:
         *weights, intercept = self.best[self.used].tolist()
@@ -147,31 +186,48 @@ class _NewtonSearch:
         return LogisticFit(model, float(self.objective))
 
 
-def _sum_rows(rows: DistributedMatrix, searches: Sequence[_NewtonSearch]) -> list[_Sums]:
-    """One pass that evaluates every search at its trial coefficients."""
+def _sum_rows(
+    rows: DistributedMatrix, dense: np.ndarray, coupled: np.ndarray, searches: Sequence[_Search]
+) -> list[_Sums]:
+    """One pass that evaluates every search at its trial coefficients.
+
+    A row holds the label, the fold, the values at the ``dense`` places, and the places that are 1.
+    """
     trials = np.array([search.trial for search in searches])
     folds = [search.settings.held_out_fold for search in searches]
-    held_out = [_NO_FOLD if fold is None else fold for fold in folds]
+    held_out, width = [_NO_FOLD if fold is None else fold for fold in folds], trials.shape[1]
+
+    def unpack(block: np.ndarray) -> tuple[np.ndarray, ...]:
+        values, ones = block[:, 2 : 2 + len(dense)], block[:, 2 + len(dense) :].T.astype(np.intp)
+        of_coupled = np.zeros((len(block), len(coupled)))
+        of_coupled[:, np.isin(coupled, dense)] = values[:, np.isin(dense, coupled)]
+        return block[:, 0], values, ones, of_coupled + (ones[..., None] == coupled).sum(axis=0)
+
+    def by_feature(weights: np.ndarray, values: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        totals = sum((np.bincount(one, weights, width + 1) for one in ones), np.zeros(width + 1))
+        totals[dense] = weights @ values
+        return totals[:width]
 
     def block_sums(block: np.ndarray) -> np.ndarray:
-        kept = {fold: block[block[:, -1] != fold] for fold in set(held_out)}
+        kept = {fold: unpack(block[block[:, 1] != fold]) for fold in set(held_out)}
         sums = []
         for coefficients, fold in zip(trials, held_out):
-            inputs, labels = kept[fold][:, :-2], kept[fold][:, -2]
-            margins = inputs @ coefficients
+            labels, values, ones, of_coupled = kept[fold]
+            margins = values @ coefficients[dense] + np.append(coefficients, 0)[ones].sum(axis=0)
             tail = np.exp(-np.abs(margins))
             probabilities = np.where(margins > 0, 1, tail) / (1 + tail)
             loss = np.sum(np.log1p(tail) + ((margins > 0) - labels) * margins)
-            gradient = (probabilities - labels) @ inputs
-            weighted = inputs * (np.sqrt(tail) / (1 + tail))[:, None]
+            gradient = by_feature(probabilities - labels, values, ones)
+            spread = np.sqrt(tail) / (1 + tail)
+            diagonal = by_feature(np.square(spread), np.square(values), ones)
+            weighted = of_coupled * spread[:, None]
             hessian = weighted.T @ weighted
-            sums.append(np.r_[len(labels), labels.sum(), loss, gradient, hessian.ravel()])
+            sums.append(np.r_[len(labels), labels.sum(), loss, gradient, diagonal, hessian.ravel()])
         return np.array(sums)
 
-    totals, width = rows.sum_blocks(block_sums), trials.shape[1]
+    totals = rows.sum_blocks(block_sums)
     if not np.isfinite(totals).all():
         raise UnfitDataError("A logistic model needs finite features and labels, without nulls.")
-    return [
-        _Sums(*sums[:3], sums[3 : 3 + width], sums[3 + width :].reshape(width, width))
-        for sums in totals
-    ]
+    counts, gradients, diagonals, hessians = np.split(totals, [3, 3 + width, 3 + 2 * width], axis=1)
+    parts = zip(counts, gradients, diagonals, hessians.reshape(-1, len(coupled), len(coupled)))
+    return [_Sums(*count, *others) for count, *others in parts]

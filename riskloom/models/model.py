@@ -9,7 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.features.columns import feature_columns
+from riskloom.features.columns import (
+    category_columns,
+    feature_columns,
+    indicator,
+    with_indicator_values,
+)
 from riskloom.features.preprocessor import Preprocessor
 from riskloom.models.kmeans import Centres
 
@@ -58,19 +63,34 @@ def with_probabilities(
 ) -> DataFrame:
     """Add each model's probability under the given column name, without a shuffle or Python.
 
-    ``features`` holds the inputs by name and defaults to the table's own feature columns. An input
-    that is not among them, or is null, counts as 0.
+    ``features`` holds the numeric inputs by name and defaults to the table's own. Indicators come
+    from the table's category columns: only those that a tree splits on are built, and the weights
+    of the others are looked up. An input that is in neither, or is null, counts as 0.
     """
-    available = feature_columns(table) if features is None else features
-    needed = dict.fromkeys(name for model in models.values() for name in model.feature_names)
-    slots = {name: f"_input_{place}" for place, name in enumerate(needed)}
-    zero = F.lit(0.0)
-    inputs = {slot: F.coalesce(available.get(name, zero), zero) for name, slot in slots.items()}
-    probabilities = {
-        name: F.expr(f"1 / (1 + exp(-({_margin_sql(model, slots)})))")
-        for name, model in models.items()
+    numbers = feature_columns(table) if features is None else features
+    categories = category_columns(table)
+    split_on = {node.feature for model in models.values() for node in model.nodes}
+    named = dict.fromkeys(name for model in models.values() for name in model.feature_names)
+    built = [name for name in named if name in numbers or name in split_on]
+    slots = {name: f"_input_{place}" for place, name in enumerate(built)}
+    inputs = {
+        slot: F.nvl(numbers[name], F.lit(0.0)) if name in numbers else indicator(categories, name)
+        for name, slot in slots.items()
     }
-    return table.withColumns(inputs).withColumns(probabilities).drop(*inputs)
+    margins = {name: _margin_sql(model, slots) for name, model in models.items()}
+
+    weights = defaultdict(lambda: [0.0] * len(models))
+    for place, model in enumerate(models.values()):
+        for name, weight in zip(model.feature_names, model.weights):
+            if categories and name not in slots:
+                weights[name][place] = weight
+    if weights:
+        table = with_indicator_values(table, "_weights", weights, "array<double>")
+        for place, name in enumerate(models):
+            margins[name] += f" + aggregate(_weights, 0D, (total, each) -> total + each[{place}])"
+
+    probabilities = {name: F.expr(f"1 / (1 + exp(-({one})))") for name, one in margins.items()}
+    return table.withColumns(inputs).withColumns(probabilities).drop("_weights", *inputs)
 
 
 def _number(value: float) -> str:
@@ -92,6 +112,7 @@ def _linear_sql(model: RiskModel, slots: Mapping[str, str]) -> str:
     terms = [
         f"{_number(weight / scale)} * {slots[name]}"
         for name, weight in zip(model.feature_names, model.weights)
+        if name in slots
     ]
     return f"{_number(scale)} * {_sum_sql([_number(model.intercept / scale), *terms])}"
 

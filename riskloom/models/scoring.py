@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.features.columns import feature_columns
-from riskloom.functions.numbers import all_present
+from riskloom.features.columns import feature_columns, is_complete, with_indicator_values
 from riskloom.models.model import RiskModel, with_probabilities
 from riskloom.models.requests import OK, REFUSALS, decode_requests, given_values
 from riskloom.operators.reshape import stack
@@ -16,6 +15,8 @@ from riskloom.schemas import CUSTOMER, LABEL
 THRESHOLD = 0.5
 ANSWER_COLUMNS = ("predicted_class", "high_risk_probability", "risk_status")
 
+_TERM = "struct<contribution: double, precedence: int, feature: string, feature_value: double>"
+
 
 def predicted_class(probability: str = "probability") -> Column:
     return (F.col(probability) > THRESHOLD).cast("int")
@@ -35,18 +36,10 @@ def _with_answer(scored: DataFrame, is_scored: Column) -> DataFrame:
     )
 
 
-def score_customers(
-    customers: DataFrame, model: RiskModel, features: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Add ``is_scored``, ``probability`` and the answer. A null feature leaves a row unscored.
-
-    ``features`` defaults to the table's own feature columns. To score the unscaled customer table,
-    pass those of a fitted preprocessor.
-    """
-    features = feature_columns(customers) if features is None else features
-    flagged = customers.withColumn("is_scored", all_present(features.values()))
-    scored = with_probabilities(flagged, {"probability": model}, features)
-    return _with_answer(scored, F.col("is_scored"))
+def score_customers(features: DataFrame, model: RiskModel) -> DataFrame:
+    """Add ``is_scored``, ``probability`` and the answer. A null feature leaves a row unscored."""
+    flagged = features.withColumn("is_scored", is_complete(features))
+    return _with_answer(with_probabilities(flagged, {"probability": model}), F.col("is_scored"))
 
 
 def score_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
@@ -88,19 +81,16 @@ def score_reasons(customers: DataFrame, model: RiskModel, reasons: int = 3) -> D
 
     A contribution is weight times value and must be above 0; ties go to the earlier feature.
     """
-    features = feature_columns(customers)
-    terms = []
+    numbers, terms, indicator_terms = feature_columns(customers), [], {}
     for place, (name, weight) in enumerate(zip(model.feature_names, model.weights)):
-        value = features.get(name, F.lit(0.0)).cast("double")
-        terms.append(
-            F.struct(
-                (value * weight).alias("contribution"),
-                F.lit(-place).alias("precedence"),
-                F.lit(name).alias("feature"),
-                value.alias("feature_value"),
-            )
-        )
-    largest = F.slice(F.sort_array(F.array(*terms), asc=False), 1, reasons)
+        if name in numbers:
+            value = numbers[name].cast("double")
+            terms.append(F.struct(value * weight, F.lit(-place), F.lit(name), value))
+        else:
+            indicator_terms[name] = (weight, -place, name, 1.0)
+    customers = with_indicator_values(customers, "_terms", indicator_terms, _TERM)
+    all_terms = F.concat(F.array(*[term.cast(_TERM) for term in terms]), "_terms")
+    largest = F.slice(F.sort_array(all_terms, asc=False), 1, reasons)
     return (
         with_probabilities(customers, {"probability": model})
         .where(F.col("probability") > THRESHOLD)

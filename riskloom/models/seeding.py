@@ -1,102 +1,68 @@
-"""Starting centres for k-means, chosen on a small summary of all points.
+"""Starting centres for k-means, drawn from all points by greedy k-means++.
 
-Spark merges the points into a bounded number of grid cells. Seeding by k-means++ and a first fit
-on those weighted cells leave only a few passes to make over the full table.
+A point's lot in a draw is a seeded hash of its coordinates, so the starts depend neither on the
+order nor on the partitioning of the rows. Each further centre takes two passes for all starts.
 """
 
-from typing import NamedTuple
-
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-MAX_CELLS = 20_000
+from riskloom.operators.matrix import DistributedMatrix
 
-_CELLS_PER_CLUSTER = 8
 _DRAWS_PER_CENTRE = 3
-# Fine enough that most starts settle within a few passes over the full table.
-_FIRST_CELL_WIDTH = 0.125
-_LEAST_CELL_WIDTH = 1e-15
-_MAX_CELL_ITERATIONS = 100
-
-
-class Cells(NamedTuple):
-    """The mean and the number of the points in each occupied grid cell."""
-
-    means: np.ndarray
-    weights: np.ndarray
-
-
-def summarise_points(points: DataFrame, clusters: int) -> Cells:
-    """At most ``MAX_CELLS`` cells: several per cluster, or else one per distinct point."""
-    width = _FIRST_CELL_WIDTH
-    while (cells := _grid(points, width)) is None:
-        width *= 2
-    wanted = _CELLS_PER_CLUSTER * clusters
-    if len(cells.weights) < wanted:
-        wanted = points.distinct().limit(wanted).count()
-    while len(cells.weights) < wanted and width > _LEAST_CELL_WIDTH:
-        width /= 4
-        if (finer := _grid(points, width)) is None:
+
+
+def seed_centres(points: DistributedMatrix, k: int, starts: int, seed: int) -> np.ndarray:
+    """For each start, k distinct points, or all if fewer. The first few serve a smaller k."""
+    generator = np.random.default_rng(seed)
+    chosen = np.empty((starts, 0, points.width))
+    for number in range(k):
+        salts = generator.integers(2**64, size=(starts, _DRAWS_PER_CENTRE), dtype=np.uint64)
+        drawn = _draw(points, chosen, salts)
+        if np.isinf(drawn[..., 0]).any():
             break
-        cells = finer
-    return cells
+        best = _costs(points, chosen, drawn[..., 1:]).argmin(axis=1) if number else 0
+        chosen = np.concatenate([chosen, drawn[np.arange(starts), best, 1:][:, None]], axis=1)
+    return chosen
 
 
-def _grid(points: DataFrame, width: float) -> Cells | None:
-    """The cells in grid order, or None if there are too many.
+def _draw(points: DistributedMatrix, chosen: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """For each start and salt, a point drawn with odds as its squared distance from the centres.
 
-    Cells widen away from 0, so far outliers get cells of their own without coarsening the bulk.
+    The point with the least exponential lot over its odds wins. It is returned after that figure.
     """
-    dimensions = len(points.columns)
-    cells = (
-        points.groupBy([F.floor(F.asinh(name) / width) for name in points.columns])
-        .agg(*map(F.avg, points.columns), F.count("*"))
-        .limit(MAX_CELLS + 1)
-        .toArrow()
-    )
-    if cells.num_rows > MAX_CELLS:
-        return None
-    columns = [values.to_numpy() for values in cells.columns]
-    order = np.lexsort(columns[:dimensions])
-    return Cells(np.column_stack(columns[dimensions:-1])[order], columns[-1][order])
-
-
-def seed_centres(cells: Cells, k: int, starts: int, seed: int) -> list[np.ndarray]:
-    """The centres of each start. Starts that end in the same partition of the cells count once."""
-    generator = np.random.default_rng([seed, k])
-    distinct = {}
-    for _ in range(starts):
-        centres = _settle(cells, _kmeans_plus_plus(cells, k, generator))
-        centres = centres[np.lexsort(centres.T)]
-        distinct[centres.tobytes()] = centres
-    return list(distinct.values())
-
-
-def _squared_distances(cells: Cells, centres: np.ndarray) -> np.ndarray:
-    """One row per centre, one column per cell."""
-    return sum(np.square(axis - centres[:, [no]]) for no, axis in enumerate(cells.means.T))
-
-
-def _kmeans_plus_plus(cells: Cells, k: int, generator: np.random.Generator) -> np.ndarray:
-    """Draw cells with odds that grow with their cost so far, keeping the best of a few draws."""
-    centres = generator.choice(cells.means, 1, p=cells.weights / cells.weights.sum())
-    costs = cells.weights * _squared_distances(cells, centres)[0]
-    while len(centres) < k:
-        drawn = generator.choice(cells.means, _DRAWS_PER_CENTRE, p=costs / costs.sum())
-        costs_with = np.minimum(costs, cells.weights * _squared_distances(cells, drawn))
-        best = costs_with.sum(axis=1).argmin()
-        centres, costs = np.vstack([centres, drawn[best]]), costs_with[best]
-    return centres
-
-
-def _settle(cells: Cells, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_CELL_ITERATIONS):
-        nearest = _squared_distances(cells, centres).argmin(axis=0)
-        shares = (nearest == np.arange(len(centres))[:, None]) * cells.weights
-        sizes = shares.sum(axis=1, keepdims=True)
-        moved = np.divide(shares @ cells.means, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+
+    def mix(bits: np.ndarray) -> np.ndarray:
+        # The constants of the SplitMix64 generator.
+        bits = (bits ^ bits >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (bits ^ bits >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        return bits ^ bits >> np.uint64(31)
+
+    def winners(block: np.ndarray) -> np.ndarray:
+        drawn = np.full((*salts.shape, 1 + block.shape[1]), np.inf)
+        hashes = np.zeros(len(block), np.uint64)
+        # Single precision keeps rounding noise in scaled features from changing a point's lots.
+        for axis in block.T.astype(np.float32) + np.float32(0):
+            hashes = mix(hashes + axis.view(np.uint32))
+        for start, centres in enumerate(chosen if len(block) else ()):
+            gaps = [np.square(block - centre).sum(axis=1) for centre in centres]
+            odds = np.min(gaps, axis=0) if gaps else np.ones(len(block))
+            lots = -np.log(((mix(hashes + salts[start][:, None]) >> np.uint64(12)) + 0.5) / 2**52)
+            figures = np.divide(lots, odds, out=np.full_like(lots, np.inf), where=odds > 0)
+            drawn[start] = np.column_stack([figures.min(axis=1), block[figures.argmin(axis=1)]])
+        return drawn
+
+    return points.least_of_blocks(winners)
+
+
+def _costs(points: DistributedMatrix, chosen: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """For each start and drawn point, the cost if that point joined the start's centres."""
+
+    def costs(block: np.ndarray) -> np.ndarray:
+        totals = []
+        for centres, candidates in zip(chosen, drawn):
+            gaps = np.array([np.square(block - one).sum(axis=1) for one in (*centres, *candidates)])
+            so_far = gaps[: len(centres)].min(axis=0)
+            totals.append(np.minimum(so_far, gaps[len(centres) :]).sum(axis=1))
+        return np.array(totals)
+
+    return points.sum_blocks(costs)

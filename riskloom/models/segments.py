@@ -57,13 +57,13 @@ class Segmentation:
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add ``cluster_no``: the nearest centre, or null for a customer with a null feature."""
-        features = self.scaling.features()
+        features = self.scaling.scaled()
         assigned = self.centres.assign(customers, "cluster_no", features)
         cluster_no = F.when(all_present(features.values()), F.col("cluster_no"))
         return assigned.withColumn("cluster_no", cluster_no)
 
     def profile(self, customers: DataFrame) -> DataFrame:
-        features = self.scaling.features()
+        features = self.scaling.scaled()
         complete = customers.where(all_present(features.values()))
         return rank_clusters(self.centres.assign(complete, "cluster_no", features))
 

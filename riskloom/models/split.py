@@ -14,6 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.names import column
 from riskloom.schemas import CUSTOMER, LABEL
 
 TEST_SHARE = 0.2
@@ -30,6 +31,7 @@ class StratifiedSplit:
 
     fold_starts: Mapping[int, tuple[str, ...]]
     seed: int
+    key: str
     train_rows: int
     test_rows: int
 
@@ -40,8 +42,9 @@ class StratifiedSplit:
         test_share: float = TEST_SHARE,
         folds: int = FOLDS,
         seed: int = SEED,
+        key: str = CUSTOMER,
     ) -> Self:
-        hashes = labelled.select(LABEL, _shuffle_key(seed).alias("hash")).withColumn(
+        hashes = labelled.select(LABEL, _shuffle_key(seed, key).alias("hash")).withColumn(
             "bucket", F.concat_ws(":", LABEL, F.left("hash", F.lit(_BUCKET_DIGITS)))
         )
         buckets: dict[int, list[tuple[str, int]]] = {}
@@ -63,7 +66,7 @@ class StratifiedSplit:
             for label, wanted in places.items()
         }
         test_rows = sum(held_out.values())
-        return cls(starts, seed, sum(sizes.values()) - test_rows, test_rows)
+        return cls(starts, seed, key, sum(sizes.values()) - test_rows, test_rows)
 
     def assign(self, labelled: DataFrame) -> DataFrame:
         """Add ``split_name``, which is train or test, and ``fold_no``, which is null for test."""
@@ -73,7 +76,7 @@ class StratifiedSplit:
                 is_past = (F.col(LABEL) == label) & (F.col("_hash") > start)
                 fold_no = F.when(is_past, fold).otherwise(fold_no)
         return (
-            labelled.withColumn("_hash", _shuffle_key(self.seed))
+            labelled.withColumn("_hash", _shuffle_key(self.seed, self.key))
             .withColumn("fold_no", fold_no)
             .withColumn("split_name", F.when(F.isnull("fold_no"), "test").otherwise("train"))
             .drop("_hash")
@@ -90,7 +93,7 @@ class StratifiedSplit:
         last_hash = F.lit("")
         for label, starts in self.fold_starts.items():
             last_hash = F.when(F.col(LABEL) == label, starts[0]).otherwise(last_hash)
-        return _shuffle_key(self.seed) <= last_hash
+        return _shuffle_key(self.seed, self.key) <= last_hash
 
 
 def held_out_sizes(class_sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
@@ -103,8 +106,8 @@ def held_out_sizes(class_sizes: Mapping[int, int], test_share: float) -> dict[in
     return {label: whole + (label in favoured) for label, (whole, _) in shares.items()}
 
 
-def _shuffle_key(seed: int) -> Column:
-    return F.md5(F.concat(F.lit(f"{seed}:"), CUSTOMER))
+def _shuffle_key(seed: int, key: str) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:"), column(key)))
 
 
 def _locate(rank: int, buckets: Sequence[tuple[str, int]]) -> tuple[str, int]:

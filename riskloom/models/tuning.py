@@ -1,8 +1,8 @@
 """Choosing the logistic model's settings by cross-validation."""
 
-import functools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.errors import UnfitDataError
 from riskloom.evaluation.metrics import roc_auc
 from riskloom.models.logistic import LogisticSettings, fit_logistic
-from riskloom.models.model import RiskModel
-from riskloom.models.scoring import predictions
+from riskloom.models.model import RiskModel, with_probabilities
 from riskloom.models.split import FOLDS
 from riskloom.schemas import LABEL
 
@@ -21,11 +20,10 @@ C_VALUES = (0.01, 0.1, 1.0, 10.0)
 
 @dataclass(frozen=True)
 class Candidate:
-    """One setting, its ROC-AUC on each fold, and its model refitted on all folds."""
+    """One setting and its ROC-AUC on each fold."""
 
     settings: LogisticSettings
     fold_aucs: tuple[float, ...]
-    model: RiskModel
 
     @property
     def mean_auc(self) -> float:
@@ -37,38 +35,39 @@ def cross_validate(
     features: Sequence[str],
     c_values: Sequence[float] = C_VALUES,
     folds: int = FOLDS,
-) -> list[Candidate]:
-    """Every C with a penalised and with a free intercept, by mean exact ROC-AUC, best first.
+) -> tuple[list[Candidate], RiskModel]:
+    """The candidates by mean exact ROC-AUC, best first, and the best one refitted on all folds.
 
-    Ties go to the smaller C and then to the penalised intercept. ``train`` has a ``fold_no``. The
-    refits share their passes with the fold fits, which is cheaper than refitting one afterwards.
+    Every C is tried with a penalised and with a free intercept. Ties go to the smaller C and then
+    to the penalised intercept. ``train`` has a ``fold_no``. All candidates are refitted in the
+    passes of the fold fits, which is cheaper than ten more passes for the best one alone.
     """
     train_rows = _check_folds(train, folds)
     grid = [LogisticSettings(c, penalize) for c in sorted(c_values) for penalize in (True, False)]
-    wanted = [replace(one, held_out_fold=fold) for fold in (*range(folds), None) for one in grid]
-    models = {one: fit.model for one, fit in zip(wanted, fit_logistic(train, features, wanted))}
+    by_fold = [replace(one, held_out_fold=fold) for fold in range(folds) for one in grid]
+    fits = dict(zip(by_fold + grid, fit_logistic(train, features, by_fold + grid)))
 
-    def predict_fold(fold: int) -> DataFrame:
-        fitted = {str(no): models[replace(one, held_out_fold=fold)] for no, one in enumerate(grid)}
-        return predictions(train.where(F.col("fold_no") == fold), fitted, keep=[LABEL, "fold_no"])
-
-    held_out = functools.reduce(DataFrame.union, map(predict_fold, range(folds)))
-    by = ["model", "fold_no"]
+    models = {f"_probability_{place}": fits[one].model for place, one in enumerate(by_fold)}
+    of_own_fold = F.slice(F.array(*models), F.col("fold_no") * len(grid) + 1, len(grid))
+    held_out = with_probabilities(train, models).select(
+        LABEL, "fold_no", F.posexplode(of_own_fold).alias("candidate", "probability")
+    )
+    by = ["candidate", "fold_no"]
     scores = roc_auc(held_out, by, train_rows).select(*by, "roc_auc").collect()
-    aucs = {(int(no), fold): auc for no, fold, auc in scores}
+    aucs = {(number, fold): auc for number, fold, auc in scores}
     candidates = [
-        Candidate(one, tuple(aucs[no, fold] for fold in range(folds)), models[one])
-        for no, one in enumerate(grid)
+        Candidate(one, tuple(aucs[number, fold] for fold in range(folds)))
+        for number, one in enumerate(grid)
     ]
-    return sorted(candidates, key=lambda candidate: -candidate.mean_auc)
+    candidates.sort(key=lambda candidate: -candidate.mean_auc)
+    return candidates, fits[candidates[0].settings].model
 
 
 def _check_folds(train: DataFrame, folds: int) -> int:
     """Fail unless each fold has both classes, and return the number of rows."""
     counts = train.groupBy("fold_no", LABEL).count().collect()
     sizes = {(fold, label): size for fold, label, size in counts}
-    for fold in range(folds):
-        for label in (0, 1):
-            if (fold, label) not in sizes:
-                raise UnfitDataError(f"Fold {fold} has no customer of class {label}.")
+    for fold, label in product(range(folds), (0, 1)):
+        if (fold, label) not in sizes:
+            raise UnfitDataError(f"Fold {fold} has no customer of class {label}.")
     return sum(sizes.values())

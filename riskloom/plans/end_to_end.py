@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import RiskloomError
-from riskloom.features.columns import feature_columns
 from riskloom.features.preprocessor import Preprocessor
 from riskloom.features.rfm import DEFAULT_SNAPSHOT
 from riskloom.functions.times import epoch_micros
 from riskloom.models.scoring import ANSWER_COLUMNS, score_customers
+from riskloom.models.segments import PROFILE_MEASURES
 from riskloom.plans.features import build_features
 from riskloom.plans.labels import label_features, load_centres
 from riskloom.plans.training import TrainingSettings, train_models
-from riskloom.schemas import CUSTOMER, LABEL
+from riskloom.schemas import LABEL
 from riskloom.sources.documents import load_document, save_document
 from riskloom.sources.files import child
 from riskloom.sources.registry import ModelRegistry
-from riskloom.sources.tables import read_table, replace_table
+from riskloom.sources.tables import fingerprint, read_table, replace_table
 from riskloom.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,9 @@ class ScoringRun:
     """One named run over a transaction table.
 
     Each stage writes to its own subfolder of ``output`` and reads only what earlier stages wrote,
-    so each can also be called alone. Using a name again resumes that run. A new name runs all
-    stages again, which replaces the tables and adds model versions.
+    so each can also be called alone. Using a name again resumes that run, provided that its input
+    files are unchanged. A new name runs all stages again, which replaces the tables and adds model
+    versions. The settings' ``key`` says what is rated: customers, or for example accounts.
     """
 
     spark: SparkSession
@@ -49,6 +50,7 @@ class ScoringRun:
         """
         inputs = {
             "source": str(self.source),
+            "files": fingerprint(read_table(self.spark, self.source)),
             "snapshot": epoch_micros(self.snapshot),
             "settings": repr(self.settings),
         }
@@ -64,12 +66,13 @@ class ScoringRun:
         return self._read("scoring", "scores")
 
     def build_features(self) -> None:
-        build_features(self.spark, self.source, self._path("features"), self.snapshot)
+        output = self._path("features")
+        build_features(self.spark, self.source, output, self.snapshot, self.settings.key)
 
     def label(self) -> None:
         features = self._read("features", "features")
         customers = self._read("features", "customers")
-        label_features(features, customers, self._path("labels"))
+        label_features(features, customers, self._path("labels"), key=self.settings.key)
 
     def train(self) -> None:
         train_models(
@@ -86,9 +89,9 @@ class ScoringRun:
         """Score the labelled customers with the latest version, and list the others unscored."""
         registry = ModelRegistry(self.spark, self._path("training", "registry"))
         model, labelled = registry.load(self.settings.model_name), self._read("labels", "labelled")
-        with_split = self.settings.split(labelled).assign(labelled)
-        scored = score_customers(with_split, model, feature_columns(labelled)).select(
-            CUSTOMER,
+        with_split = self.settings.split(labelled).assign(labelled).drop("fold_no")
+        scored = score_customers(with_split, model).select(
+            self.settings.key,
             "is_scored",
             F.lit(model.version).alias("model_version"),
             LABEL,
@@ -96,10 +99,19 @@ class ScoringRun:
             *ANSWER_COLUMNS,
         )
         set_aside = self._read("labels", "quarantine")
-        unscored = set_aside.select(CUSTOMER, F.lit(False).alias("is_scored"))
+        unscored = set_aside.select(self.settings.key, F.lit(False).alias("is_scored"))
         scores = scored.unionByName(unscored, allowMissingColumns=True)
         replace_table(scores, self._path("scoring", "scores"))
 
+    def described_scores(self) -> DataFrame:
+        """The scores of a finished run, with each key's unscaled measures and segment."""
+        key = self.settings.key
+        measures = self._read("features", "customers").select(key, *PROFILE_MEASURES)
+        segments = self._read("labels", "segments").select(key, "segment")
+        joined = measures.join(self._read("scoring", "scores"), key).join(segments, key, "left")
+        labels = "is_scored", "segment", LABEL, "split_name", "model_version"
+        return joined.select(*measures.columns, *labels, *ANSWER_COLUMNS)
+
     def _path(self, *names: str) -> str:
         return child(self.output, *names)
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.preprocessor import Preprocessor
-from riskloom.features.rfm import DEFAULT_SNAPSHOT, RFM_INPUTS, customer_rfm
-from riskloom.functions.times import instant_of
+from riskloom.features.rfm import DEFAULT_SNAPSHOT, customer_rfm, rfm_inputs
+from riskloom.functions.times import instant_of, parse_iso_time
 from riskloom.plans.ingest import HeaderNames, ingest_folder
-from riskloom.schemas import TIME
+from riskloom.schemas import CUSTOMER, TIME
 from riskloom.session import run_together
 from riskloom.sources.documents import save_report
 from riskloom.sources.feature_csv import read_feature_csv, write_feature_csv
@@ -30,34 +30,45 @@ class FeatureOutput(NamedTuple):
 
 
 def fit_preprocessing(
-    transactions: DataFrame, output: str, snapshot: datetime = DEFAULT_SNAPSHOT
+    transactions: DataFrame, output: str, snapshot: datetime = DEFAULT_SNAPSHOT, key: str = CUSTOMER
 ) -> tuple[DataFrame, Preprocessor]:
     """Write the unscaled customer table, then fit and save the preprocessing on it."""
-    customers = replace_table(customer_rfm(transactions, snapshot), child(output, "customers"))
+    customers = replace_table(customer_rfm(transactions, snapshot, key), child(output, "customers"))
     preprocessor = Preprocessor.fit(customers)
     preprocessor.save(transactions.sparkSession, child(output, "preprocessor"))
     return customers, preprocessor
 
 
 def build_features(
-    spark: SparkSession, source: str, output: str, snapshot: datetime = DEFAULT_SNAPSHOT
+    spark: SparkSession,
+    source: str,
+    output: str,
+    snapshot: datetime = DEFAULT_SNAPSHOT,
+    key: str = CUSTOMER,
+    iso_times: bool = False,
 ) -> FeatureOutput:
-    """Run the job on a Parquet transaction table, replacing earlier output."""
-    transactions = read_table(spark, source, RFM_INPUTS)
+    """Run the job on a Parquet transaction table, replacing earlier output.
+
+    ``key`` is the column to roll up by. With ``iso_times``, text times may have any ISO spelling.
+    """
+    transactions = read_table(spark, source, rfm_inputs(key))
+    is_loose = iso_times and dict(transactions.dtypes)[TIME] == "string"
+    instant = parse_iso_time(F.col(TIME)) if is_loose else instant_of(transactions)
     input_counts = transactions.agg(
         F.count("*").alias("input_rows"),
-        (F.count(TIME) - F.count(instant_of(transactions))).alias("malformed_times"),
+        (F.count(TIME) - F.count(instant)).alias("malformed_times"),
     )
+    timed = transactions.withColumn(TIME, instant)
     (customers, preprocessor), counts = run_together(
-        spark, lambda: fit_preprocessing(transactions, output, snapshot), input_counts.first
+        spark, lambda: fit_preprocessing(timed, output, snapshot, key), input_counts.first
     )
-    features = replace_table(preprocessor.transform(customers), child(output, "features"))
+    features = replace_table(preprocessor.transform(customers, key), child(output, "features"))
     report = save_report(
         spark,
         output,
         **counts.asDict(),
         customers=customers.count(),
-        features=len(preprocessor.feature_names),
+        features=preprocessor.feature_count(),
     )
     return FeatureOutput(features, customers, preprocessor, report)
 
@@ -68,9 +79,10 @@ def build_feature_file(
     output: str,
     snapshot: datetime = DEFAULT_SNAPSHOT,
     header_names: HeaderNames = None,
+    iso_times: bool = False,
 ) -> DataFrame:
     """Run the job from CSV exports to the CSV table ``features_csv``, and read that back."""
-    transactions = ingest_folder(spark, source, output, header_names)
+    transactions = ingest_folder(spark, source, output, header_names, iso_times)
     customers, preprocessor = fit_preprocessing(transactions, output, snapshot)
     path = child(output, "features_csv")
     write_feature_csv(preprocessor.transform(customers), path)

@@ -1,18 +1,20 @@
 """Keeping the stored transactions, and tables derived from them, current as deliveries arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Reversible
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.rfm import DEFAULT_SNAPSHOT, customer_rfm
+from riskloom.features.rfm import DEFAULT_SNAPSHOT, RFM_INPUTS, customer_rfm
 from riskloom.operators.lookup import lookup_keys
 from riskloom.schemas import CUSTOMER, TRANSACTION, TRANSACTIONS
 from riskloom.session import run_together
 from riskloom.sources.files import child
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import KeyedTable, Table
+from riskloom.sources.versions import Kind
 
 
 def newest_rows(feed: DataFrame) -> DataFrame:
@@ -27,18 +29,23 @@ def merged_transactions(history: DataFrame, feed: DataFrame) -> DataFrame:
     return history.join(newest, TRANSACTION, "left_anti").unionByName(newest)
 
 
+def _by_transaction(spark: SparkSession, path: str, sought_by: str) -> KeyedTable:
+    return KeyedTable(spark, path, [TRANSACTION], sought_by=sought_by, sole_writer=True)
+
+
 class TransactionStore:
     """The stored transaction table, with feed rows merged into it by transaction id.
 
     The row with the highest ``feed_offset`` replaces all rows with its id. The result therefore
     does not depend on how the feed is cut into deliveries, on their order, or on repeats. A merge
-    writes only the changed rows, and all of them or none.
+    reads only the buckets of the delivered ids, and writes only the changed rows, all or none.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self._rows = KeyedTable(spark, child(output, "transactions"), [TRANSACTION])
-        self._quarantine = Table(spark, child(output, "quarantine"))
+        self._rows = _by_transaction(spark, child(output, "transactions"), sought_by=TRANSACTION)
+        self._quarantine = Table(spark, child(output, "quarantine"), sole_writer=True)
+        self._replaced = Table(spark, child(output, "replaced"), sole_writer=True)
 
     def create(self, history: DataFrame) -> None:
         """Start from the history, unless the table is already there."""
@@ -49,22 +56,21 @@ class TransactionStore:
         """All rows. ``change_kind`` is kept, updated (the id was in the history) or inserted."""
         return self._rows.read()
 
-    def customers(self, wanted: DataFrame, snapshot: datetime) -> DataFrame:
-        """The unscaled customer table for some customer ids."""
-        return customer_rfm(self._rows.read(wanted), snapshot, self._rows.stored_rows())
-
-    def deliveries(self) -> list[str]:
+    def deliveries(self) -> Reversible[str]:
         """The names of the merged deliveries, oldest first."""
-        return list(self._rows.tagged())
+        return self._rows.tagged().keys()
 
     def merge(self, feed: DataFrame, delivery: str) -> None:
         """Merge a named delivery once. Rows without a transaction id go to the quarantine."""
-        if delivery in self.deliveries():
+        if self._rows.has(delivery):
             return
         self._quarantine.append(feed.where(F.isnull(TRANSACTION)), delivery)
         with lookup_keys(feed.select(TRANSACTION)) as ids:
+            met = self._rows.read(ids).select(TRANSACTION, CUSTOMER, "feed_offset", "change_kind")
+            path = self._replaced.write(met.distinct().write.format("parquet"), Kind.PART, delivery)
             stored = (
-                self._rows.read(matching=ids)
+                self.spark.read.schema(met.schema)
+                .parquet(path)
                 .groupBy(TRANSACTION)
                 .agg(
                     F.max("feed_offset").alias("stored_offset"),
@@ -80,18 +86,23 @@ class TransactionStore:
             )
             self._rows.upsert(changes, delivery)
 
+    def added_by(self, delivery: str) -> DataFrame:
+        """The rows that a merged delivery put in."""
+        return self._rows.upserted(self._rows.tagged()[delivery])
+
     def touched_customers(self, delivery: str) -> DataFrame:
-        """The customer of every row that a merged delivery added or replaced."""
-        version = self._rows.tagged()[delivery]
-        added = self._rows.upserted(version)
-        replaced = self._rows.read(added.select(TRANSACTION), before=version)
-        return added.select(CUSTOMER).union(replaced.select(CUSTOMER))
+        """The customer of every row that a merged delivery added, or met under one of its ids."""
+        path = self._replaced.tagged()[delivery].path
+        met = self.spark.read.schema(self._rows.schema).parquet(path)
+        return self.added_by(delivery).select(CUSTOMER).union(met.select(CUSTOMER))
 
 
 class CustomerView:
     """A stored table with one row per customer, kept in step with a transaction store.
 
-    It holds the unscaled customer table, or what ``derive`` makes of that row by row.
+    It holds the unscaled customer table, or what ``derive`` makes of that row by row. The columns
+    that the roll-up needs are stored a second time, as ``payments`` in buckets by customer, so that
+    a delivery reads only the buckets of the customers that it touches.
     """
 
     def __init__(
@@ -103,7 +114,8 @@ class CustomerView:
         derive: Callable[[DataFrame], DataFrame] = lambda customers: customers,
     ):
         self.store = TransactionStore(spark, output)
-        self._rows = KeyedTable(spark, child(output, name), [CUSTOMER])
+        self._payments = _by_transaction(spark, child(output, "payments"), sought_by=CUSTOMER)
+        self._rows = KeyedTable(spark, child(output, name), [CUSTOMER], sole_writer=True)
         self._snapshot = snapshot
         self._derive = derive
 
@@ -114,7 +126,12 @@ class CustomerView:
             if not self._rows.exists():
                 self._rows.create(self._derive(customer_rfm(history, self._snapshot)))
 
-        run_together(self.store.spark, lambda: self.store.create(history), create_customers)
+        run_together(
+            self.store.spark,
+            lambda: self.store.create(history),
+            lambda: self._payments.create(history.select(TRANSACTION, *RFM_INPUTS)),
+            create_customers,
+        )
 
     def read(self) -> DataFrame:
         return self._rows.read()
@@ -122,12 +139,15 @@ class CustomerView:
     def apply(self, feed: DataFrame, delivery: str) -> None:
         """Merge a delivery, then update, insert or delete only the customers that it touches.
 
-        Both tables record the deliveries that they hold. Whatever a stopped run merged but did not
+        All tables record the deliveries that they hold. Whatever a stopped run merged but did not
         carry over to the customers is caught up here.
         """
         self.store.merge(feed, delivery)
-        done = self._rows.tagged()
-        for pending in [name for name in self.store.deliveries() if name not in done]:
+        behind = takewhile(lambda name: not self._rows.has(name), reversed(self.store.deliveries()))
+        for pending in reversed(list(behind)):
+            added = self.store.added_by(pending)
+            self._payments.upsert(added.select(TRANSACTION, *RFM_INPUTS), pending)
             with lookup_keys(self.store.touched_customers(pending)) as touched:
-                changed = self._derive(self.store.customers(touched, self._snapshot))
-                self._rows.upsert(changed, pending, replacing=touched)
+                payments = self._payments.read(touched)
+                customers = customer_rfm(payments, self._snapshot, look_ahead=False)
+                self._rows.upsert(self._derive(customers), pending, replacing=touched)

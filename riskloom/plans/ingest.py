@@ -3,51 +3,89 @@
 Output folder: ``transactions`` holds the accepted lines, ``quarantine`` the rejected ones.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskloom.schemas import TRANSACTIONS
-from riskloom.session import cached
+from riskloom.functions.times import parse_iso_time
+from riskloom.schemas import TIME, TRANSACTION, TRANSACTIONS
+from riskloom.sources.documents import save_report
 from riskloom.sources.exports import ACCEPTED, REJECTIONS, parse_lines, read_csv_lines
-from riskloom.sources.files import child
+from riskloom.sources.files import FileSystem, child
 from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import replace_table
+from riskloom.sources.tables import Table, replace_table
+from riskloom.sources.versions import Kind
 
 HeaderNames = Mapping[str, str] | None
 
 
 def ingest_folder(
-    spark: SparkSession, source: str, output: str, header_names: HeaderNames = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    header_names: HeaderNames = None,
+    iso_times: bool = False,
 ) -> DataFrame:
     """Load a headed CSV file, or all files below a folder, replacing earlier output."""
-    return ingest_lines(read_csv_lines(spark, source), output, header_names)
+    return ingest_lines(read_csv_lines(spark, source), output, header_names, iso_times)
 
 
-def ingest_lines(lines: DataFrame, output: str, header_names: HeaderNames = None) -> DataFrame:
+def ingest_lines(
+    lines: DataFrame, output: str, header_names: HeaderNames = None, iso_times: bool = False
+) -> DataFrame:
     """Load headed CSV files that are given line by line, and return the written table."""
-    with accepted_and_rejected(lines, header_names) as (accepted, rejected):
-        replace_table(rejected, child(output, "quarantine"))
-        return replace_table(accepted, child(output, "transactions"))
+    sink = ExportSink(lines.sparkSession, output)
+    schema = sink.write(parse_lines(lines, header_names, iso_times), Kind.FULL)
+    return sink.transactions.read(schema)
+
+
+class ExportSink:
+    """The two tables that parsed export lines go to."""
 
+    def __init__(self, spark: SparkSession, output: str):
+        self._spark, self._output = spark, output
+        self.transactions = Table(spark, child(output, "transactions"), sole_writer=True)
+        self.quarantine = Table(spark, child(output, "quarantine"), sole_writer=True)
 
-@contextmanager
-def accepted_and_rejected(
-    lines: DataFrame, header_names: HeaderNames = None
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The typed transactions and the rejected lines. Inside the block they share one parse."""
-    with cached(_keep_only_rejected_text(parse_lines(lines, header_names)).drop("line_no")) as rows:
-        yield (
-            rows.where(F.col("outcome") == ACCEPTED).select("file_name", *TRANSACTIONS.names),
-            rows.where(F.isnotnull("line_text")).select("file_name", "line_text", "outcome"),
-        )
+    def write(self, parsed: DataFrame, kind: Kind, tag: str | None = None) -> StructType:
+        """Store the lines, unless their tag is there already. Returns the transactions' schema.
+
+        One write, partitioned by outcome, parses each line once without a cache. The folder of the
+        accepted lines then becomes the new version, and only the few rejected ones are copied.
+        """
+        files, outcome = FileSystem(self._spark, self._output), F.col("outcome")
+        # A rejected line travels in the id's place, so that the accepted files get no extra column.
+        text = F.when(outcome == ACCEPTED, F.col(TRANSACTION)).otherwise(F.col("line_text"))
+        rows = parsed.withColumn(TRANSACTION, text)
+        rows = rows.select("file_name", *TRANSACTIONS.names, outcome)
+        schema = rows.drop("outcome").schema
+        if self.transactions.has(tag):
+            return schema
+
+        staging = child(self._output, f"_staging-{uuid.uuid4().hex}")
+        try:
+            rows.write.partitionBy("outcome").parquet(staging + "/lines")
+            stored = self._spark.read.schema(rows.schema).parquet(staging + "/lines")
+            if not self.quarantine.has(tag):
+                rejected = stored.where(outcome.isin(*REJECTIONS))
+                lines = rejected.select("file_name", F.col(TRANSACTION).alias("line_text"), outcome)
+                self.quarantine.write(lines.write.format("parquet"), kind, tag)
+            accepted = child(staging, "lines", f"outcome={ACCEPTED}")
+            if not files.exists(accepted):
+                stored.drop("outcome").limit(0).write.parquet(accepted)
+            self.transactions.adopt(accepted, kind, tag)
+        finally:
+            files.delete(staging)
+        return schema
 
 
 def audit_lines(lines: DataFrame, output: str, header_names: HeaderNames = None) -> DataFrame:
     """Count each file's lines by outcome, and quarantine the rejected ones with their numbers."""
-    parsed = _keep_only_rejected_text(parse_lines(lines, header_names))
+    rejected_text = F.when(F.col("outcome").isin(*REJECTIONS), F.col("line_text"))
+    parsed = parse_lines(lines, header_names).withColumn("line_text", rejected_text)
     outcomes = materialize(parsed.drop(*TRANSACTIONS.names))
     replace_table(outcomes.where(F.isnotnull("line_text")), child(output, "quarantine"))
     return outcomes.groupBy("file_name", "outcome").agg(
@@ -55,6 +93,16 @@ def audit_lines(lines: DataFrame, output: str, header_names: HeaderNames = None)
     )
 
 
-def _keep_only_rejected_text(parsed: DataFrame) -> DataFrame:
-    is_rejected = F.col("outcome").isin(*REJECTIONS)
-    return parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+def normalize_times(rows: DataFrame, output: str, name: str = TIME) -> DataFrame:
+    """Write ``times``: the rows with a text column read as ``start_time``, and its ``time_status``.
+
+    Any spelling of ``parse_iso_time`` is read. The ``report`` counts read, missing and malformed.
+    """
+    status = F.when(F.isnull(name), "missing").when(F.isnull("start_time"), "malformed")
+    parsed = rows.withColumn("start_time", parse_iso_time(F.col(name)))
+    times = parsed.withColumn("time_status", status.otherwise("read"))
+    times = replace_table(times, child(output, "times"))
+    counts = dict.fromkeys(("read", "missing", "malformed"), 0)
+    counts.update(times.groupBy("time_status").count().collect())
+    save_report(rows.sparkSession, output, **counts)
+    return times

@@ -3,31 +3,39 @@
 Payments carry no default flag, so this proxy is what the classifiers learn.
 
 Output folder: ``labelled`` is the feature table plus ``is_high_risk``, ``quarantine`` holds the
-customers with a null feature, ``centres`` the centres from worst to best and ``report`` the
-cluster profile and the share of high-risk customers.
+customers with a null feature, ``segments`` each customer's unscaled measures and segment,
+``centres`` the centres from worst to best, and ``report`` the features clustered on, the cluster
+profile and the share of high-risk customers.
 """
 
+from collections.abc import Mapping
+from dataclasses import asdict
 from datetime import datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.columns import is_complete
-from riskloom.features.rfm import DEFAULT_SNAPSHOT, RFM_INPUTS, customer_measures
+from riskloom.errors import MissingInputError
+from riskloom.features.columns import exact_names, is_complete
+from riskloom.features.rfm import DEFAULT_SNAPSHOT, customer_measures, rfm_inputs
+from riskloom.functions.names import column
 from riskloom.models.kmeans import CLUSTER_FEATURES, Centres, fit_centres
 from riskloom.models.segments import PROFILE_MEASURES, rank_clusters
 from riskloom.profiling.labels import label_prevalence
 from riskloom.schemas import CUSTOMER, LABEL
 from riskloom.session import run_together
 from riskloom.sources.documents import load_document, save_document, save_report
-from riskloom.sources.feature_csv import read_feature_table
+from riskloom.sources.feature_csv import read_feature_csv, read_feature_table, write_feature_csv
 from riskloom.sources.files import child
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_table, replace_table
 
 SEGMENTS = 3
 
+# How a feature table spells some of the clustering features, by their usual names.
+Spellings = Mapping[str, str] | None
+
 
 class LabelOutput(NamedTuple):
     """``segments`` has each labelled customer's unscaled measures, segment and label."""
@@ -45,47 +53,89 @@ def label_customers(
     output: str,
     snapshot: datetime = DEFAULT_SNAPSHOT,
     segments: int = SEGMENTS,
+    key: str = CUSTOMER,
 ) -> LabelOutput:
-    """Run the job on a written feature table and the transactions that it was built from."""
-    features = read_feature_table(spark, feature_table, (CUSTOMER, *CLUSTER_FEATURES))
-    customers = customer_measures(read_table(spark, transactions, RFM_INPUTS), snapshot)
-    return label_features(features, customers, output, segments)
+    """Run the job on a written feature table and the transactions that it was built from.
+
+    The feature job's unscaled ``customers`` table may stand in for those, which saves their scan.
+    """
+    features = read_feature_table(spark, feature_table, key=key)
+    customers = _unscaled(spark, transactions, snapshot, key)
+    return label_features(features, customers, output, segments, key)
+
+
+def label_feature_file(
+    spark: SparkSession,
+    feature_csv: str,
+    transactions: str,
+    labelled_csv: str,
+    output: str,
+    key: str = CUSTOMER,
+    spellings: Spellings = None,
+    snapshot: datetime = DEFAULT_SNAPSHOT,
+) -> LabelOutput:
+    """Label a feature CSV that was made elsewhere, and publish it with the label at a fixed path.
+
+    ``key`` is the file's name for the customer id. Only the clustering features are read as
+    numbers. All other columns are handed on as they are and never affect a label.
+    """
+    axes = _spelt(spellings)
+    features = materialize(read_feature_csv(spark, feature_csv, key=key, numbers=axes))
+    customers = _unscaled(spark, transactions, snapshot, CUSTOMER).withColumnRenamed(CUSTOMER, key)
+    result = label_features(features, customers, output, key=key, spellings=spellings)
+    write_feature_csv(result.labelled, labelled_csv, key=None)
+    return result
 
 
 def label_features(
-    features: DataFrame, customers: DataFrame, output: str, segments: int = SEGMENTS
+    features: DataFrame,
+    customers: DataFrame,
+    output: str,
+    segments: int = SEGMENTS,
+    key: str = CUSTOMER,
+    spellings: Spellings = None,
 ) -> LabelOutput:
-    """Cluster on the scaled ``features`` and rank the clusters by the unscaled ``customers``."""
-    spark = features.sparkSession
+    """Cluster on the scaled ``features`` and rank the clusters by the unscaled ``customers``.
+
+    The clustering uses those of its four features that the table has.
+    """
+    spark, columns = features.sparkSession, dict(zip(exact_names(features), features.columns))
+    axes = [columns[name] for name in _spelt(spellings) if name in columns]
+    if not axes:
+        raise MissingInputError(f"The feature table has none of {', '.join(_spelt(spellings))}.")
     has_all_features = is_complete(features)
     complete, incomplete = features.where(has_all_features), features.where(~has_all_features)
     fitted, _ = run_together(
         spark,
-        lambda: fit_centres(complete, [segments])[segments],
+        lambda: fit_centres(complete, [segments], axes=axes)[segments],
         lambda: replace_table(incomplete, child(output, "quarantine")),
     )
-    assigned = fitted.assign(complete, "cluster_no").drop("squared_distance")
-    clusters = assigned.select(CUSTOMER, "cluster_no")
-    clustered = materialize(customers.select(CUSTOMER, *PROFILE_MEASURES).join(clusters, CUSTOMER))
+    assigned = fitted.assign(complete, "_cluster").drop("squared_distance")
+    clusters = assigned.select(column(key), F.col("_cluster").alias("cluster_no"))
+    clustered = materialize(customers.select(column(key), *PROFILE_MEASURES).join(clusters, key))
     profile = sorted(rank_clusters(clustered).collect(), key=lambda cluster: cluster.risk_rank)
     worst_first = [cluster.cluster_no for cluster in profile]
 
-    is_worst = F.col("cluster_no").isin(worst_first[:1])
-    labelled = assigned.withColumn(LABEL, is_worst.cast("int")).drop("cluster_no")
-    labelled = replace_table(labelled, child(output, "labelled"))
+    is_worst = F.col("_cluster").isin(worst_first[:1])
+    flagged = assigned.withColumn(LABEL, is_worst.cast("int")).drop("_cluster")
+    segment = F.array_position(F.lit(worst_first), F.col("cluster_no")).cast("int") - 1
+    ranked = clustered.withColumns({"segment": segment, LABEL: (segment == 0).cast("int")})
+    labelled, segmented = run_together(
+        spark,
+        lambda: replace_table(flagged, child(output, "labelled")),
+        lambda: replace_table(ranked.drop("cluster_no"), child(output, "segments")),
+    )
     centres = fitted.renumbered(worst_first)
     save_centres(spark, output, centres)
     report = save_report(
         spark,
         output,
+        clustered_on=axes,
         cluster_profile=[cluster.asDict() for cluster in profile],
         worst_cluster=next(iter(worst_first), None),
         **label_prevalence(labelled).drop("group_name").first().asDict(),
     )
-
-    segment = F.array_position(F.lit(worst_first), F.col("cluster_no")).cast("int") - 1
-    segmented = clustered.withColumns({"segment": segment, LABEL: (segment == 0).cast("int")})
-    return LabelOutput(labelled, segmented.drop("cluster_no"), centres, report)
+    return LabelOutput(labelled, segmented, centres, report)
 
 
 def segment_customers(features: DataFrame, output: str, segments: int = SEGMENTS) -> DataFrame:
@@ -96,8 +146,19 @@ def segment_customers(features: DataFrame, output: str, segments: int = SEGMENTS
 
 
 def save_centres(spark: SparkSession, output: str, centres: Centres) -> None:
-    save_document(spark, child(output, "centres"), centres.points)
+    save_document(spark, child(output, "centres"), asdict(centres))
 
 
 def load_centres(spark: SparkSession, output: str) -> Centres:
-    return Centres.of(load_document(spark, child(output, "centres")))
+    return Centres.of(**load_document(spark, child(output, "centres")))
+
+
+def _spelt(spellings: Spellings) -> list[str]:
+    return [(spellings or {}).get(name, name) for name in CLUSTER_FEATURES]
+
+
+def _unscaled(spark: SparkSession, path: str, snapshot: datetime, key: str) -> DataFrame:
+    table = read_table(spark, path, [key])
+    if set(PROFILE_MEASURES) <= set(table.columns):
+        return table
+    return customer_measures(read_table(spark, path, rfm_inputs(key)), snapshot, key)

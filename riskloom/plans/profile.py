@@ -1,18 +1,28 @@
-"""The exploratory jobs: write every report on a transaction table, or check it against rules."""
+"""The exploratory jobs: write every report on a table, or check transactions against rules."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.features.columns import exact_names
 from riskloom.features.rfm import DEFAULT_SNAPSHOT
+from riskloom.operators.reshape import finite_numbers
 from riskloom.profiling import categories, correlations, distributions, numbers, overview, quality
 from riskloom.schemas import CUSTOMER, MONEY_COLUMNS, TRANSACTION
 from riskloom.session import run_together
+from riskloom.sources.exports import read_csv_lines, typed_records
 from riskloom.sources.files import child
-from riskloom.sources.tables import read_table, replace_table
+from riskloom.sources.scratch import Workspace
+from riskloom.sources.tables import from_records, read_table, replace_table
 
 _ID_COLUMNS = (TRANSACTION, CUSTOMER)
+_CSV_PROFILE = (
+    "column_name string, inferred_type string, total_rows bigint, missing_rows bigint, "
+    "mean_value double, std_value double, min_value double, q1 double, median_value double, "
+    "q3 double, max_value double, outlier_rows bigint, top_value string, top_rows bigint"
+)
 
 
 def profile_transactions(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -25,18 +35,14 @@ def profile_transactions(spark: SparkSession, source: str, output: str) -> DataF
     columns, (summary, boxes), top, _, _ = run_together(
         spark,
         reports.write_overview,
-        reports.write_numbers,
+        reports.write_money,
         reports.write_categories,
         reports.write_distributions,
         reports.write_correlations,
     )
     details = (
         summary.select("column_name", "mean_value", "median_value"),
-        top.where(F.col("rank_no") == 1).select(
-            "column_name",
-            F.col("value_text").alias("top_value"),
-            F.col("row_count").alias("top_rows"),
-        ),
+        top,
         boxes.select("column_name", "outlier_rows"),
     )
     for detail in details:
@@ -44,9 +50,39 @@ def profile_transactions(spark: SparkSession, source: str, output: str) -> DataF
     return columns
 
 
+def profile_csv_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Profile a headed CSV file, or all files below a folder, knowing nothing about the columns."""
+    return profile_csv_lines(read_csv_lines(spark, source), output)
+
+
+def profile_csv_lines(lines: DataFrame, output: str) -> DataFrame:
+    """Write the reports that suit each column's inferred type, and return one line per column.
+
+    In the reports, the later of two names that differ only in case ends in a tilde.
+    """
+    spark = lines.sparkSession
+    with Workspace(spark, "profile") as work:
+        table = work.store(typed_records(lines))
+        reports = _Reports(table, output)
+        labels = [name for name, data_type in table.dtypes if data_type != "double"]
+        writes = [reports.write_overview]
+        if labels:
+            writes.append(lambda: reports.write_categories(labels))
+        if finite_numbers(table):
+            writes += [reports.write_numbers, reports.write_histograms, reports.write_correlations]
+        columns, *details = filter(None, run_together(spark, *writes))
+
+    for detail in details:
+        columns = columns.join(detail, "column_name", "left")
+    exact_name = F.get(F.lit(exact_names(table)), F.col("column_no") - 1)
+    columns = columns.withColumns({"column_name": exact_name, "inferred_type": F.col("data_type")})
+    blank = from_records(spark, [], _CSV_PROFILE)
+    return blank.unionByName(columns, allowMissingColumns=True).select(blank.columns)
+
+
 class _Reports:
-    def __init__(self, transactions: DataFrame, output: str):
-        self._table = transactions
+    def __init__(self, table: DataFrame, output: str):
+        self._table = table
         self._output = output
 
     def _write(self, name: str, report: DataFrame) -> DataFrame:
@@ -60,7 +96,12 @@ class _Reports:
         self._write("preview", overview.preview(self._table))
         return columns
 
-    def write_numbers(self) -> tuple[DataFrame, DataFrame]:
+    def write_numbers(self) -> DataFrame:
+        summary = self._write("numeric_summary", numbers.numeric_summary(self._table))
+        boxes = self._write("box_statistics", numbers.box_statistics(self._table, summary))
+        return summary.join(boxes.select("column_name", "outlier_rows"), "column_name")
+
+    def write_money(self) -> tuple[DataFrame, DataFrame]:
         summary = self._write("numeric_summary", numbers.numeric_summary(self._table))
         money = summary.where(F.col("column_name").isin(*MONEY_COLUMNS))
 
@@ -74,8 +115,14 @@ class _Reports:
         boxes, _ = run_together(self._table.sparkSession, write_boxes, write_outliers)
         return summary, boxes
 
-    def write_categories(self) -> DataFrame:
-        return self._write("top_categories", categories.top_categories(self._table))
+    def write_categories(self, names: Sequence[str] = categories.KEY_CATEGORIES) -> DataFrame:
+        top = self._write("top_categories", categories.top_categories(self._table, names))
+        first = top.where(F.col("rank_no") == 1).select("column_name", "value_text", "row_count")
+        return first.toDF("column_name", "top_value", "top_rows")
+
+    def write_histograms(self) -> None:
+        series = distributions.Distributions(self._table, finite_numbers(self._table))
+        self._write("histograms", series.histograms(logged=()))
 
     def write_distributions(self) -> None:
         money = distributions.Distributions(self._table, distributions.money_series())

@@ -4,22 +4,25 @@ Output folder: ``scores`` or ``responses`` holds the answers, and ``quarantine``
 scored. Each run replaces the earlier output.
 """
 
-from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
+from riskloom.evaluation.versions import rank_versions
+from riskloom.features.columns import is_complete
 from riskloom.features.preprocessor import Preprocessor
 from riskloom.features.rfm import DEFAULT_SNAPSHOT, customer_rfm
-from riskloom.functions.numbers import all_present
+from riskloom.models.explanation import explain_margins
 from riskloom.models.kmeans import CLUSTER_FEATURES
 from riskloom.models.model import RiskModel
 from riskloom.models.requests import OK, decode_requests
 from riskloom.models.scoring import ANSWER_COLUMNS, response, score_customers, score_requests
 from riskloom.schemas import CUSTOMER
+from riskloom.sources.documents import save_report
 from riskloom.sources.files import child
+from riskloom.sources.registry import SERVED_MODEL, ModelRegistry
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import replace_table
 from riskloom.sources.versions import VersionedFolder
@@ -38,16 +41,54 @@ def score_feature_table(features: DataFrame, model: RiskModel, output: str) -> D
     return replace_table(scores, child(output, "scores"))
 
 
+def score_with_best(
+    registry: ModelRegistry,
+    labelled: DataFrame,
+    features: DataFrame,
+    output: str,
+    model_name: str = SERVED_MODEL,
+) -> DataFrame:
+    """Test every version of a name on ``labelled``, and score ``features`` with the best.
+
+    The ``report`` lists each version's ROC-AUC, best first.
+    """
+    ranking = rank_versions(labelled, registry.load_all(model_name))
+    (best, best_auc), (second, second_auc), *_ = *ranking, (None, None)
+    tested = [{"version": model.version, "roc_auc": auc} for model, auc in ranking]
+    save_report(features.sparkSession, output, versions=tested, winner_version=best.version)
+    scores = score_customers(features, best).select(
+        CUSTOMER,
+        F.lit(model_name).alias("model_used"),
+        F.lit(best.version).alias("model_version"),
+        F.lit(best_auc).cast("double").alias("test_auc"),
+        F.lit(second and second.version).cast("int").alias("runner_up_version"),
+        F.lit(second_auc).cast("double").alias("runner_up_auc"),
+        F.lit(all(model.version <= best.version for model, _ in ranking)).alias("is_latest"),
+        *ANSWER_COLUMNS,
+    )
+    return replace_table(scores, child(output, "scores"))
+
+
+def explain_scores(features: DataFrame, model: RiskModel, output: str) -> DataFrame:
+    """Write ``explanations``: each feature's exact share of each customer's boosted margin."""
+    origin = {"model_used": F.lit(model.name), "model_version": F.lit(model.version)}
+    explained = explain_margins(features, model).withColumns(origin)
+    return replace_table(explained, child(output, "explanations"))
+
+
 def score_transactions(
-    transactions: DataFrame, model: RiskModel, output: str, snapshot: datetime = DEFAULT_SNAPSHOT
+    transactions: DataFrame,
+    model: RiskModel,
+    output: str,
+    snapshot: datetime = DEFAULT_SNAPSHOT,
+    key: str = CUSTOMER,
 ) -> DataFrame:
     """Rate every customer of a transaction table; those with a null feature are not ``is_scored``.
 
     The model's own preprocessing is used. If it has none, one is fitted on these customers.
     """
-    customers, features = _prepare_customers(transactions, model, output, snapshot)
-    scores = score_customers(customers, model, features)
-    answers = scores.select(CUSTOMER, "is_scored", *ANSWER_COLUMNS)
+    scores = score_customers(_features(transactions, model, output, snapshot, key), model)
+    answers = scores.select(key, "is_scored", *ANSWER_COLUMNS)
     return replace_table(answers, child(output, "scores"))
 
 
@@ -57,25 +98,23 @@ def rescore_transactions(
     """Score and segment customers with one saved version alone, fitting nothing again."""
     if model.preprocessor is None or model.centres is None:
         raise MissingInputError("This model was saved without preprocessing or segment centres.")
-    customers, features = _prepare_customers(transactions, model, output, snapshot)
-    scores = score_customers(customers, model, features).where("is_scored")
-    described = model.centres.assign(scores, "nearest_segment", features).select(
-        CUSTOMER,
-        *[features[name].alias(name) for name in CLUSTER_FEATURES],
-        "nearest_segment",
-        *ANSWER_COLUMNS,
+    scores = score_customers(_features(transactions, model, output, snapshot, CUSTOMER), model)
+    described = model.centres.assign(scores.where("is_scored"), "nearest_segment").select(
+        CUSTOMER, *CLUSTER_FEATURES, "nearest_segment", *ANSWER_COLUMNS
     )
     return replace_table(described, child(output, "scores"))
 
 
-def _prepare_customers(
-    transactions: DataFrame, model: RiskModel, output: str, snapshot: datetime
-) -> tuple[DataFrame, Mapping[str, Column]]:
-    """The unscaled customers and their features. Those with a null feature are quarantined."""
-    customers = materialize(customer_rfm(transactions, snapshot))
-    features = (model.preprocessor or Preprocessor.fit(customers)).features()
-    replace_table(customers.where(~all_present(features.values())), child(output, "quarantine"))
-    return customers, features
+def _features(
+    transactions: DataFrame, model: RiskModel, output: str, snapshot: datetime, key: str
+) -> DataFrame:
+    """The feature table of all customers. Those with a null feature are quarantined, unscaled."""
+    customers = materialize(customer_rfm(transactions, snapshot, key))
+    preprocessor = model.preprocessor or Preprocessor.fit(customers)
+    features = preprocessor.transform(customers, key, keep_unscaled=True)
+    incomplete = features.where(~is_complete(features)).select("unscaled.*")
+    replace_table(incomplete, child(output, "quarantine"))
+    return features
 
 
 def screen_requests(requests: DataFrame, output: str) -> DataFrame:

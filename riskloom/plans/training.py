@@ -24,6 +24,7 @@ from riskloom.sources.documents import save_report
 from riskloom.sources.feature_csv import read_feature_table
 from riskloom.sources.files import child
 from riskloom.sources.registry import SERVED_MODEL, ModelRegistry, param_list
+from riskloom.sources.scratch import Workspace
 from riskloom.sources.tables import Table, from_records
 
 _RUN_RECORD = ", ".join(
@@ -39,7 +40,7 @@ _RUN_RECORD = ", ".join(
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """``leave_out`` names features that are not to be used as predictors."""
+    """``leave_out`` names features that are not to be predictors, and ``key`` the id column."""
 
     model_name: str = SERVED_MODEL
     leave_out: tuple[str, ...] = ()
@@ -48,9 +49,10 @@ class TrainingSettings:
     seed: int = SEED
     c_values: tuple[float, ...] = C_VALUES
     boosting: BoostingSettings = BoostingSettings()
+    key: str = CUSTOMER
 
     def split(self, labelled: DataFrame) -> StratifiedSplit:
-        return StratifiedSplit.fit(labelled, self.test_share, self.folds, self.seed)
+        return StratifiedSplit.fit(labelled, self.test_share, self.folds, self.seed, self.key)
 
 
 def train_models(
@@ -68,7 +70,7 @@ def train_models(
     centres. Their records are appended to ``runs``, and ``report`` names the one with the higher
     test ROC-AUC; a tie goes to boosting. Repeating a ``run_name`` adds no versions or records.
     """
-    labelled = read_feature_table(spark, source, required=(CUSTOMER, LABEL))
+    labelled = read_feature_table(spark, source, [LABEL], settings.key)
     split, run_name = settings.split(labelled), run_name or uuid.uuid4().hex
     registry = ModelRegistry(spark, child(output, "registry"))
     models = registry.registered_under(run_name)
@@ -104,12 +106,14 @@ def _fit_both(
     labelled: DataFrame, split: StratifiedSplit, settings: TrainingSettings
 ) -> list[RiskModel]:
     """The tuned logistic model and the boosted trees, which see no test customer."""
-    train, features = split.train(labelled), feature_names(labelled, settings.leave_out)
-    return run_together(
-        labelled.sparkSession,
-        lambda: cross_validate(train, features, settings.c_values, settings.folds)[0].model,
-        lambda: fit_boosted_trees(train, features, settings.boosting),
-    )
+    features = feature_names(labelled, settings.leave_out)
+    with Workspace(labelled.sparkSession, "training") as work:
+        train = work.store(split.train(labelled))
+        return run_together(
+            work.spark,
+            lambda: cross_validate(train, features, settings.c_values, settings.folds)[1],
+            lambda: fit_boosted_trees(train, features, settings.boosting),
+        )
 
 
 def _test(
@@ -123,10 +127,10 @@ def tune_logistic(
 ) -> DataFrame:
     """Cross-validate the logistic grid, then test and register the best candidate's refit."""
     features, split = feature_names(labelled, settings.leave_out), settings.split(labelled)
-    candidates = cross_validate(split.train(labelled), features, settings.c_values, settings.folds)
-    best = candidates[0]
-    registry.register(settings.model_name, [best.model])
-    test_auc = _test(labelled, split, {"best": best.model}).select("roc_auc").scalar()
+    train = split.train(labelled)
+    candidates, model = cross_validate(train, features, settings.c_values, settings.folds)
+    registry.register(settings.model_name, [model])
+    test_auc = _test(labelled, split, {"best": model}).select("roc_auc").scalar()
 
     fold_columns = [f"auc_fold_{fold}" for fold in range(settings.folds)]
     records = (
@@ -136,7 +140,7 @@ def tune_logistic(
             "train_rows": split.train_rows,
             **dict(zip(fold_columns, candidate.fold_aucs)),
             "mean_auc": candidate.mean_auc,
-            "is_best": candidate is best,
+            "is_best": candidate is candidates[0],
         }
         for candidate in candidates
     )

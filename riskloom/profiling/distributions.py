@@ -1,6 +1,6 @@
 """Histograms and density curves: the numbers behind distribution charts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import product
 from math import pi, sqrt
 
@@ -59,11 +59,11 @@ class Distributions:
         extents = aggregate_to_rows(table, map(extent, series, series.values()))
         self._extents = extents.fillna(0.0).toArrow().to_pydict()
 
-    def histograms(self, bins: int = BINS) -> DataFrame:
+    def histograms(self, bins: int = BINS, logged: Sequence[str] = (LOG_SERIES,)) -> DataFrame:
         """Equal-width bins over each series' own range, empty bins included.
 
         A bin holds its lower edge, and the last one its upper edge too. The range of a constant
-        series is widened by a half to either side. Edges of ``log_value`` are plain values again.
+        series is widened by a half to either side. Edges of ``logged`` series are plain values.
         """
         padding = F.when(F.col("low") == F.col("high"), 0.5).otherwise(0.0)
         low, high = F.col("low") - padding, F.col("high") + padding
@@ -73,7 +73,7 @@ class Distributions:
 
         def edge(step: Column) -> Column:
             point = _between(low, high, step, bins)
-            return F.when(F.col("series_name") == LOG_SERIES, F.pow(10.0, point)).otherwise(point)
+            return F.when(F.col("series_name").isin([*logged]), F.pow(10.0, point)).otherwise(point)
 
         return (
             self._sum_by_step(counted, bins)

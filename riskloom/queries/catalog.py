@@ -10,6 +10,7 @@ from riskloom.queries import (
     features,
     ingest,
     profiling,
+    scorecards,
     scoring,
     segments,
     streams,
@@ -18,7 +19,17 @@ from riskloom.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingest, profiling, features, segments, training, evaluation, scoring, streams)
+_MODULES = (
+    ingest,
+    profiling,
+    features,
+    segments,
+    training,
+    scorecards,
+    evaluation,
+    scoring,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.evaluation import metrics, runs, versions
-from riskloom.queries.dataset import LABELLED, PREDICTIONS, RUNS, load, registry_of
+from riskloom.evaluation import drift, metrics, runs, versions
+from riskloom.queries.dataset import LABELLED, PREDICTIONS, REQUESTS, RUNS, load, registry_of
 from riskloom.sources.registry import SERVED_MODEL
 from riskloom.sources.scratch import fresh_folder
 
@@ -61,3 +61,10 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many decisions change between the previous and the latest version of the served model."""
     newest_first = registry_of(spark, data_dir).load_newest(SERVED_MODEL, count=2)
     return versions.decision_changes(load(spark, data_dir, LABELLED), newest_first)
+
+
+def request_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's requests are from the training customers, by feature and probability."""
+    requests, labelled = load(spark, data_dir, REQUESTS), load(spark, data_dir, LABELLED)
+    model = registry_of(spark, data_dir).load()
+    return drift.report_drift(requests, labelled, model, fresh_folder(spark, "drift"))

@@ -4,7 +4,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features import rfm
-from riskloom.features.columns import active_indicator, to_long_form
 from riskloom.features.preprocessor import NUMERIC_FEATURES, Preprocessor, fit_levels, fit_scales
 from riskloom.features.stages import CustomerRollup, FeatureEncoder
 from riskloom.plans.features import build_features, encode_transactions, fit_preprocessing
@@ -57,13 +56,13 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator columns of the fitted category encoding, in order."""
-    return Preprocessor(levels=fit_levels(customer_rfm(spark, data_dir))).level_table(spark)
+    return fit_levels(customer_rfm(spark, data_dir))
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job, and list what it wrote by customer and feature."""
     output = build_features(spark, path_of(data_dir, HISTORY), fresh_folder(spark, "features"))
-    return to_long_form(output.features)
+    return output.preprocessor.to_long_form(output.features)
 
 
 def feed_features_from_saved_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,9 @@ def feed_features_from_saved_stages(spark: SparkSession, data_dir: str) -> DataF
     history, path = load(spark, data_dir, HISTORY), fresh_folder(spark, "stages")
     encoder = FeatureEncoder().fit(CustomerRollup().transform(history))
     PipelineModel([CustomerRollup(FEED_SNAPSHOT), encoder]).save(path)
-    return to_long_form(PipelineModel.load(path).transform(load(spark, data_dir, FEED)))
+    loaded = PipelineModel.load(path)
+    features = loaded.transform(load(spark, data_dir, FEED))
+    return loaded.stages[-1].preprocessor.to_long_form(features)
 
 
 def encode_feed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def encode_feed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = child(output, "preprocessor")
     encoded = encode_transactions(load(spark, data_dir, FEED), saved, output, FEED_SNAPSHOT)
     indicators = {
-        f"{name.removeprefix('most_used_')}_feature_no": active_indicator(encoded, name).feature_no
+        f"{name.removeprefix('most_used_')}_feature_no": encoded[name].feature_no
         for name in rfm.MOST_USED
     }
     return encoded.withColumns(indicators).select(CUSTOMER, *NUMERIC_FEATURES, *indicators)

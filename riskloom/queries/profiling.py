@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.plans import profile
 from riskloom.profiling import categories, correlations, labels, numbers, overview
 from riskloom.profiling.distributions import Distributions, log_series, money_series, signed_series
-from riskloom.queries.dataset import FEED, HISTORY, LABELLED, load, path_of
+from riskloom.queries.dataset import EXPORT_LINES, FEED, HISTORY, LABELLED, load, path_of
 from riskloom.schemas import CUSTOMER, MONEY_COLUMNS, TRANSACTION
 from riskloom.sources.scratch import fresh_folder
 
@@ -16,6 +16,12 @@ def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_transactions(spark, source, fresh_folder(spark, "profile"))
 
 
+def profile_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile all columns of the CSV exports, known or not, under their inferred types."""
+    lines = load(spark, data_dir, EXPORT_LINES)
+    return profile.profile_csv_lines(lines, fresh_folder(spark, "profile"))
+
+
 def transaction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's shape and its first five rows, in a repeatable order."""
     return overview.preview(load(spark, data_dir, HISTORY))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models import requests
-from riskloom.models.model import LOGISTIC
+from riskloom.models.model import BOOSTED, LOGISTIC
 from riskloom.models.scoring import score_reasons
 from riskloom.plans import scoring
 from riskloom.plans.features import build_features
@@ -61,6 +61,12 @@ def score_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_feature_table(load(spark, data_dir, LABELLED), model, output)
 
 
+def score_with_best_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's answer from the served model's version with the best ROC-AUC."""
+    labelled, output = load(spark, data_dir, LABELLED), fresh_folder(spark, "scores")
+    return scoring.score_with_best(registry_of(spark, data_dir), labelled, labelled, output)
+
+
 def score_customers_from_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's answer for every customer of the raw history, with nothing trained."""
     model, output = registry_of(spark, data_dir).load(), fresh_folder(spark, "scores")
@@ -83,3 +89,11 @@ def logistic_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three reasons for each high-risk decision of the latest logistic model."""
     model = registry_of(spark, data_dir).load(model_type=LOGISTIC)
     return score_reasons(load(spark, data_dir, LABELLED), model)
+
+
+def explain_boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's margin under the latest boosted model, split exactly among the features."""
+    model = registry_of(spark, data_dir).load(model_type=BOOSTED)
+    output = fresh_folder(spark, "explanations")
+    explained = scoring.explain_scores(load(spark, data_dir, LABELLED), model, output)
+    return explained.drop("model_used", "model_version")

@@ -19,10 +19,10 @@ from riskloom.sources.scratch import fresh_folder, materialize
 
 def label_high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature and labelling jobs, and give each customer's segment and proxy label."""
-    history, built = path_of(data_dir, HISTORY), fresh_folder(spark, "features")
-    build_features(spark, history, built)
-    output = fresh_folder(spark, "labels")
-    return label_customers(spark, child(built, "features"), history, output).segments
+    built, output = fresh_folder(spark, "features"), fresh_folder(spark, "labels")
+    build_features(spark, path_of(data_dir, HISTORY), built)
+    features, customers = child(built, "features"), child(built, "customers")
+    return label_customers(spark, features, customers, output).segments
 
 
 def proxy_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:

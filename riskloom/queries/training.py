@@ -70,3 +70,12 @@ def retrain_next_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_to_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages, from raw transactions to a risk score per customer."""
     return ScoringRun(spark, path_of(data_dir, HISTORY), fresh_folder(spark, "run")).run()
+
+
+def account_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all stages per account instead of per customer, under a model name of its own."""
+    settings = training.TrainingSettings(model_name="account_risk", key="account_id")
+    output = fresh_folder(spark, "account-run")
+    run = ScoringRun(spark, path_of(data_dir, HISTORY), output, settings=settings)
+    run.run()
+    return run.described_scores()

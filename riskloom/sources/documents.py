@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from riskloom.sources.files import FileSystem, child
-from riskloom.sources.versions import SUCCESS_MARKER, VersionedFolder
+from riskloom.sources.versions import VersionedFolder
 
 _FILE_NAME = "document.json"
 
@@ -16,10 +16,9 @@ log = logging.getLogger(__name__)
 
 def save_document(spark: SparkSession, path: str, content: Any) -> None:
     """Replace the document at a path, all or nothing."""
-    folder = VersionedFolder(spark, path).next_path()
-    files = FileSystem(spark, folder)
-    files.write_text(child(folder, _FILE_NAME), json.dumps(content, indent=1))
-    files.write_text(child(folder, SUCCESS_MARKER), "")
+    with VersionedFolder(spark, path).next_version() as folder:
+        text = json.dumps(content, indent=1)
+        FileSystem(spark, folder).write_text(child(folder, _FILE_NAME), text)
 
 
 def load_document(spark: SparkSession, path: str) -> Any:

@@ -4,20 +4,21 @@ Exports are handled as a table of lines with ``file_name``, ``line_no`` and ``li
 file is thus spread over many tasks, and only the headers are sent to all of them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from riskloom.errors import MissingInputError
+from riskloom.features.columns import name_columns
 from riskloom.functions.csv_fields import (
     parse_decimal,
     parse_integer,
     split_fields,
     without_null_tokens,
 )
-from riskloom.functions.times import parse_instant
+from riskloom.functions.times import parse_instant, parse_iso_time
 from riskloom.operators.lookup import lookup_table
 from riskloom.schemas import TIME, TRANSACTIONS
 from riskloom.sources.files import FileSystem, require_path
@@ -114,29 +115,37 @@ def _split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return split.withColumn("outcome", outcome)
 
 
-def parse_lines(lines: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:
+def _with_texts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Split the lines, and add ``texts``: the field under each header name, or null."""
+    places = [F.array_position("names", name).cast("int") - 1 for name in names]
+    split = _split_lines(lines, _headers(lines).withColumn("places", F.array(*places)))
+    # One lambda for all columns keeps the generated code small enough for the JVM to compile.
+    in_order = F.transform("places", lambda place: without_null_tokens(F.get("fields", place)))
+    return split.withColumn("texts", in_order)
+
+
+def parse_lines(
+    lines: DataFrame, header_names: Mapping[str, str] | None = None, iso_times: bool = False
+) -> DataFrame:
     """Every line with its ``outcome`` and the typed transaction columns.
 
     Columns are found by their exact name in the file's header, or by the name that
     ``header_names`` gives for them; absent ones are null and unknown ones ignored. The outcome is
     the first that applies of ``header``, ``skipped`` (empty, or the header again), ``bad_shape``
     (an open quote or the wrong number of fields), ``bad_number``, ``bad_time`` and ``accepted``.
+    With ``iso_times``, times may also have offsets, fractions and the other ISO spellings.
     """
-    places = [
-        F.array_position("names", (header_names or {}).get(name, name)).cast("int") - 1
-        for name in TRANSACTIONS.names
-    ]
-    split = _split_lines(lines, _headers(lines).withColumn("places", F.array(*places)))
-    # One lambda for all columns keeps the generated code small enough for the JVM to compile.
-    in_order = F.transform("places", lambda place: without_null_tokens(F.get("fields", place)))
+    headers = [(header_names or {}).get(name, name) for name in TRANSACTIONS.names]
+    split = _with_texts(lines, headers)
     texts = {name: F.get("texts", place) for place, name in enumerate(TRANSACTIONS.names)}
     numbers = {
         field.name: _NUMBER_PARSERS[field.dataType](texts[field.name])
         for field in TRANSACTIONS
         if field.dataType in _NUMBER_PARSERS
     }
-    values = texts | numbers | {TIME: parse_instant(texts[TIME])}
-    typed = split.withColumn("texts", in_order).withColumns(values)
+    parse_time = parse_iso_time if iso_times else parse_instant
+    values = texts | numbers | {TIME: parse_time(texts[TIME])}
+    typed = split.withColumns(values)
 
     def is_unreadable(name: str) -> Column:
         return F.isnull(name) & texts[name].isNotNull()
@@ -186,3 +195,16 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .agg(*[F.count_if(F.col("kind") == name).alias(name) for name in kinds])
         .withColumn("inferred_type", inferred_type)
     )
+
+
+def typed_records(lines: DataFrame) -> DataFrame:
+    """The records of any headed CSV files, with every header name as a column of its inferred type.
+
+    The columns are in the order of their names, and null in the rows of a file that lacks them.
+    """
+    types = dict(sorted(infer_column_types(lines).select("column_name", "inferred_type").collect()))
+    if not types:
+        raise MissingInputError("None of the CSV files has a readable header.")
+    records = _with_texts(lines, list(types)).where(F.isnull("outcome"))
+    values = {name: F.get("texts", place).cast(types[name]) for place, name in enumerate(types)}
+    return records.select(name_columns(values))

@@ -1,80 +1,110 @@
 """Feature and labelled tables as headed CSV, for tools that do not read Parquet."""
 
-from collections.abc import Sequence
+import csv
+import functools
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from riskloom.errors import MissingInputError
-from riskloom.features.columns import exact_names, name_columns
+from riskloom.features.columns import exact_names, name_columns, widen
 from riskloom.functions.names import column
 from riskloom.schemas import CUSTOMER, LABEL
 from riskloom.session import settings
+from riskloom.sources.files import FileSystem, without_wildcards
 from riskloom.sources.tables import read_table
-from riskloom.sources.versions import VersionedFolder
+from riskloom.sources.versions import VersionedFolder, publish
 
 # RFC 4180 quoting without trimming, so that ids and names come back unchanged.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # An id may hold a line break, so a file is read by one task and has to stay moderate in size.
 _MAX_ROWS_PER_FILE = 250_000
-_DECLARED_TYPES = {CUSTOMER: StringType(), LABEL: IntegerType()}
 
 
-def write_feature_csv(table: DataFrame, path: str) -> None:
-    """Replace the CSV table at a path: the key first, then the features, then any label."""
+def write_feature_csv(table: DataFrame, path: str, key: str | None = CUSTOMER) -> None:
+    """Publish a table as the CSV files of a folder, with a column for each indicator.
+
+    Any ``key`` comes first and any label last. The other columns keep their order.
+    """
     spark = table.sparkSession
-    names = sorted(table.columns, key=lambda name: (name != CUSTOMER, name == LABEL))
-    ordered = table.select(*map(column, names))
+    names = sorted(table.columns, key=lambda name: (name != key, name == LABEL))
+    wide = widen(table.select(*map(column, names)))
     with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        writer = ordered.toDF(*exact_names(ordered)).write.format("csv")
+        writer = wide.toDF(*exact_names(wide)).write.format("csv")
         options = {"header": True, "maxRecordsPerFile": _MAX_ROWS_PER_FILE, **_DIALECT}
-        VersionedFolder(spark, path).write(writer.options(**options))
+        publish(spark, writer.options(**options), path)
 
 
 def read_feature_csv(
-    spark: SparkSession, path: str, required: Sequence[str] = (CUSTOMER,)
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str] = (),
+    key: str = CUSTOMER,
+    numbers: Collection[str] | None = None,
 ) -> DataFrame:
-    """Read a CSV feature table by its header: a text key, an integer label and double features.
+    """Read a CSV feature table: a text key, an integer label and double features.
 
-    A value that does not fit its type is an error, not a null.
+    Each file is read by its own header, and a column that it lacks is null. If ``numbers`` is
+    given, only those columns are features and the others stay text. A value that does not fit its
+    type is an error, not a null.
     """
-    paths = VersionedFolder(spark, path).data_paths()
-    names = _header(spark, paths)
-    absent = sorted({CUSTOMER, *required} - set(names))
-    if absent:
-        raise MissingInputError(f"The CSV table at {path} lacks {', '.join(absent)}.")
-
-    # Spark can check each file's header only if no two names differ in case alone.
-    checkable = len({name.casefold() for name in names}) == len(names)
-    slots = names if checkable else [f"_field_{place}" for place in range(len(names))]
-    types = [_DECLARED_TYPES.get(name, DoubleType()) for name in names]
-    rows = (
-        spark.read.schema(StructType(list(map(StructField, slots, types))))
-        .options(header=True, multiLine=True, mode="FAILFAST", enforceSchema=not checkable)
-        .csv(paths, **_DIALECT)
-    )
-    values = dict(zip(names, map(column, slots)))
+    files = _files_by_header(spark, path)
+    for header in files:
+        if absent := sorted({key, *required} - set(header)):
+            raise MissingInputError(f"The CSV table at {path} lacks {', '.join(absent)}.")
+
+    def type_of(name: str) -> str:
+        is_number = name != key and (numbers is None or name in numbers)
+        return "int" if name == LABEL else "double" if is_number else "string"
+
+    # Fields go by numbered slots, since Spark cannot tell apart names that differ only in case.
+    names = dict.fromkeys(name for header in files for name in header)
+    slots = {name: f"_field_{place}" for place, name in enumerate(names)}
+
+    def read(header: Sequence[str]) -> DataFrame:
+        schema = ", ".join(f"{slots[name]} {type_of(name)}" for name in header)
+        options = {"header": True, "multiLine": True, "maxColumns": 2 * len(header), **_DIALECT}
+        return spark.read.csv(files[header], schema, mode="FAILFAST", **options)
+
+    by_name = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
+    values = {name: F.col(slot) for name, slot in slots.items()}
     # The reader cannot tell empty text from null, and keys are never null.
-    values[CUSTOMER] = F.coalesce(values[CUSTOMER], F.lit(""))
-    return rows.select(name_columns(values))
+    values[key] = F.coalesce(values[key], F.lit(""))
+    return functools.reduce(by_name, map(read, files)).select(name_columns(values))
 
 
 def read_feature_table(
-    spark: SparkSession, path: str, required: Sequence[str] = (CUSTOMER,)
+    spark: SparkSession, path: str, required: Sequence[str] = (), key: str = CUSTOMER
 ) -> DataFrame:
-    """Read a feature or labelled table that is stored either as CSV or as Parquet."""
-    files = _files(spark, VersionedFolder(spark, path).data_paths())
-    is_csv = any(file.endswith((".csv", ".csv.gz")) for file in files)
-    return (read_feature_csv if is_csv else read_table)(spark, path, required)
+    """Read a feature or labelled table that is stored as CSV or as Parquet, with a text key."""
+    if any(file.endswith((".csv", ".csv.gz")) for file in _files(spark, path)):
+        return read_feature_csv(spark, path, required, key)
+    return read_table(spark, path, (key, *required)).withColumn(key, column(key).cast("string"))
+
+
+def _files(spark: SparkSession, path: str) -> list[str]:
+    paths = VersionedFolder(spark, path).data_paths()
+    return sorted(map(unquote, spark.read.text(paths).inputFiles()))
 
 
-def _files(spark: SparkSession, paths: list[str]) -> list[str]:
-    return spark.read.text(paths).inputFiles()
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files that share each header. Only their first few bytes are read."""
+    files, system = _files(spark, path), FileSystem(spark, path)
 
+    def header_of(file: str) -> tuple[str, ...]:
+        with closing(system.read_lines(file)) as lines:
+            return tuple(next(csv.reader(lines), ()))
 
-def _header(spark: SparkSession, paths: list[str]) -> list[str]:
-    first = _files(spark, paths) and spark.read.csv(paths, multiLine=True, **_DIALECT).first()
-    if not first:
-        raise MissingInputError(f"There are no CSV files at {', '.join(paths)}.")
-    return [name or "" for name in first]
+    grouped = defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for file, header in zip(files, pool.map(header_of, files)):
+            if header:
+                grouped[header].append(without_wildcards(file))
+    if not grouped:
+        raise MissingInputError(f"There are no CSV files at {path}.")
+    return grouped

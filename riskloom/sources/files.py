@@ -1,8 +1,13 @@
 """Small file operations on whatever storage Spark itself is configured to reach."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
-from riskloom.errors import MissingInputError
+from riskloom.errors import MissingInputError, RiskloomError
+
+_READ_BYTES = 2**16
 
 
 def child(folder: str, *names: str) -> str:
@@ -10,6 +15,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     if not FileSystem(spark, path).exists(path):
         raise MissingInputError(f"There is no input at {path}.")
@@ -19,7 +29,8 @@ class FileSystem:
     """The Hadoop file system that holds a path: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(str(path)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -43,6 +54,13 @@ class FileSystem:
         """The absolute path without scheme and host."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()
 
+    def move(self, path: str, unused_path: str) -> None:
+        """Give a file or folder a new path, creating the folder above it."""
+        target = self._path(unused_path)
+        self._system.mkdirs(target.getParent())
+        if self.exists(unused_path) or not self._system.rename(self._path(path), target):
+            raise RiskloomError(f"{path} could not be moved to {unused_path}.")
+
     def delete(self, path: str) -> None:
         """Remove a file, or a folder with all that it holds."""
         self._system.delete(self._path(path), True)
@@ -61,3 +79,17 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def read_lines(self, path: str) -> Iterator[str]:
+        """The lines of a plain or compressed file with their ends, fetched on demand."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._system.getConf()).getCodec(self._path(path))
+        stream = self._system.open(self._path(path))
+        stream, rest = codec.createInputStream(stream) if codec else stream, b""
+        try:
+            while chunk := bytes(stream.readNBytes(_READ_BYTES)):
+                *lines, rest = (rest + chunk).splitlines(keepends=True)
+                yield from (line.decode("utf-8-sig") for line in lines)
+            yield rest.decode("utf-8-sig")
+        finally:
+            stream.close()

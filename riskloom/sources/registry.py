@@ -1,5 +1,6 @@
 """The model registry: an append-only table with one row per version of each named model."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -46,7 +47,10 @@ class ModelRegistry:
             replace(model, name=name, version=version)
             for version, model in enumerate(models, last_version + 1)
         ]
-        records = [_to_record(model, no) for no, model in enumerate(numbered, last_id + 1)]
+        records = [
+            _to_record(model, model_id, self._table.path)
+            for model_id, model in enumerate(numbered, last_id + 1)
+        ]
         self._table.append(from_records(self.spark, records, MODEL_VERSIONS), tag)
         return numbered
 
@@ -80,10 +84,13 @@ class ModelRegistry:
             raise ModelNotFoundError(f"The model {name} has no earlier version.")
         return numbers[1].model_version
 
-    def load_all(self) -> list[RiskModel]:
-        models = _collect_models(self.versions())
+    def load_all(self, name: str | None = None) -> list[RiskModel]:
+        """Every version, of one name or of all."""
+        rows = self.versions()
+        models = _collect_models(rows.where(F.col("model_name") == name) if name else rows)
         if not models:
-            raise ModelNotFoundError(f"The registry at {self._table.path} is empty.")
+            lack = f"has no model {name}" if name else "is empty"
+            raise ModelNotFoundError(f"The registry at {self._table.path} {lack}.")
         return models
 
     def _newest(self, count: int, wanted: dict[str, Any]) -> list[RiskModel]:
@@ -105,7 +112,8 @@ def param_list(model: RiskModel) -> list[dict[str, str | None]]:
     return [{"param": name, "setting": setting} for name, setting in model.params.items()]
 
 
-def _to_record(model: RiskModel, model_id: int) -> dict[str, Any]:
+def _to_record(model: RiskModel, model_id: int, registry: str) -> dict[str, Any]:
+    preprocessor = model.preprocessor and json.dumps(model.preprocessor.to_document(registry))
     return {
         "model_id": model_id,
         "model_name": model.name,
@@ -117,16 +125,16 @@ def _to_record(model: RiskModel, model_id: int) -> dict[str, Any]:
         "weights": model.weights,
         "nodes": [node._asdict() for node in model.nodes],
         "params": param_list(model),
-        "preprocessor": model.preprocessor and model.preprocessor.to_json(),
+        "preprocessor": preprocessor,
         "centres": model.centres and model.centres.points,
     }
 
 
 def _collect_models(rows: DataFrame) -> list[RiskModel]:
-    return [_from_record(record) for record in rows.toArrow().to_pylist()]
+    return [_from_record(rows.sparkSession, record) for record in rows.toArrow().to_pylist()]
 
 
-def _from_record(record: dict[str, Any]) -> RiskModel:
+def _from_record(spark: SparkSession, record: dict[str, Any]) -> RiskModel:
     preprocessor, centres = record["preprocessor"], record["centres"]
     return RiskModel(
         model_type=record["model_type"],
@@ -135,7 +143,7 @@ def _from_record(record: dict[str, Any]) -> RiskModel:
         weights=tuple(record["weights"]),
         nodes=tuple(Node(**node) for node in record["nodes"]),
         params={entry["param"]: entry["setting"] for entry in record["params"] or ()},
-        preprocessor=None if preprocessor is None else Preprocessor.from_json(preprocessor),
+        preprocessor=preprocessor and Preprocessor.from_document(spark, json.loads(preprocessor)),
         centres=None if centres is None else Centres.of(centres),
         name=record["model_name"],
         version=record["model_version"],

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
 from riskloom.session import settings
@@ -75,10 +76,11 @@ class Workspace:
         table: DataFrame,
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        schema: StructType | None = None,
     ) -> DataFrame:
         """Write a table and read it back. The shuffle files behind it are freed at once."""
         path = child(self._folder, uuid.uuid4().hex)
         writer = table.write.partitionBy(*partition_by).options(**options or {})
         with settings(self.spark, _FREE_SHUFFLE_FILES):
             writer.parquet(path, compression="zstd")
-        return self.spark.read.schema(table.schema).parquet(path)
+        return self.spark.read.schema(schema or table.schema).parquet(path)

@@ -2,20 +2,26 @@
 
 import functools
 from collections.abc import Iterable, Mapping, Sequence
+from math import ceil
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
 from riskloom.sources.documents import load_document, save_document
-from riskloom.sources.files import child
+from riskloom.sources.files import child, without_wildcards
 from riskloom.sources.versions import Kind, Version, VersionedFolder
 
+ROWS_PER_BUCKET = 2_000_000
+
+_BUCKET = "key_bucket"
+_BUCKET_COUNT = "_BUCKETS"
 _DELETED = "_deleted"
 _LAYOUT = "_layout"
 _REWRITE_SHARE = 0.25
@@ -38,6 +44,13 @@ def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
     return table
 
 
+def fingerprint(table: DataFrame) -> int | None:
+    """A hash of the names, sizes and times of a table's files. Their content is not read."""
+    paths = [without_wildcards(unquote(uri)) for uri in table.inputFiles()]
+    files = table.sparkSession.read.format("binaryFile").load(paths)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def from_records(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:
@@ -68,7 +81,7 @@ class Table(VersionedFolder):
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add a batch, unless one with the same tag is already there."""
-        if tag not in self.tagged():
+        if not self.has(tag):
             self.write(rows.write.format("parquet"), Kind.PART, tag)
 
 
@@ -77,19 +90,29 @@ class KeyedTable(VersionedFolder):
 
     An upsert writes only the changed rows, and reading lays them over the last full copy. So that
     reads stay quick, every ``max_upserts`` upserts are merged into one. The full copy is rewritten
-    only once the changes have grown to a quarter of its size.
+    only once the changes have grown to a quarter of its size. It is split into folders by a hash of
+    the column ``sought_by``, if any, so that seeking a few values reads only a few folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_upserts: int = 32):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_upserts: int = 32,
+        sought_by: str | None = None,
+        sole_writer: bool = False,
+    ):
+        super().__init__(spark, path, sole_writer)
         self.key = list(key)
         self.max_upserts = max_upserts
+        self.sought_by = sought_by
 
     def create(self, rows: DataFrame) -> None:
         """Store the first content, whose keys may be null or repeated. Later calls do nothing."""
         if not self.exists():
             self._declare(rows.schema)
-            self.write(rows.write.format("parquet"))
+            self._write_full(rows)
 
     @functools.cached_property
     def schema(self) -> StructType:
@@ -103,7 +126,7 @@ class KeyedTable(VersionedFolder):
         ``rows`` holds at most one row per key, and no null key. Keys that are listed in
         ``replacing`` but have no row in ``rows`` are deleted.
         """
-        if tag in self.tagged():
+        if self.has(tag):
             return
         self._declare(rows.schema)
         if self.exists():
@@ -114,10 +137,6 @@ class KeyedTable(VersionedFolder):
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self.write(changes.write.format("parquet"), Kind.PART, tag)
 
-    def stored_rows(self) -> DataFrame:
-        """All rows in the current files, also replaced ones. Unlike ``read`` it needs no join."""
-        return self.spark.read.schema(self.schema).parquet(*self.data_paths())
-
     def upserted(self, version: Version) -> DataFrame:
         """The rows that one upsert put in."""
         return _without_deletions(self._changes(version))
@@ -127,7 +146,7 @@ class KeyedTable(VersionedFolder):
 
         With ``matching``, only rows that agree with one of its rows in all its columns are read.
         They are picked before the upserts are laid over them, so if ``matching`` is small enough to
-        broadcast, the full copy is scanned but not shuffled.
+        broadcast, the full copy is not shuffled.
         """
 
         def pick(rows: DataFrame) -> DataFrame:
@@ -136,7 +155,7 @@ class KeyedTable(VersionedFolder):
         full, upserts = self._layers(before)
         parts = [pick(_without_deletions(self._net_changes(upserts)))] if upserts else []
         if full:
-            stored = pick(self.spark.read.schema(self.schema).parquet(full.path))
+            stored = pick(self._read_full(full, matching))
             if upserts:
                 stored = stored.join(self._changes(*upserts), self.key, "left_anti")
             parts.append(stored)
@@ -161,7 +180,31 @@ class KeyedTable(VersionedFolder):
         if full and changed_bytes < _REWRITE_SHARE * self._files.size(full.path):
             self.write(self._net_changes(upserts).write.format("parquet"), Kind.MERGED)
         else:
-            self.write(self.read().write.format("parquet"))
+            self._write_full(self.read())
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.sought_by), F.lit(buckets))
+
+    def _write_full(self, rows: DataFrame) -> None:
+        buckets = ceil(rows.count() / ROWS_PER_BUCKET) if self.sought_by else 1
+        with self.next_version() as path:
+            writer = rows.write
+            if buckets > 1:
+                self._files.write_text(child(path, _BUCKET_COUNT), str(buckets))
+                # Rebalancing spreads the bucket of a hot value over several tasks.
+                spread = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+                writer = spread.write.partitionBy(_BUCKET)
+            writer.mode("append").parquet(path)
+
+    def _read_full(self, full: Version, matching: DataFrame | None) -> DataFrame:
+        """The full copy, or those of its buckets in which a matching row can be."""
+        reader, marker = self.spark.read.schema(self.schema), child(full.path, _BUCKET_COUNT)
+        is_sought = matching is not None and self.sought_by in matching.columns
+        if not (is_sought and self._files.exists(marker)):
+            return reader.parquet(full.path).drop(_BUCKET)
+        wanted = matching.select(self._bucket(int(self._files.read_text(marker)))).distinct()
+        folders = (child(full.path, f"{_BUCKET}={bucket}") for (bucket,) in wanted.collect())
+        return reader.parquet(*filter(self._files.exists, folders))
 
     def _changes(self, *upserts: Version) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean")

@@ -9,7 +9,11 @@ One job at a time may write to a path; any number may read it.
 """
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -19,6 +23,8 @@ from riskloom.sources.files import FileSystem, child, require_path
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_PUBLISHED_MARKER = "_PUBLISHED"
+
 
 class Kind(StrEnum):
     """A full version replaces all earlier ones, a part adds, and a merged one replaces parts."""
@@ -41,13 +47,20 @@ class Version:
 
 
 class VersionedFolder:
-    """The versions stored under one path."""
+    """The versions stored under one path.
+
+    A ``sole_writer`` lists the folder only once and from then on keeps track of its own writes, so
+    that a stream's work per batch does not grow with the batches before it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False):
         self.spark = spark
         self.path = str(path)
         self._files = FileSystem(spark, self.path)
-        self._known_finished: set[Version] = set()
+        self._sole_writer, self._is_listed = sole_writer, False
+        self._last_number = 0
+        self._known: list[Version] = []
+        self._tags: dict[str, Version] = {}
 
     def exists(self) -> bool:
         return bool(self._finished())
@@ -55,17 +68,16 @@ class VersionedFolder:
     def current(self, before: Version | None = None) -> list[Version]:
         """The versions that make up the content, now or just before a given one; oldest first."""
         live: list[Version] = []
-        for version in self._finished():
-            if version == before:
-                break
+        for version in reversed(self._finished()):
+            if before and version.number >= before.number:
+                continue
+            if version.kind is Kind.FULL or not live or live[-1].kind is Kind.PART:
+                live.append(version)
             if version.kind is Kind.FULL:
-                live = []
-            elif version.kind is Kind.MERGED:
-                live = [earlier for earlier in live if earlier.kind is Kind.FULL]
-            live.append(version)
+                break
         if not live:
             raise MissingInputError(f"Nothing has been written completely to {self.path}.")
-        return live
+        return live[::-1]
 
     def superseded(self) -> list[Version]:
         """The finished versions whose data no new reader needs."""
@@ -74,46 +86,91 @@ class VersionedFolder:
 
     def tagged(self) -> dict[str, Version]:
         """The finished versions that carry a tag, oldest first."""
-        return {version.tag: version for version in self._finished() if version.tag}
+        self._refresh()
+        return self._tags
+
+    def has(self, tag: str | None) -> bool:
+        return tag in self.tagged()
 
     def data_paths(self) -> list[str]:
         """Where to read: the current versions, or the path itself if another tool wrote it."""
-        if self._started():
+        self._refresh()
+        if self._last_number:
             return [version.path for version in self.current()]
         require_path(self.spark, self.path)
         return [self.path]
 
-    def next_path(self, kind: Kind = Kind.FULL, tag: str | None = None) -> str:
+    @contextmanager
+    def next_version(self, kind: Kind = Kind.FULL, tag: str | None = None) -> Iterator[str]:
+        """The path of the next version, which counts once the block has filled it and ended."""
         if tag is not None and not re.fullmatch(_TAG, tag):
             raise RiskloomError(f"The name {tag!r} may hold only letters, digits, _, . and -.")
-        number = max((version.number for version in self._started()), default=0) + 1
-        if number == 1 and self._holds_other_data():
+        self._refresh()
+        if not self._last_number and self._holds_other_data():
             raise RiskloomError(f"{self.path} holds data of another tool; write somewhere else.")
-        name = f"v{number:08d}.{kind}"
-        return child(self.path, f"{name}.{tag}" if tag else name)
+        self._last_number += 1
+        name = f"v{self._last_number:08d}.{kind}" + (f".{tag}" if tag else "")
+        version = Version(self._last_number, kind, tag, child(self.path, name))
+        yield version.path
+        if not self._is_finished(version):
+            self._files.write_text(child(version.path, SUCCESS_MARKER), "")
+        self._remember(version)
 
     def write(self, writer: DataFrameWriter, kind: Kind = Kind.FULL, tag: str | None = None) -> str:
         """Run a prepared writer into the next version folder and return that folder."""
-        path = self.next_path(kind, tag)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        with self.next_version(kind, tag) as path:
+            writer.save(path)
         return path
 
-    def _started(self) -> list[Version]:
-        matches = map(_FOLDER_NAME.fullmatch, self._files.names_in(self.path))
-        return [
-            Version(int(match[1]), Kind(match[2]), match[3], child(self.path, match[0]))
-            for match in matches
-            if match
-        ]
+    def adopt(self, folder: str, kind: Kind = Kind.FULL, tag: str | None = None) -> None:
+        """Make a folder that the job has just written the next version."""
+        with self.next_version(kind, tag) as path:
+            self._files.move(folder, path)
 
     def _finished(self) -> list[Version]:
-        started = self._started()
-        for version in set(started) - self._known_finished:
-            if self._files.exists(child(version.path, SUCCESS_MARKER)):
-                self._known_finished.add(version)
-        return [version for version in started if version in self._known_finished]
+        self._refresh()
+        return self._known
+
+    def _refresh(self) -> None:
+        if self._sole_writer and self._is_listed:
+            return
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names_in(self.path)))
+        known, self._known, self._tags = set(self._known), [], {}
+        for match in matches:
+            version = Version(int(match[1]), Kind(match[2]), match[3], child(self.path, match[0]))
+            self._last_number = max(self._last_number, version.number)
+            if version in known or self._is_finished(version):
+                self._remember(version)
+        self._is_listed = True
+
+    def _is_finished(self, version: Version) -> bool:
+        return self._files.exists(child(version.path, SUCCESS_MARKER))
+
+    def _remember(self, version: Version) -> None:
+        self._known.append(version)
+        if version.tag:
+            self._tags[version.tag] = version
 
     def _holds_other_data(self) -> bool:
         if not self._files.is_folder(self.path):
             return self._files.exists(self.path)
         return any(not name.startswith(("_", ".")) for name in self._files.names_in(self.path))
+
+
+def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Make a writer's files the whole content of one fixed folder, which any tool can read.
+
+    They are written beside it, below ``<path>.versions``, and moved into place once complete. An
+    earlier publication is kept there too. A path that holds anything else is left alone.
+    """
+    files, versions = FileSystem(spark, path), f"{str(path).rstrip('/')}.versions"
+    is_empty_folder = files.is_folder(path) and not files.names_in(path)
+    if files.exists(path) and not (is_empty_folder or files.exists(child(path, _PUBLISHED_MARKER))):
+        raise RiskloomError(f"{path} holds data of another tool; write somewhere else.")
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = child(versions, f"draft-{stamp}")
+    writer.save(draft)
+    files.write_text(child(draft, _PUBLISHED_MARKER), "")
+    if files.exists(path):
+        files.move(path, child(versions, f"until-{stamp}"))
+    files.move(draft, path)

@@ -1,5 +1,6 @@
 """Sources, triggers and sinks that the streaming jobs share."""
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.errors import RiskloomError
 from riskloom.session import settings, unless_set
+from riskloom.sources.documents import load_document, save_document
 from riskloom.sources.files import FileSystem, child, require_path
 from riskloom.sources.tables import KeyedTable
+from riskloom.sources.versions import VersionedFolder
 
 _STATE_IN_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,9 +67,25 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates([key])
 
 
-def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace
+) -> StreamingQuery:
+    """Start a stream, or resume it from the checkpoint in its output folder.
+
+    Batches are known by their numbers. With a new checkpoint they would count from 0 again and be
+    taken for replays, so an output accepts only the stream that first wrote to it.
+    """
+    checkpoint, owner = child(output, "checkpoint"), child(output, "stream")
+    files, metadata = FileSystem(spark, output), child(checkpoint, "metadata")
+    if is_owned := VersionedFolder(spark, owner).exists():
+        resumed = files.exists(metadata) and json.loads(files.read_text(metadata))["id"]
+        if resumed != load_document(spark, owner)["id"]:
+            raise RiskloomError(f"{output} was written by a stream with another checkpoint.")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=child(output, "checkpoint"))
+    query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+    if not is_owned:
+        save_document(spark, owner, {"id": query.id})
+    return query
 
 
 def batch_tag(batch_id: int) -> str:
@@ -76,7 +96,7 @@ def batch_tag(batch_id: int) -> str:
 def append_to_table(rows: DataFrame, output: str, name: str, pace: Pace) -> StreamingQuery:
     """Append every row exactly once to a Parquet table in the output folder."""
     writer = rows.writeStream.format("parquet").option("path", child(output, name))
-    return start(writer, output, pace)
+    return start(rows.sparkSession, writer, output, pace)
 
 
 def upsert_into_table(
@@ -88,14 +108,15 @@ def upsert_into_table(
     kept in RocksDB, where it is not limited by the executors' heap.
     """
     spark = aggregate.sparkSession
-    table = KeyedTable(spark, child(output, name), key)
+    table = KeyedTable(spark, child(output, name), key, sole_writer=True)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        if batch_tag(batch_id) in table.tagged():
+        if table.has(batch_tag(batch_id)):
             # The table has this batch, but the state advances only if the batch is computed.
             changed.write.format("noop").mode("append").save()
         else:
             table.upsert(changed, batch_tag(batch_id))
 
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
     with settings(spark, unless_set(spark, _STATE_IN_ROCKSDB)):
-        return start(aggregate.writeStream.outputMode("update").foreachBatch(upsert), output, pace)
+        return start(spark, writer, output, pace)

@@ -49,11 +49,10 @@ def track_risk(
     fitted = Preprocessor.load(spark, preprocessor) if preprocessor else model.preprocessor
     if fitted is None:
         raise MissingInputError(f"The model {model_name} needs a saved preprocessor.")
-    features = fitted.features()
 
     def score(customers: DataFrame) -> DataFrame:
-        scored = score_customers(customers, model, features)
-        return scored.select(CUSTOMER, "frequency", *ANSWER_COLUMNS)
+        scored = score_customers(fitted.transform(customers, keep_unscaled=True), model)
+        return scored.select(CUSTOMER, "unscaled.frequency", *ANSWER_COLUMNS)
 
     deliveries = read_parquet_stream(spark, feed, FEED, pace)
     scores = CustomerView(spark, output, snapshot, "scores", score)
@@ -61,4 +60,4 @@ def track_risk(
     writer = deliveries.writeStream.foreachBatch(
         lambda delivery, batch_id: scores.apply(delivery, batch_tag(batch_id))
     )
-    return start(writer, output, pace)
+    return start(spark, writer, output, pace)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.plans.ingest import HeaderNames, accepted_and_rejected
-from riskloom.sources.exports import TEXT_OPTIONS, file_blocks, in_file_order
-from riskloom.sources.files import child, require_path
-from riskloom.sources.tables import Table
+from riskloom.plans.ingest import ExportSink, HeaderNames
+from riskloom.sources.exports import TEXT_OPTIONS, file_blocks, in_file_order, parse_lines
+from riskloom.sources.files import require_path
+from riskloom.sources.versions import Kind
 from riskloom.streaming.common import Pace, batch_tag, start
 
 
@@ -16,6 +16,7 @@ def watch_exports(
     output: str,
     header_names: HeaderNames = None,
     pace: Pace = Pace(),
+    iso_times: bool = False,
 ) -> StreamingQuery:
     """Append each file's accepted lines to ``transactions`` and the rejected to ``quarantine``.
 
@@ -23,13 +24,11 @@ def watch_exports(
     header, and exactly once.
     """
     require_path(spark, source)
-    transactions = Table(spark, child(output, "transactions"))
-    quarantine = Table(spark, child(output, "quarantine"))
+    sink = ExportSink(spark, output)
 
     def load(blocks: DataFrame, batch_id: int) -> None:
-        with accepted_and_rejected(in_file_order(blocks), header_names) as (accepted, rejected):
-            quarantine.append(rejected, batch_tag(batch_id))
-            transactions.append(accepted, batch_tag(batch_id))
+        parsed = parse_lines(in_file_order(blocks), header_names, iso_times)
+        sink.write(parsed, Kind.PART, batch_tag(batch_id))
 
     text = pace.reader(spark).text(source, **TEXT_OPTIONS)
-    return start(file_blocks(text, source).writeStream.foreachBatch(load), output, pace)
+    return start(spark, file_blocks(text, source).writeStream.foreachBatch(load), output, pace)

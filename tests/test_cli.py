@@ -43,6 +43,13 @@ def run(spark, small_data, tmp_path, output):
         ("profile raw_transactions out", "histograms"),
         ("score raw_transactions model_versions out --version 9", "scores"),
         ("score-features labelled_customers model_versions out", "scores"),
+        ("score-best labelled_customers labelled_customers model_versions out", "scores"),
+        ("explain labelled_customers model_versions out", "explanations"),
+        ("drift scoring_requests labelled_customers model_versions out", "drift"),
+        ("evidence labelled_customers out", "bins"),
+        ("scorecard labelled_customers out", "points"),
+        ("profile-csv meanings.csv out", "top_categories"),
+        ("features raw_transactions out --key account_id --iso-times", "features"),
         ("answer scoring_requests model_versions out --model customer_risk_trial", "responses"),
         ("refresh raw_transactions transaction_feed monday out", "customers"),
         ("watch-exports landing out --camel-case", "transactions"),
@@ -71,6 +78,8 @@ def test_stages_run_one_by_one(spark, run, output):
     assert run("to-csv out/built/features out/as_csv") == 0
     assert run("label out/as_csv out/loaded/transactions out/labels") == 0
     assert "is_high_risk" in read_table(spark, f"{output}/labels/labelled").columns
+    assert run("label-file out/as_csv out/built/customers out/ready out/labels") == 0
+    assert spark.read.csv(f"{output}/ready", header=True).columns[-1] == "is_high_risk"
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """CSV exports and CSV feature tables. The broken lines here are made up for the tests."""
 
 import csv
+import gzip
 import itertools
 from pathlib import Path
 
@@ -8,11 +9,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from riskloom.errors import MissingInputError
+from riskloom.errors import MissingInputError, RiskloomError
 from riskloom.features.columns import exact_names, name_columns
 from riskloom.functions.csv_fields import parse_decimal, parse_integer, split_fields
 from riskloom.plans.features import build_feature_file
 from riskloom.plans.ingest import audit_lines, ingest_folder
+from riskloom.plans.profile import profile_csv_files
 from riskloom.session import settings
 from riskloom.sources import exports
 from riskloom.sources.feature_csv import read_feature_csv, write_feature_csv
@@ -150,10 +152,71 @@ def test_a_feature_table_survives_csv(spark, output):
     reread = read_feature_csv(spark, output, required=["is_high_risk"])
     assert exact_names(reread) == ["customer_id", *names, "is_high_risk"]
     assert_same_rows(reread, table, tolerance=0)
-    with next(Path(output).glob("v*/*.csv")).open(encoding="utf-8", newline="") as file:
+    with next(Path(output).glob("*.csv")).open(encoding="utf-8", newline="") as file:
         assert next(csv.reader(file)) == exact_names(reread)
 
 
+def test_a_plain_reader_finds_each_row_once_after_two_writes(spark, output):
+    for rows in (300, 200):
+        write_feature_csv(spark.range(rows).selectExpr("string(id) AS customer_id"), output)
+    assert spark.read.csv(output, header=True).count() == 200
+    assert spark.read.csv(output, header=True, recursiveFileLookup=True).count() == 200
+    assert spark.read.csv(f"{output}.versions/until-*", header=True).count() == 300
+
+
+def test_files_of_another_tool_are_never_replaced(spark, tmp_path):
+    (tmp_path / "theirs.csv").write_text("a\n")
+    with pytest.raises(RiskloomError, match="another tool"):
+        write_feature_csv(spark.range(1).toDF("customer_id"), str(tmp_path))
+    assert (tmp_path / "theirs.csv").exists()
+
+
+def test_each_feature_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_text("customer_id,recency,x_app,x_App\nC1,7,1,0\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"x_App,recency,customer_id\n1,8,C2\n"))
+    (tmp_path / "empty.csv").touch()
+    table = read_feature_csv(spark, str(tmp_path))
+    assert exact_names(table) == ["customer_id", "recency", "x_app", "x_App"]
+    assert sorted(table.collect()) == [("C1", 7, 1, 0), ("C2", 8, None, 1)]
+
+
+def test_other_time_spellings_are_loaded_on_request(spark, tmp_path, output):
+    file = tmp_path / "data.csv"
+    file.write_text("customer_id,transaction_start_time\nC1,2018-11-15 05:18+03\n")
+    assert ingest_folder(spark, str(file), output).isEmpty()
+    loaded = ingest_folder(spark, str(file), output, iso_times=True)
+    assert loaded.select(F.unix_seconds("transaction_start_time")).first()[0] == 1_542_248_280
+    assert read_table(spark, f"{output}/transactions").columns == loaded.columns
+    assert sorted(entry.name for entry in Path(output).iterdir()) == ["quarantine", "transactions"]
+
+
+def test_loading_needs_no_cache_of_the_lines(spark, landing, output, monkeypatch):
+    frame, persisted = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda one: persisted.extend(one.columns) or persist(one))
+    ingest_folder(spark, landing, output)
+    assert not {"line_text", "customer_id"} & set(persisted)
+
+
+def test_any_headed_files_are_profiled(spark, tmp_path, output):
+    (folder := tmp_path / "any").mkdir()
+    lines = ["value,Value,a.b,log_value", "1,x,0.5,1", "+1,y,NA,2", "2,x,1e1,3", "1,short"]
+    (folder / "a.csv").write_text("\n".join(lines))
+    (folder / "b.csv").write_text("value,column_name\n1,z\n100,z\n")
+    found = by_key(profile_csv_files(spark, str(folder), output), "column_name")
+    measures = "inferred_type missing_rows median_value outlier_rows top_value top_rows".split()
+    assert {name: tuple(map(row.get, measures)) for name, row in found.items()} == {
+        "value": ("bigint", 0, 1, 1, "1", 3),
+        "Value": ("string", 2, None, None, "nan", 2),
+        "a.b": ("double", 3, 5.25, 0, None, None),
+        "log_value": ("bigint", 2, 2, 0, "nan", 2),
+        "column_name": ("string", 3, None, None, "nan", 3),
+    }
+    histograms = read_table(spark, f"{output}/histograms")
+    assert tuple(histograms.agg(F.count("*"), F.max("bin_high")).first()) == (150, 100)
+    assert read_table(spark, f"{output}/correlations").count() == 9
+
+
 def test_a_bad_feature_file_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no CSV files"):
         read_feature_csv(spark, str(tmp_path))

@@ -14,14 +14,19 @@ ROW_COUNTS = {
     "correlation_matrix": 25,
     "density_curves": 0,
     "evaluation_report": 21,
+    "explain_boosted_scores": 0,
     "kmeans_cost_by_k": 0,
     "label_prevalence": 17,
     "numeric_summary": 5,
     "redundant_columns": 15,
     "request_feature_coverage": 22,
+    "request_population_drift": 0,
     "scaler_statistics": 6,
+    "score_with_best_version": 0,
     "stratified_folds": 0,
     "validate_transactions": 10,
+    "weight_of_evidence": 0,
+    "woe_scorecard": 0,
 }
 
 
@@ -37,3 +42,9 @@ def empty_data(small_data, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name, rows", ROW_COUNTS.items())
 def test_row_count(spark, empty_data, name, rows):
     assert len(all_queries()[name](spark, empty_data).collect()) == rows
+
+
+def test_rates_without_customers_are_zero(spark, empty_data):
+    versions = all_queries()["evaluate_registered_versions"](spark, empty_data)
+    rates = versions.select("accuracy", "precision_score", "recall_score", "f1_score", "roc_auc")
+    assert set(rates.collect()) == {(0, 0, 0, 0, None)}

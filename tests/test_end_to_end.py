@@ -4,8 +4,10 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.errors import RiskloomError
+from riskloom.errors import MissingInputError, RiskloomError
+from riskloom.features.rfm import customer_rfm
 from riskloom.models.boosting import BoostingSettings
 from riskloom.plans import end_to_end
 from riskloom.plans.end_to_end import ScoringRun
@@ -59,6 +61,33 @@ def test_a_run_is_not_resumed_with_other_inputs(unbroken):
         replace(unbroken, snapshot=FEED_SNAPSHOT).run()
 
 
+def test_a_run_is_not_resumed_after_new_data_has_arrived(spark, small_data, tmp_path, output):
+    history, source = load(spark, small_data, HISTORY), str(tmp_path / "source")
+    history.write.parquet(source)
+    with stopping_at(end_to_end, "label_features"):
+        ScoringRun(spark, source, output).run()
+    history.limit(1).write.mode("append").parquet(source)
+    with pytest.raises(RiskloomError, match="other inputs"):
+        ScoringRun(spark, source, output).run()
+
+
+def test_accounts_are_rated_like_customers_of_that_name(spark, unbroken, rough_data, tmp_path):
+    source = str(tmp_path / "source")
+    swapped = {"customer_id": F.lit(None).cast("string"), "account_id": F.col("customer_id")}
+    load(spark, rough_data, HISTORY).withColumns(swapped).write.parquet(source)
+    by_account = replace(unbroken.settings, key="account_id")
+    run = replace(unbroken, source=source, output=str(tmp_path / "run"), settings=by_account)
+    assert_same_rows(run.run().withColumnRenamed("account_id", "customer_id"), unbroken.run())
+
+    described = run.described_scores()
+    measures = customer_rfm(load(spark, rough_data, HISTORY)).withColumns(swapped)
+    unscaled = described.columns[:4]
+    assert_same_rows(described.select(unscaled), measures.select(unscaled))
+    assert described.where("not (segment = 0) <=> (is_high_risk = 1)").isEmpty()
+    with pytest.raises(MissingInputError, match="wallet_id"):
+        replace(run, name="other", settings=TrainingSettings(key="wallet_id")).run()
+
+
 def test_a_registered_model_scores_raw_transactions_alone(spark, unbroken, rough_data, output):
     model = ModelRegistry(spark, f"{unbroken.output}/training/registry").load()
     some = load(spark, rough_data, HISTORY).where("customer_id LIKE 'CU%'")

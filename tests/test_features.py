@@ -1,14 +1,16 @@
 """The customer roll-up and the fitted preprocessing."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from riskloom.errors import MissingInputError, UnfitDataError
-from riskloom.features.columns import feature_names, to_long_form
+from riskloom.errors import MissingInputError
+from riskloom.features.columns import exact_names, feature_names, widen
 from riskloom.features.preprocessor import NUMERIC_FEATURES, Preprocessor, fit_levels
 from riskloom.features.rfm import (
+    MOST_USED,
     RFM_INPUTS,
     customer_measures,
     customer_rfm,
@@ -16,8 +18,10 @@ from riskloom.features.rfm import (
     with_time_parts,
 )
 from riskloom.features.stages import CustomerRollup, FeatureEncoder
+from riskloom.operators import lookup, running
 from riskloom.plans.features import build_features
 from riskloom.queries.dataset import HISTORY, load
+from riskloom.session import settings
 from riskloom.sources.documents import load_document
 from riskloom.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, payment, physical_plan, transactions
@@ -67,23 +71,25 @@ def test_scaled_features_and_level_order(history):
     assert [features["C1"][name] for name in NUMERIC_FEATURES] == pytest.approx(
         [-0.696315, 1.666606, 1.017029, 0.781629, 1.986318, 1.807016], abs=1e-6
     )
-    levels = [level.level_text for level in preprocessor.levels]
+    levels = [level.level_text for level in preprocessor.levels.orderBy("feature_no").collect()]
     assert levels == ["Missing", "ch_1", "ch_2", "ch_3", "Missing", "airtime", "tv", "1", "2", "10"]
 
 
 def test_a_saved_scaling_chains_with_an_encoding(spark, history, output):
     Preprocessor.fit(customer_measures(history)).save(spark, output)
     customers = customer_rfm(history)
-    encoding = Preprocessor(levels=fit_levels(customers))
-    chained = Preprocessor.load(spark, output).followed_by(encoding)
+    scaling = Preprocessor.load(spark, output)
+    chained = replace(scaling, categories=tuple(MOST_USED), levels=fit_levels(customers))
     assert_same_rows(chained.transform(customers), Preprocessor.fit(customers).transform(customers))
 
 
 def test_an_unseen_level_encodes_as_zeros(spark, history):
     newcomer = customer_rfm(transactions(spark, [payment(product_category="loans")]))
-    (row,) = Preprocessor.fit(customer_rfm(history)).transform(newcomer).collect()
-    assert [v for name, v in row.asDict().items() if "category" in name] == [0, 0, 0]
-    assert row.most_used_pricing_2 == 1
+    preprocessor = Preprocessor.fit(customer_rfm(history))
+    long_form = preprocessor.to_long_form(preprocessor.transform(newcomer))
+    values = dict(long_form.select("feature", "feature_value").collect())
+    assert [value for name, value in values.items() if "category" in name] == [0, 0, 0]
+    assert values["most_used_pricing_2"] == 1
 
 
 def test_constant_measures_give_zero_and_undefined_ones_null(spark):
@@ -93,9 +99,16 @@ def test_constant_measures_give_zero_and_undefined_ones_null(spark):
     assert features.distinct().collect() == [(0, 0, None, None, 0, 0)]
 
 
-def test_an_id_column_is_refused_as_a_category(history):
-    with pytest.raises(UnfitDataError, match="more than 3 columns"):
-        fit_levels(customer_rfm(history), ["customer_id"], max_levels=3)
+def test_levels_too_many_to_sort_in_one_task_or_broadcast_encode_alike(history, monkeypatch):
+    def encoded():
+        preprocessor = Preprocessor.fit(customer_rfm(history))
+        return preprocessor.to_long_form(preprocessor.transform(customer_rfm(history)))
+
+    expected = encoded()
+    monkeypatch.setattr(running, "ROWS_PER_SLICE", 2)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 2)
+    with settings(history.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(encoded(), expected)
 
 
 def test_levels_that_differ_in_case_survive_storage(spark, tmp_path, output):
@@ -103,8 +116,10 @@ def test_levels_that_differ_in_case_survive_storage(spark, tmp_path, output):
     source = str(tmp_path / "source")
     rows = [payment(customer_id=channel, channel_id=channel) for channel in channels]
     transactions(spark, rows).write.parquet(source)
-    build_features(spark, source, output)
-    ones = to_long_form(read_table(spark, f"{output}/features")).where("feature_value = 1")
+    preprocessor = build_features(spark, source, output).preprocessor
+    stored = read_table(spark, f"{output}/features")
+    assert {f"most_used_channel_{name}" for name in channels} < set(exact_names(widen(stored)))
+    ones = preprocessor.to_long_form(stored).where("feature_value = 1")
     found = ones.where("feature LIKE '%channel%'").select("customer_id", "feature").collect()
     assert sorted(found) == sorted((name, f"most_used_channel_{name}") for name in channels)
 
@@ -116,9 +131,12 @@ def test_the_feature_job_writes_everything_and_replaces_it(spark, history, tmp_p
     built = build_features(spark, source, output, datetime(2018, 12, 30, tzinfo=UTC))
 
     assert by_key(read_table(spark, f"{output}/customers"), "customer_id")["C4"]["recency"] == 10
-    assert Preprocessor.load(spark, f"{output}/preprocessor") == built.preprocessor
+    saved = Preprocessor.load(spark, f"{output}/preprocessor")
+    assert replace(saved, levels=None) == replace(built.preprocessor, levels=None)
+    assert_same_rows(saved.levels, built.preprocessor.levels)
+    indicators = [level.feature for level in saved.levels.orderBy("feature_no").collect()]
     written = read_table(spark, f"{output}/features")
-    assert feature_names(written) == built.preprocessor.feature_names
+    assert feature_names(written) == [*NUMERIC_FEATURES, *indicators]
     report = {"input_rows": 10, "malformed_times": 1, "customers": 5, "features": 16}
     assert load_document(spark, f"{output}/report") == report
 

@@ -7,8 +7,17 @@ from riskloom.features.rfm import customer_rfm
 from riskloom.plans.feed import CustomerView, TransactionStore, merged_transactions
 from riskloom.queries.dataset import FEED, HISTORY, load
 from riskloom.queries.definitions import sql_definition
+from riskloom.sources import tables
 from riskloom.sources.tables import KeyedTable, read_table
-from tests.support import assert_same_rows, feed, payment, run_sql, stopping_at, transactions
+from tests.support import (
+    assert_same_rows,
+    feed,
+    payment,
+    records,
+    run_sql,
+    stopping_at,
+    transactions,
+)
 
 
 @pytest.fixture
@@ -44,15 +53,18 @@ def test_the_highest_offset_replaces_all_rows_of_its_id(spark, history, correcti
     assert_same_rows(stored.select(history.columns), merged_transactions(history, corrections))
 
 
-def test_pieces_in_any_order_and_replays_give_the_same_tables(spark, rough_data, output):
+def test_pieces_in_any_order_and_replays_give_the_same_tables(
+    spark, rough_data, output, monkeypatch
+):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 500)
     customers, whole_feed = CustomerView(spark, output), load(spark, rough_data, FEED)
     customers.create(load(spark, rough_data, HISTORY))
     for delivery, piece in enumerate([2, 0, 1, 0]):
         customers.apply(whole_feed.where(F.col("feed_offset") % 3 == piece), f"piece-{delivery}")
-    tables = {"upsert_transaction_feed": customers.store, "refresh_customer_rfm": customers}
-    for name, table in tables.items():
+    stored = {"upsert_transaction_feed": customers.store, "refresh_customer_rfm": customers}
+    for name, table in stored.items():
         assert_same_rows(table.read(), run_sql(rough_data, sql_definition(name)))
-    assert customers.store.deliveries() == [f"piece-{delivery}" for delivery in range(4)]
+    assert list(customers.store.deliveries()) == [f"piece-{delivery}" for delivery in range(4)]
 
 
 @pytest.mark.parametrize("call, next_delivery", [(1, "monday"), (2, "monday"), (2, "tuesday")])
@@ -74,3 +86,20 @@ def test_only_touched_customers_are_written(spark, history, corrections, output)
     customers.apply(corrections, "monday")
     written = spark.read.parquet(f"{output}/customers/*monday").select("customer_id").distinct()
     assert {row.customer_id for row in written.collect()} == {"leaver", "newcomer", "other leaver"}
+
+
+def test_a_small_delivery_reads_little_of_the_history(spark, sample_data, output, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 150)
+    history, customers = load(spark, sample_data, HISTORY), CustomerView(spark, output)
+    customers.create(history)
+    scans, read_full = [], KeyedTable._read_full
+
+    def recording(*arguments):
+        scans.append(read_full(*arguments))
+        return scans[-1]
+
+    monkeypatch.setattr(KeyedTable, "_read_full", recording)
+    delivery = feed(spark, records(load(spark, sample_data, FEED).dropna().limit(10)))
+    customers.apply(delivery, "monday")
+    assert len(scans) == 2 and sum(scan.count() for scan in scans) < 0.35 * history.count()
+    assert_same_rows(customers.read(), customer_rfm(merged_transactions(history, delivery)))

@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 
 from riskloom.errors import MissingInputError
-from riskloom.features.columns import feature_names
-from riskloom.models import kmeans, seeding
+from riskloom.models import kmeans
+from riskloom.models.boosting import BoostingSettings
 from riskloom.models.kmeans import CLUSTER_FEATURES, Centres
 from riskloom.models.segments import rank_clusters
 from riskloom.plans.features import build_features
-from riskloom.plans.labels import label_customers, load_centres
+from riskloom.plans.labels import label_customers, label_feature_file, load_centres
+from riskloom.plans.training import TrainingSettings, train_models
 from riskloom.queries import segments as queries
 from riskloom.queries.dataset import HISTORY, LABELLED, load, path_of
 from riskloom.sources.tables import read_table
@@ -72,6 +73,15 @@ def test_costs_by_k(spark, request, data):
             assert np.linalg.norm(points[nearest == segment].mean(axis=0) - centre) < 0.05
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_costs_are_near_the_least_on_small_tables(spark, sample_data, seed):
+    customers = pd.read_parquet(path_of(sample_data, LABELLED))[FEATURES]
+    points = customers.sample(30, random_state=seed).to_numpy()
+    found = kmeans.cost_by_k(table_of(spark, points).coalesce(1), [5, 6]).toPandas()
+    for k, cost in found.groupby("k").segment_cost.sum().items():
+        assert cost <= 1.05 * least_cost(points, k)
+
+
 def test_centres_do_not_depend_on_the_layout(spark, sample_data):
     customers = load(spark, sample_data, LABELLED)
     layouts = (customers, customers.repartition(5))
@@ -86,8 +96,7 @@ def test_a_k_above_the_number_of_distinct_points_is_skipped(spark):
     assert found.customer_count.tolist()[2:] == [1, 1, 500]
 
 
-def test_a_far_outlier_does_not_hide_the_bulk(spark, monkeypatch):
-    monkeypatch.setattr(seeding, "MAX_CELLS", 60)
+def test_a_far_outlier_does_not_hide_the_bulk(spark):
     bulk = np.random.default_rng(3).normal(0, 0.3, (600, 4)) + np.repeat([[2], [-2]], 300, axis=0)
     centres = kmeans.fit_centres(table_of(spark, [*bulk, (1e9, 0, 0, 0)]), [3])[3]
     assert [point[0] for point in centres.points] == pytest.approx([1e9, 2, -2], abs=0.1)
@@ -95,7 +104,7 @@ def test_a_far_outlier_does_not_hide_the_bulk(spark, monkeypatch):
 
 def test_a_start_with_an_empty_cluster_is_repaired(spark, monkeypatch):
     start = np.array([(0.0, 0, 0, 0), (9, 0, 0, 0), (500, 0, 0, 0)])
-    monkeypatch.setattr(kmeans, "seed_centres", lambda *_: [start])
+    monkeypatch.setattr(kmeans, "seed_centres", lambda *_: start[None])
     points = [(10, 0, 0, 0), (7, 0, 0, 0), (0, 0, 0, 0)]
     assert kmeans.fit_centres(table_of(spark, points), [3])[3] == Centres.of(points)
 
@@ -126,7 +135,7 @@ def test_the_labelling_job(spark, request, output, data):
 
     labelled = read_table(spark, f"{output}/labels/labelled")
     assert labelled.columns == [*built.features.columns, "is_high_risk"]
-    assert feature_names(labelled) == built.preprocessor.feature_names
+    assert_same_rows(labelled.drop("is_high_risk"), built.features.dropna())
     quarantine = read_table(spark, f"{output}/labels/quarantine").toPandas()
     assert len(quarantine) and quarantine.isna().any(axis=1).all()
 
@@ -146,8 +155,40 @@ def test_the_labelling_job(spark, request, output, data):
 
 
 def test_the_proxy_label_profile_ranks_the_segments_in_order(spark, small_data):
-    profile = queries.proxy_label_profile(spark, small_data)["segment", "risk_rank", "is_worst"]
-    assert sorted(profile.collect()) == [(0, 1, True), (1, 2, False), (2, 3, False)]
+    profile = queries.proxy_label_profile(spark, small_data).toPandas().sort_values("segment")
+    ranks = profile[["segment", "risk_rank", "is_worst"]].to_numpy().tolist()
+    assert ranks == [[0, 1, True], [1, 2, False], [2, 3, False]]
+    segments = queries.label_high_risk_customers(spark, small_data).toPandas().groupby("segment")
+    assert profile.customer_count.tolist() == segments.size().tolist()
+    for name in ("recency", "frequency", "total_value"):
+        assert profile[f"mean_{name}"].tolist() == pytest.approx(segments[name].mean().tolist())
+
+
+def test_a_file_from_elsewhere_is_labelled_and_can_be_trained_on(spark, small_data, tmp_path):
+    history = path_of(small_data, HISTORY)
+    given, published = tmp_path / "given.csv", tmp_path / "out"
+    built = build_features(spark, history, str(tmp_path / "built")).features.toPandas().dropna()
+    names = {"total_value": "Total Value", "customer_id": "Customer.Id", "recency": "Recency"}
+    frame = built[list(names)].rename(columns=names).assign(Note="007")
+    frame.to_csv(given, index=False)
+
+    spellings = {"recency": "Recency", "total_value": "Total Value"}
+    paths = str(given), history, str(published), str(tmp_path / "labels")
+    for _ in range(2):
+        result = label_feature_file(spark, *paths, "Customer.Id", spellings)
+    found = pd.concat(pd.read_csv(file, dtype={"Note": str}) for file in published.rglob("*.csv"))
+    assert list(found.columns) == [*frame.columns, "is_high_risk"] and set(found.Note) == {"007"}
+    assert sorted(found["Customer.Id"]) == sorted(frame["Customer.Id"])
+    assert result.report["clustered_on"] == list(spellings.values())
+    found = found.merge(result.segments.toPandas())
+    assert_good_clustering(found[list(spellings.values())].to_numpy(), found.segment.to_numpy(), 3)
+
+    quick = TrainingSettings(c_values=(1.0,), boosting=BoostingSettings(trees=1), key="Customer.Id")
+    assert train_models(spark, str(published), str(tmp_path / "training"), quick).count() == 2
+    with pytest.raises(MissingInputError, match="none of recency, frequency"):
+        label_feature_file(spark, *paths, "Customer.Id")
+    with pytest.raises(MissingInputError, match="lacks customer_id"):
+        label_feature_file(spark, *paths)
 
 
 def test_labelling_needs_the_feature_table(spark, small_data, output):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from riskloom.errors import MissingInputError, ModelNotFoundError
+from riskloom.errors import MissingInputError, ModelNotFoundError, RiskloomError
 from riskloom.plans.features import fit_preprocessing
 from riskloom.queries.dataset import (
     EXPORT_LINES,
@@ -117,9 +117,9 @@ def test_exports_are_loaded_once_each(spark, sample_data, inbox, output):
             Path(inbox, name).write_text("\n".join(texts) + "\n", encoding="utf-8")
         watch_exports(spark, inbox, output, pace=pace).awaitTermination()
 
-    with stopping_at(Table, "append", after=True, call=3):
+    with stopping_at(Table, "write", after=True, call=2):
         land_and_load(files[:3], FILE_BY_FILE)
-    with stopping_at(Table, "append", after=True, call=2):
+    with stopping_at(Table, "adopt", after=True):
         land_and_load([], FILE_BY_FILE)
     land_and_load(files[3:], Pace())
 
@@ -130,6 +130,13 @@ def test_exports_are_loaded_once_each(spark, sample_data, inbox, output):
     assert read_table(spark, f"{output}/quarantine").count() == rejected
 
 
+def test_an_output_is_not_continued_from_a_fresh_checkpoint(spark, small_data, output):
+    profile_feed(spark, path_of(small_data, FEED), output).awaitTermination()
+    Path(output, "checkpoint").rename(Path(output, "mislaid"))
+    with pytest.raises(RiskloomError, match="another checkpoint"):
+        profile_feed(spark, path_of(small_data, FEED), output)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, small_data, inbox, output):
     models = path_of(small_data, MODELS)
     query = serve_requests(spark, inbox, models, output, pace=Pace("100 milliseconds"))

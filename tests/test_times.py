@@ -5,6 +5,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import functions as F
 
 from riskloom.functions import times
+from riskloom.plans.ingest import normalize_times
+from riskloom.sources.documents import load_document
 from tests.support import by_key, records
 
 VALID = {
@@ -70,3 +72,28 @@ def test_a_zoneless_timestamp_is_read_as_utc(spark):
     assert records(table.select(times.utc_date(times.instant_of(table, "paid")).alias("day"))) == [
         {"day": date(2018, 12, 1)}
     ]
+
+
+def test_the_other_iso_spellings(spark, output):
+    expected = {
+        "2018-12-01": "2018-12-01T00:00:00",
+        "2018-12-01 10:20": "2018-12-01T10:20:00",
+        "2018-12-01T10:20Z": "2018-12-01T10:20:00",
+        "2018-12-01T10:20-18": "2018-12-02T04:20:00",
+        "2018-12-01T10:20:30.25-0530": "2018-12-01T15:50:30.25",
+        "2018-12-01T01:20:30.999999999+03:00": "2018-11-30T22:20:30.999999",
+        "0001-01-01T00:00": "0001-01-01T00:00:00",
+        "1582-10-10": "1582-10-10T00:00:00",
+        "9999-12-31T23:59:59.9999999": "9999-12-31T23:59:59.999999",
+    }
+    malformed = ["", "2018-02-29", "2018-12-01Z", "2018-12-01T10", "2018-12-01T24:00"]
+    ends = ".5", ":60", ":30.", "+18:01", "+3", "+03:60", "\n"
+    malformed += [" 2018-12-01", *[f"2018-12-01T10:20{end}" for end in ends]]
+    malformed += ["0001-01-01T00:00+00:01", "9999-12-31T23:59-00:01", "0000-12-31T23:59-01"]
+    texts = spark.createDataFrame(list(zip([*expected, *malformed, None])), "text string")
+    rows = records(normalize_times(texts, output, "text"))
+    found = {row["text"]: row["start_time"] for row in rows}
+    instants = {text: datetime.fromisoformat(f"{instant}Z") for text, instant in expected.items()}
+    assert found == instants | dict.fromkeys([*malformed, None])
+    report = {"read": len(expected), "missing": 1, "malformed": len(malformed)}
+    assert load_document(spark, f"{output}/report") == report

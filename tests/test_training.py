@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError, UnfitDataError
 from riskloom.features.columns import feature_names
-from riskloom.models import logistic
 from riskloom.models.boosting import BoostingSettings, fit_boosted_trees, tree_nodes
 from riskloom.models.logistic import LogisticSettings, coefficient_table, fit_logistic
 from riskloom.models.model import BOOSTED, RiskModel, with_probabilities
@@ -23,6 +22,7 @@ from riskloom.sources.documents import load_document
 from riskloom.sources.feature_csv import write_feature_csv
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.tables import read_table
+from tests.logistic_checks import assert_minimum, exact_margins, margins
 from tests.support import by_key, pairwise_auc
 
 FEW_TREES = BoostingSettings(trees=4)
@@ -43,20 +43,7 @@ def frame(labelled) -> pd.DataFrame:
     return StratifiedSplit.fit(labelled).assign(labelled).toPandas()
 
 
-def margins(model: RiskModel, frame: pd.DataFrame) -> np.ndarray:
-    return frame[list(model.feature_names)].to_numpy() @ model.weights + model.intercept
-
-
-def assert_minimum(model: RiskModel, settings: LogisticSettings, frame: pd.DataFrame) -> None:
-    """The objective is convex, so it is least where its gradient vanishes."""
-    residuals = np.exp(-np.logaddexp(0, -margins(model, frame))) - frame.is_high_risk.to_numpy()
-    inputs = frame[list(model.feature_names)].assign(one=1).to_numpy()
-    penalty = [*model.weights, model.intercept * settings.penalize_intercept]
-    assert settings.c_value * residuals @ inputs + penalty == pytest.approx(0, abs=2e-3)
-
-
-def test_every_setting_reaches_its_minimum(spark, frame, features, monkeypatch):
-    monkeypatch.setattr(logistic, "_MAX_NUMBERS_PER_PASS", 2 * 23**2)
+def test_every_setting_reaches_its_minimum(spark, frame, features):
     settings = [
         LogisticSettings(0.01, penalize_intercept=True),
         LogisticSettings(10.0, held_out_fold=1),
@@ -120,6 +107,12 @@ def test_grid_search(spark, labelled, features, frame, output):
     assert (best.train_rows, saved.params["c"]) == (len(train), str(best.c_value))
     assert best.test_auc == pytest.approx(pairwise_auc(test.is_high_risk, margins(saved, test)))
 
+    for row in found.itertuples():
+        exact = exact_margins(frame, features, row.c_value, row.penalize_intercept)
+        whole_table_auc = pairwise_auc(frame.is_high_risk, exact)
+        assert abs(row.mean_auc - whole_table_auc) <= 0.06
+        assert not abs(row.test_auc - whole_table_auc) > 0.06
+
     fold = train[train.fold_no == 2]
     (fit,) = fit_logistic(spark.createDataFrame(train.drop(fold.index)), features, [settings])
     expected = pairwise_auc(fold.is_high_risk, margins(fit.model, fold))
@@ -138,29 +131,64 @@ def test_a_fold_without_a_class_fails_clearly(spark, labelled, output):
         tune_logistic(rare, ModelRegistry(spark, output))
 
 
-def test_leaving_out_the_label_features_costs_quality(spark, sample_data):
+def test_leaving_out_the_label_features_costs_quality(spark, sample_data, frame, features):
     rows = by_key(queries.train_without_label_features(spark, sample_data), "feature_set")
     full, reduced = rows["all"], rows["without_label_features"]
     assert (full["feature_count"], reduced["feature_count"]) == (22, 18)
     assert (full["train_rows"], full["test_rows"]) == (1_600, 400)
     assert full["roc_auc"] > reduced["roc_auc"] > 0.5
-
-
-def test_converted_trees_score_like_mllib(spark, labelled, features):
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    ensemble = GBTClassifier(labelCol="is_high_risk", maxIter=5).fit(assembler.transform(labelled))
-    model = RiskModel(BOOSTED, tuple(features), nodes=tree_nodes(spark, ensemble, features))
-    root = model.nodes[0]
-    on_the_edge = labelled.withColumn(root.feature, F.lit(np.nextafter(root.threshold, -np.inf)))
-    customers = assembler.transform(labelled.union(on_the_edge))
+    for row, used in ((full, features), (reduced, features[4:])):
+        exact = exact_margins(frame, used)
+        assert abs(row["roc_auc"] - pairwise_auc(frame.is_high_risk, exact)) <= 0.08
+        assert abs(row["accuracy"] - np.mean((exact > 0) == frame.is_high_risk)) <= 0.08
+
+
+def test_converted_trees_score_like_mllib(spark, labelled):
+    edges = {"recency": [-1.0, -0.25, 0.5], "frequency": [0.0, 1.0]}
+    bins = {
+        f"{name}_bin": sum((F.col(name) > edge).cast("double") for edge in own)
+        for name, own in edges.items()
+    }
+    assembler = VectorAssembler(inputCols=[*bins, "most_used_channel_app"], outputCol="features")
+    on_the_edges = labelled.withColumns({"recency": F.lit(0.5), "frequency": F.lit(0.0)})
+    train, customers = (
+        assembler.transform(rows.withColumns(bins))
+        for rows in (labelled, labelled.union(on_the_edges))
+    )
+    ensemble = GBTClassifier(labelCol="is_high_risk", maxIter=5).fit(train)
+    features = (*edges, "most_used_channel_app")
+    model = RiskModel(BOOSTED, features, nodes=tree_nodes(spark, ensemble, features, edges))
     rows = ensemble.transform(with_probabilities(customers, {"ours": model})).collect()
     assert [row.ours for row in rows] == pytest.approx([row.probability[1] for row in rows])
 
 
 def test_boosting_does_not_depend_on_the_layout(labelled, features):
-    shuffled = labelled.repartition(5).sortWithinPartitions("recency")
-    one, other = (fit_boosted_trees(rows, features, FEW_TREES) for rows in (labelled, shuffled))
-    assert one == other
+    copies = labelled.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(80))))
+    jittered = {
+        name: F.col(name) + F.hash("customer_id", "copy", F.lit(name)) / 2**32
+        for name in features[:6]
+    }
+    many = copies.withColumns(jittered).drop("copy")
+    reordered = many.repartition(8).sortWithinPartitions("recency")
+    layouts = {"four": many.repartition(4), "eight": reordered}
+    models = {name: fit_boosted_trees(rows, features, FEW_TREES) for name, rows in layouts.items()}
+    gaps = with_probabilities(many, models).selectExpr("count(*)", "max(abs(four - eight))")
+    assert tuple(gaps.first()) == (160_000, pytest.approx(0, abs=1e-9))
+
+
+def test_a_few_separable_customers_are_split(spark):
+    few = spark.range(18).selectExpr("double(id) AS x", "int(id >= 17) AS is_high_risk")
+    scored = with_probabilities(few, {"probability": fit_boosted_trees(few, ["x"], FEW_TREES)})
+    assert all((row.probability > 0.5) == row.is_high_risk for row in scored.collect())
+
+
+def test_both_registered_models_beat_recency(spark, sample_data, frame):
+    found = by_key(queries.train_and_register_models(spark, sample_data), "model_type")
+    baseline = pairwise_auc(frame.is_high_risk, frame.recency)
+    assert [found[name]["model_version"] for name in ("logistic", "boosted")] == [1, 2]
+    for record in found.values():
+        assert record["roc_auc"] >= baseline
+        assert sum(map(record.get, ("tp", "fp", "fn", "tn"))) == record["test_rows"] == 400
 
 
 def test_boosted_trees_beat_recency_on_held_out_customers(spark, sample_data, frame):
@@ -210,3 +238,7 @@ def test_a_retrained_version_scores_the_same_after_reloading(spark, small_data):
     found = queries.retrain_next_version(spark, small_data).toPandas()
     assert set(found.model_version) == {11}
     assert found.fitted_probability.equals(found.reloaded_probability)
+    customers = pd.read_parquet(path_of(small_data, LABELLED))
+    found = customers.merge(found)
+    exact = 1 / (1 + np.exp(-exact_margins(found, list(customers.columns[1:-1]))))
+    assert np.abs(found.fitted_probability - exact).max() <= 0.01
