@@ -60,7 +60,7 @@ def plan_curriculum(
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with all their columns, once per reading and range-sorted by position."""
+    """The rows of ``docs`` with all their columns, once per reading, range-sorted by position."""
     readings = plan.where(F.col("position").isNotNull()).select("doc_id", "source", "position")
     same = [F.col("row.doc_id") == F.col("doc_id"), F.equal_null("row.source", "source")]
     rows = docs.select(F.struct("*").alias("row")).join(readings, same)

@@ -32,7 +32,7 @@ def load_piece_model(path: str) -> PieceModel:
     fields = list(_fields(Path(path).read_bytes()))
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
     trainer, normalizer, denormalizer = (
-        dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+        dict(_fields(dict(fields).get(one, b""))) for one in (_TRAINER, _NORMALIZER, _DENORMALIZER)
     )
     kinds = tuple(entry.get(_KIND, NORMAL) for entry in entries)
     needs = {

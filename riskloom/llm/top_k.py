@@ -43,7 +43,7 @@ def top_inner_products(
     shard_size: int = SHARD_SIZE,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """The ``k`` best vectors for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    """Each query's ``k`` best vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. With ``skip_own`` a query does not
     find the vector of its own id. Ties go to the smaller id. The three sizes shape the work, not

@@ -21,7 +21,7 @@ _ANY = ""
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each row's ``url``, the deciding ``rule`` and its ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and its ``verdict``.
 
     ``rules`` has a ``rule`` and its ``verdict`` in each row. A rule is a host and the start of a
     path, like ``example.org/ads/``, and fits that host and its subdomains. ``*`` stands for any
@@ -49,7 +49,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
     judged = rows.join(materialize(winners), F.concat("host", "path") == F.col("address"), "left")
     row = F.col("row").withField("host", F.col("host")).withField("path", F.col("path"))
-    row = row.withField("rule", F.col("rule")).withField("verdict", F.nvl("verdict", F.lit(default)))
+    row = row.withField("rule", F.col("rule"))
+    row = row.withField("verdict", F.nvl("verdict", F.lit(default)))
     return judged.select(row.alias("row")).select("row.*")
 
 
