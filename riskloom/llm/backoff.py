@@ -3,7 +3,7 @@
     documents ─► exploded n-grams ─┬─► count table ─┐
                                    └────────────────┴─► join ─► sum per document
 
-The model is never held in one place. Its counts are partitioned by ranges of the n-gram hash, called
+The model is never held in one place. Its counts are partitioned by ranges of the n-gram hash, or
 shards, and joined shard by shard to the n-grams that need them.
 
 A row per n-gram would make the shuffles many times larger than the corpus. Documents are therefore
@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +31,14 @@ from riskloom.sources.scratch import Workspace, materialize
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_WORDS = 500_000
-SHARD_GRAMS = 2_000_000
+SHARD_GRAMS = 500_000
 PASSES = 3
 
 _SHARD = ("n", "shard")
-_BLOCKS = (
-    "doc_ids array<string>, lengths array<long>, vocabulary array<long>, tokens array<int>, "
-    "words long"
-)
-_GRAMS = "n int, shard int, block long, grams array<long>, counts array<long>"
+_BLOCKS = "doc_ids array<string>, lengths array<long>, vocabulary binary, tokens binary, words long"
+_GRAMS = "n int, shard int, block long, grams binary, counts binary"
 _COUNTS = "n int, shard int, grams array<long>, counts array<long>"
-_JOINED = "block long, n int, shard int, counts array<long>"
+_JOINED = "block long, n int, shard int, counts binary"
 _SCORES = "doc_id string, n_words long, log_score double, n_backoffs long, n_unseen long"
 
 # Rows here are megabytes large, so Parquet and Arrow must handle few of them at a time.
@@ -51,13 +49,23 @@ _WIDE_ROW_BATCHES = {
 }
 
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Integers compressed with their bytes regrouped by place, which suits small or sorted ones."""
+    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _expand(*squeezed: bytes) -> np.ndarray:
+    places = [np.frombuffer(zstandard.decompress(one), np.uint8).reshape(8, -1) for one in squeezed]
+    return np.stack(np.hstack(places), axis=1).view("<i8").ravel()
+
+
 class _Block(NamedTuple):
     """Whole documents, their words given as places in the block's own list of word hashes."""
 
     doc_ids: np.ndarray
     lengths: np.ndarray
-    vocabulary: np.ndarray
-    tokens: np.ndarray
+    vocabulary: bytes
+    tokens: bytes
     words: int
     block: int
 
@@ -65,10 +73,12 @@ class _Block(NamedTuple):
         """Each word's place within its document."""
         return np.arange(self.words) - np.repeat(self.lengths.cumsum() - self.lengths, self.lengths)
 
-    def grams(self, n: int) -> np.ndarray:
-        """The n-gram that ends at each word with at least n - 1 before it in its document."""
-        runs = hash_runs(self.vocabulary.view(np.uint64)[self.tokens], n)
-        return runs[self.places()[n - 1 :] >= n - 1]
+    def grams(self, order: int) -> Iterator[np.ndarray]:
+        """For n from 1, the n-gram that ends at each word with n - 1 before it in its document."""
+        words = _expand(self.vocabulary).view(np.uint64)[_expand(self.tokens)]
+        places = self.places()
+        for n in range(1, min(order, self.lengths.max()) + 1):
+            yield hash_runs(words, n)[places[n - 1 :] >= n - 1]
 
 
 def score_documents(
@@ -152,27 +162,26 @@ def _pack(rows: Iterator[tuple], limit: int) -> Iterator[tuple]:
         if not ids:
             return
         encoded = pa.array(words, pa.large_binary()).dictionary_encode()
-        vocabulary = hash_words(encoded.dictionary.to_pylist()).view(np.int64)
-        yield ids, lengths, vocabulary, encoded.indices.to_numpy(), len(words)
+        vocabulary = _squeeze(hash_words(encoded.dictionary.to_pylist()))
+        yield ids, lengths, vocabulary, _squeeze(encoded.indices.to_numpy()), len(words)
 
 
 def _explode(blocks: Iterator[tuple], order: int, shards: range) -> Iterator[tuple]:
     """Each block's distinct n-grams and their counts, for some of ``shards.stop`` hash ranges."""
     lowest = np.array([shard * 2**64 // shards.stop - 2**63 for shard in range(shards.stop)])
     for block in itertools.starmap(_Block, blocks):
-        for n in range(1, order + 1):
-            grams, counts = tally(block.grams(n))
+        for n, (grams, counts) in enumerate(map(tally, block.grams(order)), 1):
             cuts = np.append(np.searchsorted(grams, lowest), len(grams))
             for shard in shards:
                 part = slice(cuts[shard], cuts[shard + 1])
                 if part.stop > part.start:
-                    yield n, shard, block.block, grams[part], counts[part]
+                    yield n, shard, block.block, _squeeze(grams[part]), _squeeze(counts[part])
 
 
 def _count(exploded: Sequence[tuple], least: int) -> Iterator[tuple]:
     """One shard of the count table, sorted by n-gram."""
     n, shard, _, grams, counts = zip(*exploded)
-    grams, counts = tally(np.concatenate(grams), np.concatenate(counts))
+    grams, counts = tally(_expand(*grams), _expand(*counts))
     if (kept := counts >= least).any():
         yield n[0], shard[0], grams[kept], counts[kept]
 
@@ -180,9 +189,10 @@ def _count(exploded: Sequence[tuple], least: int) -> Iterator[tuple]:
 def _join(exploded: Sequence[tuple], table: Sequence[tuple]) -> Iterator[tuple]:
     """The corpus count of each exploded n-gram of one shard; 0 where the table has none."""
     known, counts = table[0][2:] if table else np.zeros((2, 1), np.int64)
-    for n, shard, block, grams, _ in exploded:
+    for n, shard, block, squeezed, _ in exploded:
+        grams = _expand(squeezed)
         rows = np.searchsorted(known, grams).clip(max=len(known) - 1)
-        yield block, n, shard, np.where(known[rows] == grams, counts[rows], 0)
+        yield block, n, shard, _squeeze(np.where(known[rows] == grams, counts[rows], 0))
 
 
 def _sum_scores(
@@ -200,11 +210,11 @@ def _sum_scores(
     contexts = words - leave_out * block.lengths[owners]
     ratios, matched = 1 / (contexts + 1), np.zeros(block.words, np.int64)
     in_hash_order = sorted(joined, key=lambda row: row[2])
-    for n in range(1, min(order, block.lengths.max()) + 1):
+    for n, grams in enumerate(block.grams(order), 1):
         ends = places >= n - 1
-        _, distinct = np.unique(block.grams(n), return_inverse=True)
+        _, distinct = np.unique(grams, return_inverse=True)
         counts = np.zeros(block.words, np.int64)
-        counts[ends] = np.concatenate([row[3] for row in in_hash_order if row[1] == n])[distinct]
+        counts[ends] = _expand(*[row[3] for row in in_hash_order if row[1] == n])[distinct]
         if leave_out:
             within = owners[ends] * block.words + distinct
             _, alike, own = np.unique(within, return_inverse=True, return_counts=True)
