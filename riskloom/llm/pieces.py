@@ -5,15 +5,21 @@ merging their joint text gives back just those two. So every prefix of a text ha
 piece, which is the one among the pieces ending there that is compatible with the last piece before
 it. An automaton lists those pieces, one pass fills the table of last pieces, and the encoding is
 read off backwards. Unlike merging, this takes linear time on any text.
+
+The distinct words of a batch are encoded in sorted order, so that each inherits the table of the
+prefix that it shares with the word before.
 """
 
 import functools
-import re
-from collections.abc import Iterator
+import sys
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, pairwise
 
-import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +27,10 @@ from riskloom.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 
 _SPACE = "▁"
 _UNKNOWN_TEXT = " ⁇ "
-_REMEMBERED = 400_000
+_NEVER = float("-inf")
+_REMEMBERED = 250_000
+# Ids take more memory than their text, so they leave a task in smaller batches than it came in.
+_TEXTS_PER_BATCH = 256
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -34,8 +43,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PrefixTableEncoder(model)
-        return (texts.map(encoder.encode) for texts in batches)
+        return _encoded(batches, model)
 
     # Spark would otherwise run the function once more for each use of its result.
     return docs.withColumn("ids", encode.asNondeterministic()("text"))
@@ -57,8 +65,45 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
+def round_trip_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, in one pass through Python."""
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        decoder = PieceDecoder(model)
+        for ids in _encoded(batches, model):
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(decoder.decode)})
+
+    both = docs.withColumn("ids", round_trip.asNondeterministic()("text"))
+    return both.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
+
+
+def _encoded(batches: Iterator[pd.Series], model: PieceModel) -> Iterator[pd.Series]:
+    encoder = PrefixTableEncoder(model)
+    for texts in batches:
+        yield from map(pd.Series, batched(encoder.encode_all(texts), _TEXTS_PER_BATCH))
+
+
+class _Automaton:
+    """An Aho-Corasick automaton over the pieces, whose transitions are worked out on first use.
+
+    A state is the longest end of the text so far with which some piece begins.
+    """
+
+    def __init__(self, pieces: Iterable[str]):
+        self._pieces = set(pieces)
+        self._states = {piece[:end] for piece in self._pieces for end in range(len(piece) + 1)}
+        self.step = functools.lru_cache(_REMEMBERED)(self._step)
+
+    def _step(self, state_and_character: str) -> tuple[str, tuple[str, ...]]:
+        """The next state, and the pieces that end there, longest first."""
+        ends = [state_and_character[start:] for start in range(len(state_and_character) + 1)]
+        state = next(end for end in ends if end in self._states)
+        return state, tuple(sys.intern(end) for end in ends if end in self._pieces)
+
+
 class PrefixTableEncoder:
-    """Encodes texts within one task, remembering recent words and pairs."""
+    """Encodes batches of texts within one task."""
 
     def __init__(self, model: PieceModel):
         entries = list(enumerate(zip(model.pieces, model.kinds)))
@@ -66,47 +111,99 @@ class PrefixTableEncoder:
         self._bytes = {_byte_of(piece): number for number, (piece, kind) in entries if kind == BYTE}
         self._scores = {piece: model.scores[number] for piece, number in self._ids.items()}
         self._lead = _SPACE if model.adds_leading_space else ""
-        self._automaton = ahocorasick.Automaton()
-        for piece in self._ids:
-            self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
-        # Words are encoded one by one only if no piece can reach from one word into the next.
-        spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in self._ids)
-        self._words = re.compile("(?s).+" if spans_words else f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
-        self._word_ids = functools.lru_cache(_REMEMBERED)(self._encode_word)
+        self._automaton = _Automaton(self._ids)
+        self._spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in self._ids)
         self._is_compatible = functools.lru_cache(_REMEMBERED)(self._stay_apart)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        words = self._words.findall(self._lead + text.replace(" ", _SPACE)) if text else ()
-        return np.frombuffer(b"".join(map(self._word_ids, words)), np.int32)
-
-    def _encode_word(self, word: str) -> bytes:
-        # last[n] is the last piece of the first n characters. It stays empty at the start and after
-        # an unknown character, where the next piece has no neighbour to be compatible with.
-        last = [""] * (len(word) + 1)
-        for final, piece in self._automaton.iter(word):
-            if not last[final + 1] and self._is_compatible(last[final + 1 - len(piece)], piece):
-                last[final + 1] = piece
-        backwards, end = [], len(word)
+        self._history = functools.cache(self._merge_steps)
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text. Its words are held only as places among the distinct ones."""
+        chunks, ends = [], []
+        for some in batched(texts, _TEXTS_PER_BATCH):
+            split = pc.split_pattern(pa.array(map(self._spaced, some), pa.large_string()), " ")
+            chunks.append(split.flatten().dictionary_encode())
+            ends.append(split.offsets.to_numpy())
+        if not chunks:
+            return
+        chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
+        order = pc.sort_indices(words := chunks[0].dictionary).to_numpy()
+        ids = np.empty(len(words), object)
+        ids[order] = np.fromiter(self._encode_words(map(str, words.take(order))), object)
+        for chunk, offsets in zip(chunks, ends):
+            of_words = ids[chunk.indices.to_numpy()]
+            for start, stop in pairwise(offsets):
+                yield np.frombuffer(b"".join(of_words[start:stop]), np.intc)
+
+    def _spaced(self, text: str | None) -> str:
+        """The text as the model sees it, with a plain space wherever no piece can reach across."""
+        escaped = self._lead + text.replace(" ", _SPACE) if text else ""
+        if self._spans_words:
+            return escaped
+        return escaped.replace(_SPACE, f" {_SPACE}").replace(f"{_SPACE} ", _SPACE)
+
+    def _encode_words(self, words: Iterable[str]) -> Iterator[bytes]:
+        # last[n] is the last piece of the first n characters. It is empty at the start and after an
+        # unknown character, where the next piece has no neighbour to be compatible with.
+        last, states, before = [""], [""], ""
+        step, is_compatible = self._automaton.step, self._is_compatible
+        for word in words:
+            while not word.startswith(before):
+                before = before[:-1]
+            del last[len(before) + 1 :], states[len(before) + 1 :]
+            for character in word[len(before) :]:
+                state, matches = step(states[-1] + character)
+                for piece in matches:
+                    if is_compatible(last[-len(piece)], piece):
+                        break
+                else:
+                    piece = ""
+                last.append(piece)
+                states.append(state)
+            before = word
+            yield self._read_backwards(word, last)
+
+    def _read_backwards(self, word: str, last: Sequence[str]) -> bytes:
+        ids, end = array("i"), len(word)
         while end:
             if piece := last[end]:
-                backwards.append(self._ids[piece])
+                ids.append(self._ids[piece])
             else:
-                backwards += [self._bytes[byte] for byte in reversed(word[end - 1].encode())]
+                ids.extend(self._bytes[byte] for byte in reversed(word[end - 1].encode()))
             end -= len(piece) or 1
-        return np.array(backwards[::-1], np.int32).tobytes()
+        ids.reverse()
+        return ids.tobytes()
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces, best score first, ends in those pieces."""
-        score, never = self._scores.get, float("-inf")
-        parts = list(left + right)
-        while len(parts) > 1:
-            scores = [score(one + other, never) for one, other in zip(parts, parts[1:])]
-            if (best := max(scores)) == never:
-                break
+        """Whether merging the characters of both pieces, best score first, ends in those pieces.
+
+        Each piece's own merges are replayed, in the order in which they would take turns, to see
+        whether a merge across the boundary ever comes first.
+        """
+        if self._history(right)[-1][0] != right:
+            return False
+        if not left:
+            return True
+        left_steps, right_steps = iter(self._history(left)), iter(self._history(right))
+        (_, tail, left_next), (head, _, right_next) = next(left_steps), next(right_steps)
+        while not left_next < self._scores.get(tail + head, _NEVER) >= right_next:
+            if right_next > left_next:
+                head, _, right_next = next(right_steps)
+            elif left_next > _NEVER:
+                _, tail, left_next = next(left_steps)
+            else:
+                return True
+        return False
+
+    def _merge_steps(self, piece: str) -> list[tuple[str, str, float]]:
+        """At each step of merging a piece's characters: first part, last part and next score."""
+        parts, steps = list(piece), []
+        while True:
+            scores = [self._scores.get(one + other, _NEVER) for one, other in pairwise(parts)]
+            steps.append((parts[0], parts[-1], best := max(scores, default=_NEVER)))
+            if best == _NEVER:
+                return steps
             at = scores.index(best)
             parts[at] += parts.pop(at + 1)
-        return parts == ([left, right] if left else [right])
 
 
 class PieceDecoder:

@@ -16,7 +16,7 @@ from riskloom.llm.language import identify_languages, learn_profiles
 from riskloom.llm.line_dedup import remove_repeated_runs
 from riskloom.llm.near_dedup import find_near_duplicates
 from riskloom.llm.piece_model import PieceModel, load_piece_model
-from riskloom.llm.pieces import decode_pieces, encode_pieces
+from riskloom.llm.pieces import round_trip_pieces
 from riskloom.llm.sketches import Resemblance
 from riskloom.llm.top_k import quantise, top_inner_products
 from riskloom.llm.url_rules import ALLOW, BLOCK, judge_urls
@@ -153,8 +153,7 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    model = standard_piece_model()
-    decoded = decode_pieces(encode_pieces(load(spark, data_dir, "documents"), model), model)
+    decoded = round_trip_pieces(load(spark, data_dir, "documents"), standard_piece_model())
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
