@@ -21,7 +21,8 @@ from riskloom.llm.text import tally
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
-MIN_SCORE = 0.1
+# Texts in a learnt language mostly score above 0.55, and others in the same script below 0.35.
+MIN_SCORE = 0.4
 
 _CODE_POINT_BITS = 21
 _SPACE = ord(" ")

@@ -84,3 +84,11 @@ def test_held_out_documents_get_their_language(spark, sample_data):
     rows = records(predicted.join(docs, "doc_id").where("held_out"))
     assert len(rows) > 250 and all(0 <= row["score"] <= 1 for row in rows)
     assert sum(row["lang_pred"] == row["lang"] for row in rows) >= 0.97 * len(rows)
+
+
+def test_the_filter_rejects_a_language_that_it_has_not_learnt(spark, sample_data):
+    docs = load(spark, sample_data, "documents")
+    kept = keep_known_languages(docs, learn_profiles(docs.where("lang != 'es'")))
+    before, after = (Counter(dict(rows.groupBy("lang").count().collect())) for rows in (docs, kept))
+    assert after["es"] < 0.1 * before.pop("es")
+    assert all(after[language] > 0.99 * count for language, count in before.items())
