@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from riskloom.session import SESSION_SETTINGS
 from tests.rough_data import write_rough_copy
 
 
@@ -14,11 +15,9 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master(os.environ.get("TEST_MASTER", "local[*]"))
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # Recording where each column expression was written makes building plans much slower.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.shuffle.partitions", "8")
         # No result may depend on the session's zone, so the tests run in an awkward one.
