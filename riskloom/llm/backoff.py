@@ -9,18 +9,23 @@ shards, and joined shard by shard to the n-grams that need them.
 A row per n-gram would make the shuffles many times larger than the corpus. Documents are therefore
 packed into blocks, and a row holds all distinct n-grams that one block has in one shard. That also
 leaves no hot keys, since even the commonest word occurs once per block.
+
+A very large corpus has so many shards that such a row would again hold a single n-gram. Blocks are
+then cut into a few coarse shards, merged in bundles, and only then cut finer. The counts come back
+along the same way.
 """
 
 import functools
 import itertools
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.tasks import map_cogroups, map_groups, map_rows
@@ -31,13 +36,14 @@ from riskloom.sources.scratch import Workspace, materialize
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_WORDS = 500_000
-SHARD_GRAMS = 500_000
+SHARD_GRAMS = 2_000_000
+FAN_OUT = 512
 PASSES = 3
 
-_SHARD = ("n", "shard")
+_SHARD = ("n", "shard", "bundle")
 _BLOCKS = "doc_ids array<string>, lengths array<long>, vocabulary binary, tokens binary, words long"
 _GRAMS = "n int, shard int, block long, grams binary, counts binary"
-_COUNTS = "n int, shard int, grams array<long>, counts array<long>"
+_COUNTS = "n int, shard int, bundle long, grams array<long>, counts array<long>"
 _JOINED = "block long, n int, shard int, counts binary"
 _SCORES = "doc_id string, n_words long, log_score double, n_backoffs long, n_unseen long"
 
@@ -68,6 +74,7 @@ class _Block(NamedTuple):
     tokens: bytes
     words: int
     block: int
+    is_counted: bool
 
     def places(self) -> np.ndarray:
         """Each word's place within its document."""
@@ -88,6 +95,7 @@ def score_documents(
     backoff: float = BACKOFF,
     block_words: int = BLOCK_WORDS,
     shard_grams: int = SHARD_GRAMS,
+    fan_out: int = FAN_OUT,
     passes: int = PASSES,
 ) -> DataFrame:
     """Score each row of ``docs`` (doc_id, text) by the n-gram counts of all of ``corpus`` (text).
@@ -104,49 +112,70 @@ def score_documents(
     wordless text scores 0, with a null perplexity. Ids may be null. Repeated rows all count, as
     each other's evidence. Other columns are ignored, and an empty table gives no rows.
 
-    The last three arguments size the work, not the result. The shards are joined in ``passes``
+    The last four arguments size the work, not the result. The shards are joined in ``passes``
     turns, so that only that part of the n-grams lies on the executors' disks at once.
     """
     if order < 1 or passes < 1 or not 0 < backoff <= 1:
         raise ValueError("order and passes must be at least 1, and backoff above 0 and at most 1.")
     spark, leave_out = docs.sparkSession, corpus is None
     with Workspace(spark, "backoff") as work, settings(spark, _WIDE_ROW_BATCHES):
-        scored, scored_words = _packed(docs, block_words, work)
-        counted, counted_words = scored, scored_words
-        if not leave_out:
-            unnamed = corpus.select(F.lit(None).alias("doc_id"), "text")
-            counted, counted_words = _packed(unnamed, block_words, work)
-
-        needed = ceil(max(scored_words, counted_words) / shard_grams / passes)
-        shards = passes * max(needed, spark.sparkContext.defaultParallelism)
-        joined = []
+        blocks, sizes = _packed(docs, corpus, block_words, work)
+        least = passes * spark.sparkContext.defaultParallelism
+        shards = max(ceil(sum(sizes.values()) / shard_grams), least)
+        levels = max(ceil(log(shards, fan_out)), 1)
+        cuts = ceil(shards ** (1 / levels))
+
+        is_scored, joined = F.col("block") >= 0, []
         for turn in range(passes):
-            explode = functools.partial(_explode, order=order, shards=range(turn, shards, passes))
-            grams = map_rows(scored, explode, _GRAMS)
+            explode = functools.partial(_explode, order=order, shards=range(turn, cuts, passes))
             # An n-gram that occurs once is unknown to all other rows, so it needs no entry.
-            count = functools.partial(_count, least=2 if leave_out else 1)
-            evidence = grams if leave_out else map_rows(counted, explode, _GRAMS)
-            counts = map_groups(evidence, _SHARD, count, _COUNTS)
-            found = map_cogroups(grams, counts, _SHARD, _join, _JOINED)
-            joined.append(work.store(found, options=_WIDE_ROW_FILES))
+            found = _corpus_counts(map_rows(blocks, explode, _GRAMS), cuts, levels, 1 + leave_out)
+            joined.append(work.store(found.where(is_scored), options=_WIDE_ROW_FILES))
 
         total = functools.partial(
-            _sum_scores, order=order, backoff=backoff, words=counted_words, leave_out=leave_out
+            _sum_scores, order=order, backoff=backoff, words=sizes[True], leave_out=leave_out
         )
-        found = functools.reduce(DataFrame.union, joined)
+        scored, found = blocks.where(is_scored), functools.reduce(DataFrame.union, joined)
         scores = materialize(map_cogroups(scored, found, ["block"], total, _SCORES))
     perplexity = F.exp(F.try_divide(-F.col("log_score"), "n_words"))
     doc_id = F.col("doc_id").cast(docs.select("doc_id").schema[0].dataType)
     return scores.withColumns({"doc_id": doc_id, "perplexity": perplexity})
 
 
-def _packed(docs: DataFrame, block_words: int, work: Workspace) -> tuple[DataFrame, int]:
-    """The documents as stored blocks, and their number of words."""
-    texts = docs.select(F.col("doc_id").cast("string"), "text")
-    blocks = map_rows(texts, functools.partial(_pack, limit=block_words), _BLOCKS)
-    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    stored = work.store(numbered, options=_WIDE_ROW_FILES)
-    return stored, stored.agg(F.sum("words")).first()[0] or 0
+def _packed(
+    docs: DataFrame, corpus: DataFrame | None, block_words: int, work: Workspace
+) -> tuple[DataFrame, Counter]:
+    """The stored blocks, any corpus's with negative numbers, and their words by ``is_counted``."""
+
+    def blocks_of(rows: DataFrame, doc_id: Column, number: Column, is_counted: bool) -> DataFrame:
+        texts = rows.select(doc_id.cast("string"), "text")
+        blocks = map_rows(texts, functools.partial(_pack, limit=block_words), _BLOCKS)
+        return blocks.withColumns({"block": number, "is_counted": F.lit(is_counted)})
+
+    number = F.monotonically_increasing_id()
+    blocks = blocks_of(docs, F.col("doc_id"), number, corpus is None)
+    if corpus is not None:
+        blocks = blocks.union(blocks_of(corpus, F.lit(None), -1 - number, True))
+    stored = work.store(blocks, options=_WIDE_ROW_FILES)
+    return stored, Counter(dict(stored.groupBy("is_counted").sum("words").collect()))
+
+
+def _corpus_counts(
+    exploded: DataFrame, cuts: int, levels: int, least: int, level: int = 1
+) -> DataFrame:
+    """For each row of n-grams, in one of ``cuts ** level`` shards, their counts in the corpus."""
+    bundle = F.pmod(F.xxhash64("block"), F.lit(cuts ** (levels - level)))
+    exploded = exploded.withColumn("bundle", bundle)
+    if level == levels:
+        table = map_groups(exploded, _SHARD, functools.partial(_count, least=least), _COUNTS)
+        return map_cogroups(exploded, table, _SHARD, _join, _JOINED)
+
+    merge = functools.partial(_merge_bundle, cuts=cuts, finer_shards=cuts ** (level + 1))
+    finer = map_groups(exploded, _SHARD, merge, _GRAMS)
+    found = _corpus_counts(finer, cuts, levels, least, level + 1).selectExpr(
+        "n", f"int(shard div {cuts}) AS shard", "shard AS finer_shard", "counts", "block AS bundle"
+    )
+    return map_cogroups(exploded, found, _SHARD, _join_bundle, _JOINED)
 
 
 def _pack(rows: Iterator[tuple], limit: int) -> Iterator[tuple]:
@@ -168,33 +197,61 @@ def _pack(rows: Iterator[tuple], limit: int) -> Iterator[tuple]:
 
 def _explode(blocks: Iterator[tuple], order: int, shards: range) -> Iterator[tuple]:
     """Each block's distinct n-grams and their counts, for some of ``shards.stop`` hash ranges."""
-    lowest = np.array([shard * 2**64 // shards.stop - 2**63 for shard in range(shards.stop)])
     for block in itertools.starmap(_Block, blocks):
         for n, (grams, counts) in enumerate(map(tally, block.grams(order)), 1):
-            cuts = np.append(np.searchsorted(grams, lowest), len(grams))
-            for shard in shards:
-                part = slice(cuts[shard], cuts[shard + 1])
-                if part.stop > part.start:
-                    yield n, shard, block.block, _squeeze(grams[part]), _squeeze(counts[part])
+            yield from _cut(n, block.block, grams, counts * block.is_counted, shards, shards.stop)
+
+
+def _cut(
+    n: int, block: int, grams: np.ndarray, counts: np.ndarray, shards: range, all_shards: int
+) -> Iterator[tuple]:
+    """A row for each of these shards that has some of the sorted n-grams."""
+    for shard in shards:
+        low, high = ((shard + side) * 2**64 // all_shards - 2**63 for side in (0, 1))
+        part = slice(grams.searchsorted(low), grams.searchsorted(high - 1, "right"))
+        if part.stop > part.start:
+            yield n, shard, block, _squeeze(grams[part]), _squeeze(counts[part])
+
+
+def _summed(exploded: Sequence[tuple]) -> tuple:
+    """The n, shard and bundle of a group of rows, its distinct n-grams and their summed counts."""
+    n, shard, _, grams, counts, bundle = zip(*exploded)
+    return n[0], shard[0], bundle[0], *tally(_expand(*grams), _expand(*counts))
 
 
 def _count(exploded: Sequence[tuple], least: int) -> Iterator[tuple]:
     """One shard of the count table, sorted by n-gram."""
-    n, shard, _, grams, counts = zip(*exploded)
-    grams, counts = tally(_expand(*grams), _expand(*counts))
+    *key, grams, counts = _summed(exploded)
     if (kept := counts >= least).any():
-        yield n[0], shard[0], grams[kept], counts[kept]
+        yield *key, grams[kept], counts[kept]
 
 
 def _join(exploded: Sequence[tuple], table: Sequence[tuple]) -> Iterator[tuple]:
     """The corpus count of each exploded n-gram of one shard; 0 where the table has none."""
-    known, counts = table[0][2:] if table else np.zeros((2, 1), np.int64)
-    for n, shard, block, squeezed, _ in exploded:
+    known, counts = table[0][-2:] if table else np.zeros((2, 1), np.int64)
+    for n, shard, block, squeezed, *_ in exploded:
         grams = _expand(squeezed)
         rows = np.searchsorted(known, grams).clip(max=len(known) - 1)
         yield block, n, shard, _squeeze(np.where(known[rows] == grams, counts[rows], 0))
 
 
+def _merge_bundle(exploded: Sequence[tuple], cuts: int, finer_shards: int) -> Iterator[tuple]:
+    """Let a bundle's rows of one shard go on as one block, cut into finer shards."""
+    n, shard, bundle, grams, counts = _summed(exploded)
+    return _cut(n, bundle, grams, counts, range(shard * cuts, (shard + 1) * cuts), finer_shards)
+
+
+def _join_bundle(exploded: Sequence[tuple], joined: Sequence[tuple]) -> Iterator[tuple]:
+    """Hand the counts that a bundle has got on to the rows that it was merged from."""
+    *_, grams, _ = _summed(exploded)
+    return _join(exploded, [(grams, _in_hash_order(joined))])
+
+
+def _in_hash_order(joined: Iterable[tuple]) -> np.ndarray:
+    """The counts of one block's rows, which have the shard third and the counts fourth."""
+    return _expand(*[counts for _, counts in sorted(row[2:4] for row in joined)])
+
+
 def _sum_scores(
     blocks: Sequence[tuple],
     joined: Sequence[tuple],
@@ -209,12 +266,11 @@ def _sum_scores(
     owners = np.repeat(np.arange(len(block.lengths)), block.lengths)
     contexts = words - leave_out * block.lengths[owners]
     ratios, matched = 1 / (contexts + 1), np.zeros(block.words, np.int64)
-    in_hash_order = sorted(joined, key=lambda row: row[2])
     for n, grams in enumerate(block.grams(order), 1):
         ends = places >= n - 1
         _, distinct = np.unique(grams, return_inverse=True)
         counts = np.zeros(block.words, np.int64)
-        counts[ends] = _expand(*[row[3] for row in in_hash_order if row[1] == n])[distinct]
+        counts[ends] = _in_hash_order(row for row in joined if row[1] == n)[distinct]
         if leave_out:
             within = owners[ends] * block.words + distinct
             _, alike, own = np.unique(within, return_inverse=True, return_counts=True)

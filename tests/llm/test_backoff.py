@@ -57,10 +57,10 @@ def test_a_case_worked_by_hand(spark):
     assert (scored[9]["n_backoffs"], scored[9]["n_unseen"]) == (4, 1)
 
 
-@pytest.mark.parametrize("order, passes", [(3, 3), (5, 1), (1, 1)])
-def test_many_blocks_and_shards(spark, order, passes):
+@pytest.mark.parametrize("order, passes, fan_out", [(3, 2, 9), (5, 1, 3), (1, 1, 512)])
+def test_many_blocks_and_levels_of_shards(spark, order, passes, fan_out):
     rows = random_rows(order)
-    sizes = {"block_words": 150, "shard_grams": 100, "passes": passes}
+    sizes = {"block_words": 150, "shard_grams": 100, "fan_out": fan_out, "passes": passes}
     scored = score_documents(documents(spark, rows), order=order, **sizes)
     assert_same_rows(scored, list(brute_force(rows, order=order)))
 
