@@ -41,7 +41,7 @@ def find_repeated_runs(
         hashed = hashed.where(F.size("lines") > 0)
         windows = _windows(F.col("lines"), min_lines, min_words)
         matches = _matching_positions(hashed, windows, work)
-        extensions = work.store(_extensions(hashed, windows).join(matches, ["doc_id", "position"]))
+        extensions = work.store(_extensions(hashed.join(matches, "doc_id"), windows))
         return materialize(_chained(_later(extensions, work)))
 
 
@@ -117,29 +117,38 @@ def _windows(lines: Column, min_lines: int, min_words: int) -> Column:
 
 
 def _matching_positions(hashed: DataFrame, windows: Column, work: Workspace) -> DataFrame:
-    """The selected positions whose fingerprint is also selected elsewhere."""
+    """For each document with any, which positions have a fingerprint that is also elsewhere."""
     selected = F.transform(
         F.array_distinct(windows["position"]),
         lambda at: F.struct(at.alias("position"), F.get("lines", at).hash.alias("fingerprint")),
     )
     positions = hashed.select("doc_id", F.inline(selected))
     repeated = work.store(positions.groupBy("fingerprint").count().where("count > 1"))
-    return positions.join(repeated, "fingerprint", "left_semi")
+    matches = positions.join(repeated, "fingerprint", "left_semi").groupBy("doc_id")
+
+    def flags_up_to(position: Column, place: Column) -> Column:
+        skipped = position - F.nvl(F.get("positions", place - 1), F.lit(-1)) - 1
+        return F.array_append(F.array_repeat(F.lit(False), skipped), True)
+
+    listed = matches.agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    flags = F.flatten(F.transform("positions", flags_up_to))
+    return listed.select("doc_id", flags.alias("is_match"))
 
 
 def _extensions(hashed: DataFrame, windows: Column) -> DataFrame:
-    """For each selected position, the content and line numbers of the windows around it."""
+    """For each matching position, the content and line numbers of the windows around it."""
 
     def extension(window: Column) -> Column:
         lines = F.slice("lines", window.start + 1, window.length)
         return F.struct(
-            window.position.alias("position"),
+            F.get("lines", window.position).hash.alias("fingerprint"),
             window.start.alias("start"),
             F.xxhash64(lines["hash"], lines["check"]).alias("content"),
             lines["number"].alias("numbers"),
         )
 
-    return hashed.select("doc_id", F.inline(F.transform(windows, extension)))
+    matching = F.filter(windows, lambda window: F.get("is_match", window.position))
+    return hashed.select("doc_id", F.inline(F.transform(matching, extension)))
 
 
 def _later(extensions: DataFrame, work: Workspace) -> DataFrame:
