@@ -35,7 +35,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     are replaced and all others pass through. Repeated rows all stay, and an empty table gives none.
     """
     rows = pages.select(F.struct("*").alias("row"), *_host_and_path(F.col("url")))
-    addresses = rows.select(F.concat("host", "path").alias("address")).distinct()
+    addresses = rows.select(F.concat("host", "path").alias("address"))
     own = F.array_distinct(F.regexp_extract_all("address", F.lit(_TOKEN), 0))
     tokens = addresses.withColumn("token", F.explode(F.array_append(own, _ANY)))
 
