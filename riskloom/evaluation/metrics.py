@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ratio_or_zero, total
-from riskloom.operators.lookup import lookup_table
+from riskloom.operators.lookup import evenly, lookup_table
 from riskloom.operators.running import is_large, running_totals
 from riskloom.operators.sketches import for_sketching
 from riskloom.schemas import LABEL
@@ -158,6 +158,27 @@ def roc_curve(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def separation(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The Gini coefficient and Kolmogorov-Smirnov statistic of each run that has both classes.
+
+    The statistic is the widest gap between the classes' shares at or above one score. That score,
+    or the highest of several, is the ``ks_cutoff``.
+    """
+    count, ones, zeros = "decimal(18, 0)", F.col("ones"), F.col("zeros")
+    sizes = lookup_table(predictions.groupBy(*by).agg(*_class_counts()).toDF(*by, "ones", "zeros"))
+    points = _ranked_scores(predictions, by, None).join(sizes, list(by))
+    # Gaps are compared as whole numbers, so that equal ones tie exactly.
+    tp, fp = F.col("positives_so_far").cast(count), F.col("negatives_so_far").cast(count)
+    gap = F.abs(tp * zeros.cast(count) - fp * ones.cast(count))
+    runs = points.where((ones > 0) & (zeros > 0)).groupBy(*by)
+    measured = runs.agg(
+        (2 * _pair_share() - 1).alias("gini"),
+        F.max(gap.cast("double") / ones / zeros).alias("ks_statistic"),
+        F.max_by("score", F.struct(gap, "score")).alias("ks_cutoff"),
+    )
+    return evenly(measured, sizes)
+
+
 def threshold_sweep(
     predictions: DataFrame, by: Sequence[str], percents: Sequence[int] = range(5, 100, 5)
 ) -> DataFrame:

@@ -114,6 +114,8 @@ def is_complete(table: DataFrame) -> Column:
 def widen(table: DataFrame) -> DataFrame:
     """Replace each category column by a column for each of its indicators that occurs."""
     categories, indicators, wide = category_columns(table), _indicators(table), {}
+    if not categories:
+        return table
     for exact_name, name in zip(exact_names(table), table.columns):
         if name in categories:
             wide |= {

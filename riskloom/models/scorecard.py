@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.features.evidence import Evidence, evidence_table, fit_edges
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.scoring import predicted_class
-from riskloom.schemas import LABEL
+from riskloom.schemas import CUSTOMER, LABEL
 from riskloom.sources.documents import load_document, save_document
 from riskloom.sources.tables import from_records
 
@@ -53,6 +53,31 @@ class Scorecard:
             .drop("_margin")
         )
 
+    def reasons(self, customers: DataFrame, count: int = 4, key: str = CUSTOMER) -> DataFrame:
+        """For each customer rated high risk, the features that cost the most ``points_lost``.
+
+        Points are lost against the feature's best bin. Ties go to the first feature by name.
+        """
+        weights, losses = self.evidence.encoded(customers), []
+        for name, coefficient in self.coefficients.items():
+            per_weight = _POINTS_PER_MARGIN * coefficient
+            best = max(per_weight * weight for weight in self.evidence.weights[name])
+            change = weights[name] * per_weight - best
+            losses.append(F.struct(change.alias("change"), F.lit(name).alias("feature")))
+        is_high_risk = F.col("predicted_class") == 1
+        largest = F.when(is_high_risk, F.slice(F.sort_array(F.array(*losses)), 1, count))
+        return (
+            self.score(customers)
+            .select(key, F.posexplode(largest).alias("place", "loss"))
+            .where("loss.change < 0")
+            .select(
+                key,
+                (F.col("place") + 1).alias("reason_no"),
+                "loss.feature",
+                (-F.col("loss.change")).alias("points_lost"),
+            )
+        )
+
     def points_table(self, spark: SparkSession) -> DataFrame:
         """The points for values ``above`` one edge and ``up_to`` the next.
 

@@ -91,9 +91,10 @@ def score_reasons(customers: DataFrame, model: RiskModel, reasons: int = 3) -> D
     customers = with_indicator_values(customers, "_terms", indicator_terms, _TERM)
     all_terms = F.concat(F.array(*[term.cast(_TERM) for term in terms]), "_terms")
     largest = F.slice(F.sort_array(all_terms, asc=False), 1, reasons)
+    # As a filter on so many columns, this could make the planner derive countless constraints.
+    largest = F.when(F.col("probability") > THRESHOLD, largest)
     return (
         with_probabilities(customers, {"probability": model})
-        .where(F.col("probability") > THRESHOLD)
         .select(CUSTOMER, F.posexplode(largest).alias("place", "term"))
         .where(F.col("term.contribution") > 0)
         .select(

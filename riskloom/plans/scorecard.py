@@ -54,3 +54,9 @@ def build_scorecard(labelled: DataFrame, output: str) -> DataFrame:
     run = tested.asDict() | {"params": list(card.params.items()), "train_rows": split.train_rows}
     Table(spark, child(output, "runs")).append(from_records(spark, [run], _RUN_RECORD))
     return scores
+
+
+def explain_refusals(customers: DataFrame, scorecard: str, output: str) -> DataFrame:
+    """Write the ``reasons`` for which a saved scorecard rates customers high risk."""
+    card = Scorecard.load(customers.sparkSession, scorecard)
+    return replace_table(card.reasons(widen(customers)), child(output, "reasons"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.features.columns import feature_columns
+from riskloom.features.columns import feature_columns, widen
 from riskloom.functions.numbers import finite
 from riskloom.operators.quantiles import describe_columns
 from riskloom.operators.reshape import aggregate_to_rows
@@ -14,6 +14,7 @@ from riskloom.schemas import LABEL
 
 def label_prevalence(labelled: DataFrame, indicators: Sequence[str] = ()) -> DataFrame:
     """The high-risk count and percentage of ``all`` customers and of those with each indicator."""
+    labelled = widen(labelled) if indicators else labelled
     features, is_high_risk = feature_columns(labelled), F.col(LABEL) == 1
 
     def prevalence(name: str, is_member: Column) -> dict[str, Column]:
@@ -31,5 +32,6 @@ def label_prevalence(labelled: DataFrame, indicators: Sequence[str] = ()) -> Dat
 
 def features_by_label(labelled: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every feature within each class."""
+    labelled = widen(labelled)
     features = {name: finite(v.cast("double")) for name, v in feature_columns(labelled).items()}
     return describe_columns(labelled, features, by=[LABEL])

@@ -30,6 +30,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_curve(load(spark, data_dir, PREDICTIONS), _BY_RUN)
 
 
+def separation_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's Gini coefficient and Kolmogorov-Smirnov statistic, with the best cut-off."""
+    return metrics.separation(load(spark, data_dir, PREDICTIONS), _BY_RUN)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong rejections and wrong approvals trade off as the threshold moves."""
     return metrics.threshold_sweep(load(spark, data_dir, PREDICTIONS), _BY_RUN)

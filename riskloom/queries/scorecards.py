@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.scorecard import build_scorecard, weigh_evidence
+from riskloom.plans.scorecard import build_scorecard, explain_refusals, weigh_evidence
 from riskloom.queries.dataset import LABELLED, load
+from riskloom.sources.files import child
 from riskloom.sources.scratch import fresh_folder
 
 
@@ -15,3 +16,10 @@ def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def woe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability and points for all customers, from a scorecard fitted on the training set."""
     return build_scorecard(load(spark, data_dir, LABELLED), fresh_folder(spark, "scorecard"))
+
+
+def scorecard_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to four reasons, in points lost, for each high-risk decision of the saved scorecard."""
+    labelled, output = load(spark, data_dir, LABELLED), fresh_folder(spark, "scorecard")
+    build_scorecard(labelled, output)
+    return explain_refusals(labelled, child(output, "scorecard"), output)

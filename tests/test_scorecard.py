@@ -15,8 +15,9 @@ from riskloom.features.evidence import Evidence
 from riskloom.models.explanation import explain_margins
 from riskloom.models.model import BOOSTED, LOGISTIC, Node, RiskModel, with_probabilities
 from riskloom.models.scorecard import Scorecard
-from riskloom.plans.scorecard import build_scorecard, weigh_evidence
+from riskloom.plans.scorecard import build_scorecard, explain_refusals, weigh_evidence
 from riskloom.queries.dataset import LABELLED, load, registry_of
+from riskloom.queries.scorecards import scorecard_reasons, woe_scorecard
 from riskloom.queries.scoring import explain_boosted_scores
 from riskloom.schemas import REQUESTS
 from riskloom.sources.tables import read_table
@@ -70,6 +71,27 @@ def test_the_scorecard_is_the_exact_fit_on_the_training_customers(spark, sample_
     assert_same_rows(rescored.select(columns), scores.select(columns), tolerance=0)
 
 
+def test_reasons_are_the_largest_losses_against_the_best_bin(spark, output):
+    evidence = Evidence(dict.fromkeys("abc", [0.0]), {"a": [1, -1], "b": [-2, 1], "c": [0, -2]})
+    card = Scorecard(evidence, 0.0, dict.fromkeys("abc", -math.log(2)), {})
+    card.save(spark, f"{output}/scorecard")
+    rows = [("worst", 1, 0, 1), ("poor", 0, 0, 0), ("fair", 0, 1, 0)]
+    customers = spark.createDataFrame(rows, ["customer_id", *"abc"])
+    found = sorted(explain_refusals(customers, f"{output}/scorecard", output).collect())
+    assert [(*row[:3], round(row[3], 6)) for row in found] == [
+        ("poor", 1, "b", 60),
+        ("worst", 1, "b", 60),
+        ("worst", 2, "a", 40),
+        ("worst", 3, "c", 40),
+    ]
+
+
+def test_exactly_the_high_risk_customers_get_reasons(spark, small_data):
+    refused = woe_scorecard(spark, small_data).where("predicted_class = 1")
+    first_reasons = scorecard_reasons(spark, small_data).where("reason_no = 1")
+    assert_same_rows(first_reasons.select("customer_id"), refused.select("customer_id"))
+
+
 def test_one_class_gives_no_scorecard(few, output):
     assert build_scorecard(few.where("is_high_risk = 0"), output).isEmpty()
 

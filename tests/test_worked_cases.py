@@ -137,6 +137,10 @@ def test_roc_curve(ask):
     }
 
 
+def test_separation_by_run(ask):
+    assert ask("separation_by_run", "run_id < 3") == {(1, 0.75, 0.5, 1.0), (2, 0, 0, 0.3)}
+
+
 def test_threshold_sweep(ask):
     assert ask("threshold_sweep", "run_id < 3 and threshold_percent in (25, 50)") == {
         (1, 25, 2, 1, 0, 1, 0.75, 0.667, 1, 0.8),
