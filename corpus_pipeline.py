@@ -5,6 +5,8 @@ but the last return the columns that they were given. Nulls, repeated rows and c
 are treated as the operator of the stage says, and no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from riskloom.llm.curriculum import in_training_order, plan_curriculum, rotating
 from riskloom.llm.language import keep_known_languages, learn_profiles
 from riskloom.llm.line_dedup import drop_repeated_runs
 from riskloom.llm.near_dedup import drop_near_duplicates
-from riskloom.llm.pieces import encode_pieces
+from riskloom.llm.pieces import round_trip_pieces
 from riskloom.llm.queries import SCHEDULES, standard_piece_model
 from riskloom.queries.dataset import load
+from riskloom.session import get_session
 from riskloom.sources.scratch import Workspace, materialize
 
 
@@ -48,9 +51,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece ``ids`` and ``n_tokens``; none for null."""
-    encoded = encode_pieces(docs, standard_piece_model())
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    """Replace each row's text by its SentencePiece ``ids`` and ``n_tokens``; none for null.
+
+    ``is_lossless`` says whether the ids decode to the text. Spark reads files in any order, so each
+    row notes where it came from in ``order``. Sorted by that, the rows are in training order.
+    """
+    part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("int")
+    row = F.input_file_block_start().alias("block"), F.monotonically_increasing_id().alias("row")
+    ordered = docs.withColumn("order", F.struct(part.alias("part"), *row))
+    facts = {
+        "n_tokens": F.size("ids").cast("long"),
+        "is_lossless": F.col("decoded") == F.nvl("text", F.lit("")),
+    }
+    encoded = round_trip_pieces(ordered, standard_piece_model())
+    return encoded.withColumns(facts).drop("text", "decoded")
 
 
 STAGES = [
@@ -70,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = work.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(get_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
