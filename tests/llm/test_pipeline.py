@@ -8,6 +8,7 @@ import corpus_pipeline
 from riskloom.llm.pieces import decode_pieces
 from riskloom.llm.queries import standard_piece_model
 from riskloom.queries.dataset import load, path_of
+from riskloom.session import settings
 from riskloom.sources.scratch import materialize
 from tests.llm.corpora import table, with_clashes, words_of
 from tests.support import records
@@ -88,10 +89,22 @@ def test_the_mix_repeats_some_documents_and_leaves_others_out(after):
     assert after["source_mix"].count() > len(mixed)
 
 
-def test_a_whole_run_encodes_exactly_what_the_mix_holds(spark, corpus, after):
-    decoded = decode_pieces(corpus_pipeline.run(spark, corpus), standard_piece_model())
-    mixed = after["source_mix"].select("doc_id", "text").collect()
-    assert sorted(decoded.select("doc_id", "decoded").collect()) == sorted(mixed)
+def test_a_whole_run_encodes_exactly_what_the_mix_holds_in_its_order(spark, corpus, after):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}):
+        encoded = corpus_pipeline.run(spark, corpus)
+    assert encoded.select("order.part").distinct().count() > 1
+    assert encoded.where("not is_lossless").isEmpty()
+    decoded = decode_pieces(encoded, standard_piece_model()).orderBy("order")
+    mixed = corpus_pipeline.mix_sources(spark, after["near_dedup"], corpus)
+    assert decoded.select("doc_id", "decoded").collect() == mixed.select("doc_id", "text").collect()
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_every_stage_takes_nulls_in_any_column(spark, name, stage):
+    rows = [(None,) * 5, (1, None, "en", "a", 0), (None, "the end", "en", "a", 7)]
+    docs = table(spark, [*rows, (2, "the other", None, None, None)], DOCUMENTS)
+    kept = {"language_id": 2, "source_mix": 1}.get(name, 4)
+    assert len(records(stage(spark, docs, ""))) == kept
 
 
 def test_no_documents(spark, tmp_path):
