@@ -1,5 +1,6 @@
 """The run from transactions to scores, broken off and resumed."""
 
+import functools
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 from riskloom.errors import MissingInputError, RiskloomError
 from riskloom.features.rfm import customer_rfm
 from riskloom.models.boosting import BoostingSettings
-from riskloom.plans import end_to_end
+from riskloom.plans import end_to_end, training
 from riskloom.plans.end_to_end import ScoringRun
 from riskloom.plans.scoring import score_transactions
 from riskloom.plans.training import TrainingSettings
 from riskloom.queries.dataset import FEED_SNAPSHOT, HISTORY, load, path_of
-from riskloom.queries.training import transactions_to_risk_scores
+from riskloom.queries.training import account_risk_scores, transactions_to_risk_scores
 from riskloom.sources.registry import ModelRegistry
 from tests.support import assert_same_rows, stopping_at
 
@@ -88,6 +89,18 @@ def test_accounts_are_rated_like_customers_of_that_name(spark, unbroken, rough_d
         replace(run, name="other", settings=TrainingSettings(key="wallet_id")).run()
 
 
+def test_held_out_accounts_get_their_proxy_label(spark, sample_data, monkeypatch):
+    few_trees = functools.partial(TrainingSettings, boosting=BoostingSettings(trees=5))
+    monkeypatch.setattr(training, "TrainingSettings", few_trees)
+    found = account_risk_scores(spark, sample_data).toPandas()
+    accounts = load(spark, sample_data, HISTORY).select("account_id").dropna().distinct()
+    assert sorted(found.account_id) == sorted(accounts.toPandas().account_id)
+    test = found[found.split_name == "test"]
+    assert found[~found.is_scored].iloc[:, 5:].isna().all(axis=None)
+    assert len(test) == -(-found.is_scored.sum() // 5)
+    assert (test.predicted_class == test.is_high_risk).mean() >= 0.85
+
+
 def test_a_registered_model_scores_raw_transactions_alone(spark, unbroken, rough_data, output):
     model = ModelRegistry(spark, f"{unbroken.output}/training/registry").load()
     some = load(spark, rough_data, HISTORY).where("customer_id LIKE 'CU%'")

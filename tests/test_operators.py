@@ -136,7 +136,7 @@ def test_box_statistics_spread_a_hot_group_over_tasks(spark, monkeypatch, tmp_pa
 def test_an_oversized_lookup_is_computed_once(spark, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 10)
     seen = spark.sparkContext.accumulator(0)
-    rows = spark.range(100).mapInArrow(lambda all: (seen.add(len(b)) or b for b in all), "id long")
+    rows = spark.range(100).mapInArrow(lambda bs: (seen.add(len(b)) or b for b in bs), "id long")
     assert lookup.lookup_table(rows.groupBy("id").count()).count() == seen.value == 100
 
 
