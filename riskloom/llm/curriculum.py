@@ -12,7 +12,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.text import word_count
+from riskloom.llm.text import beside_texts, word_count
 from riskloom.sources.scratch import Workspace, materialize
 
 MAX_EPOCHS = 3
@@ -63,7 +63,7 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs`` with all their columns, once per reading, range-sorted by position."""
     readings = plan.where(F.col("position").isNotNull()).select("doc_id", "source", "position")
     same = [F.col("row.doc_id") == F.col("doc_id"), F.equal_null("row.source", "source")]
-    rows = docs.select(F.struct("*").alias("row")).join(readings, same)
+    rows = docs.select(F.struct("*").alias("row")).join(beside_texts(readings), same)
     return rows.orderBy("position", "doc_id").select("row.*")
 
 

@@ -12,7 +12,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.text import WORD, word_count
+from riskloom.llm.text import WORD, beside_texts, word_count
 from riskloom.operators.lookup import splitting_hot_keys
 from riskloom.sources.scratch import Workspace, materialize
 
@@ -75,7 +75,7 @@ def drop_repeated_runs(
 
 def _cleaned(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """Each input ``row``, its repeated ``runs`` or null, and its ``text`` without them."""
-    runs = find_repeated_runs(docs, min_lines, min_words)
+    runs = beside_texts(find_repeated_runs(docs, min_lines, min_words))
     rows = docs.select(F.struct("*").alias("row"), "doc_id").join(runs, "doc_id", "left")
     is_touched = F.col("runs").isNotNull()
     split = rows.withColumn("lines", F.when(is_touched, F.split("row.text", "\n")))

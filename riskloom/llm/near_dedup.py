@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import connected_components
 from riskloom.llm.sketches import Resemblance, link_texts
 from riskloom.llm.tasks import map_rows
+from riskloom.llm.text import beside_texts
 from riskloom.operators.lookup import splitting_hot_keys
 from riskloom.sources.scratch import Workspace, materialize
 
@@ -52,7 +53,8 @@ def find_near_duplicates(
     with Workspace(spark, "near-dedup") as work, splitting_hot_keys(spark):
         sketches = work.store(map_rows(texts, functools.partial(_sketch, rule=rule), _SKETCHES))
         distinct = work.store(_distinct_sets(sketches))
-        members = work.store(_cells(_postings(distinct, rule, work), work).join(texts, "doc_id"))
+        cells = _cells(_postings(distinct, rule, work), work)
+        members = work.store(beside_texts(cells).join(texts, "doc_id"))
         roots = _components(members, rule, tile_documents, work)
 
         firsts = distinct.select("set_hash", F.col("doc_id").alias("node"))
@@ -73,7 +75,7 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns unchanged."""
     dropped = find_near_duplicates(docs, rule).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(beside_texts(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _sketch(rows: Iterator[tuple], rule: Resemblance) -> Iterator[tuple]:

@@ -1,10 +1,10 @@
-"""Words and their hashes. A word is a run of anything but ASCII white space."""
+"""Texts, words and their hashes. A word is a run of anything but ASCII white space."""
 
 from collections.abc import Sequence
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,6 +18,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def beside_texts(decisions: DataFrame) -> DataFrame:
+    """Prepare a narrow table that grows with the corpus for a join with the texts.
+
+    It is never broadcast, and is hashed per partition, so that the texts need not be sorted.
+    """
+    return decisions.hint("shuffle_hash")
+
+
 def folded_words(text: str | None) -> list[bytes]:
     """The words in UTF-8, with A-Z in lower case; none for null."""
     return text.encode().lower().split() if text else []

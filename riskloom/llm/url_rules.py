@@ -8,6 +8,7 @@ by an equality join, and only these candidates run a regular expression.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.text import beside_texts
 from riskloom.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -47,7 +48,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .agg(F.min(precedence).alias("winner"))
         .select("address", "winner.rule", "winner.verdict")
     )
-    judged = rows.join(materialize(winners), F.concat("host", "path") == F.col("address"), "left")
+    is_own = F.concat("host", "path") == F.col("address")
+    judged = rows.join(beside_texts(materialize(winners)), is_own, "left")
     row = F.col("row").withField("host", F.col("host")).withField("path", F.col("path"))
     row = row.withField("rule", F.col("rule"))
     row = row.withField("verdict", F.nvl("verdict", F.lit(default)))
