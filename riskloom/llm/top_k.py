@@ -5,24 +5,34 @@ term's maximum and minimum. Summed with a query's weights these bound every scor
 minimum serving where a weight is negative. A query takes the blocks from the highest bound down,
 scores each through its forward index, and stops once the next bound is below its k-th score.
 
-Neither side is broadcast. The vectors are dealt into shards and the queries into batches, both of
-bounded size. Each batch meets each shard in one task, and the shards' best rows are merged.
+Neither side is broadcast. The vectors are cut into shards, each a range of ids, and the queries are
+dealt into batches, both of bounded size. A batch meets a shard in one task. The shards are searched
+in ever larger waves, and a query's k-th score so far is the floor for the next wave. Most shards
+then return nothing, so a query's rows to merge grow only with the logarithm of the shards.
 """
 
 import functools
+import itertools
 from collections.abc import Iterator, Sequence
-from math import ceil
+from math import ceil, gcd
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.tasks import map_cogroups
+from riskloom.sources.scratch import Workspace, materialize
 
 BLOCK_SIZE = 16
 SHARD_SIZE = 16_384
 BATCH_SIZE = 16_384
 
+# A wave brings the shards searched to this many times their number before it.
+_WAVE_GROWTH = 8
+_GOLDEN_SECTION = 0.618
+_NO_FLOOR = -(2**63)
+_HITS = "query_id long, vec_id long, score long"
+
 
 def quantise(vector: Column, scale: float) -> Column:
     """Each component as floor(scale * x). One that is null or not finite becomes null."""
@@ -55,26 +65,66 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    queries, batches = _dealt(queries, "batch", batch_size)
-    vectors, shards = _dealt(vectors, "shard", shard_size)
-    found = map_cogroups(
-        queries.withColumn("shard", F.explode(shards)),
-        vectors.withColumn("batch", F.explode(batches)),
-        ["batch", "shard"],
-        functools.partial(_search, k=k, skip_own=skip_own, block_size=block_size),
-        "query_id long, vec_id long, score long",
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    search = functools.partial(_search, k=k, skip_own=skip_own, block_size=block_size)
+    batches, shards = _parts(queries, batch_size), _parts(vectors, shard_size)
+    with Workspace(vectors.sparkSession, "top-k") as work:
+        queries = _usable(queries).withColumn("batch", F.pmod(F.hash("vec_id"), F.lit(batches)))
+        vectors = _in_id_ranges(_usable(vectors), shards, work)
+        vectors = vectors.withColumn("batch", _each_of(range(batches)))
+
+        def hits(asked: DataFrame, wave: range) -> DataFrame:
+            asked = asked.withColumn("shard", _each_of(wave))
+            searched = vectors.where(F.col("shard").between(wave[0], wave[-1]))
+            return map_cogroups(asked, searched, ["batch", "shard"], search, _HITS)
+
+        first, *later = _waves(shards)
+        best = _ranked(hits(queries.withColumn("floor", F.lit(_NO_FLOOR)), first), k)
+        for wave in later:
+            best = work.store(best)
+            best = _ranked(best.drop("rank").union(hits(_with_floors(queries, best, k), wave)), k)
+        return materialize(best)
+
 
+def _parts(table: DataFrame, size: int) -> int:
+    return max(ceil(table.count() / size), 1)
 
-def _dealt(table: DataFrame, part: str, size: int) -> tuple[DataFrame, Column]:
-    """The usable rows, each with the number of its part, and the list of all those numbers."""
-    parts = max(ceil(table.count() / size), 1)
+
+def _usable(table: DataFrame) -> DataFrame:
     rows = table.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
-    numbers = F.sequence(F.lit(0).cast("long"), F.lit(parts - 1))
-    return usable.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(parts))), numbers
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
+
+
+def _in_id_ranges(vectors: DataFrame, shards: int, work: Workspace) -> DataFrame:
+    """Cut the ids into ranges with about equally many rows. Storing them fixes the cut points.
+
+    Neighbouring ranges get numbers far apart, so floors rise early even if scores rise with ids.
+    """
+    strides = itertools.count(ceil(_GOLDEN_SECTION * shards))
+    stride = next(stride for stride in strides if gcd(stride, shards) == 1)
+    shard = (F.spark_partition_id().cast("long") * stride % shards).cast("int")
+    return work.store(vectors.repartitionByRange(shards, "vec_id").withColumn("shard", shard))
+
+
+def _waves(shards: int) -> Iterator[range]:
+    start, stop = 0, _WAVE_GROWTH
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+
+
+def _with_floors(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+    joined = queries.join(floors, "vec_id", "left")
+    return joined.withColumn("floor", F.nvl("floor", F.lit(_NO_FLOOR)))
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 class BlockIndex:
@@ -89,10 +139,13 @@ class BlockIndex:
         self._maxima, self._minima = self._forward.max(axis=1), self._forward.min(axis=1)
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, k: int, skip: int | None = None) -> list[tuple[int, int]]:
-        """The best (id, score) pairs."""
+    def search(
+        self, query: np.ndarray, k: int, skip: int | None = None, floor: int = _NO_FLOOR
+    ) -> list[tuple[int, int]]:
+        """The best (id, score) pairs among those that score at least ``floor``."""
         bounds = self._maxima @ query.clip(min=0) + self._minima @ query.clip(max=0)
-        waiting = np.argsort(-bounds, kind="stable")
+        waiting = np.flatnonzero(bounds >= floor)
+        waiting = waiting[np.argsort(-bounds[waiting], kind="stable")]
         ids = scores = np.empty(0, np.int64)
         # Ever more blocks are scored at once: at most twice those needed, in few NumPy calls.
         step = 1
@@ -101,8 +154,7 @@ class BlockIndex:
             self.blocks_scored += len(blocks)
             products = self._forward[blocks] @ query
             enters = self._is_real[blocks] & (self._ids[blocks] != skip)
-            if len(ids) == k:
-                enters &= products >= scores[-1]
+            enters &= products >= (scores[-1] if len(ids) == k else floor)
             ids = np.append(ids, self._ids[blocks][enters])
             scores = np.append(scores, products[enters])
             best = np.lexsort((ids, -scores))[:k]
@@ -125,8 +177,10 @@ def _search(
     if (np.abs(weights, dtype=float) @ largest).max() >= 2**63:
         raise OverflowError("The vectors are too large for 64-bit scores. Quantise them coarser.")
     index = BlockIndex(ids, vectors, block_size)
+    floors = {query_id: floor for query_id, _, _, floor, _ in queries}
     for query_id, query in zip(query_ids.tolist(), weights):
-        for vec_id, score in index.search(query, k, query_id if skip_own else None):
+        own = query_id if skip_own else None
+        for vec_id, score in index.search(query, k, own, floors[query_id]):
             yield query_id, vec_id, score
 
 

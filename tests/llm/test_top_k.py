@@ -1,10 +1,14 @@
 """Block-max search against scoring every pair."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from riskloom.llm import top_k
+from riskloom.llm.tasks import map_cogroups
 from riskloom.llm.top_k import BlockIndex, quantise, top_inner_products
 from tests.llm.corpora import table, with_clashes
 from tests.support import assert_same_rows, physical_plan, records
@@ -26,22 +30,57 @@ def brute_force(queries, rows, k, skip_own=True):
             yield {"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": -score}
 
 
-@pytest.mark.parametrize("spread, skip_own", [(2, True), (200, False)])
-def test_many_shards_batches_and_ties(spark, spread, skip_own):
+@pytest.fixture
+def waves(monkeypatch):
+    """For each wave of a search: its plan, the ids in each of its shards and its number of hits."""
+    seen = []
+
+    def watched(queries, vectors, *arguments):
+        hits = map_cogroups(queries, vectors, *arguments)
+        shards = dict(vectors.groupBy("shard").agg(F.collect_set("vec_id")).collect())
+        seen.append({"plan": physical_plan(hits), "shards": shards, "hits": hits.count()})
+        return hits
+
+    monkeypatch.setattr(top_k, "map_cogroups", watched)
+    return seen
+
+
+@pytest.mark.parametrize("spread, skip_own, shard_size", [(2, True, 30), (200, False, 150)])
+def test_many_shards_batches_and_ties(spark, waves, spread, skip_own, shard_size):
     vectors = np.random.default_rng(spread).integers(-spread, spread, (600, 4)).tolist()
     rows = [(n, vectors[0] if n % 3 == 0 else vector) for n, vector in enumerate(vectors)]
-    queries, sizes = rows[::20], {"block_size": 7, "shard_size": 150, "batch_size": 12}
+    queries, sizes = rows[::20], {"block_size": 7, "shard_size": shard_size, "batch_size": 12}
     found = top_inner_products(
         table(spark, queries, VECTORS), table(spark, rows, VECTORS), 5, skip_own, **sizes
     )
-    assert "Join" not in physical_plan(found)
+    assert "Join" not in waves[0]["plan"]
+    assert not any(re.search("NestedLoop|Cartesian", wave["plan"]) for wave in waves)
     assert_same_rows(found, list(brute_force(queries, rows, 5, skip_own)))
 
 
+def test_shards_are_id_ranges_and_later_waves_return_little(spark, waves):
+    # The ids are far apart, and the scores rise with them.
+    rows = [(1_000 * n - 50_000, [n, 1]) for n in range(1_000)]
+    vectors = table(spark, rows, VECTORS)
+    found = top_inner_products(table(spark, rows[1:2], VECTORS), vectors, 3, shard_size=10)
+    assert_same_rows(found, list(brute_force(rows[1:2], rows, 3)))
+    shards = sorted(sorted(ids) for wave in waves for ids in wave["shards"].values())
+    assert [vec_id for ids in shards for vec_id in ids] == [vec_id for vec_id, _ in rows]
+    assert len(waves) == 3
+    assert sum(wave["hits"] for wave in waves) < len(shards)
+
+
+def test_a_query_with_too_few_hits_has_no_floor(spark):
+    rows = [(n, [-n]) for n in range(1, 13)]
+    vectors = table(spark, rows, VECTORS)
+    found = top_inner_products(vectors, vectors, 10, shard_size=1)
+    assert_same_rows(found, list(brute_force(rows, rows, 10)))
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, [1, None]), (None, [9, 9]), (3, []), (4, [2]), *[(5, [1, -3])] * 2]
     rows += [(6, [2**30 + 1, 2**30]), (7, [2**30 + 1, 1]), (-8, [1] * 5_000)]
-    vectors = with_clashes(table(spark, rows, VECTORS), "shard", "batch", "score", "rank")
+    vectors = with_clashes(table(spark, rows, VECTORS), "shard", "batch", "score", "rank", "floor")
     assert_same_rows(top_inner_products(vectors, vectors, 9), list(brute_force(rows, rows, 9)))
 
 
@@ -67,6 +106,13 @@ def test_blocks_whose_bound_is_too_low_are_not_scored():
     assert index.blocks_scored < 10
 
 
+def test_a_floor_rules_out_blocks_but_not_ties():
+    index = BlockIndex(np.arange(100), np.arange(100).reshape(-1, 1), block_size=8)
+    assert index.search(np.array([2]), 3, floor=199) == []
+    assert index.blocks_scored == 0
+    assert index.search(np.array([2]), 3, floor=196) == [(99, 198), (98, 196)]
+
+
 def test_equal_vectors_stop_the_search_at_once():
     index = BlockIndex(np.arange(1_000), np.ones((1_000, 3), np.int64), block_size=8)
     assert index.search(np.ones(3, np.int64), 2, skip=0) == [(1, 3), (2, 3)]
