@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.text import beside_texts
+from riskloom.operators.lookup import splitting_hot_keys
 from riskloom.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -48,8 +49,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .agg(F.min(precedence).alias("winner"))
         .select("address", "winner.rule", "winner.verdict")
     )
+    with splitting_hot_keys(pages.sparkSession):
+        winners = materialize(winners)
     is_own = F.concat("host", "path") == F.col("address")
-    judged = rows.join(beside_texts(materialize(winners)), is_own, "left")
+    judged = rows.join(beside_texts(winners), is_own, "left")
     row = F.col("row").withField("host", F.col("host")).withField("path", F.col("path"))
     row = row.withField("rule", F.col("rule"))
     row = row.withField("verdict", F.nvl("verdict", F.lit(default)))
@@ -59,7 +62,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each rule with its ``pattern`` and the ``token`` that is rarest in ``tokens``.
 
-    The index is stored, so Spark broadcasts it only if its measured size allows.
+    The index is stored, so Spark broadcasts it only if its measured size allows. Tokens are counted
+    before they are shuffled, so one that most URLs have does not gather them in one task.
     """
     usable = rules.select("rule", "verdict").dropna().where(F.col("rule") != "")
     host = _lower(F.regexp_extract("rule", "^[^/]*", 0))
@@ -68,11 +72,11 @@ def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     own = F.regexp_extract_all(literal, F.lit(_WHOLE_TOKEN), 0)
     choices = materialize(usable.withColumn("token", F.explode_outer(own)).fillna(_ANY))
 
-    counts = tokens.join(choices, "token", "left_semi").groupBy("token").count()
+    counts = tokens.groupBy("token").count().join(choices, "token", "left_semi")
     rarest = F.min_by("token", F.struct(F.nvl("count", F.lit(0)), "token")).alias("token")
     filed = choices.join(counts, "token", "left").groupBy("rule", "verdict").agg(rarest)
     pattern = F.concat(
-        F.lit(r"(?s)^(?:[^/]*\.)?"), _regex(host, "[^/]*"), F.lit(r"(?=/|\z)"), _regex(path, ".*")
+        F.lit(r"(?s)^(?:[^/]*\.)?"), _regex(host, "[^/]"), F.lit(r"(?=/|\z)"), _regex(path, ".")
     )
     return materialize(filed.withColumn("pattern", pattern))
 
@@ -88,6 +92,13 @@ def _lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _UPPER.lower())
 
 
-def _regex(pattern: Column, wildcard: str) -> Column:
+def _regex(pattern: Column, character: str) -> Column:
+    """The pattern as a regular expression, with any number of ``character`` for each wildcard.
+
+    Text between two wildcards is taken at its first occurrence and never given back. That loses no
+    match, and keeps each further wildcard from multiplying the work by the length of the URL.
+    """
     quoted = F.regexp_replace(pattern, r"[\p{Punct}&&[^*]]", r"\\$0")
-    return F.regexp_replace(quoted, r"\*+", wildcard)
+    anything = character + "{0,}?"
+    settled = F.regexp_replace(quoted, r"\*+([^*]++)(?=\*)", f"(?>{anything}$1)")
+    return F.regexp_replace(settled, r"\*+", anything)

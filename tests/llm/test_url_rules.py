@@ -3,7 +3,10 @@
 import random
 import re
 
+from riskloom.llm import url_rules
 from riskloom.llm.url_rules import index_rules, judge_urls
+from riskloom.session import settings
+from riskloom.sources.scratch import materialize
 from tests.llm.corpora import table, with_clashes
 from tests.support import assert_same_rows, physical_plan, records
 
@@ -65,6 +68,31 @@ def test_odd_rows(spark):
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", physical_plan(judged))
 
 
+def test_many_wildcards_on_a_long_url(spark):
+    many = "a" * 50_000
+    urls = [f"x://h/{many}", f"x://h/{many}z", f"x://{many}/", f"x://{many}z/"]
+    rules = table(spark, [("h/*a*a*a*a*a*z", "block"), ("*a*a*a*a*a*z", "block")], RULES)
+    judged = judge_urls(table(spark, list(enumerate(urls)), PAGES), rules).orderBy("page_id")
+    assert [row.verdict for row in judged.collect()] == ["allow", "block", "allow", "block"]
+
+
+def test_rules_too_many_to_broadcast_meet_only_counted_tokens(spark, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(url_rules, "materialize", watched)
+    pages = [(n, f"x://site{n}.org/{n % 3}") for n in range(300)]
+    rules = [("org/1", "block"), ("site7.org/", "allow"), ("*/2", "block")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = judge_urls(table(spark, pages, PAGES), table(spark, rules, RULES))
+        assert_same_rows(judged, list(brute_force(pages, rules)))
+    (index_plan,) = [plan for plan in plans if "partial_count" in plan]
+    assert re.search(r"Exchange hashpartitioning\(token.*\n.*partial_count", index_plan)
+
+
 def test_other_columns_pass_through(spark):
     pages = with_clashes(table(spark, [(1, "x://a.org/")], PAGES), "host", "token", "address")
     (row,) = records(judge_urls(pages, table(spark, [("org", "block")], RULES)))
