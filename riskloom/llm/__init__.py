@@ -1,4 +1,7 @@
-"""Operators that turn a raw text corpus into training data for language models."""
+"""Operators that turn a raw text corpus into training data for language models.
+
+To all of them, bytes of a text that are not UTF-8 count as the replacement character U+FFFD.
+"""
 
 import sys
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.tasks import map_cogroups, map_groups, map_rows
-from riskloom.llm.text import folded_words, hash_runs, hash_words, tally
+from riskloom.llm.text import folded_words, hash_runs, hash_words, readable, tally
 from riskloom.session import settings
 from riskloom.sources.scratch import Workspace, materialize
 
@@ -148,7 +148,7 @@ def _packed(
     """The stored blocks, any corpus's with negative numbers, and their words by ``is_counted``."""
 
     def blocks_of(rows: DataFrame, doc_id: Column, number: Column, is_counted: bool) -> DataFrame:
-        texts = rows.select(doc_id.cast("string"), "text")
+        texts = rows.select(doc_id.cast("string"), readable("text"))
         blocks = map_rows(texts, functools.partial(_pack, limit=block_words), _BLOCKS)
         return blocks.withColumns({"block": number, "is_counted": F.lit(is_counted)})
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.tasks import map_rows
-from riskloom.llm.text import tally
+from riskloom.llm.text import readable, tally
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -43,7 +43,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfile
     Rows with a null text or language teach nothing, and repeated rows all count. Equally frequent
     n-grams rank by length, then by code point. Only ``size`` n-grams per language are collected.
     """
-    labelled = docs.select("lang", "text").dropna()
+    labelled = docs.select("lang", "text").dropna().select(readable("lang"), readable("text"))
     counts = map_rows(labelled, _count_grams, "lang string, gram long, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
@@ -68,7 +68,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
             yield pd.DataFrame(map(matcher.nearest, texts), columns=["lang_pred", "score"])
 
     # Spark would otherwise run the function once more for a filter on its result.
-    found = identify.asNondeterministic()("text").alias("found")
+    found = identify.asNondeterministic()(readable("text")).alias("found")
     row = F.col("row").withField("lang_pred", F.col("found.lang_pred"))
     row = row.withField("score", F.col("found.score"))
     return docs.select(F.struct("*").alias("row"), found).select(row.alias("row")).select("row.*")

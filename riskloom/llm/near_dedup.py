@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import connected_components
 from riskloom.llm.sketches import Resemblance, link_texts
 from riskloom.llm.tasks import map_rows
-from riskloom.llm.text import beside_texts
+from riskloom.llm.text import beside_texts, readable
 from riskloom.operators.lookup import splitting_hot_keys
 from riskloom.sources.scratch import Workspace, materialize
 
@@ -49,7 +49,7 @@ def find_near_duplicates(
     the same answer. Other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     with Workspace(spark, "near-dedup") as work, splitting_hot_keys(spark):
         sketches = work.store(map_rows(texts, functools.partial(_sketch, rule=rule), _SKETCHES))
         distinct = work.store(_distinct_sets(sketches))

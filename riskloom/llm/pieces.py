@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from riskloom.llm.text import readable
 
 _SPACE = "▁"
 _UNKNOWN_TEXT = " ⁇ "
@@ -46,7 +47,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         return _encoded(batches, model)
 
     # Spark would otherwise run the function once more for each use of its result.
-    return docs.withColumn("ids", encode.asNondeterministic()("text"))
+    return docs.withColumn("ids", encode.asNondeterministic()(readable("text")))
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -74,7 +75,7 @@ def round_trip_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         for ids in _encoded(batches, model):
             yield pd.DataFrame({"ids": ids, "decoded": ids.map(decoder.decode)})
 
-    both = docs.withColumn("ids", round_trip.asNondeterministic()("text"))
+    both = docs.withColumn("ids", round_trip.asNondeterministic()(readable("text")))
     return both.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
 
 

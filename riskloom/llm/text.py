@@ -18,6 +18,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def readable(text: Column | str) -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, which Spark allows and Python refuses."""
+    return F.make_valid_utf8(text)
+
+
 def beside_texts(decisions: DataFrame) -> DataFrame:
     """Prepare a narrow table that grows with the corpus for a join with the texts.
 
