@@ -69,6 +69,11 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
         "action": "store_true",
         "help": "also read times with offsets, fractions or no clock",
     },
+    "monotone": {
+        "default": False,
+        "action": "store_true",
+        "help": "merge bins until each feature's weights of evidence only rise or only fall",
+    },
     "key": {"default": CUSTOMER, "help": "the id column, such as account_id"},
     "spelling": {
         "default": [],
@@ -170,17 +175,17 @@ def _train(spark, labelled, output, model, leave_out, key):
 
 
 @_command
-def _evidence(spark, labelled, output):
+def _evidence(spark, labelled, output, monotone):
     """Bin every feature, and write the bins' weights of evidence."""
-    bins = weigh_evidence(read_feature_table(spark, labelled, [LABEL]), output)
+    bins = weigh_evidence(read_feature_table(spark, labelled, [LABEL]), output, monotone)
     values = bins.select("feature", "information_value").distinct()
     values.sort("information_value", ascending=False).show(_SHOWN_ROWS, truncate=False)
 
 
 @_command
-def _scorecard(spark, labelled, output):
+def _scorecard(spark, labelled, output, monotone):
     """Fit and test a points scorecard, and score every customer with it."""
-    build_scorecard(read_feature_table(spark, labelled, [LABEL]), output)
+    build_scorecard(read_feature_table(spark, labelled, [LABEL]), output, monotone)
 
 
 @_command

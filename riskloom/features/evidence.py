@@ -3,7 +3,8 @@
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Self
+from math import log
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,15 +22,19 @@ SMOOTHING = 0.5
 Edges = Mapping[str, Sequence[float]]
 
 
-def fit_edges(customers: DataFrame, bins: int = BINS) -> Edges:
-    """Each numeric feature's distinct exact quantiles. An indicator has the single edge 0."""
+def fit_edges(customers: DataFrame, bins: int = BINS, monotone: bool = False) -> Edges:
+    """Each numeric feature's distinct exact quantiles. An indicator has the single edge 0.
+
+    With ``monotone``, which needs the label, only the ``monotone_edges`` among them stay.
+    """
     features, prefixes = feature_columns(customers), tuple(f"{name}_" for name in MOST_USED)
     measures = {
         name: value.cast("double")
         for name, value in features.items()
         if not name.startswith(prefixes)
     }
-    return dict.fromkeys(features, [0.0]) | cut_points(customers, measures, bins)
+    edges = dict.fromkeys(features, [0.0]) | cut_points(customers, measures, bins)
+    return monotone_edges(customers, edges) if monotone else edges
 
 
 def bin_number(value: Column, edges: Sequence[float]) -> Column:
@@ -74,6 +79,53 @@ def evidence_table(labelled: DataFrame, edges: Edges) -> DataFrame:
     return weighed.withColumn("information_value", information).drop("gap")
 
 
+class _Bin(NamedTuple):
+    """Neighbouring bins as one: the number of the last, and the customers of each class."""
+
+    last: int
+    low_risk: int
+    high_risk: int
+
+    @property
+    def log_odds(self) -> float:
+        return log((self.low_risk + SMOOTHING) / (self.high_risk + SMOOTHING))
+
+
+def monotone_edges(labelled: DataFrame, edges: Edges) -> Edges:
+    """Drop edges until each feature's weight of evidence strictly rises, or strictly falls.
+
+    Neighbouring bins that break the trend are merged. Of the two trends, the one that keeps the
+    higher information value is taken, and the rising one on a tie. Only bin counts are collected.
+    """
+    table, bins = evidence_table(labelled, edges), {name: [] for name in edges}
+    counts = table.select("feature", "bin_no", "low_risk_count", "high_risk_count")
+    for feature, *counted in sorted(counts.collect()):
+        bins[feature].append(_Bin(*counted))
+
+    def kept(name: str) -> list[float]:
+        best = max(_pooled(bins[name], 1), _pooled(bins[name], -1), key=_information_value)
+        return [edges[name][one.last] for one in best[:-1]]
+
+    return {name: kept(name) for name in edges}
+
+
+def _pooled(bins: Sequence[_Bin], trend: int) -> list[_Bin]:
+    pooled = []
+    for one in bins:
+        while pooled and trend * one.log_odds <= trend * pooled[-1].log_odds:
+            before = pooled.pop()
+            one = _Bin(one.last, before.low_risk + one.low_risk, before.high_risk + one.high_risk)
+        pooled.append(one)
+    return pooled
+
+
+def _information_value(bins: Sequence[_Bin]) -> float:
+    lows = [one.low_risk + SMOOTHING for one in bins]
+    highs = [one.high_risk + SMOOTHING for one in bins]
+    gaps = (low / sum(lows) - high / sum(highs) for low, high in zip(lows, highs))
+    return sum(gap * one.log_odds for gap, one in zip(gaps, bins))
+
+
 @dataclass(frozen=True)
 class Evidence:
     """Each feature's edges, and the weight of evidence of each of its bins; 0 for an empty one."""

@@ -33,8 +33,8 @@ class Scorecard:
     params: dict[str, str]
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> Self:
-        edges = fit_edges(labelled)
+    def fit(cls, labelled: DataFrame, monotone: bool = False) -> Self:
+        edges = fit_edges(labelled, monotone=monotone)
         evidence = Evidence.of(edges, evidence_table(labelled, edges))
         ((model, _),) = fit_logistic(evidence.transform(labelled, [LABEL]), list(edges))
         coefficients = dict(zip(model.feature_names, model.weights))

@@ -24,25 +24,28 @@ _RUN_RECORD = ", ".join(
 )
 
 
-def weigh_evidence(labelled: DataFrame, output: str) -> DataFrame:
-    """Write every feature's ``bins``, and save the ``evidence`` that encodes other customers."""
+def weigh_evidence(labelled: DataFrame, output: str, monotone: bool = False) -> DataFrame:
+    """Write every feature's ``bins``, and save the ``evidence`` that encodes other customers.
+
+    With ``monotone``, bins are merged until a feature's weights only rise or only fall.
+    """
     labelled = widen(labelled)
-    edges = fit_edges(labelled)
+    edges = fit_edges(labelled, monotone=monotone)
     bins = replace_table(evidence_table(labelled, edges), child(output, "bins"))
     Evidence.of(edges, bins).save(labelled.sparkSession, child(output, "evidence"))
     return bins
 
 
-def build_scorecard(labelled: DataFrame, output: str) -> DataFrame:
+def build_scorecard(labelled: DataFrame, output: str, monotone: bool = False) -> DataFrame:
     """Fit a scorecard on the training customers alone, and score all. One class gives no scores.
 
     The output folder gets the saved ``scorecard``, its ``points`` per bin, the ``scores``, and a
-    further record with the test metrics in ``runs``.
+    further record with the test metrics in ``runs``. ``monotone`` is as in ``weigh_evidence``.
     """
     spark, labelled = labelled.sparkSession, widen(labelled)
     split, no_scores = StratifiedSplit.fit(labelled), from_records(spark, [], _SCORES)
     try:
-        card = Scorecard.fit(split.train(labelled).drop("fold_no"))
+        card = Scorecard.fit(split.train(labelled).drop("fold_no"), monotone)
     except OneClassError:
         return replace_table(no_scores, child(output, "scores"))
     card.save(spark, child(output, "scorecard"))

@@ -13,6 +13,12 @@ def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return weigh_evidence(load(spark, data_dir, LABELLED), fresh_folder(spark, "evidence"))
 
 
+def monotone_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's bins, merged until their weights of evidence only rise or only fall."""
+    labelled = load(spark, data_dir, LABELLED)
+    return weigh_evidence(labelled, fresh_folder(spark, "evidence"), monotone=True)
+
+
 def woe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability and points for all customers, from a scorecard fitted on the training set."""
     return build_scorecard(load(spark, data_dir, LABELLED), fresh_folder(spark, "scorecard"))

@@ -17,6 +17,7 @@ ROW_COUNTS = {
     "explain_boosted_scores": 0,
     "kmeans_cost_by_k": 0,
     "label_prevalence": 17,
+    "monotone_woe_bins": 0,
     "numeric_summary": 5,
     "redundant_columns": 15,
     "request_feature_coverage": 22,

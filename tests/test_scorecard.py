@@ -17,7 +17,7 @@ from riskloom.models.model import BOOSTED, LOGISTIC, Node, RiskModel, with_proba
 from riskloom.models.scorecard import Scorecard
 from riskloom.plans.scorecard import build_scorecard, explain_refusals, weigh_evidence
 from riskloom.queries.dataset import LABELLED, load, registry_of
-from riskloom.queries.scorecards import scorecard_reasons, woe_scorecard
+from riskloom.queries.scorecards import monotone_woe_bins, scorecard_reasons, woe_scorecard
 from riskloom.queries.scoring import explain_boosted_scores
 from riskloom.schemas import REQUESTS
 from riskloom.sources.tables import read_table
@@ -42,6 +42,47 @@ def test_weights_of_evidence_worked_by_hand(spark, few, output):
     assert [row.x for row in encoded.collect()] == pytest.approx(weights)
 
 
+def test_monotone_bins_worked_by_hand(spark, output):
+    # Of ten customers at each value, so many are high risk. Value 2 breaks the trend and 4 ties.
+    risky = {0: 1, 1: 5, 2: 3, 3: 8, 4: 8}
+    rows = [(1.0 * x, 4.0 - x, 7.0, int(n < high)) for x, high in risky.items() for n in range(10)]
+    labelled = spark.createDataFrame(rows, "up double, down double, flat double, is_high_risk int")
+    bins = weigh_evidence(labelled, output, monotone=True)
+    found = bins.select("feature", "min_value", "max_value", "high_risk_count").collect()
+    assert sorted(found) == [
+        ("down", 0, 1, 16),
+        ("down", 2, 3, 8),
+        ("down", 4, 4, 1),
+        ("flat", 7, 7, 25),
+        ("up", 0, 0, 1),
+        ("up", 1, 2, 8),
+        ("up", 3, 4, 16),
+    ]
+
+
+def is_monotone(values):
+    return len(set(np.sign(np.diff(values)))) <= 1
+
+
+def test_monotone_bins_hold_every_customer(spark, sample_data):
+    labelled = load(spark, sample_data, LABELLED).toPandas()
+    bins = monotone_woe_bins(spark, sample_data).toPandas().sort_values("bin_no")
+    assert set(bins.feature) == set(labelled.columns[1:-1])
+    assert (bins.feature == "recency").sum() > 3
+    for name, own in bins.groupby("feature"):
+        assert is_monotone(own.woe) and own.woe.is_unique
+        labels = labelled.groupby(np.searchsorted(own.max_value, labelled[name])).is_high_risk
+        assert list(own.high_risk_count) == list(labels.sum())
+        assert list(own.low_risk_count) == list(labels.size() - labels.sum())
+
+
+def test_a_monotone_scorecard_has_monotone_points(spark, sample_data, output):
+    build_scorecard(load(spark, sample_data, LABELLED), output, monotone=True)
+    points = read_table(spark, f"{output}/points").toPandas().sort_values("bin_no")
+    assert points.groupby("feature").points.agg(is_monotone).all()
+    assert read_table(spark, f"{output}/runs").first().roc_auc > 0.85
+
+
 def test_the_scorecard_is_the_exact_fit_on_the_training_customers(spark, sample_data, output):
     labelled = load(spark, sample_data, LABELLED)
     scores = build_scorecard(labelled, output)
