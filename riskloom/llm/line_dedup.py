@@ -1,12 +1,14 @@
 """Removing repeated runs of lines by winnowing (Schleimer et al., 2003), in built-in functions.
 
-1. Every window, a shortest stretch of lines that counts as a run, selects its smallest line hash as
-   a fingerprint. Equal runs are thereby guaranteed to select the same line.
+1. Every window, a stretch from one line up to as many as make a run, selects its smallest line hash
+   as a fingerprint. Equal windows are thereby guaranteed to select the same line.
 2. Positions are joined on their fingerprint. Most have no match and drop out.
 3. A match is extended to the left and right, over each window that selected it. Equal extensions
    are grouped, not paired, so a line that occurs a million times costs a million rows, and a run is
    found even if its fingerprint first occurs in other surroundings.
-4. Extensions that occur earlier in the corpus are chained into maximal runs and deleted.
+4. A repeated window that is neither long nor common is extended further, by the words it lacks,
+   into the lines before and after it. These extensions are grouped in the same way.
+5. Runs that occur earlier in the corpus are chained into maximal runs and deleted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,35 +20,52 @@ from riskloom.sources.scratch import Workspace, materialize
 
 MIN_LINES = 3
 MIN_WORDS = 50
+MIN_DOCUMENTS = 5
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
 def find_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """The repeated ``runs`` of each document that has any, as (first_line, last_line) from 0.
 
-    A run is a stretch of consecutive lines that has at least ``min_lines`` lines or ``min_words``
-    words. It is repeated if the same lines also begin at an earlier place, in the order of doc_id
-    and line. Lines end at a line feed and are compared, without the white space around them, by 96
-    bits of hash. Blank lines are skipped: they neither count nor interrupt a run.
+    A stretch of consecutive lines is a repeated run if the same lines also begin at an earlier
+    place, in the order of doc_id and line, and one of these holds:
+
+    - It has at least ``min_lines`` lines.
+    - It has at least ``min_words`` words, counting those in which the two places also agree at the
+      end of the line before and at the start of the line after.
+    - At least ``min_documents`` documents have it.
+
+    A run consists of whole lines, so a line that agrees only in part is never cut. Lines end at a
+    line feed and are compared, without the white space around them, by 96 bits of hash. Blank lines
+    are skipped: they neither count nor interrupt a run.
     """
-    if min_lines < 1 or min_words < 1:
-        raise ValueError("min_lines and min_words must be at least 1.")
+    if min(min_lines, min_words, min_documents) < 1:
+        raise ValueError("min_lines, min_words and min_documents must be at least 1.")
     spark = docs.sparkSession
     with Workspace(spark, "line-dedup") as work, splitting_hot_keys(spark):
         identified = docs.where(F.col("doc_id").isNotNull())
         hashed = work.store(identified.select("doc_id", _hashed(F.col("text")).alias("lines")))
         hashed = hashed.where(F.size("lines") > 0)
         windows = _windows(F.col("lines"), min_lines, min_words)
-        matches = _matching_positions(hashed, windows, work)
-        extensions = work.store(_extensions(hashed.join(matches, "doc_id"), windows))
-        return materialize(_chained(_later(extensions, work)))
+        matches = _matching_positions(hashed, work)
+        copies = _copies(_extensions(hashed.join(matches, "doc_id"), windows), work)
+        is_run = (F.col("lacking") == 0) | (F.col("documents") >= min_documents)
+        passages = _copies(_passages(copies.where(~is_run), identified), work)
+        runs = copies.where(is_run).select(passages.columns).union(passages)
+        return materialize(_chained(runs.where("is_later")))
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """Delete from ``docs`` (doc_id, text) what ``find_repeated_runs`` finds.
 
@@ -61,21 +80,25 @@ def remove_repeated_runs(
     count = F.aggregate(runs, F.lit(0), lambda n, run: n + run.last_line - run.first_line + 1)
     row = F.col("row").withField("text", F.col("text"))
     row = row.withField("removed_runs", runs).withField("removed_lines", count)
-    return _cleaned(docs, min_lines, min_words).select(row.alias("row")).select("row.*")
+    cleaned = _cleaned(docs, min_lines, min_words, min_documents)
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def drop_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """As ``remove_repeated_runs``, but adding no column and dropping rows that lose every word."""
     has_more = F.col("runs").isNull() | F.col("text").rlike(WORD)
-    left = _cleaned(docs, min_lines, min_words).where(has_more)
+    left = _cleaned(docs, min_lines, min_words, min_documents).where(has_more)
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _cleaned(docs: DataFrame, min_lines: int, min_words: int, min_documents: int) -> DataFrame:
     """Each input ``row``, its repeated ``runs`` or null, and its ``text`` without them."""
-    runs = beside_texts(find_repeated_runs(docs, min_lines, min_words))
+    runs = beside_texts(find_repeated_runs(docs, min_lines, min_words, min_documents))
     rows = docs.select(F.struct("*").alias("row"), "doc_id").join(runs, "doc_id", "left")
     is_touched = F.col("runs").isNotNull()
     split = rows.withColumn("lines", F.when(is_touched, F.split("row.text", "\n")))
@@ -99,30 +122,30 @@ def _hashed(text: Column) -> Column:
 
 
 def _windows(lines: Column, min_lines: int, min_words: int) -> Column:
-    """All runs of at most ``min_lines`` lines, each with the ``position`` of its smallest hash."""
+    """All stretches of at most ``min_lines`` lines.
+
+    Each has the ``position`` of its smallest hash and the words that it is ``lacking`` to be a run.
+    """
 
     def window(start: Column, length: int) -> Column:
         members = [F.get(lines, start + place) for place in range(length)]
         hashes = F.array(*[line.hash for line in members])
         position = start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
-        is_run = members[-1].isNotNull()
-        if length < min_lines:
-            is_run &= sum(line.words for line in members) >= min_words
+        words = sum(line.words for line in members)
+        lacking = F.greatest(min_words - words, F.lit(0)) if length < min_lines else F.lit(0)
         fields = start.alias("start"), F.lit(length).alias("length"), position.alias("position")
-        return F.when(is_run, F.struct(*fields))
+        described = F.struct(*fields, lacking.cast("int").alias("lacking"))
+        return F.when(members[-1].isNotNull(), described)
 
     lengths = range(1, min_lines + 1)
     by_start = F.transform(lines, lambda _, start: F.array(*[window(start, n) for n in lengths]))
     return F.array_compact(F.flatten(by_start))
 
 
-def _matching_positions(hashed: DataFrame, windows: Column, work: Workspace) -> DataFrame:
+def _matching_positions(hashed: DataFrame, work: Workspace) -> DataFrame:
     """For each document with any, which positions have a fingerprint that is also elsewhere."""
-    selected = F.transform(
-        F.array_distinct(windows["position"]),
-        lambda at: F.struct(at.alias("position"), F.get("lines", at).hash.alias("fingerprint")),
-    )
-    positions = hashed.select("doc_id", F.inline(selected))
+    fingerprints = F.posexplode(F.col("lines")["hash"]).alias("position", "fingerprint")
+    positions = hashed.select("doc_id", fingerprints)
     repeated = work.store(positions.groupBy("fingerprint").count().where("count > 1"))
     matches = positions.join(repeated, "fingerprint", "left_semi").groupBy("doc_id")
 
@@ -145,18 +168,54 @@ def _extensions(hashed: DataFrame, windows: Column) -> DataFrame:
             window.start.alias("start"),
             F.xxhash64(lines["hash"], lines["check"]).alias("content"),
             lines["number"].alias("numbers"),
+            window.lacking.alias("lacking"),
+            F.get("lines", window.start - 1).number.alias("before"),
+            F.get("lines", window.start + window.length).number.alias("after"),
         )
 
     matching = F.filter(windows, lambda window: F.get("is_match", window.position))
     return hashed.select("doc_id", F.inline(F.transform(matching, extension)))
 
 
-def _later(extensions: DataFrame, work: Workspace) -> DataFrame:
-    """The extensions that are not the first of their kind."""
+def _copies(extensions: DataFrame, work: Workspace) -> DataFrame:
+    """The extensions that have an equal, in how many ``documents``, and if each ``is_later``."""
+    extensions = work.store(extensions)
     place, kind = F.struct("doc_id", "start"), ["fingerprint", "content"]
-    places = extensions.groupBy(kind).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = work.store(places.where("first < last").drop("last"))
-    return extensions.join(repeated, kind).where(place > F.col("first"))
+    starts = extensions.groupBy(*kind, "doc_id").agg(
+        F.min("start").alias("start"), (F.min("start") < F.max("start")).alias("recurs")
+    )
+    places = starts.groupBy(kind).agg(
+        F.min(place).alias("first"),
+        F.count("*").alias("documents"),
+        F.bool_or("recurs").alias("recurs"),
+    )
+    repeated = work.store(places.where("documents > 1 or recurs").drop("recurs"))
+    return extensions.join(repeated, kind).withColumn("is_later", place > F.col("first"))
+
+
+def _passages(windows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each window, once for every way to take the words that it lacks from the lines beside it."""
+
+    def with_neighbours(window: Column) -> Column:
+        def words(side: str) -> Column:
+            line = F.nvl(F.get("lines", window[side]), F.lit(""))
+            return F.regexp_extract_all(line, F.lit(WORD), 0)
+
+        return window.withField("before", words("before")).withField("after", words("after"))
+
+    def content(left: Column) -> Column:
+        before = F.slice("before", F.size("before") - left + 1, left)
+        return F.xxhash64("content", left, before, F.slice("after", 1, F.col("lacking") - left))
+
+    window = F.struct("fingerprint", "start", "content", "numbers", "lacking", "before", "after")
+    listed = windows.groupBy("doc_id").agg(F.collect_set(window).alias("windows"))
+    texts = docs.select("doc_id", "text").join(beside_texts(listed), "doc_id")
+    split = texts.withColumn("lines", F.split("text", "\n"))
+    flanked = split.select("doc_id", F.inline(F.transform("windows", with_neighbours)))
+    fewest = F.greatest(F.col("lacking") - F.size("after"), F.lit(0))
+    most = F.least("lacking", F.size("before"))
+    contents = F.explode(F.transform(F.when(fewest <= most, F.sequence(fewest, most)), content))
+    return flanked.select("doc_id", "fingerprint", "start", "numbers", contents.alias("content"))
 
 
 def _chained(extensions: DataFrame) -> DataFrame:

@@ -86,18 +86,30 @@ lines AS (
 filled AS (
     SELECT doc_id, number, row_number() OVER (PARTITION BY doc_id ORDER BY number) AS place,
         regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS line,
-        len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS words
+        regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ),
 ahead AS (
-    SELECT doc_id, place, list(line) OVER three AS texts, list(words) OVER three AS counts
+    SELECT doc_id, place, list(line) OVER three AS texts, list(words) OVER three AS words,
+        coalesce(lag(words) OVER (PARTITION BY doc_id ORDER BY place), []) AS above
     FROM filled
     WINDOW three AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ),
+stretches AS (
+    SELECT doc_id, place, n, texts[:n] AS texts, above, coalesce(words[n + 1], []) AS below,
+        if(n = 3, 0, greatest(50 - len(flatten(words[:n])), 0)) AS lacking,
+        count(DISTINCT doc_id) OVER (PARTITION BY texts[:n]) >= 5 AS is_common
+    FROM ahead, range(1, 4) AS lengths(n) WHERE n <= len(texts)
+),
 later AS (
-    SELECT doc_id, place, n FROM ahead, range(1, 4) AS lengths(n)
-    WHERE n <= len(texts) AND (n = 3 OR list_sum(counts[:n]) >= 50)
-    QUALIFY row_number() OVER (PARTITION BY texts[:n] ORDER BY doc_id, place) > 1
+    SELECT doc_id, place, n FROM stretches WHERE is_common
+    QUALIFY row_number() OVER (PARTITION BY texts ORDER BY doc_id, place) > 1
+    UNION
+    SELECT doc_id, place, n FROM stretches, range(50) AS shares(k)
+    WHERE k <= least(lacking, len(above)) AND lacking - k <= len(below)
+    QUALIFY row_number() OVER (
+        PARTITION BY texts, above[len(above) - k + 1:], below[:lacking - k] ORDER BY doc_id, place
+    ) > 1
 ),
 covered AS (
     SELECT doc_id, number, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS run
@@ -120,7 +132,7 @@ FROM documents LEFT JOIN cleaned USING (doc_id)
 
 
 def texts_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete every run of three lines or fifty words that an earlier place in the corpus has."""
+    """Delete later copies of lines in a match of three lines or fifty words, or in five texts."""
     cleaned = remove_repeated_runs(load(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select(
         "doc_id", "text", "removed_lines", F.size("removed_runs").alias("removed_runs")

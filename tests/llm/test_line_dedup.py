@@ -1,6 +1,8 @@
 """Winnowed line deduplication against trying every run of lines."""
 
 import random
+from collections import defaultdict
+from os.path import commonprefix
 
 import pytest
 
@@ -10,23 +12,36 @@ from tests.llm.corpora import documents, random_words, with_clashes, words_of
 from tests.support import assert_same_rows, by_key, physical_plan, records
 
 
-def brute_force(rows, min_lines, min_words):
+def stretches(text):
+    """Every stretch of filled lines, with the words that lead away from it on either side."""
+    filled = ["", *(line.strip(" \t\r") for line in text.split("\n") if words_of(line)), ""]
+    for start in range(len(filled) - 2):
+        for stop in range(start + 1, len(filled) - 1):
+            sides = words_of(filled[start])[::-1], words_of(filled[stop + 1])
+            yield range(start, stop), tuple(filled[start + 1 : stop + 1]), sides
+
+
+def brute_force(rows, min_lines, min_words, min_documents):
     """Each text without the runs, of any length, that also begin at an earlier place."""
-    seen, cleaned = set(), {}
+    holders, seen, cleaned = defaultdict(set), defaultdict(list), {}
+    for doc_id, text in rows:
+        for _, run, _ in stretches(text):
+            holders[run].add(doc_id)
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
-        filled = [(at, line.strip(" \t\r")) for at, line in enumerate(lines) if words_of(line)]
+        filled = [at for at, line in enumerate(lines) if words_of(line)]
         covered = set()
-        for start in range(len(filled)):
-            for stop in range(start + 1, len(filled) + 1):
-                run = tuple(line for _, line in filled[start:stop])
-                is_long = len(run) >= min_lines or len(words_of(" ".join(run))) >= min_words
-                if is_long and run in seen:
-                    covered.update(range(start, stop))
-                seen.add(run)
-        gone = {filled[place][0] for place in covered}
+        for places, run, sides in stretches(text):
+            for earlier in seen[run]:
+                beside = sum(len(commonprefix(pair)) for pair in zip(sides, earlier))
+                words = len(words_of(" ".join(run))) + beside
+                is_long = len(run) >= min_lines or words >= min_words
+                if is_long or len(holders[run]) >= min_documents:
+                    covered.update(places)
+            seen[run].append(sides)
+        gone = {filled[place] for place in covered}
         for place in covered & {place + 1 for place in covered}:
-            gone.update(range(filled[place - 1][0], filled[place][0]))
+            gone.update(range(filled[place - 1], filled[place]))
         cleaned[doc_id] = "\n".join(line for at, line in enumerate(lines) if at not in gone)
     return cleaned
 
@@ -35,15 +50,52 @@ def texts_of(cleaned):
     return {doc_id: row["text"] for doc_id, row in by_key(cleaned, "doc_id").items()}
 
 
+@pytest.mark.parametrize("min_documents", [50, 121], ids=["some common", "none common"])
 @pytest.mark.parametrize("min_lines, min_words", [(3, 50), (5, 9), (1, 50)])
-def test_random_corpora(spark, min_lines, min_words):
+def test_random_corpora(spark, min_lines, min_words, min_documents):
     generator = random.Random(min_lines)
     pool = [" ".join(random_words(generator, count)) for count in (1, 1, 2, 3, 4, 6, 10, 30, 55)]
     pool += ["", " \t", f"  {pool[0]}\r"]
     rows = [(n, "\n".join(generator.choices(pool, k=generator.randrange(14)))) for n in range(120)]
     generator.shuffle(rows)
-    cleaned = remove_repeated_runs(documents(spark, rows), min_lines, min_words)
-    assert texts_of(cleaned) == brute_force(rows, min_lines, min_words)
+    cleaned = remove_repeated_runs(documents(spark, rows), min_lines, min_words, min_documents)
+    assert texts_of(cleaned) == brute_force(rows, min_lines, min_words, min_documents)
+
+
+def test_random_corpora_whose_lines_often_end_alike(spark):
+    generator = random.Random(0)
+
+    def line():
+        return " ".join(random_words(generator, generator.randrange(8), vocabulary=2))
+
+    rows = [(n, "\n".join(line() for _ in range(generator.randrange(9)))) for n in range(150)]
+    cleaned = remove_repeated_runs(documents(spark, rows), 3, 8, 25)
+    assert texts_of(cleaned) == brute_force(rows, 3, 8, 25)
+
+
+def test_short_lines_go_once_five_documents_share_them(spark):
+    rows = [(n, f"home\nown {n}\nabout us\ncontact") for n in range(5)]
+    rare = [(n, f"rare\nown {n}\nrare") for n in range(5, 9)]
+    cleaned = remove_repeated_runs(documents(spark, rows + rare + rare)).distinct()
+    assert texts_of(cleaned) == dict(rows + rare) | {n: f"own {n}" for n in range(1, 5)}
+
+
+@pytest.mark.parametrize("middle", ["a {0} b {0}", "a {0}\nb {0}"])
+def test_short_lines_go_inside_a_passage_of_fifty_words(spark, middle):
+    # Each case lists, for each of its texts, the shared words before and after the middle.
+    goes = [[(23, 23)] * 2, [(46, 0)] * 2, [(0, 46)] * 2, [(0, 0), (40, 40), (6, 40)]]
+    stays = [[(22, 23)] * 2, [(46, 0), (0, 46), (40, 40)]]
+    rows, expected = [], {}
+    for number, case in enumerate(goes + stays):
+        for left, right in case:
+            n = len(rows)
+            before = " ".join([f"own{n}", *(f"l{at}" for at in reversed(range(left)))])
+            after = " ".join([*(f"r{at}" for at in range(right)), f"own{n}"])
+            expected[n] = f"{before}\n{middle.format(number)}\n{after}"
+            rows.append((n, expected[n]))
+        if case in goes:
+            expected[n] = f"{before}\n{after}"
+    assert texts_of(remove_repeated_runs(documents(spark, rows))) == expected
 
 
 def test_a_run_is_found_although_each_of_its_lines_first_occurs_elsewhere(spark):
