@@ -198,13 +198,14 @@ class KeyedTable(VersionedFolder):
 
     def _read_full(self, full: Version, matching: DataFrame | None) -> DataFrame:
         """The full copy, or those of its buckets in which a matching row can be."""
-        reader, marker = self.spark.read.schema(self.schema), child(full.path, _BUCKET_COUNT)
+        rows = self.spark.read.schema(self.schema).parquet(full.path)
+        marker = child(full.path, _BUCKET_COUNT)
         is_sought = matching is not None and self.sought_by in matching.columns
-        if not (is_sought and self._files.exists(marker)):
-            return reader.parquet(full.path).drop(_BUCKET)
-        wanted = matching.select(self._bucket(int(self._files.read_text(marker)))).distinct()
-        folders = (child(full.path, f"{_BUCKET}={bucket}") for (bucket,) in wanted.collect())
-        return reader.parquet(*filter(self._files.exists, folders))
+        if is_sought and self._files.exists(marker):
+            wanted = matching.select(self._bucket(int(self._files.read_text(marker)))).distinct()
+            # Spark always prunes partitions by literals, but by a join only in some plans.
+            rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in wanted.collect()]))
+        return rows.drop(_BUCKET)
 
     def _changes(self, *upserts: Version) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean")
