@@ -6,7 +6,7 @@ package installed.
 
 import functools
 from collections.abc import Callable, Iterator, Sequence
-from math import ceil
+from math import ceil, log
 from typing import Self
 
 import numpy as np
@@ -65,12 +65,9 @@ class DistributedMatrix:
         neutral = np.asarray(statistic(np.empty((0, width))), dtype=float)
         shape, tasks = neutral.shape, self._blocks.rdd.getNumPartitions()
         partials = _per_task(self._blocks, lambda flat: statistic(flat.reshape(width, -1).T), merge)
-        while tasks > FAN_IN:
-            tasks = ceil(tasks / FAN_IN)
-            gathered = partials.repartition(tasks)
-            partials = _per_task(gathered, lambda flat: flat.reshape(shape), merge)
-        arrays = (np.frombuffer(row.numbers).reshape(shape) for row in partials.collect())
-        return functools.reduce(merge, arrays, neutral)
+        arrays = partials.rdd.map(lambda row: np.frombuffer(row.numbers).reshape(shape))
+        depth = ceil(log(max(tasks, 2), FAN_IN))
+        return arrays.treeAggregate(neutral, merge, merge, depth)
 
 
 def _per_task(arrays: DataFrame, statistic: Statistic, merge: _Merge) -> DataFrame:

@@ -1,8 +1,11 @@
 """The general operators, against NumPy and plain Python."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from riskloom.operators import lookup, matrix, quantiles, rollup, running
@@ -157,6 +160,16 @@ def test_block_sums_cover_every_row(spark, monkeypatch, fan_in):
         assert rows.sum_blocks(lambda block: block.sum(axis=0)).tolist() == [312_487_500, 25_000]
 
 
+def test_block_minima_are_merged_in_the_tree_of_spark(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "FAN_IN", 3)
+    rows = matrix.DistributedMatrix(spark.range(0, 120, 1, 12).where("id > 34"), [F.col("id")])
+    spy = mock.patch.object(RDD, "treeAggregate", autospec=True, side_effect=RDD.treeAggregate)
+    with spy as tree:
+        least = rows.least_of_blocks(lambda block: block.min(axis=0, initial=np.inf))
+    assert least.tolist() == [35]
+    assert [call.args[-1] for call in tree.call_args_list] == [3]
+
+
 def test_block_sums_of_an_empty_table_are_zero(spark):
     rows = matrix.DistributedMatrix(spark.range(0), [F.col("id")])
     assert rows.sum_blocks(lambda block: block.T @ block).tolist() == [[0]]
