@@ -8,13 +8,14 @@
    tiles that all hold the leader. Within a tile the union sketch estimates a pair's similarity,
    and the exact Jaccard similarity of the full sets confirms it.
 4. The links are closed into components. That settles a large group of near copies in linear time.
-   Members of a cut cell that are still apart, and that an exact bound cannot rule out, then meet
+5. Documents of cut cells that are still apart are listed again, each once however many cells it is
+   in, under the rarest shingles of their full sets. Those that exact bounds cannot rule out meet
    in a second set of tiles, so no list is capped.
 """
 
 import functools
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import xxhash
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.sketches import Resemblance, link_texts
-from riskloom.llm.tasks import map_rows
+from riskloom.llm.tasks import map_cogroups, map_groups, map_rows
 from riskloom.llm.text import beside_texts, readable
 from riskloom.operators.lookup import splitting_hot_keys
 from riskloom.sources.scratch import Workspace, materialize
@@ -33,6 +34,7 @@ TILE_DOCUMENTS = 64
 # A document takes one place in a tile for each so many shingles.
 _SHINGLES_PER_PLACE = 4096
 _SKETCHES = "doc_id long, n_shingles long, set_hash binary, sketch array<long>"
+_TILE = ("leader", "tile")
 
 
 def find_near_duplicates(
@@ -53,7 +55,7 @@ def find_near_duplicates(
     with Workspace(spark, "near-dedup") as work, splitting_hot_keys(spark):
         sketches = work.store(map_rows(texts, functools.partial(_sketch, rule=rule), _SKETCHES))
         distinct = work.store(_distinct_sets(sketches))
-        cells = _cells(_postings(distinct, rule, work), work)
+        cells = _cells(_postings(distinct, rule, work), F.col("overlaps"), work)
         members = work.store(beside_texts(cells).join(texts, "doc_id"))
         roots = _components(members, rule, tile_documents, work)
 
@@ -114,9 +116,9 @@ def _postings(distinct: DataFrame, rule: Resemblance, work: Workspace) -> DataFr
     )
 
 
-def _cells(postings: DataFrame, work: Workspace) -> DataFrame:
-    """The members of each ``leader``'s lists."""
-    leader = F.max_by("doc_id", F.struct("overlaps", "doc_id")).alias("leader")
+def _cells(postings: DataFrame, rank: Column, work: Workspace) -> DataFrame:
+    """The members of each ``leader``'s lists. A list is led by its member of highest rank."""
+    leader = F.max_by("doc_id", F.struct(rank, "doc_id")).alias("leader")
     lists = postings.groupBy("value").agg(leader, F.count("*").alias("length"))
     led = postings.join(work.store(lists.where("length > 1")), "value")
     return led.select("leader", "doc_id", "n_shingles").distinct()
@@ -136,7 +138,11 @@ def _components(
     unsettled = _unsettled(work.store(labelled), work)
     if unsettled.isEmpty():
         return roots
-    tiles = _remaining_tiles(_within_reach(unsettled, rule, work), tile_documents, work)
+    docs = work.store(_in_one_tile(unsettled))
+    postings = _within_reach(_rarest_shingles(docs, rule, work), work)
+    cells = _cells(postings, F.col("reach") / F.col("n_shingles"), work)
+    members = work.store(beside_texts(cells).join(docs.drop(*_TILE), "doc_id"))
+    tiles = _remaining_tiles(_unsettled(members, work), tile_documents, work)
     links = work.store(_links(tiles, rule))
     return roots if links.isEmpty() else connected_components(roots.union(links), work)
 
@@ -157,47 +163,84 @@ def _unsettled(members: DataFrame, work: Workspace) -> DataFrame:
     return work.store(members.join(work.store(cells), "leader").withColumn("is_stray", is_stray))
 
 
-def _within_reach(members: DataFrame, rule: Resemblance, work: Workspace) -> DataFrame:
-    """Members that share enough shingles with other components of their cell to have a link there.
+def _in_one_tile(members: DataFrame) -> DataFrame:
+    """Each document once, in its tile of its largest cell: (leader, tile, doc_id, label, text)."""
+    cell = F.max(F.struct("blocks", "leader")).alias("cell")
+    tile = _block_among(F.col("cell.blocks")).alias("tile")
+    docs = members.groupBy("doc_id", "label", "text").agg(cell)
+    return docs.select("cell.leader", tile, "doc_id", "label", "text")
 
-    That number bounds any intersection, and so gives ``reach``, the largest possible partner. The
-    leader's shingles, which are most, all count as shared. Only the others are looked up.
+
+def _tile_shingles(docs: DataFrame, rule: Resemblance, work: Workspace) -> DataFrame:
+    """Each tile's distinct shingles, with their ``count`` and their lowest and highest label.
+
+    A tile's documents are alike, so what they have in common takes one row for all of them.
     """
 
-    def beyond_leader(leader: int, ids: tuple, labels: tuple, texts: tuple) -> Iterator[tuple]:
+    def count(rows: list[tuple]) -> Iterator[tuple]:
+        leaders, tiles, _, labels, texts = zip(*rows)
         sets = list(map(rule.shingles, texts))
-        for doc_id, label, shingles in zip(ids, labels, sets):
-            others = np.setdiff1d(shingles, sets[ids.index(leader)], assume_unique=True)
-            yield leader, doc_id, label, len(shingles) - len(others), others
-
-    tiles = _with_leader_tiles(members).select("leader", "tile", "doc_id", "label", "text")
-    schema = "leader long, doc_id long, label long, count long, others array<long>"
-    sets = work.store(_map_tiles(tiles, beyond_leader, schema))
-    others = sets.select("leader", "label", "doc_id", F.explode("others").alias("shingle"))
-    crosses = (F.min("label") != F.max("label")).alias("crosses")
-    crossing = work.store(others.groupBy("leader", "shingle").agg(crosses).where("crosses"))
-    found = others.join(crossing, ["leader", "shingle"]).select("leader", "doc_id", F.lit(1))
-    counts = sets.select("leader", "doc_id", "count").distinct().union(found)
-    shared = counts.groupBy("leader", "doc_id").agg(F.sum("count").alias("count"))
-    reach = F.col("count") * (100 + rule.percent) / rule.percent - F.col("n_shingles")
-    return work.store(
-        members.join(shared, ["leader", "doc_id"])
-        .where(100 * F.col("count") >= rule.percent * F.col("n_shingles"))
-        .withColumn("reach", reach)
+        shingles, labels = np.concatenate(sets), np.repeat(labels, list(map(len, sets)))
+        order = np.lexsort((labels, shingles))
+        values, starts, counts = np.unique(shingles[order], return_index=True, return_counts=True)
+        low, high = labels[order[starts]], labels[order[starts + counts - 1]]
+        yield leaders[0], tiles[0], values, counts, low, high
+
+    arrays = ("value", "count", "low", "high")
+    schema = "leader long, tile long, " + ", ".join(f"{name} array<long>" for name in arrays)
+    counted = work.store(map_groups(docs, _TILE, count, schema))
+    return counted.select(*_TILE, F.inline(F.arrays_zip(*arrays)))
+
+
+def _rarest_shingles(docs: DataFrame, rule: Resemblance, work: Workspace) -> DataFrame:
+    """Inverted lists in which all similar documents of different components meet.
+
+    A document's shingles that occur in another component are ordered by rarity. A pair shares none
+    before its rarest common one, so the number left from there bounds its intersection. That gives
+    ``reach``, the size of the largest possible partner. Shingles that leave too few are not posted.
+    """
+
+    def post(rows: list[tuple], crossing: list[tuple]) -> Iterator[tuple]:
+        counts = {value: count for _, _, value, count in crossing}
+        for _, _, doc_id, label, text in rows:
+            shingles = rule.shingles(text).tolist()
+            size = len(shingles)
+            shared = sorted((counts[value], value) for value in shingles if value in counts)
+            for place, (_, value) in enumerate(shared):
+                left = len(shared) - place
+                if 100 * left < rule.percent * size:
+                    break
+                yield value, doc_id, label, size, left * (100 + rule.percent) // rule.percent - size
+
+    shingles = _tile_shingles(docs, rule, work)
+    crosses = (F.min("low") != F.max("high")).alias("crosses")
+    totals = shingles.groupBy("value").agg(F.sum("count").alias("total"), crosses)
+    crossing = shingles.join(work.store(totals.where("crosses")), "value")
+    crossing = crossing.select(*_TILE, "value", "total")
+    schema = "value long, doc_id long, label long, n_shingles long, reach long"
+    return work.store(map_cogroups(docs, crossing, _TILE, post, schema))
+
+
+def _within_reach(postings: DataFrame, work: Workspace) -> DataFrame:
+    """Postings whose list may hold a partner: one of another component, each in the other's reach.
+
+    A list is summed up in one row per size, so its documents are never paired.
+    """
+    sizes = postings.groupBy(F.col("value").alias("list"), F.col("n_shingles").alias("size")).agg(
+        F.max("reach").alias("widest"), F.min("label").alias("low"), F.max("label").alias("high")
     )
+    has_partner = [
+        F.col("value") == F.col("list"),
+        F.col("size") <= F.col("reach"),
+        F.col("n_shingles") <= F.col("widest"),
+        (F.col("label") != F.col("low")) | (F.col("label") != F.col("high")),
+    ]
+    return work.store(postings.join(work.store(sizes), has_partner, "left_semi"))
 
 
 def _remaining_tiles(members: DataFrame, tile_documents: int, work: Workspace) -> DataFrame:
-    """Tiles in which each block of strays meets each block of its possible partners."""
+    """Tiles in which each block of strays meets each block of its cell."""
     is_stray = F.col("is_stray")
-    limits = members.groupBy("leader").agg(
-        F.min("n_shingles").alias("smallest"),
-        F.max(F.when(is_stray, F.col("reach"))).alias("widest"),
-    )
-    has_partner = F.when(is_stray, F.col("reach") >= F.col("smallest")).otherwise(
-        F.col("n_shingles") <= F.col("widest")
-    )
-    members = members.join(work.store(limits), "leader").where(has_partner)
     counts = members.groupBy("leader").agg(
         F.ceil(F.sum(is_stray.cast("long") * _places()) / tile_documents).alias("strays"),
         F.ceil(F.sum((~is_stray).cast("long") * _places()) / tile_documents).alias("others"),
@@ -212,21 +255,15 @@ def _remaining_tiles(members: DataFrame, tile_documents: int, work: Workspace) -
 
 
 def _links(tiles: DataFrame, rule: Resemblance) -> DataFrame:
-    """The links that rows of (leader, tile, label, text) have within their tiles."""
-    return _map_tiles(
-        tiles, lambda _, labels, texts: link_texts(labels, texts, rule), "node long, root long"
-    )
-
-
-def _map_tiles(tiles: DataFrame, function: Callable[..., Iterable], schema: str) -> DataFrame:
-    """Call a function with each tile's leader and further columns. Most tiles are tiny."""
+    """The links that rows of (leader, tile, label, text) have within their mostly tiny tiles."""
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (leader, _), tile in itertools.groupby(rows, key=lambda row: row[:2]):
-            yield from function(leader, *list(zip(*tile))[2:])
+        for _, tile in itertools.groupby(rows, key=lambda row: row[:2]):
+            _, _, labels, texts = zip(*tile)
+            yield from link_texts(labels, texts, rule)
 
-    together = tiles.repartition("leader", "tile").sortWithinPartitions("leader", "tile")
-    return map_rows(together, run, schema)
+    together = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    return map_rows(together, run, "node long, root long")
 
 
 def _places() -> Column:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -93,6 +94,38 @@ def test_the_work_on_a_hot_group_is_linear(spark, monkeypatch):
     assert sum(shipped) < 8 * len(rows)
 
 
+def test_excerpts_that_stay_apart_are_not_all_compared(spark, monkeypatch):
+    generator = random.Random(4)
+    paragraphs = [random_words(generator, 36) for _ in range(5)]
+
+    def excerpt():
+        chosen = sorted(generator.sample(paragraphs, generator.randint(3, 5)))
+        return [word for paragraph in chosen for word in edited(generator, paragraph, 1)]
+
+    texts = [excerpt() for _ in range(400)]
+    rows = numbered(generator, texts + [edited(generator, text, 2) for text in texts[:40]])
+    shipped, links = [], near_dedup._links
+    monkeypatch.setattr(
+        near_dedup, "_links", lambda rows, rule: shipped.append(rows.count()) or links(rows, rule)
+    )
+    found = find_near_duplicates(documents(spark, rows), tile_documents=16)
+    assert_same_rows(found, brute_force(rows, 80))
+    assert shipped[1] < len(rows)
+
+
+def test_shingles_are_looked_up_once_however_many_cells_hold_them(spark):
+    generator = random.Random(5)
+    base = random_words(generator, 60)
+    rows = numbered(generator, [edited(generator, base, 3) for _ in range(20)])
+    members = [(leader, 1, doc_id, doc_id, text) for leader, _ in rows for doc_id, text in rows]
+    schema = "leader long, blocks long, doc_id long, label long, text string"
+    docs = near_dedup._in_one_tile(table(spark, members, schema))
+    with Workspace(spark, "test") as work:
+        found = records(near_dedup._tile_shingles(docs, Resemblance(), work))
+    expected = Counter(shingle for _, text in rows for shingle in shingles(text))
+    assert sorted(row["count"] for row in found) == sorted(expected.values())
+
+
 def test_dropping_keeps_the_columns_of_the_first_of_each_group(spark):
     docs = with_clashes(documents(spark, [(2, "a b"), (1, "A b"), (3, None), (4, None)]), "kept")
     assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id != 2"))
