@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from math import inf, isqrt, nextafter
+from math import ceil, inf, isqrt, nextafter
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer
@@ -22,6 +22,9 @@ _MLLIB_BINS = isqrt(2**31 - 1)
 # A smaller gain is rounding noise, which would differ with the order of the rows.
 _LEAST_GAIN = 1e-12
 _INDICATOR_EDGES = (0.0,)
+# A task with fewer rows takes longer to schedule than to run.
+_LEAST_TASK_ROWS = 50_000
+_MOST_TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,14 @@ def fit_boosted_trees(
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
     edges = cut_points(labelled, numbers, settings.max_bins - 1, first=0)
+    tasks = _task_count(labelled.count(), spark.sparkContext.defaultParallelism)
+    if tasks > 1:
+        # Every level of every tree is a pass that waits for its largest partition. Sorting
+        # lets neighbouring rows take the same branches and fill the same counters.
+        binned = _binned(labelled.repartition(tasks), features, numbers, edges)
+        binned = binned.sortWithinPartitions("_entries")
+    else:
+        binned = _binned(labelled, features, numbers, edges)
     with Workspace(spark, "boosting") as work:
         ensemble = GBTClassifier(
             labelCol=LABEL,
@@ -61,12 +72,17 @@ def fit_boosted_trees(
             minInstancesPerNode=settings.min_leaf_rows,
             minInfoGain=_LEAST_GAIN,
             seed=settings.seed,
-        ).fit(store_vectors(_binned(labelled, features, numbers, edges), len(features), work))
+        ).fit(store_vectors(binned, len(features), work))
     params = {name: str(value) for name, value in asdict(settings).items()}
     nodes = tree_nodes(spark, ensemble, features, edges)
     return RiskModel(BOOSTED, tuple(features), nodes=nodes, params=params)
 
 
+def _task_count(rows: int, cores: int) -> int:
+    """How many equal shares of the rows keep the cores busy: as many for each core, or fewer."""
+    return min(rows // _LEAST_TASK_ROWS, cores * ceil(rows / (cores * _MOST_TASK_ROWS)))
+
+
 def _binned(
     labelled: DataFrame,
     features: Sequence[str],

@@ -176,6 +176,24 @@ def test_boosting_does_not_depend_on_the_layout(labelled, features):
     assert tuple(gaps.first()) == (160_000, pytest.approx(0, abs=1e-9))
 
 
+def test_boosting_shares_a_large_partition_among_the_cores(spark, monkeypatch):
+    shares, fit = [], GBTClassifier.fit
+
+    def measured_fit(classifier, vectors):
+        partitions = vectors.groupBy(F.spark_partition_id()).count()
+        shares.extend(row["count"] for row in partitions.collect())
+        return fit(classifier, vectors)
+
+    monkeypatch.setattr(GBTClassifier, "fit", measured_fit)
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("double(id % 100) AS x")
+    rows = rows.withColumn("is_high_risk", F.expr("int(x >= 70)"))
+    scored = with_probabilities(rows, {"probability": fit_boosted_trees(rows, ["x"], FEW_TREES)})
+    tasks = min(spark.sparkContext.defaultParallelism, 4)
+    assert sum(shares) == 200_000
+    assert shares == pytest.approx([200_000 / tasks] * tasks, abs=1)
+    assert scored.where("int(probability > 0.5) != is_high_risk").isEmpty()
+
+
 def test_a_few_separable_customers_are_split(spark):
     few = spark.range(18).selectExpr("double(id) AS x", "int(id >= 17) AS is_high_risk")
     scored = with_probabilities(few, {"probability": fit_boosted_trees(few, ["x"], FEW_TREES)})
