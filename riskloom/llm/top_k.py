nearest_embeddings (op10): score blocks for groups of queries

Symptom: Top-k search spent about 500 Python CPU seconds per input GB on 51,282 vectors, in work that grows with queries times vectors.
Evidence: BlockIndex.search took 94% of a shard's Python profile. Each query copied its blocks anew and multiplied them as 64-bit integers, for which NumPy has no fast routine.
Fix: Up to 128 queries now go through the block-max search together and share one matrix product per run of blocks that their bounds cannot rule out. Floats are used only where no sum can be rounded, so scores and ties are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 148 -> 153 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2624 -> 331 s, shuffle 0.46 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.86 GB, longest task 174 -> 7 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 0.6 GB of input CPU 154 -> 146 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,8 +2,9 @@
 
 A vector's components are its terms. Vectors with neighbouring ids form a block, which keeps each
 term's maximum and minimum. Summed with a query's weights these bound every score in the block, the
-minimum serving where a weight is negative. A query takes the blocks from the highest bound down,
-scores each through its forward index, and stops once the next bound is below its k-th score.
+minimum serving where a weight is negative. A group of queries takes the blocks from the highest
+bounds down, a few at a time. It scores them through their forward index, in one matrix product, and
+leaves out each query and each block for which the bounds do not reach the k-th score.
 
 Neither side is broadcast. The vectors are cut into shards, each a range of ids, and the queries are
 dealt into batches, both of bounded size. A batch meets a shard in one task. The shards are searched
@@ -30,6 +31,9 @@ BATCH_SIZE = 16_384
 # A wave brings the shards searched to this many times their number before it.
 _WAVE_GROWTH = 8
 _GOLDEN_SECTION = 0.618
+# These two keep the bounds and scores that a task holds to about a megabyte.
+_QUERIES_AT_ONCE = 128
+_BLOCKS_AT_ONCE = 32
 _NO_FLOOR = -(2**63)
 _HITS = "query_id long, vec_id long, score long"
 
@@ -127,6 +131,36 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+class _BestHits:
+    """The best ``k`` hits so far of each query in a group, ordered by query and then by rank."""
+
+    def __init__(self, floors: np.ndarray, k: int):
+        self._k = k
+        self._queries = self._ids = self._scores = np.empty(0, np.int64)
+        # Until a query has k hits, its floor stands in for the k-th and loses every tie.
+        self.kth_scores = floors
+        self._kth_ids = np.full(len(floors), np.iinfo(np.int64).max)
+
+    def admits(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Whether each hit beats its query's k-th. One that only ties needs a smaller id."""
+        kth = self.kth_scores[queries]
+        return (scores > kth) | (scores == kth) & (ids <= self._kth_ids[queries])
+
+    def add(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        queries, ids = np.append(self._queries, queries), np.append(self._ids, ids)
+        scores = np.append(self._scores, scores.astype(np.int64))
+        order = np.lexsort((ids, -scores, queries))
+        ranks = np.arange(1, len(order) + 1) - np.searchsorted(queries[order], queries[order])
+        kept, kth = order[ranks <= self._k], order[ranks == self._k]
+        self._queries, self._ids, self._scores = queries[kept], ids[kept], scores[kept]
+        self.kth_scores[queries[kth]], self._kth_ids[queries[kth]] = scores[kth], ids[kth]
+
+    def by_query(self) -> list[list[tuple[int, int]]]:
+        pairs = list(zip(self._ids.tolist(), self._scores.tolist()))
+        starts = np.searchsorted(self._queries, np.arange(len(self.kth_scores) + 1))
+        return [pairs[start:stop] for start, stop in itertools.pairwise(starts)]
+
+
 class BlockIndex:
     """One shard's vectors, in blocks of consecutive ids with their term extremes."""
 
@@ -140,30 +174,45 @@ class BlockIndex:
         self.blocks_scored = 0
 
     def search(
-        self, query: np.ndarray, k: int, skip: int | None = None, floor: int = _NO_FLOOR
-    ) -> list[tuple[int, int]]:
-        """The best (id, score) pairs among those that score at least ``floor``."""
-        bounds = self._maxima @ query.clip(min=0) + self._minima @ query.clip(max=0)
-        waiting = np.flatnonzero(bounds >= floor)
-        waiting = waiting[np.argsort(-bounds[waiting], kind="stable")]
-        ids = scores = np.empty(0, np.int64)
-        # Ever more blocks are scored at once: at most twice those needed, in few NumPy calls.
-        step = 1
-        while waiting.size:
-            blocks, waiting, step = waiting[:step], waiting[step:], 2 * step
-            self.blocks_scored += len(blocks)
-            products = self._forward[blocks] @ query
-            enters = self._is_real[blocks] & (self._ids[blocks] != skip)
-            enters &= products >= (scores[-1] if len(ids) == k else floor)
-            ids = np.append(ids, self._ids[blocks][enters])
-            scores = np.append(scores, products[enters])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(ids) == k:
-                # A block that can only tie with the k-th needs a smaller id to matter.
-                needed = scores[-1] + (self._ids[waiting, 0] > ids[-1])
-                waiting = waiting[bounds[waiting] >= needed]
-        return list(zip(ids.tolist(), scores.tolist()))
+        self,
+        query: np.ndarray,
+        k: int,
+        skip: int | np.ndarray | None = None,
+        floor: int | np.ndarray = _NO_FLOOR,
+    ) -> list:
+        """The best (id, score) pairs among those that score at least ``floor``.
+
+        A matrix is a group of queries and gives one such list per row. ``skip`` and ``floor`` may
+        then differ by row.
+        """
+        weights = np.atleast_2d(query)
+        group, skip = np.arange(len(weights)), np.full(len(weights), skip)
+        best = _BestHits(np.full(len(weights), floor, weights.dtype), k)
+        bounds = self._maxima @ weights.clip(min=0).T + self._minima @ weights.clip(max=0).T
+        for blocks in _highest_first(bounds):
+            matters = best.admits(group, self._ids[blocks, :1], bounds[blocks])
+            if not matters.any():
+                continue
+            blocks, asking = blocks[matters.any(axis=1)], group[matters.any(axis=0)]
+            self.blocks_scored += len(blocks) * len(asking)
+            products = np.tensordot(weights[asking], self._forward[blocks], axes=(1, 2))
+            high = np.flatnonzero(products >= best.kth_scores[asking, None, None])
+            row, block, place = np.unravel_index(high, products.shape)
+            queries, ids, scores = asking[row], self._ids[blocks[block], place], products.take(high)
+            enters = self._is_real[blocks[block], place] & (ids != skip[queries])
+            enters &= best.admits(queries, ids, scores)
+            best.add(queries[enters], ids[enters], scores[enters])
+        found = best.by_query()
+        return found if query.ndim > 1 else found[0]
+
+
+def _highest_first(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """The blocks in ever larger runs: each query's highest, then the others by falling bound."""
+    is_other = np.isin(np.arange(len(bounds)), bounds.argmax(axis=0), invert=True)
+    waiting, step = np.lexsort((-bounds.max(axis=1), is_other)), 1
+    while waiting.size:
+        yield waiting[:step]
+        waiting, step = waiting[step:], min(2 * step, _BLOCKS_AT_ONCE)
 
 
 def _search(
@@ -173,15 +222,32 @@ def _search(
         return
     width = max(1, *(len(row[1]) for row in (*queries, *shard)))
     (query_ids, weights), (ids, vectors) = _matrix(queries, width), _matrix(shard, width)
-    largest = np.abs(vectors, dtype=float).max(axis=0)
-    if (np.abs(weights, dtype=float) @ largest).max() >= 2**63:
-        raise OverflowError("The vectors are too large for 64-bit scores. Quantise them coarser.")
+    score_type = _exact_type(weights, vectors)
+    vectors = vectors.astype(score_type, copy=False)
     index = BlockIndex(ids, vectors, block_size)
-    floors = {query_id: floor for query_id, _, _, floor, _ in queries}
-    for query_id, query in zip(query_ids.tolist(), weights):
-        own = query_id if skip_own else None
-        for vec_id, score in index.search(query, k, own, floors[query_id]):
-            yield query_id, vec_id, score
+    del vectors  # The index has its own copy.
+    floor_of = {query_id: floor for query_id, _, _, floor, _ in queries}
+    floors = np.array([floor_of[query_id] for query_id in query_ids.tolist()])
+    for start in range(0, len(query_ids), _QUERIES_AT_ONCE):
+        group = slice(start, start + _QUERIES_AT_ONCE)
+        own = query_ids[group] if skip_own else None
+        found = index.search(weights[group].astype(score_type), k, own, floors[group])
+        for query_id, hits in zip(query_ids[group].tolist(), found):
+            for vec_id, score in hits:
+                yield query_id, vec_id, score
+
+
+def _exact_type(weights: np.ndarray, vectors: np.ndarray) -> type:
+    """The cheapest type that holds every partial sum of every score and bound without rounding.
+
+    NumPy multiplies matrices of floats many times faster than matrices of integers.
+    """
+    largest = np.abs(vectors, dtype=float).max(axis=0)
+    reach = (np.abs(weights, dtype=float) @ largest).max()
+    for score_type, bits in ((np.float32, 24), (np.float64, 53), (np.int64, 63)):
+        if reach < 2**bits:
+            return score_type
+    raise OverflowError("The vectors are too large for 64-bit scores. Quantise them coarser.")
 
 
 def _matrix(rows: Sequence[tuple], width: int) -> tuple[np.ndarray, np.ndarray]:

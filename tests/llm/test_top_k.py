@@ -119,6 +119,39 @@ def test_equal_vectors_stop_the_search_at_once():
     assert index.blocks_scored == 1
 
 
+def test_a_group_of_queries_still_leaves_most_blocks_unscored():
+    generator = np.random.default_rng(2)
+    topics = np.repeat(generator.integers(-100, 100, (400, 16)), 16, axis=0)
+    vectors = topics + generator.integers(-5, 5, topics.shape)
+    index, queries = BlockIndex(np.arange(len(vectors)), vectors, block_size=16), vectors[::320]
+    best = np.argsort(-(queries @ vectors.T), kind="stable")[:, :5]
+    assert [[vec_id for vec_id, _ in hits] for hits in index.search(queries, 5)] == best.tolist()
+    assert index.blocks_scored < 0.1 * 400 * len(queries)
+
+
+def test_each_query_of_a_group_has_its_own_floor_and_skipped_id():
+    index = BlockIndex(np.arange(100), np.arange(100).reshape(-1, 1), block_size=8)
+    queries, floors = np.array([[2], [2], [-1], [0]]), np.array([199, 196, -50, 0])
+    found = index.search(queries, 2, skip=np.array([0, 99, 0, 1]), floor=floors)
+    assert found == [[], [(98, 196)], [(1, -1), (2, -2)], [(0, 0), (2, 0)]]
+
+
+def test_several_groups_of_queries_with_odd_rows_and_a_common_vector(spark):
+    vectors = np.random.default_rng(3).integers(-9, 9, (300, 3)).tolist()
+    rows = [(n, vectors[0] if n % 5 == 0 else vector) for n, vector in enumerate(vectors)]
+    rows += [*rows[:9], (None, [9]), (300, None), (301, [None]), (302, []), (2**63 - 1, [30, 30])]
+    stored = table(spark, rows, VECTORS)
+    found = top_inner_products(stored, stored, 4, block_size=2)
+    assert_same_rows(found, list(brute_force(rows, rows, 4)))
+
+
+@pytest.mark.parametrize("large", [2**24 - 4, 2**24, 2**53 - 4, 2**53])
+def test_large_scores_that_differ_by_one_stay_exact(spark, large):
+    queries, rows = [(8, [1, 1]), (9, [-1, -1])], [(n, [large, n]) for n in range(4)]
+    found = top_inner_products(table(spark, queries, VECTORS), table(spark, rows, VECTORS), 3)
+    assert_same_rows(found, list(brute_force(queries, rows, 3)))
+
+
 def test_quantising_rounds_down_and_nulls_what_is_not_finite(spark):
     vectors = table(spark, [([0.999, -0.001, np.nan, -np.inf, None],)], "v array<float>")
     assert vectors.select(quantise(F.col("v"), 256)).first()[0] == [255, -1, None, None, None]
