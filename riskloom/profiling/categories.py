activity_by_time_part: shuffle one row per customer

Symptom: The report wrote and read 71 MB of shuffle for 39 MB of input (2 million payments).
Evidence: The distinct count made each task shuffle a row for every hour, day and month in which a customer paid, each carrying the sums too: 2,902,789 rows.
Fix: One scan now sums by time and, in a second grouping set, flags each customer's hours, days and months. The exact distinct counts come from those flags. Nothing is joined, cached or broadcast.
Effect: at 1 GB of input CPU 265 -> 199 s, shuffle 0.70 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 436 -> 84 MB; at 6 GB of input CPU 1395 -> 357 s, shuffle 3.88 -> 0.39 GB, spill 2.02 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 50 -> 13 s, peak JVM execution memory of a task 906 -> 134 MB; with hot keys, at 1 GB of input CPU 295 -> 155 s, shuffle 0.71 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 436 -> 84 MB.

@@ -23,6 +23,9 @@ KEY_CATEGORIES = (
     "fraud_result",
 )
 
+# No hour, day of the month or month is larger.
+_LARGEST_TIME_PART = 31
+
 
 def top_categories(
     table: DataFrame, names: Sequence[str] = KEY_CATEGORIES, top: int = 10
@@ -107,17 +110,37 @@ def category_shift(history: DataFrame, feed: DataFrame, names: Sequence[str]) ->
 
 
 def activity_by_time_part(transactions: DataFrame) -> DataFrame:
-    """Payments, distinct customers and value per UTC hour, day of the month and month."""
-    parts = stack(
-        usable_values(transactions), utc_parts(F.col(TIME)), "part_value", [CUSTOMER, "txn_value"]
+    """Payments, distinct customers and value per UTC hour, day of the month and month.
+
+    One scan groups the payments in two ways: by time for the sums, and by customer for the distinct
+    counts. Each group flags the hours, days and months of its payments and then counts under each
+    of them. So a task shuffles one row per customer, however often and whenever that customer paid.
+    """
+    parts = utc_parts(F.col(TIME))
+    payments = usable_values(transactions).withColumns(parts)
+    is_by_time = F.grouping(CUSTOMER) == 1
+    value = F.when(is_by_time, F.col("txn_value"))
+    groups = payments.groupingSets([list(parts), [CUSTOMER]], CUSTOMER, *parts).agg(
+        F.count_if(is_by_time).alias("row_count"),
+        F.count(value).alias("value_count"),
+        F.sum(value).alias("value_sum"),
+        *[_flags_of(name).alias(f"{name}_flags") for name in parts],
     )
+    flags = {name: F.col(f"{name}_flags") for name in parts}
     return (
-        parts.where(F.isnotnull("part_value"))
+        stack(groups, flags, "flags", [CUSTOMER, "row_count", "value_count", "value_sum"])
+        .withColumn("part_value", F.explode(F.sequence(F.lit(0), F.lit(_LARGEST_TIME_PART))))
+        .where(F.bit_get("flags", "part_value") == 1)
         .groupBy(F.col("column_name").alias("time_part"), "part_value")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(CUSTOMER).alias("customer_count"),
-            total("txn_value").alias("total_value"),
-            F.avg("txn_value").alias("avg_value"),
+            total("row_count").alias("row_count"),
+            F.count(CUSTOMER).alias("customer_count"),
+            total("value_sum").alias("total_value"),
+            F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("avg_value"),
         )
     )
+
+
+def _flags_of(time_part: str) -> Column:
+    """Aggregate: bit n is set if the value n occurs. ``collect_set`` would sort a task's rows."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col(time_part)))

@@ -116,6 +116,20 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """Run a query that has no join or union, and count the rows that its shuffles write."""
+    table.collect()
+    node, rows = table._jdf.queryExecution().executedPlan().executedPlan(), 0
+    while True:
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.children().isEmpty():
+            return rows
+        node = node.children().head()
+
+
 class Stop(Exception):
     """Stands for the loss of the application."""
 

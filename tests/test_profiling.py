@@ -12,7 +12,7 @@ from riskloom.profiling.distributions import Distributions, signed_series
 from riskloom.queries import profiling as queries
 from riskloom.queries.dataset import HISTORY, load, path_of
 from riskloom.sources.tables import read_table
-from tests.support import by_key, payment, physical_plan, records, transactions
+from tests.support import by_key, payment, physical_plan, records, shuffled_rows, transactions
 
 
 @pytest.fixture(params=["sample_data", "rough_data"])
@@ -164,3 +164,36 @@ def test_estimated_densities(spark, data_dir):
     peaks = both.groupby("series_name").density.transform("max")
     assert len(both) == 600
     assert ((both.density - both.density_estimate).abs() <= 0.001 * peaks).all()
+
+
+def test_activity_shuffles_a_customer_once_from_a_single_scan(spark, tmp_path):
+    times = [f"2018-{n:02}-{n:02}T{n:02}:00:00Z" for n in range(1, 13)]
+    rows = [
+        payment(customer_id=f"C{n}", transaction_start_time=time)
+        for n in range(100)
+        for time in times
+    ]
+    transactions(spark, rows).coalesce(1).write.parquet(path := str(tmp_path / "payments"))
+    activity = categories.activity_by_time_part(spark.read.parquet(path))
+    assert physical_plan(activity).count("FileScan") == 1
+    assert shuffled_rows(activity) < 2 * 100
+    assert [row["customer_count"] for row in records(activity)] == [100] * 36
+
+
+def test_activity_of_odd_rows(spark):
+    first, last = "1969-01-01T00:00:00Z", "2018-12-31T23:59:59Z"
+    # The malformed times and values are made up for the test.
+    rows = [("A", last, 4.0), ("A", last, 4.0), ("a", last, np.inf), ("", last, None)]
+    rows += [(None, last, 1.0), (None, first, np.nan), ("A", "soon", 9.0), ("B", None, 9.0)]
+    names = "customer_id", "transaction_start_time", "txn_value"
+    table = transactions(spark, [payment(**dict(zip(names, row))) for row in rows])
+    assert sorted(categories.activity_by_time_part(table).collect()) == [
+        ("day", 1, 1, 0, 0.0, None),
+        ("day", 31, 5, 3, 9.0, 3.0),
+        ("hour", 0, 1, 0, 0.0, None),
+        ("hour", 23, 5, 3, 9.0, 3.0),
+        ("month", 1, 1, 0, 0.0, None),
+        ("month", 12, 5, 3, 9.0, 3.0),
+    ]
+    for without_times in (table.where("txn_value = 9"), table.limit(0)):
+        assert records(categories.activity_by_time_part(without_times)) == []
