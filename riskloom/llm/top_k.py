nearest_embeddings (op10): cut shards by the ids alone

Symptom: Top-k search shuffled 22 MB and spent 432 JVM CPU seconds per input GB on 21 MB of embeddings (JVM heaps pre-touched, before and after).
Evidence: Every derived vector was computed four times: the null filter repeated its expression, and range partitioning ran both once to find the cuts and once to shuffle. The search then shuffled the vectors again.
Fix: The cuts now come from the id column. Vectors are computed once, stored with their shard, filtered afterwards and shuffled only for the search. Of a repeated id the last usable row still counts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 148 -> 153 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2624 -> 331 s, shuffle 0.46 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.86 GB, longest task 174 -> 7 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 0.6 GB of input CPU 154 -> 146 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -15,9 +15,10 @@ then return nothing, so a query's rows to merge grow only with the logarithm of
 import functools
 import itertools
 from collections.abc import Iterator, Sequence
-from math import ceil, gcd
+from math import ceil, gcd, inf
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,15 +71,17 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1.")
     search = functools.partial(_search, k=k, skip_own=skip_own, block_size=block_size)
+    queries, vectors = _as_longs(queries), _as_longs(vectors)
     batches, shards = _parts(queries, batch_size), _parts(vectors, shard_size)
     with Workspace(vectors.sparkSession, "top-k") as work:
         queries = _usable(queries).withColumn("batch", F.pmod(F.hash("vec_id"), F.lit(batches)))
-        vectors = _in_id_ranges(_usable(vectors), shards, work)
-        vectors = vectors.withColumn("batch", _each_of(range(batches)))
+        vectors = _in_id_ranges(vectors, shards, shard_size, work)
 
         def hits(asked: DataFrame, wave: range) -> DataFrame:
             asked = asked.withColumn("shard", _each_of(wave))
-            searched = vectors.where(F.col("shard").between(wave[0], wave[-1]))
+            # Ahead of the store, the test for nulls would compute derived vectors a second time.
+            searched = _usable(vectors.where(F.col("shard").between(wave[0], wave[-1])))
+            searched = searched.withColumn("batch", _each_of(range(batches)))
             return map_cogroups(asked, searched, ["batch", "shard"], search, _HITS)
 
         first, *later = _waves(shards)
@@ -93,20 +96,40 @@ def _parts(table: DataFrame, size: int) -> int:
     return max(ceil(table.count() / size), 1)
 
 
+def _as_longs(table: DataFrame) -> DataFrame:
+    return table.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+
+
 def _usable(table: DataFrame) -> DataFrame:
-    rows = table.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
+    return table.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
-def _in_id_ranges(vectors: DataFrame, shards: int, work: Workspace) -> DataFrame:
-    """Cut the ids into ranges with about equally many rows. Storing them fixes the cut points.
+def _in_id_ranges(vectors: DataFrame, shards: int, shard_size: int, work: Workspace) -> DataFrame:
+    """Cut the ids into ranges with about equally many rows, and store the vectors for all waves.
 
     Neighbouring ranges get numbers far apart, so floors rise early even if scores rise with ids.
     """
     strides = itertools.count(ceil(_GOLDEN_SECTION * shards))
     stride = next(stride for stride in strides if gcd(stride, shards) == 1)
-    shard = (F.spark_partition_id().cast("long") * stride % shards).cast("int")
-    return work.store(vectors.repartitionByRange(shards, "vec_id").withColumn("shard", shard))
+    rows = _with_range(vectors.where(F.col("vec_id").isNotNull()), shards).select(
+        "vec_id",
+        "vector",
+        F.monotonically_increasing_id().alias("position"),
+        (F.col("range").cast("long") * stride % shards).cast("int").alias("shard"),
+    )
+    # In small files a writer buffers at most a shard's rows, and a wave can skip other shards.
+    return work.store(rows, options={"maxRecordsPerFile": str(shard_size)})
+
+
+def _with_range(vectors: DataFrame, ranges: int) -> DataFrame:
+    """Number the id ranges. The ids alone give the cuts, so no vector is computed or shuffled."""
+    if ranges == 1:
+        return vectors.withColumn("range", F.lit(0))
+    ids = vectors.select("vec_id").repartitionByRange(ranges, "vec_id")
+    starts = ids.groupBy(F.spark_partition_id()).agg(F.min("vec_id")).collect()
+    cuts = sorted({float(start) for _, start in starts})[1:] or [0.0]
+    splits = [-inf, *cuts, inf]
+    return Bucketizer(splits=splits, inputCol="vec_id", outputCol="range").transform(vectors)
 
 
 def _waves(shards: int) -> Iterator[range]:
@@ -187,6 +210,7 @@ class BlockIndex:
         """
         weights = np.atleast_2d(query)
         group, skip = np.arange(len(weights)), np.full(len(weights), skip)
+        # A floor that this type has to round lies beyond all scores, rounded or not.
         best = _BestHits(np.full(len(weights), floor, weights.dtype), k)
         bounds = self._maxima @ weights.clip(min=0).T + self._minima @ weights.clip(max=0).T
         for blocks in _highest_first(bounds):
@@ -220,6 +244,8 @@ def _search(
 ) -> Iterator[tuple]:
     if not (queries and shard):
         return
+    # Stored files are read in any order, but of a repeated id the last position must count.
+    shard = sorted(shard, key=lambda row: row[2])
     width = max(1, *(len(row[1]) for row in (*queries, *shard)))
     (query_ids, weights), (ids, vectors) = _matrix(queries, width), _matrix(shard, width)
     score_type = _exact_type(weights, vectors)

@@ -84,6 +84,41 @@ def test_odd_rows(spark):
     assert_same_rows(top_inner_products(vectors, vectors, 9), list(brute_force(rows, rows, 9)))
 
 
+def test_derived_vectors_are_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<long>")
+    def derive(n):
+        calls.add(1)
+        return [n, 1]
+
+    vectors = spark.range(0, 60, 1, 2).select("id", derive("id")).toDF("vec_id", "vector")
+    queries, rows = [(0, [1, 1])], [(n, [n, 1]) for n in range(60)]
+    found = top_inner_products(table(spark, queries, VECTORS), vectors, 2, shard_size=6)
+    assert_same_rows(found, list(brute_force(queries, rows, 2)))
+    assert calls.value == 60
+
+
+@pytest.mark.parametrize("shard_size", [4, 100])
+def test_the_last_usable_row_of_a_repeated_id_counts(spark, shard_size):
+    rows = [(n, [turn - n] * turn) for turn in (1, 20, 300) for n in range(6)]
+    rows += [(0, None), (1, [7, None]), (None, [9]), (6, [])]
+    queries = [(-1, [1, 1])]
+    found = top_inner_products(
+        table(spark, queries, VECTORS), table(spark, rows, VECTORS), 9, shard_size=shard_size
+    )
+    assert_same_rows(found, list(brute_force(queries, rows, 9)))
+
+
+@pytest.mark.parametrize("ids", [[None] * 4, [7] * 4, [-(2**63), 0, 2**63 - 2, 2**63 - 1]])
+def test_ids_that_are_hard_to_cut_into_ranges(spark, ids):
+    queries, rows = [(1, [2])], [(vec_id, [3]) for vec_id in ids]
+    found = top_inner_products(
+        table(spark, queries, VECTORS), table(spark, rows, VECTORS), 4, shard_size=1
+    )
+    assert_same_rows(found, list(brute_force(queries, rows, 4)))
+
+
 def test_scores_that_cannot_fit_are_an_error(spark):
     vectors = table(spark, [(1, [2**40]), (2, [2**40])], VECTORS)
     with pytest.raises(PythonException, match="too large"):
